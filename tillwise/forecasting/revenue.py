@@ -28,6 +28,7 @@ HORIZON_DAYS = 30
 DAILY_MODEL = "sales_model_daily"
 HOURLY_MODEL = "sales_model_hourly"
 CATEGORY_MODELS = "sales_models_by_category"
+ISSUED_FORECASTS = "issued_daily_forecasts"
 
 _FORECAST = ["forecast_value", "lower_bound", "upper_bound"]
 _FIRST_DAY = date(1970, 1, 1)
@@ -51,7 +52,7 @@ def hourly_revenue_forecast(spark: SparkSession, data_dir: str, warehouse_dir: s
 
 
 def _issued_forecasts(warehouse: Warehouse) -> Table:
-    return warehouse.table("issued_daily_forecasts", partition_by=F.col("trained_through"))
+    return warehouse.table(ISSUED_FORECASTS, partition_by=F.col("trained_through"))
 
 
 def retrain_daily_model(series: Series, warehouse: Warehouse, day: date) -> None:

@@ -25,7 +25,7 @@ from tillwise.sources.scratch import materialize, materialize_measured
 # How much interest in a product its furthest interaction shows.
 INTEREST = {VIEW: 2, CART_ADD: 3, PURCHASE: 4}
 # Until a shopper has shown this much interest, the average taste outweighs their own.
-_PRIOR_INTEREST = 16
+PRIOR_INTEREST = 16
 
 _WHOLE_SHOP = "whole shop"
 _ON_SHELF = ["user_id", "shelf"]
@@ -60,7 +60,7 @@ def _tastes(seen: DataFrame, shelves: DataFrame) -> DataFrame:
     sizes = shelves.groupBy("shelf").agg(F.sum("popularity").alias("shelf_popularity"), F.max("slot").alias("slots"))
     shown = lookup(seen.groupBy(*_ON_SHELF).agg(F.sum("interest").alias("interest")), sizes, ["shelf"])
     overall = shown.where(F.col("shelf") == _WHOLE_SHOP).selectExpr(
-        "user_id", f"interest + {_PRIOR_INTEREST} as all_interest", f"{_PRIOR_INTEREST} / shelf_popularity as prior"
+        "user_id", f"interest + {PRIOR_INTEREST} as all_interest", f"{PRIOR_INTEREST} / shelf_popularity as prior"
     )
     own = f"if(shelf = '{_WHOLE_SHOP}', 0, interest / shelf_popularity)"
     return lookup(shown, overall, ["user_id"]).selectExpr(*_ON_SHELF, "slots", f"({own} + prior) / all_interest as factor")

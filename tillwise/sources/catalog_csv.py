@@ -58,7 +58,7 @@ def _plain_decimal(name: str) -> Column:
     """A double as text without an exponent, unless only an exponent keeps its value."""
     value = F.col(name)
     shortest = value.cast("string")
-    spelled_out = F.regexp_replace(F.format_string("%.18f", value.try_cast("decimal(38, 18)")), r"(?<!\.)0+$", "")
+    spelled_out = F.regexp_replace(value.try_cast("decimal(38, 18)").try_cast("string"), r"(?<!\.)0+$", "")
     return F.when(shortest.contains("E") & (spelled_out.try_cast("double") == value), spelled_out).otherwise(shortest)
 
 
