@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.support import settings
-from tillwise.operators.ordered import MIN_SLICE_ROWS_SETTING
+from tillwise.operators.slices import MIN_SLICE_ROWS_SETTING
 from tillwise.session import build_session
 from tillwise.sources.warehouse import Warehouse
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillwise import schemas
+from tillwise.jobs import all_jobs, job_modules
 
 TABLE_SCHEMAS = {
     "live_events": schemas.EVENTS,
@@ -79,6 +80,13 @@ def write_data_folder(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def sql_statements() -> dict[str, str]:
+    """For the jobs that SQL can express, the DuckDB statement: the constant with the job's name in capitals."""
+    sql_modules = [module for module in job_modules() if "sql" in module.__name__.split(".")]
+    constants = {name: value for module in sql_modules for name, value in vars(module).items()}
+    return {name: constants[name.upper()] for name in all_jobs() if name.upper() in constants}
+
+
 def run_sql(folder: Path | str, statement: str) -> pa.Table:
     """Run a statement in DuckDB over the tables of a data folder."""
     with duckdb.connect() as connection:

@@ -23,7 +23,7 @@ from tillwise.ingest.events import (
     event_json_export,
 )
 from tillwise.schemas import PRODUCTS, WIRE_EVENT
-from tillwise.sources.catalog_csv import HEADER, decode_products
+from tillwise.sources.catalog_csv import CSV_FILES, HEADER, decode_products
 from tillwise.sources.event_json import decode_events, encode_event
 from tillwise.sources.filesystem import FileSystem
 
@@ -171,7 +171,7 @@ def test_an_export_is_plain_csv_and_replaces_the_last(spark, tmp_path, warehouse
     catalog_csv_export(spark, data, warehouse.path)
     assert_same_rows(catalog_csv_export(spark, data, warehouse.path), frame(spark, "products", products))
 
-    (folder,) = warehouse.table("catalog_export").folders()
+    (folder,) = warehouse.export("catalog", CSV_FILES).folders()
     (file,) = Path(folder).glob("*.csv")
     with file.open(newline="", encoding="utf-8") as text:
         header, *records = csv.reader(text)

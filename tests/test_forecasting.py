@@ -10,10 +10,11 @@ import pytest
 
 from tests.awkward_shop import awkward_shop
 from tests.support import event, rows, run_sql, write_data_folder
-from tillwise.forecasting import revenue, sql
-from tillwise.forecasting.arima import DAILY, SearchSpace, fit_candidates, forecast, train
+from tillwise.forecasting import evaluation, revenue, sql
+from tillwise.forecasting.arima import DAILY, SearchSpace, fit_candidates, train
 from tillwise.forecasting.components import find_anomalies, revenue_anomalies
 from tillwise.forecasting.least_squares import fit_orders
+from tillwise.forecasting.prediction import forecast
 from tillwise.forecasting.products import product_revenue_forecast
 from tillwise.forecasting.series import Series
 from tillwise.plans.sql.common import DAY, PURCHASES
@@ -101,7 +102,7 @@ def test_an_outage_and_a_surge_are_the_only_anomalies_of_a_regular_series(spark)
         (revenue.daily_revenue_forecast, timedelta(days=1), 14, 30),
         (revenue.hourly_revenue_forecast, timedelta(hours=1), 336, 168),
         (revenue.forecast_daily_retrain, timedelta(days=1), 16, 90),
-        (revenue.forecast_vs_actual, timedelta(days=1), 58, 30),
+        (evaluation.forecast_vs_actual, timedelta(days=1), 58, 30),
         (revenue.category_revenue_forecast, timedelta(days=1), 58, 60),
         (revenue_anomalies, timedelta(days=1), 28, 28),
     ],
@@ -159,7 +160,7 @@ def test_the_hourly_forecast_keeps_level_and_shape(spark, shop):
 
 
 def test_held_out_days_of_the_shop(spark, shop):
-    days, result = _actuals(shop, sql.SHOP_DAYS), _bounded(revenue.forecast_vs_actual(spark, shop))
+    days, result = _actuals(shop, sql.SHOP_DAYS), _bounded(evaluation.forecast_vs_actual(spark, shop))
     assert list(result.sort_values("sale_date").actual_revenue) == pytest.approx(list(days.revenue[-30:]))
     assert result.absolute_error.mean() <= 1.4 * _weekday_mean_errors(days).abs().mean()
     assert result.within_bounds.sum() >= 22

@@ -58,7 +58,7 @@ def test_a_single_key_is_spread_over_the_tasks(spark):
 
 def test_tied_rows_are_spread_over_the_tasks_when_ranked(spark):
     data = spark.range(20_000).withColumn("value", F.expr("int(id < 100)"))
-    assert _largest_task_share(ordered(data, [], ["value"]).ranked("id"), "smaller_rows") < 0.2
+    assert _largest_task_share(ordered(data, [], ["value"]).ranked("id").rows, "smaller_rows") < 0.2
 
 
 def test_percent_ranks_equal_the_built_in(spark, rng):

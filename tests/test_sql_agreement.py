@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from tests.awkward_shop import awkward_shop
-from tests.support import assert_same_rows, run_sql, write_data_folder
-from tillwise.jobs import all_jobs, sql_statements
+from tests.support import assert_same_rows, run_sql, sql_statements, write_data_folder
+from tillwise.jobs import all_jobs
 
 JOBS = all_jobs()
 STATEMENTS = sql_statements()

@@ -6,15 +6,25 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward_shop import awkward_shop
-from tests.support import add_file, assert_same_rows, at, event, rows, run_sql, settings, write_data_folder
-from tillwise.jobs import all_jobs, sql_statements
+from tests.support import (
+    add_file,
+    assert_same_rows,
+    at,
+    event,
+    rows,
+    run_sql,
+    settings,
+    sql_statements,
+    write_data_folder,
+)
+from tillwise.jobs import all_jobs
 from tillwise.sources.filesystem import FileSystem
 from tillwise.sources.inputs import BATCH_BYTES_SETTING, stream_events
 from tillwise.streaming.carts import CART_ALERTS, close_carts, watch_carts
 from tillwise.streaming.events import event_stream_ingest
 from tillwise.streaming.prices import stream_price_drop_alerts
 from tillwise.streaming.runner import drain
-from tillwise.streaming.totals import DAILY_VIEWS, stream_daily_product_views
+from tillwise.streaming.views import DAILY_VIEWS, stream_daily_product_views
 from tillwise.streaming.visits import stream_user_visits
 
 STREAMS = {name: job for name, job in all_jobs().items() if job.__module__.startswith("tillwise.streaming.")}

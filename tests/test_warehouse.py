@@ -49,7 +49,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(table, counts, write):
     failing = counts((MONDAY, "b", 1), (TUESDAY, "b", 2)).withColumn("n", F.expr("if(n = 2, raise_error('boom'), n)"))
     with pytest.raises(Exception, match="boom"):
         getattr(table, write)(failing, Step("job", 1))
-    assert rows(table.read()) == before and table.progress("job") is None
+    assert rows(table.read()) == before and not table.has_taken(Step("job", 1))
 
 
 def test_readers_keep_their_version(table, counts):

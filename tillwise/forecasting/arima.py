@@ -1,13 +1,14 @@
 """Automatic revenue models: a linear trend and seasonal waves, with ARIMA errors.
 
-Spark flattens spikes, spreads the grid of series, seasonal terms and differencing over the cluster, keeps the fit with
-the lowest AICc (Hyndman and Khandakar, 2008) and computes forecasts from the coefficients. A model is one table row.
+Spark flattens spikes, spreads the grid of series, training days, seasonal terms and differencing over the cluster and
+keeps the fit with the lowest AICc (Hyndman and Khandakar, 2008). A model is one table row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import product
 
 from pyspark import cloudpickle
@@ -15,15 +16,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.forecasting import least_squares
-from tillwise.forecasting.components import flatten_spikes, interval_sigmas
+from tillwise.forecasting.components import flatten_spikes
 from tillwise.forecasting.series import DAY_HOURS, WEEK_DAYS, WEEK_HOURS, Series
 
+# Tasks carry the fitting code with them, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(least_squares)
 
+_HISTORY = ["series", "trained_through"]
+
 _MODEL_SCHEMA = """
-    series string, seasonality string, period int, cycles array<int>, floor double, p int, d int, q int,
-    level double, slope double, cosines array<double>, sines array<double>, ar array<double>, ma array<double>,
-    integrated_ar array<double>, recent_errors array<double>, recent_shocks array<double>,
+    series string, trained_through bigint, seasonality string, period int, cycles array<int>, floor double,
+    p int, d int, q int, level double, slope double, cosines array<double>, sines array<double>,
+    ar array<double>, ma array<double>, integrated_ar array<double>,
+    recent_errors array<double>, recent_shocks array<double>,
     observations int, variance double, log_likelihood double, aicc double
 """
 
@@ -63,82 +68,40 @@ HOURLY = SearchSpace(
 )
 
 
-def fit_candidates(series: Series, space: SearchSpace) -> DataFrame:
-    """Every usable fit of every series, with its ``rank`` by AICc; rank 1 is the chosen model."""
-    histories = (
-        flatten_spikes(series, space.period)
-        .points.groupBy("series")
+def _histories(series: Series, period: int, origins: Sequence[int]) -> DataFrame:
+    """Each series as an array, as it was known at each origin, provided it had two periods by then."""
+    known = series.points.withColumn("trained_through", F.explode(F.lit(list(origins)).cast("array<bigint>")))
+    return (
+        flatten_spikes(known.where("step <= trained_through"), _HISTORY, period)
+        .groupBy(*_HISTORY)
         .agg(F.expr("sort_array(collect_list(struct(step, revenue))).revenue as revenue"))
-        .selectExpr("*", "least(array_min(revenue), 0) as floor", f"{space.period} as period")
-    )
-    arma_orders = list(product(range(space.max_p + 1), range(space.max_q + 1)))
-    grid = ", ".join(
-        f"struct('{name}' as seasonality, from_json('{list(cycles)}', 'array<int>') as cycles,"
-        f" from_json('{[[p, d, q] for p, q in arma_orders]}', 'array<array<int>>') as orders)"
-        for (name, cycles), d in product(space.seasonalities.items(), range(space.max_d + 1))
-    )
-    # The tasks are tiny in bytes but not in work, so they are spread by count rather than left to be coalesced.
-    parallelism = histories.sparkSession.sparkContext.defaultParallelism
-    tasks = histories.selectExpr("*", f"inline(array({grid}))").repartition(parallelism, "series", "seasonality", "orders")
-    best_first = Window.partitionBy("series").orderBy("aicc", "d", "p", "q", "seasonality")
-    return tasks.mapInPandas(least_squares.fit_batches, _MODEL_SCHEMA).withColumns(
-        {
-            "damping": F.lit(space.damping),
-            "trained_through": F.lit(series.last).cast("bigint"),
-            "rank": F.row_number().over(best_first),
-        }
+        .where(F.size("revenue") >= 2 * period)
+        .selectExpr("*", "least(array_min(revenue), 0) as floor", f"{period} as period")
     )
 
 
-def train(series: Series, space: SearchSpace) -> DataFrame:
-    """The chosen model of each series. Series shorter than two periods get none."""
-    return fit_candidates(series.if_at_least(2 * space.period), space).where("rank = 1").drop("rank")
-
-
-def _sum(values: str) -> str:
-    return f"aggregate({values}, 0D, (total, term) -> total + term)"
-
-
-def _dot(weights: str, newest_first: str) -> str:
-    return _sum(f"transform({weights}, (weight, i) -> weight * coalesce(get({newest_first}, i), 0))")
+def fit_candidates(series: Series, space: SearchSpace, origins: Sequence[int] | None = None) -> DataFrame:
+    """Every usable fit of every series, with its ``rank`` by AICc; rank 1 is the chosen model.
 
-
-def _recursion(start: str, moving_average: str, horizon: int) -> str:
-    """An array, newest first, that continues ``start`` by the model's AR terms plus ``moving_average`` of step ``h``."""
-    step = f"array_prepend(path, {_dot('integrated_ar', 'path')} + {moving_average})"
-    return f"aggregate(sequence(1, {horizon}), cast({start} as array<double>), (path, h) -> {step})"
-
-
-def forecast(models: DataFrame, horizon: int, level: float = 0.95) -> DataFrame:
-    """For each model and each of the next ``horizon`` steps, ``forecast_value``, ``lower_bound`` and ``upper_bound``.
-
-    The interval covers future shocks and the uncertainty of trend and season. A series that was never negative is not
-    forecast to be.
+    A series is fitted through each of the steps ``origins``, by default its last, and never sees what follows.
     """
-    paths = models.selectExpr(
-        "*",
-        _recursion("recent_errors", _dot("slice(ma, h, q)", "recent_shocks"), horizon) + " as errors",
-        _recursion("array(1)", "coalesce(get(ma, h - 1), 0)", horizon) + " as responses",
-    )
-    angle = "2 * pi() * cycle * horizon / period"
-    season = _sum(f"transform(cycles, (cycle, i) -> cosines[i] * cos({angle}) + sines[i] * sin({angle}))")
-    shock_spread = _sum("transform(slice(responses, -horizon, horizon), response -> response * response)")
-    fit_spread = "(1 + 2 * size(cycles) + 12 * pow(0.5 + reach / observations, 2)) / observations"
-    return (
-        paths.withColumn("horizon", F.expr(f"explode(sequence(1, {horizon}))"))
-        .withColumn("reach", F.expr(_sum("transform(sequence(1, horizon), h -> pow(damping, h))")))
-        .selectExpr(
-            "*",
-            f"level + slope * reach + {season} + errors[{horizon} - horizon] as centre",
-            f"{interval_sigmas(level)} * sqrt(variance * ({shock_spread} + {fit_spread})) as margin",
-        )
-        .selectExpr(
-            "series",
-            "trained_through",
-            "trained_through + horizon as step",
-            "horizon",
-            "greatest(centre, floor) as forecast_value",
-            "greatest(centre - margin, floor) as lower_bound",
-            "greatest(centre + margin, floor) as upper_bound",
-        )
+    seasonalities = [
+        F.struct(F.lit(name).alias("seasonality"), F.lit(list(cycles)).cast("array<int>").alias("cycles"))
+        for name, cycles in space.seasonalities.items()
+    ]
+    grid = (
+        _histories(series, space.period, [series.last] if origins is None else origins)
+        .select("*", F.inline(F.array(*seasonalities)))
+        .withColumn("d", F.expr(f"explode(sequence(0, {space.max_d}))"))
     )
+    # The fits are tiny in bytes but not in work, so they are spread by count rather than left to be coalesced.
+    spread = grid.repartition(grid.sparkSession.sparkContext.defaultParallelism, *_HISTORY, "seasonality", "d")
+    arma_orders = list(product(range(space.max_p + 1), range(space.max_q + 1)))
+    fits = spread.mapInPandas(partial(least_squares.fit_batches, arma_orders=arma_orders), _MODEL_SCHEMA)
+    best_first = Window.partitionBy(*_HISTORY).orderBy("aicc", "d", "p", "q", "seasonality")
+    return fits.withColumns({"damping": F.lit(space.damping), "rank": F.row_number().over(best_first)})
+
+
+def train(series: Series, space: SearchSpace, origins: Sequence[int] | None = None) -> DataFrame:
+    """The chosen model of each series and origin. Series shorter than two periods get none."""
+    return fit_candidates(series, space, origins).where("rank = 1").drop("rank")

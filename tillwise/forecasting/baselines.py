@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.forecasting.series import (
     DAY_HOURS,
+    HORIZON_DAYS,
     WEEK_DAYS,
     WEEK_HOURS,
     Series,
@@ -48,7 +49,7 @@ def extend_trend(series: Series, period: int, horizon: int) -> DataFrame:
 def forecast_baseline_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast 30 days of revenue per category from a linear trend and weekday indices."""
     series = category_series(read_events(spark, data_dir), read_products(spark, data_dir))
-    return extend_trend(series, period=WEEK_DAYS, horizon=30).select(
+    return extend_trend(series, period=WEEK_DAYS, horizon=HORIZON_DAYS).select(
         F.expr("series as category"),
         step_date().alias("forecast_date"),
         "trend_value",
@@ -65,6 +66,16 @@ def forecast_baseline_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def error_measures() -> list[Column]:
+    """Aggregates over ``forecast_value`` and ``actual_revenue``. The relative error skips days without revenue."""
+    error, actual = F.expr("abs(forecast_value - actual_revenue)"), F.col("actual_revenue")
+    return [
+        F.avg(error).alias("mae"),
+        F.sqrt(F.avg(error * error)).alias("rmse"),
+        F.avg(F.when(actual >= _ONE_CENT, error / actual)).alias("mape"),
+    ]
+
+
 def backtest_simple_methods(series: Series, origins: int = 4) -> DataFrame:
     """Errors of three naive daily methods that forecast a week ahead from each of the last weekly origins."""
     averaged_weeks = 4
@@ -81,14 +92,10 @@ def backtest_simple_methods(series: Series, origins: int = 4) -> DataFrame:
         .points.withColumn("origin_mean", F.when(is_origin, F.avg("revenue").over(past)))
         .withColumns(methods)
         .where(F.col("step") > series.last - origins * WEEK_DAYS)
-        .unpivot(["series", "revenue"], list(methods), "method", "forecast")
-        .withColumn("error", F.expr("abs(forecast - revenue)"))
+        .withColumnRenamed("revenue", "actual_revenue")
+        .unpivot(["series", "actual_revenue"], list(methods), "method", "forecast_value")
         .groupBy("series", "method")
-        .agg(
-            F.expr("avg(error) as mae"),
-            F.expr("sqrt(avg(error * error)) as rmse"),
-            F.expr(f"avg(if(revenue >= {_ONE_CENT}, error / revenue, null)) as mape"),
-        )
+        .agg(*error_measures())
     )
 
 

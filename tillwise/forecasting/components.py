@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from collections.abc import Sequence
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -21,18 +21,18 @@ def interval_sigmas(level: float) -> float:
     return NormalDist().inv_cdf((1 + level) / 2)
 
 
-def _whole() -> WindowSpec:
-    return Window.partitionBy("series")
+def _whole(keys: Sequence[str] = ("series",)) -> WindowSpec:
+    return Window.partitionBy(*keys)
 
 
-def _same_season(period: int) -> WindowSpec:
-    return Window.partitionBy("series", F.pmod("step", F.lit(period)))
+def _same_season(period: int, keys: Sequence[str] = ("series",)) -> WindowSpec:
+    return Window.partitionBy(*keys, F.pmod("step", F.lit(period)))
 
 
-def _trend_line(value: Column | str) -> Column:
+def _trend_line(value: str, series: WindowSpec) -> Column:
     """The least-squares line through a series' values, less their mean."""
-    slope = F.coalesce(F.regr_slope(value, "step").over(_whole()), F.lit(0.0))
-    return slope * (F.col("step") - F.avg("step").over(_whole()))
+    slope = F.coalesce(F.regr_slope(value, "step").over(series), F.lit(0.0))
+    return slope * (F.col("step") - F.avg("step").over(series))
 
 
 def _clipped(value: str, limit: Column) -> Column:
@@ -64,18 +64,19 @@ def revenue_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def flatten_spikes(series: Series, period: int, sigmas: float = 3.0) -> Series:
+def flatten_spikes(points: DataFrame, keys: Sequence[str], period: int, sigmas: float = 3.0) -> DataFrame:
     """Pull in the points that lie far from trend and season, so that one surge is not learnt as a weekly habit.
 
-    What is cut off is spread evenly over the series, which keeps its total and so the level of a forecast.
+    ``keys`` identify a series. What is cut off is spread evenly over it, which keeps its total and so its level.
     """
-    points = (
-        series.points.withColumn("noise", F.col("revenue") - _trend_line("revenue"))
-        .withColumn("noise", F.col("noise") - F.avg("noise").over(_same_season(period)))
-        .withColumn("excess", F.col("noise") - _clipped("noise", sigmas * F.stddev_pop("noise").over(_whole())))
-        .withColumn("revenue", F.expr("revenue - excess") + F.avg("excess").over(_whole()))
+    series = _whole(keys)
+    return (
+        points.withColumn("noise", F.col("revenue") - _trend_line("revenue", series))
+        .withColumn("noise", F.col("noise") - F.avg("noise").over(_same_season(period, keys)))
+        .withColumn("excess", F.col("noise") - _clipped("noise", sigmas * F.stddev_pop("noise").over(series)))
+        .withColumn("revenue", F.expr("revenue - excess") + F.avg("excess").over(series))
+        .drop("noise", "excess")
     )
-    return replace(series, points=points.drop("noise", "excess"))
 
 
 def find_anomalies(series: Series, level: float = 0.95, max_flagged: float = 0.15) -> DataFrame:
@@ -93,11 +94,12 @@ def find_anomalies(series: Series, level: float = 0.95, max_flagged: float = 0.1
         series.if_at_least(4 * WEEK_DAYS)
         .points.withColumn("noise", F.col("revenue") - F.median("revenue").over(weekday))
         .withColumn("tamed", _clipped("noise", 2 * sigma))
-        .withColumn("trend", _trend_line("tamed"))
+        .withColumn("trend", _trend_line("tamed", _whole()))
         .withColumn("expected", F.col("trend") + F.median(F.expr("revenue - trend")).over(weekday))
         .withColumn("noise", F.expr("revenue - expected"))
         .withColumn("margin", F.greatest(interval_sigmas(level) * sigma, usual_distance, half_a_cent))
-        .selectExpr("series", "step", "revenue", "expected", "expected - margin as lower_bound", "expected + margin as upper_bound")
+        .withColumns({"lower_bound": F.expr("expected - margin"), "upper_bound": F.expr("expected + margin")})
+        .select("series", "step", "revenue", "expected", "lower_bound", "upper_bound")
         .withColumn("is_anomaly", F.expr("revenue not between lower_bound and upper_bound"))
     )
 

@@ -78,12 +78,12 @@ def fit_orders(
         }
 
 
-def fit_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """For rows of ``revenue``, ``period``, ``cycles`` and ``orders``, one row per fit; other columns are passed on."""
+def fit_batches(batches: Iterator[pd.DataFrame], arma_orders: Sequence[tuple[int, int]]) -> Iterator[pd.DataFrame]:
+    """For rows of ``revenue``, ``period``, ``cycles`` and ``d``, one row per fit; other columns are passed on."""
     for batch in batches:
         fits = []
-        for task in batch.to_dict("records"):
-            revenue, orders = task.pop("revenue"), task.pop("orders")
-            fits += [task | fit for fit in fit_orders(revenue, task["period"], task["cycles"], orders)]
+        for row in batch.to_dict("records"):
+            revenue, orders = row.pop("revenue"), [(p, row["d"], q) for p, q in arma_orders]
+            fits += [row | fit for fit in fit_orders(revenue, row["period"], row["cycles"], orders)]
         if fits:
             yield pd.DataFrame(fits)

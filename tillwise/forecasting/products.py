@@ -12,24 +12,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.measures import is_type, line_amount, sum_or_zero
+from tillwise.functions.measures import is_type, sum_or_zero
+from tillwise.functions.money import in_currency, line_cents
 from tillwise.functions.utc import SECONDS_PER_DAY, period_number
 from tillwise.schemas import CART_ADD, PURCHASE, VIEW
 from tillwise.sources.inputs import read_events
 from tillwise.sources.scratch import materialize
 
-# An event counts half as much after this many days.
-_HALF_LIFE_DAYS = 45
+# An event counts half as much after 45 days.
+_DAILY_DECAY = 0.5 ** (1 / 45)
 # The shop's conversion weighs as much as this many purchases of the product itself.
 _PRIOR_PURCHASES = 25
 
 
-def _expected_daily_revenue(events: DataFrame, first_day: int, origins: Sequence[int]) -> DataFrame:
-    """For each origin day and each product sold by then, the revenue to expect per day, from events up to the origin."""
-    decay = 0.5 ** (1 / _HALF_LIFE_DAYS)
-    bought, weight = is_type(PURCHASE), F.pow(F.lit(decay), F.expr("origin - day"))
-    histories = materialize(
-        events.withColumn("origin", F.explode(F.lit(list(origins))))
+def _histories(events: DataFrame, first_day: int, origins: Sequence[int], days: int) -> DataFrame:
+    """What was known about each product at the end of each origin day, from one pass over the events."""
+    bought, age = is_type(PURCHASE), F.expr("origin - day")
+    weight = F.pow(F.lit(_DAILY_DECAY), age)
+    return (
+        events.where(is_type(VIEW, CART_ADD, PURCHASE) & F.isnotnull("product_id"))
+        .withColumn("origin", F.explode(F.lit(list(origins))))
         .where(f"day between {first_day} and origin")
         .groupBy("origin", "product_id")
         .agg(
@@ -37,43 +39,44 @@ def _expected_daily_revenue(events: DataFrame, first_day: int, origins: Sequence
             F.count_if(bought).alias("purchases"),
             F.sum(weight).alias("attention"),
             F.greatest(F.avg("sale_price"), F.lit(0.0)).alias("price"),
-            sum_or_zero(weight * F.expr("sale_price * quantity"), bought).alias("recent_revenue"),
+            sum_or_zero(weight * line_cents(), bought).alias("weighted_cents"),
+            sum_or_zero(line_cents(), bought & (age < days)).alias("recent_cents"),
         )
     )
 
-    def with_shop(rows: DataFrame, aggregate: str) -> DataFrame:
-        return rows.join(F.broadcast(rows.groupBy("origin").agg(F.expr(aggregate))), "origin")
 
+def _with_shop(histories: DataFrame, aggregate: str) -> DataFrame:
+    """Add an aggregate over all products. It has one row per origin."""
+    return histories.join(F.broadcast(histories.groupBy("origin").agg(F.expr(aggregate))), "origin")
+
+
+def _with_daily_cents(histories: DataFrame, first_day: int) -> DataFrame:
+    """Add the revenue to expect per day after the origin."""
     conversion = f"(purchases + {_PRIOR_PURCHASES}) / (touches + {_PRIOR_PURCHASES} * touches_per_purchase)"
-    demand = with_shop(histories, "try_divide(sum(touches), sum(purchases)) as touches_per_purchase").withColumn(
+    demand = _with_shop(histories, "try_divide(sum(touches), sum(purchases)) as touches_per_purchase").withColumn(
         "demand", F.expr(f"attention * {conversion} * price")
     )
-    weighted_days = f"(1 - pow({decay}, origin - {first_day} + 1)) / (1 - {decay})"
-    return (
-        with_shop(demand, "greatest(try_divide(sum(recent_revenue), sum(demand)), 0) as revenue_per_demand")
-        .where("purchases > 0")
-        .selectExpr("origin", "product_id", f"demand * revenue_per_demand / ({weighted_days}) as daily_revenue")
-    )
+    priced = _with_shop(demand, "greatest(try_divide(sum(weighted_cents), sum(demand)), 0) as cents_per_demand")
+    weighted_days = (1 - F.pow(F.lit(_DAILY_DECAY), F.col("origin") - first_day + 1)) / (1 - _DAILY_DECAY)
+    return priced.withColumn("daily_cents", F.expr("demand * cents_per_demand") / weighted_days)
 
 
 def forecast_products(events: DataFrame, days: int = 30) -> DataFrame:
     """Each sold product's forecast for the next ``days``, and a test of the method on the last ``days``."""
     events = events.withColumn("day", period_number("event_timestamp", SECONDS_PER_DAY))
     first_day, last_day = events.where(is_type(PURCHASE)).agg(F.min("day"), F.max("day")).fillna(0).first()
-    events = events.where(is_type(VIEW, CART_ADD, PURCHASE) & F.isnotnull("product_id"))
-    origins = {"holdout_forecast": last_day - days, "next_forecast": last_day}
-    forecasts = (
-        _expected_daily_revenue(events, first_day, list(origins.values()))
+    histories = materialize(_histories(events, first_day, [last_day - days, last_day], days))
+    is_latest, predicted = F.col("origin") == last_day, F.rint(F.col("daily_cents") * days)
+    return in_currency(
+        _with_daily_cents(histories, first_day)
+        .where("purchases > 0")
         .groupBy("product_id")
         .agg(
-            *[
-                F.expr(f"round(max(daily_revenue) filter (where origin = {origin}) * {days}, 2) as {name}")
-                for name, origin in origins.items()
-            ]
+            F.max(F.when(is_latest, F.col("recent_cents"))).alias("holdout_actual_cents"),
+            F.max(F.when(~is_latest, predicted)).alias("holdout_forecast_cents"),
+            F.max(F.when(is_latest, predicted)).alias("next_forecast_cents"),
         )
     )
-    actual = sum_or_zero(line_amount(), F.col("day") > last_day - days).cast("double").alias("holdout_actual")
-    return events.where(is_type(PURCHASE)).groupBy("product_id").agg(actual).join(forecasts, "product_id")
 
 
 def product_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

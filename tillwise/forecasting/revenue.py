@@ -1,15 +1,18 @@
-"""Training, storing, using and testing the revenue models."""
+"""Training, storing and using the revenue models of the shop and of its categories."""
 
 from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.forecasting.arima import DAILY, HOURLY, SearchSpace, fit_candidates, forecast, train
+from tillwise.forecasting.arima import DAILY, HOURLY, fit_candidates, train
+from tillwise.forecasting.evaluation import MIN_TRAINING_WEEKS, with_actuals
+from tillwise.forecasting.prediction import forecast
 from tillwise.forecasting.series import (
+    HORIZON_DAYS,
     WEEK_DAYS,
     WEEK_HOURS,
     Series,
@@ -19,36 +22,66 @@ from tillwise.forecasting.series import (
     step_date,
     step_hour,
 )
-from tillwise.operators.joins import lookup
-from tillwise.plans.revenue import daily_revenue, hourly_revenue, revenue_by_day
+from tillwise.plans.revenue import daily_revenue, daily_revenue_table, hourly_revenue, hourly_revenue_table
 from tillwise.sources.inputs import read_events, read_products
+from tillwise.sources.scratch import materialize
 from tillwise.sources.warehouse import Table, Warehouse, rebuilt
 
-HORIZON_DAYS = 30
 DAILY_MODEL = "sales_model_daily"
 HOURLY_MODEL = "sales_model_hourly"
 CATEGORY_MODELS = "sales_models_by_category"
 ISSUED_FORECASTS = "issued_daily_forecasts"
 
 _FORECAST = ["forecast_value", "lower_bound", "upper_bound"]
-_FIRST_DAY = date(1970, 1, 1)
-_MIN_WEEKS_BEFORE_HOLDOUT = 4
+_COMPONENTS = ["trend", "seasonal", "short_term"]
+_DAY_OF_STEP_ZERO = date(1970, 1, 1)
+
+
+def train_daily_model(warehouse: Warehouse) -> None:
+    """Replace the stored daily model by one trained on the stored daily revenue table."""
+    warehouse.table(DAILY_MODEL).replace(train(daily_series(daily_revenue_table(warehouse).read()), DAILY))
+
+
+def train_hourly_model(warehouse: Warehouse) -> None:
+    """Replace the stored hourly model by one trained on the stored hourly revenue table."""
+    warehouse.table(HOURLY_MODEL).replace(train(hourly_series(hourly_revenue_table(warehouse).read()), HOURLY))
+
+
+def forecast_days(warehouse: Warehouse, horizon: int = HORIZON_DAYS, level: float = 0.95) -> DataFrame:
+    """The stored daily model's forecast, with its intervals and its components."""
+    days = forecast(warehouse.table(DAILY_MODEL).read(), horizon, level)
+    return days.select(step_date().alias("forecast_date"), "horizon", *_FORECAST, *_COMPONENTS)
+
+
+def forecast_hours(warehouse: Warehouse, horizon: int = WEEK_HOURS, level: float = 0.95) -> DataFrame:
+    """The stored hourly model's forecast, with its intervals and its components."""
+    hours = forecast(warehouse.table(HOURLY_MODEL).read(), horizon, level)
+    return hours.select(step_hour().alias("forecast_hour"), "horizon", *_FORECAST, *_COMPONENTS)
+
+
+def _fresh_daily_forecast(data_dir: str, warehouse: Warehouse) -> DataFrame:
+    daily_revenue(warehouse.spark, data_dir, warehouse.path)
+    train_daily_model(warehouse)
+    return forecast_days(warehouse)
 
 
 def daily_revenue_forecast(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the daily revenue table, train and store its model, and forecast 30 days with 95% intervals."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    series = daily_series(daily_revenue(spark, data_dir, warehouse.path))
-    model = rebuilt(warehouse.table(DAILY_MODEL), train(series, DAILY))
-    return forecast(model, HORIZON_DAYS).select(step_date().alias("forecast_date"), "horizon", *_FORECAST)
+    return _fresh_daily_forecast(data_dir, Warehouse(spark, warehouse_dir)).drop(*_COMPONENTS)
+
+
+def daily_forecast_components(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Explain each day of the 30-day forecast as trend, weekday effect and the echo of the latest deviations."""
+    days = _fresh_daily_forecast(data_dir, Warehouse(spark, warehouse_dir))
+    return days.select("forecast_date", "forecast_value", *_COMPONENTS)
 
 
 def hourly_revenue_forecast(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the hourly revenue table, train and store its model, and forecast the coming week."""
     warehouse = Warehouse(spark, warehouse_dir)
-    series = hourly_series(hourly_revenue(spark, data_dir, warehouse.path))
-    model = rebuilt(warehouse.table(HOURLY_MODEL), train(series, HOURLY))
-    return forecast(model, WEEK_HOURS).select(step_hour().alias("forecast_hour"), "horizon", *_FORECAST)
+    hourly_revenue(spark, data_dir, warehouse.path)
+    train_hourly_model(warehouse)
+    return forecast_hours(warehouse).drop(*_COMPONENTS)
 
 
 def _issued_forecasts(warehouse: Warehouse) -> Table:
@@ -57,7 +90,8 @@ def _issued_forecasts(warehouse: Warehouse) -> Table:
 
 def retrain_daily_model(series: Series, warehouse: Warehouse, day: date) -> None:
     """The daily job: replace the stored model by one trained through ``day``, and file its forecast under that day."""
-    model = rebuilt(warehouse.table(DAILY_MODEL), train(series.through((day - _FIRST_DAY).days), DAILY))
+    origin = min((day - _DAY_OF_STEP_ZERO).days, series.last)
+    model = rebuilt(warehouse.table(DAILY_MODEL), train(series, DAILY, [origin]))
     issued = forecast(model, HORIZON_DAYS).select(
         step_date("trained_through").alias("trained_through"), step_date().alias("forecast_date"), *_FORECAST
     )
@@ -69,68 +103,54 @@ def forecast_daily_retrain(
 ) -> DataFrame:
     """Retrain as on each of the last ``days`` days, and return the forecasts issued, the newest marked as current."""
     warehouse = Warehouse(spark, warehouse_dir)
-    series = daily_series(revenue_by_day(read_events(spark, data_dir))).if_at_least(2 * WEEK_DAYS + days - 1)
-    last_day = _FIRST_DAY + timedelta(days=series.last)
+    series = daily_series(daily_revenue(spark, data_dir, warehouse.path)).if_at_least(2 * WEEK_DAYS + days - 1)
+    last_day = _DAY_OF_STEP_ZERO + timedelta(days=series.last)
     for days_ago in reversed(range(days)):
         retrain_daily_model(series, warehouse, last_day - timedelta(days=days_ago))
     return _issued_forecasts(warehouse).read().withColumn("is_current", F.col("trained_through") == last_day)
 
 
-def _with_actuals(forecasts: DataFrame, series: Series) -> DataFrame:
-    actuals = series.points.selectExpr("series", "step", "revenue as actual_revenue")
-    return lookup(forecasts, actuals, ["series", "step"], "left")
-
-
-def forecast_holdout(series: Series, space: SearchSpace, steps: int) -> DataFrame:
-    """Forecast the last ``steps`` from the earlier ones alone, and compare. It takes four weeks before them."""
-    series = series.if_at_least(steps + _MIN_WEEKS_BEFORE_HOLDOUT * space.period)
-    forecasts = forecast(train(series.through(series.last - steps), space), steps)
-    return _with_actuals(forecasts, series).selectExpr(
-        "series",
-        "step",
+def category_revenue_forecast(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Train and store one daily model per category, test it on the last 30 days and forecast the next 30."""
+    series = category_series(read_events(spark, data_dir), read_products(spark, data_dir))
+    series = series.if_at_least(HORIZON_DAYS + MIN_TRAINING_WEEKS * WEEK_DAYS)
+    models = materialize(train(series, DAILY, [series.last - HORIZON_DAYS, series.last]))
+    has_seen_all = F.col("trained_through") == series.last
+    Warehouse(spark, warehouse_dir).table(CATEGORY_MODELS).replace(models.where(has_seen_all))
+    return with_actuals(forecast(models, HORIZON_DAYS), series).select(
+        F.expr("series as category"),
+        step_date().alias("forecast_date"),
+        F.when(has_seen_all, "future").otherwise("holdout").alias("kind"),
         "actual_revenue",
         *_FORECAST,
-        "abs(actual_revenue - forecast_value) as absolute_error",
-        "actual_revenue between lower_bound and upper_bound as within_bounds",
     )
 
 
-def forecast_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set the daily model's forecast against actual revenue for the last 30 days, which it has not seen."""
-    compared = forecast_holdout(daily_series(revenue_by_day(read_events(spark, data_dir))), DAILY, HORIZON_DAYS)
-    return compared.select(step_date().alias("sale_date"), "*").drop("series", "step")
-
-
-def category_revenue_forecast(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Train and store one daily model per category, test it on the last 30 days and forecast the next 30."""
-    series = category_series(read_events(spark, data_dir), read_products(spark, data_dir))
-    series = series.if_at_least(HORIZON_DAYS + _MIN_WEEKS_BEFORE_HOLDOUT * WEEK_DAYS)
-    models = rebuilt(Warehouse(spark, warehouse_dir).table(CATEGORY_MODELS), train(series, DAILY))
-    future = forecast(models, HORIZON_DAYS).withColumn("kind", F.lit("future"))
-    holdout = forecast_holdout(series, DAILY, HORIZON_DAYS).withColumn("kind", F.lit("holdout"))
-    return holdout.unionByName(future, allowMissingColumns=True).select(
-        F.expr("series as category"), step_date().alias("forecast_date"), "kind", "actual_revenue", *_FORECAST
-    )
+def _as_columns(array: str, prefix: str, count: int) -> list[Column]:
+    return [F.get(array, index).alias(f"{prefix}_{index + 1}") for index in range(count)]
 
 
 def forecast_order_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report every usable ARIMA order and seasonal term per category, with coefficients, fit and the chosen model."""
-    series = category_series(read_events(spark, data_dir), read_products(spark, data_dir)).if_at_least(2 * WEEK_DAYS)
+    series = category_series(read_events(spark, data_dir), read_products(spark, data_dir))
     space = replace(DAILY, seasonalities={"none": [], **DAILY.seasonalities})
-    return fit_candidates(series, space).selectExpr(
-        "series as category",
+    most_waves = max(map(len, space.seasonalities.values()))
+    return fit_candidates(series, space).select(
+        F.expr("series as category"),
         "seasonality",
         "p",
         "d",
         "q",
         "level",
         "slope",
-        *[f"get({kind}, {lag}) as {kind}_{lag + 1}" for kind, lags in (("ar", space.max_p), ("ma", space.max_q)) for lag in range(lags)],
-        *[f"get({kind}s, {wave}) as {kind}_{wave + 1}" for wave in range(WEEK_DAYS // 2) for kind in ("cosine", "sine")],
+        *_as_columns("ar", "ar", space.max_p),
+        *_as_columns("ma", "ma", space.max_q),
+        *_as_columns("cosines", "cosine", most_waves),
+        *_as_columns("sines", "sine", most_waves),
         "observations",
         "variance",
         "log_likelihood",
         "aicc",
         "rank",
-        "rank = 1 as is_chosen",
+        F.expr("rank = 1 as is_chosen"),
     )

@@ -11,11 +11,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.measures import is_type, line_amount, sum_or_zero
+from tillwise.functions.measures import is_type, sum_or_zero
+from tillwise.functions.money import in_currency, line_cents
 from tillwise.functions.utc import SECONDS_PER_DAY, SECONDS_PER_HOUR, period_number
 from tillwise.operators.gaps import fill_gaps
-from tillwise.operators.joins import lookup
-from tillwise.plans.categories import product_categories
+from tillwise.plans.categories import with_category
 from tillwise.schemas import PURCHASE
 from tillwise.sources.inputs import read_events, read_products
 from tillwise.sources.scratch import materialize_measured
@@ -23,11 +23,12 @@ from tillwise.sources.scratch import materialize_measured
 WEEK_DAYS = 7
 DAY_HOURS = 24
 WEEK_HOURS = WEEK_DAYS * DAY_HOURS
+HORIZON_DAYS = 30
 
 
 @dataclass(frozen=True)
 class Series:
-    """Series that share the steps ``first`` to ``last``. ``points`` has ``series``, ``step``, ``revenue``, ``is_filled``."""
+    """Series over the steps ``first`` to ``last``, as ``points`` of series, step, revenue and is_filled."""
 
     points: DataFrame
     first: int
@@ -40,10 +41,6 @@ class Series:
         first, last = (found["first"], found["last"]) if found["rows"] else (0, -1)
         return cls(fill_gaps(totals, ["series"], "step", first, last), first, last)
 
-    def through(self, step: int) -> Series:
-        """The series as they were known at the end of a step."""
-        return replace(self, points=self.points.where(F.col("step") <= step), last=min(step, self.last))
-
     def if_at_least(self, steps: int) -> Series:
         """These series if they have that many steps, otherwise none."""
         return self if self.last - self.first + 1 >= steps else replace(self, points=self.points.where(F.lit(False)))
@@ -76,10 +73,12 @@ def hourly_series(hourly_revenue: DataFrame) -> Series:
 
 def category_series(events: DataFrame, products: DataFrame, step_seconds: int = SECONDS_PER_DAY) -> Series:
     """One series per category with a purchase, null included, all from the shop's first purchase to its last."""
-    purchases = lookup(events.where(is_type(PURCHASE)), product_categories(products), ["product_id"], "left")
-    step = period_number("event_timestamp", step_seconds).alias("step")
-    revenue = sum_or_zero(line_amount()).cast("double").alias("revenue")
-    return Series.from_totals(purchases.groupBy(F.expr("category as series"), step).agg(revenue))
+    totals = (
+        with_category(events.where(is_type(PURCHASE)), products)
+        .groupBy(F.expr("category as series"), period_number("event_timestamp", step_seconds).alias("step"))
+        .agg(sum_or_zero(line_cents()).alias("revenue_cents"))
+    )
+    return Series.from_totals(in_currency(totals))
 
 
 def forecast_frame_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,13 +91,14 @@ def forecast_frame_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_frame(events: DataFrame) -> DataFrame:
     """Each sold product's revenue and units for every day from its own first sale to the shop's last."""
-    purchases = events.where(is_type(PURCHASE)).withColumn("step", period_number("event_timestamp", SECONDS_PER_DAY))
-    selling_days = (
-        purchases.where("product_id is not null")
-        .groupBy("product_id", "step")
-        .agg(sum_or_zero(line_amount()).cast("double").alias("total_revenue"), sum_or_zero("quantity").alias("units_sold"))
+    selling_days, found = materialize_measured(
+        events.where(is_type(PURCHASE))
+        .groupBy("product_id", period_number("event_timestamp", SECONDS_PER_DAY).alias("step"))
+        .agg(sum_or_zero(line_cents()).alias("total_revenue_cents"), sum_or_zero("quantity").alias("units_sold")),
+        last=F.max("step"),
     )
-    frame = fill_gaps(selling_days, ["product_id"], "step", first=None, last=purchases.agg(F.max("step")).scalar())
+    of_products = in_currency(selling_days.where("product_id is not null"))
+    frame = fill_gaps(of_products, ["product_id"], "step", first=None, last=found["last"])
     return frame.select("product_id", step_date().alias("sale_date"), "total_revenue", "units_sold", "is_filled")
 
 

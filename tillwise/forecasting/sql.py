@@ -36,7 +36,8 @@ def _extended_trend(series: str, unit: str, season: str, horizon: int) -> str:
             from {series} s join lines on s.category is not distinct from lines.category
             where intercept + slope * n > 0.01 group by 1, 2
         ), future as (
-            select category, last_period + h * interval 1 {unit} as period, intercept + slope * (end_n + h) as trend_value
+            select category, last_period + h * interval 1 {unit} as period,
+                intercept + slope * (end_n + h) as trend_value
             from lines, generate_series(1, {horizon}) steps(h)
         )
         select future.*, coalesce(factor, 1) as factor
@@ -59,7 +60,9 @@ select product_id, sale_date, coalesce(revenue, 0)::double as total_revenue, coa
 from grid left join sales using (product_id, sale_date)
 """
 
-FORECAST_FRAME_HOURLY = f"select category, period as sale_hour, revenue as total_revenue, is_filled from {_series('hour')}"
+FORECAST_FRAME_HOURLY = f"""
+select category, period as sale_hour, revenue as total_revenue, is_filled from {_series("hour")}
+"""
 
 FORECAST_BASELINE_DAILY = f"""
 select category, period::date as forecast_date, trend_value, factor as weekday_index,
@@ -94,7 +97,8 @@ REVENUE_DECOMPOSITION = f"""
 with trended as (
     select category, period::date as sale_date, revenue,
         case when n between 3 and last_n - 3
-            then avg(revenue) over (partition by category order by n rows between 3 preceding and 3 following) end as trend
+            then avg(revenue) over (partition by category order by n rows between 3 preceding and 3 following)
+        end as trend
     from {CATEGORY_DAYS} where last_n >= 12
 ), effects as (
     select category as of_category, isodow(sale_date) as weekday,

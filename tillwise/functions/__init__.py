@@ -1 +1 @@
-"""Column expressions that all jobs share: UTC calendar arithmetic and exact sales measures."""
+"""Column expressions that all jobs share: money, sales measures and UTC calendar arithmetic."""

@@ -1,14 +1,21 @@
-"""Sales measures over event rows.
-
-Money is added up as decimals, so totals are exact to the cent whatever the partitioning, and equal revenues really
-tie. Reports convert to doubles only at the very end, with :func:`money_as_double`.
-"""
+"""Conditions, aggregates and rates over event rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+
+from tillwise.schemas import CART_ADD, FAILED_ADD, PURCHASE, RETURN, REVIEW, VIEW
+
+# What reports call the number of events of each type.
+COUNTED_TYPES = {
+    "views": VIEW,
+    "cart_adds": CART_ADD,
+    "failed_adds": FAILED_ADD,
+    "purchases": PURCHASE,
+    "reviews": REVIEW,
+    "returns": RETURN,
+}
 
 
 def is_type(*event_types: str) -> Column:
@@ -16,19 +23,9 @@ def is_type(*event_types: str) -> Column:
     return F.col("event_type").isin(*event_types)
 
 
-def exact_price() -> Column:
-    """The event's unit price as a decimal."""
-    return F.expr("cast(sale_price as decimal(18, 2))")
-
-
-def line_amount() -> Column:
-    """Unit price times quantity; null if either is."""
-    return exact_price() * F.col("quantity")
-
-
-def returned_amount() -> Column:
-    """The positive value of a return, whichever sign its quantity was written with."""
-    return exact_price() * F.abs("quantity")
+def type_counts() -> list[Column]:
+    """Aggregates: the number of events of each known type."""
+    return [F.expr(f"count_if(event_type = '{event_type}') as {name}") for name, event_type in COUNTED_TYPES.items()]
 
 
 def sums_of(*columns: str) -> list[Column]:
@@ -48,13 +45,15 @@ def distinct_sessions(where: Column) -> Column:
     return F.count_distinct(F.when(where, F.col("session_id")))
 
 
-def ratio(numerator: Column | str, denominator: Column | str) -> Column:
-    """The quotient as a double; null if the denominator is 0 or either side is null."""
-    numerator = F.col(numerator) if isinstance(numerator, str) else numerator
-    return F.try_divide(numerator.cast("double"), denominator)
+def first_event(*columns: str, where: Column | None = None) -> Column:
+    """Aggregate: the earliest event that meets ``where``, as a struct of its time, its id and these columns.
 
+    Of events at the same instant, the one with the smallest id is the earliest.
+    """
+    event = F.struct("event_timestamp", "event_id", *columns)
+    return F.min(event if where is None else F.when(where, event))
 
-def money_as_double(report: DataFrame) -> DataFrame:
-    """Convert every decimal column to a double."""
-    decimals = [field.name for field in report.schema if isinstance(field.dataType, DecimalType)]
-    return report.withColumns({name: F.col(name).cast("double") for name in decimals})
+
+def ratio(numerator: Column | str, denominator: Column | str) -> Column:
+    """The quotient as a double; null if the denominator is 0 or either side is null."""
+    return F.try_divide(numerator, denominator)

@@ -46,16 +46,16 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return (F.unix_micros(end) - F.unix_micros(start)) / 1e6
 
 
+def plus_seconds(timestamp: Column | str, seconds: int) -> Column:
+    """The timestamp moved by a fixed span, which a change to or from daylight saving time doesn't stretch."""
+    return F.timestamp_micros(F.unix_micros(timestamp) + seconds * 1_000_000)
+
+
 def start_of_day(day: date) -> datetime:
     """The instant at which a day begins. Comparing a timestamp column with it can be pushed into a scan."""
     return datetime.combine(day, time.min, UTC)
 
 
-def to_micros(instant: datetime) -> int:
-    """Microseconds since the epoch of a zone-aware instant."""
-    return (instant - _EPOCH) // timedelta(microseconds=1)
-
-
 def from_micros(micros: int) -> datetime:
     """The instant that lies the given number of microseconds after the epoch."""
     return _EPOCH + timedelta(microseconds=micros)

@@ -3,24 +3,25 @@
 from __future__ import annotations
 
 import logging
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.ingest.quarantine import keep_valid
+from tillwise.ingest.quarantine import valid_records
+from tillwise.operators.grouping import aggregate_by
 from tillwise.operators.joins import lookup
 from tillwise.schemas import PRODUCTS
 from tillwise.sources.catalog_csv import CSV_FILES, decode_products, from_csv_fields, to_csv_fields
 from tillwise.sources.inputs import product_table, read_catalog_lines, read_products
-from tillwise.sources.merges import upsert
-from tillwise.sources.scratch import scratch_scope
+from tillwise.sources.scratch import materialize
 from tillwise.sources.warehouse import Step, Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def _valid_products(lines: DataFrame, warehouse: Warehouse, step: Step) -> DataFrame:
-    return keep_valid(lines, "line", decode_products, warehouse.table("rejected_catalog_lines"), step)
+def _valid_products(lines: DataFrame, warehouse: Warehouse, step: Step) -> AbstractContextManager[DataFrame]:
+    return valid_records(lines, "line", decode_products, warehouse.table("rejected_catalog_lines"), step)
 
 
 def load_catalog(lines: DataFrame, warehouse: Warehouse, load_id: str) -> int:
@@ -28,8 +29,8 @@ def load_catalog(lines: DataFrame, warehouse: Warehouse, load_id: str) -> int:
     table, step = product_table(warehouse), Step(f"load {load_id}")
     if table.has_taken(step):
         return 0
-    with scratch_scope(warehouse.spark):
-        loaded = table.append(_valid_products(lines, warehouse, step).select(*PRODUCTS.names), step).rows
+    with _valid_products(lines, warehouse, step) as valid:
+        loaded = table.append(valid.select(*PRODUCTS.names), step).rows
     log.info("loaded %d products into %s", loaded, table.path)
     return loaded
 
@@ -42,23 +43,22 @@ def catalog_csv_load(spark: SparkSession, data_dir: str, warehouse_dir: str | No
 
 
 def refresh_catalog(lines: DataFrame, warehouse: Warehouse, load_id: str) -> DataFrame:
-    """Put each id's newest valid line in place of its stored rows.
+    """Put each id's newest valid line in place of its rows in the product table. A known ``load_id`` stores nothing.
 
     Returns the merged table, with ``action`` saying whether a row was ``updated``, ``inserted`` or ``kept``.
     """
     table, step = product_table(warehouse), Step(f"refresh {load_id}")
-    valid = _valid_products(lines, warehouse, step)
-    newest = F.max_by(F.struct(*PRODUCTS.names), F.struct("exported_on", "line_id"))
-    known_ids = table.read().selectExpr("product_id", "true as was_stored").distinct()
-    upsert(table, valid.groupBy("product_id").agg(newest.alias("newest")).select("newest.*"), ["product_id"], step)
+    newest_line = F.max_by(F.struct(*PRODUCTS.names), F.struct("exported_on", "line_id")).alias("newest")
+    with _valid_products(lines, warehouse, step) as valid:
+        newest = materialize(aggregate_by(valid, ["product_id"], newest_line).select("newest.*"))
 
-    actions = (
-        valid.select("product_id")
-        .distinct()
-        .join(known_ids, "product_id", "left")
-        .selectExpr("product_id", "if(was_stored, 'updated', 'inserted') as action")
-    )
-    return lookup(table.read(), actions, ["product_id"], "left").fillna({"action": "kept"})
+    stored = table.read()
+    stored_ids = stored.selectExpr("product_id", "'updated' as action").distinct()
+    changed = newest.join(stored_ids, "product_id", "left").fillna({"action": "inserted"})
+    kept = lookup(stored, newest.select("product_id"), ["product_id"], "left_anti").withColumn("action", F.lit("kept"))
+    merged = materialize(kept.unionByName(changed))
+    table.replace(merged.drop("action"), step)
+    return merged
 
 
 def catalog_upsert(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -71,7 +71,7 @@ def catalog_upsert(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 
 def catalog_csv_export(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Export the product table as CSV files with headers, in place of any earlier export, and read them back."""
-    export = Warehouse(spark, warehouse_dir).table("catalog_export", file_format=CSV_FILES)
+    export = Warehouse(spark, warehouse_dir).export("catalog", CSV_FILES)
     written = export.replace(to_csv_fields(read_products(spark, data_dir)))
     log.info("exported %d products to %s", written.rows, export.folders())
     return from_csv_fields(export.read())

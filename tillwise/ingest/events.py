@@ -4,25 +4,29 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from contextlib import AbstractContextManager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.measures import is_type, line_amount, money_as_double, sum_or_zero
+from tillwise.functions.measures import is_type, sum_or_zero
+from tillwise.functions.money import in_currency, line_cents
 from tillwise.functions.utc import utc_date
-from tillwise.ingest.quarantine import keep_valid
-from tillwise.schemas import PURCHASE, WIRE_EVENT
+from tillwise.ingest.quarantine import valid_records
+from tillwise.operators.grouping import aggregate_by
+from tillwise.schemas import EVENTS, PURCHASE, WIRE_EVENT
 from tillwise.sources.event_json import JSON_LINES, decode_events, encode_event
 from tillwise.sources.inputs import event_table, read_backfill_lines, read_event_messages, read_events
+from tillwise.sources.merges import absent_from
 from tillwise.sources.scratch import materialize, scratch_scope
-from tillwise.sources.warehouse import Step, Warehouse, rebuilt
+from tillwise.sources.warehouse import Step, Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def _valid_history(lines: DataFrame, warehouse: Warehouse, step: Step) -> DataFrame:
-    return keep_valid(lines, "line", decode_events, warehouse.table("rejected_event_lines"), step)
+def _valid_history(lines: DataFrame, warehouse: Warehouse, step: Step) -> AbstractContextManager[DataFrame]:
+    return valid_records(lines, "line", decode_events, warehouse.table("rejected_event_lines"), step)
 
 
 def _received_now(events: DataFrame) -> DataFrame:
@@ -35,8 +39,8 @@ def load_history(lines: DataFrame, warehouse: Warehouse, load_id: str) -> int:
     table, step = event_table(warehouse), Step(f"load {load_id}")
     if table.has_taken(step):
         return 0
-    with scratch_scope(warehouse.spark):
-        loaded = table.append(_received_now(_valid_history(lines, warehouse, step)), step).rows
+    with _valid_history(lines, warehouse, step) as valid:
+        loaded = table.append(_received_now(valid), step).rows
     log.info("loaded %d events into %s", loaded, table.path)
     return loaded
 
@@ -49,14 +53,16 @@ def event_backfill_load(spark: SparkSession, data_dir: str, warehouse_dir: str |
 
 
 def merge_history(lines: DataFrame, warehouse: Warehouse, load_id: str) -> int:
-    """Insert each valid event whose id is not stored yet, from its first line, and return their number."""
+    """Insert each valid event whose id is not stored yet, from its first line, and return their number.
+
+    A line need not agree with the stored event of its id, so ids are checked against all days.
+    """
     table, step = event_table(warehouse), Step(f"merge {load_id}")
-    with scratch_scope(warehouse.spark):
-        first_line = F.min_by(F.struct(*WIRE_EVENT.names), "line_id").alias("event")
-        offered = materialize(_valid_history(lines, warehouse, step).groupBy("event_id").agg(first_line).select("event.*"))
-        # Asking which stored ids are on offer, not the reverse, spares the large table a shuffle if the offer is small.
-        known = table.read().join(offered, "event_id", "left_semi").select("event_id").distinct()
-        inserted = table.append(_received_now(offered.join(known, "event_id", "left_anti"))).rows
+    first_line = F.min_by(F.struct(*WIRE_EVENT.names), "line_id").alias("event")
+    with scratch_scope(warehouse.spark), _valid_history(lines, warehouse, step) as valid:
+        offered = aggregate_by(valid, ["event_id"], first_line).select("event.*")
+        new = absent_from(table.read(), materialize(offered), ["event_id"]) if table.exists() else offered
+        inserted = table.append(_received_now(new)).rows
     log.info("inserted %d events into %s", inserted, table.path)
     return inserted
 
@@ -65,25 +71,25 @@ def backfill_merge_new_events(spark: SparkSession, data_dir: str, warehouse_dir:
     """Merge a backfill into a stored copy of the event table without adding any event twice, and report per day."""
     warehouse = Warehouse(spark, warehouse_dir)
     table = event_table(warehouse)
-    before = table.read() if table.exists() else read_events(spark, data_dir)
+    before = table.read() if table.exists() else read_events(spark, data_dir).select(*EVENTS.names)
     if not table.exists():
         table.replace(before)
     merge_history(read_backfill_lines(spark, data_dir), warehouse, load_id=data_dir)
 
     day = utc_date().alias("event_date")
-    revenue = sum_or_zero(line_amount(), is_type(PURCHASE)).cast("double").alias("total_revenue")
-    return (
+    revenue = sum_or_zero(line_cents(), is_type(PURCHASE)).alias("total_revenue_cents")
+    return in_currency(
         table.read()
         .groupBy(day)
         .agg(F.count("*").alias("merged_rows"), revenue)
         .join(before.groupBy(day).agg(F.count("*").alias("stored_rows")), "event_date", "left")
         .fillna({"stored_rows": 0})
-        .selectExpr("event_date", "stored_rows", "merged_rows - stored_rows as inserted_rows", "total_revenue")
+        .selectExpr("event_date", "stored_rows", "merged_rows - stored_rows as inserted_rows", "total_revenue_cents")
     )
 
 
 def collapse_deliveries(events: DataFrame) -> DataFrame:
-    """One row per event as it was first received, with its number of ``deliveries``. Copies merge before the shuffle."""
+    """One row per event as first received, with its number of ``deliveries``. Copies merge before the shuffle."""
     first_received = F.min("received_at").alias("received_at")
     return events.groupBy(*WIRE_EVENT.names).agg(first_received, F.count("*").alias("deliveries"))
 
@@ -92,34 +98,35 @@ def event_dedup_compaction(spark: SparkSession, data_dir: str, warehouse_dir: st
     """Rewrite the events without repeated deliveries, divided by day, and report what each day lost."""
     clean = Warehouse(spark, warehouse_dir).table("compacted_events", partition_by=utc_date())
     written = clean.replace_partitions(collapse_deliveries(read_events(spark, data_dir)))
-    return money_as_double(
+    return in_currency(
         clean.read(written.partitions)
         .groupBy(utc_date().alias("event_date"))
         .agg(
             F.sum("deliveries").alias("rows_in"),
             F.count("*").alias("rows_out"),
             F.expr("count_if(deliveries > 1) as repeated_events"),
-            sum_or_zero(line_amount() * F.expr("deliveries - 1"), is_type(PURCHASE)).alias("removed_revenue"),
+            sum_or_zero(line_cents() * F.expr("deliveries - 1"), is_type(PURCHASE)).alias("removed_revenue_cents"),
         )
     )
 
 
 def event_json_export(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Write the stored events as newline-delimited JSON in the wire format, and return the lines written."""
-    export = Warehouse(spark, warehouse_dir).table("event_export", file_format=JSON_LINES)
-    lines = rebuilt(export, read_events(spark, data_dir).select(encode_event().alias("payload")))
-    return lines.select(
-        F.get_json_object("payload", "$.event_id").alias("event_id"),
-        "payload",
-        F.size(F.json_object_keys("payload")).alias("field_count"),
+    """Write the stored events as newline-delimited JSON in the wire format, and return each event's line."""
+    known_fields = sum(F.isnotnull(name).cast("int") for name in WIRE_EVENT.names)
+    lines = read_events(spark, data_dir).select(
+        "event_id", encode_event().alias("payload"), known_fields.alias("field_count")
     )
+    export = Warehouse(spark, warehouse_dir).export("events", JSON_LINES)
+    written = export.replace(lines.select("payload"))
+    log.info("exported %d events to %s", written.rows, export.folders())
+    return lines
 
 
 def count_outcomes(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """For named feeds of one text column each, how many rows are valid and how many fail for each reason."""
-    texts = reduce(DataFrame.union, [feed.select(F.lit(name), "*").toDF("feed", "text") for name, feed in feeds.items()])
+    labelled = [feed.toDF("text").withColumn("feed", F.lit(name)) for name, feed in feeds.items()]
     return (
-        decode_events(texts, "text")
+        decode_events(reduce(DataFrame.union, labelled), "text")
         .groupBy("feed", F.expr("coalesce(reject_reason, 'valid') as outcome"))
         .agg(F.count("*").alias("row_count"))
         .withColumn("share", F.expr("row_count / sum(row_count) over (partition by feed)"))

@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.sources.scratch import materialize
+from tillwise.sources.scratch import cached
 from tillwise.sources.warehouse import Step, Table
 
+# Takes records and the name of their text column, and adds the decoded columns and a reject_reason.
+Decoder = Callable[[DataFrame, str], DataFrame]
 
-def keep_valid(
-    records: DataFrame, text: str, decode: Callable[[DataFrame, str], DataFrame], rejects: Table, step: Step
-) -> DataFrame:
-    """Decode the column ``text`` once, append invalid records to ``rejects`` with their reason, and return the rest."""
+
+@contextmanager
+def valid_records(records: DataFrame, text: str, decode: Decoder, rejects: Table, step: Step) -> Iterator[DataFrame]:
+    """Decode the column ``text`` once, append invalid records to ``rejects`` with their reason, and yield the rest."""
     is_rejected = F.isnotnull("reject_reason")
-    decoded = materialize(decode(records, text).withColumn(text, F.when(is_rejected, F.col(text))))
-    rejects.append(decoded.where(is_rejected).select(*records.columns, "reject_reason"), step)
-    return decoded.where(~is_rejected).drop(text, "reject_reason")
+    with cached(decode(records, text).withColumn(text, F.when(is_rejected, F.col(text)))) as decoded:
+        rejects.append(decoded.where(is_rejected).select(*records.columns, "reject_reason").hint("rebalance"), step)
+        yield decoded.where(~is_rejected).drop(text, "reject_reason")

@@ -19,7 +19,8 @@ _VALID_PRODUCTS = f"""(
         from catalog_lines
     )
     where f[1] is not null
-        and regexp_full_match(coalesce(f[4], '0'), '{_DECIMAL}') and regexp_full_match(coalesce(f[5], '0'), '{_DECIMAL}')
+        and regexp_full_match(coalesce(f[4], '0'), '{_DECIMAL}')
+        and regexp_full_match(coalesce(f[5], '0'), '{_DECIMAL}')
         and regexp_full_match(coalesce(f[6], '0'), '[+-]?[0-9]+') and lower(coalesce(f[7], 'true')) in ('true', 'false')
 )"""
 
@@ -53,7 +54,8 @@ def _valid_events(table: str, text: str, extra: str) -> str:
         select body ->> 'event_id' as event_id, try_cast(body ->> 'event_timestamp' as timestamptz) as event_timestamp,
             body ->> 'event_type' as event_type, body ->> 'user_id' as user_id, body ->> 'session_id' as session_id,
             body ->> 'product_id' as product_id, try_cast(body ->> 'on_sale' as boolean) as on_sale,
-            try_cast(body ->> 'sale_price' as double) as sale_price, try_cast(body ->> 'quantity' as bigint) as quantity,
+            try_cast(body ->> 'sale_price' as double) as sale_price,
+            try_cast(body ->> 'quantity' as bigint) as quantity,
             try_cast(body ->> 'rating' as bigint) as rating, body ->> 'source' as source, {extra}
         from {_classified(table, text)} where outcome = 'valid'
     )"""

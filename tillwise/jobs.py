@@ -1,4 +1,4 @@
-"""The catalogue of jobs: every entry point that takes a session and a data folder and returns a DataFrame."""
+"""The catalogue of jobs: every public function that takes a session and a data folder and returns a DataFrame."""
 
 from __future__ import annotations
 
@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 _PACKAGES = ("ingest", "plans", "forecasting", "streaming", "learning")
 
 
-def _modules() -> Iterator[ModuleType]:
+def job_modules() -> Iterator[ModuleType]:
+    """All modules of the packages that hold jobs."""
     for name in _PACKAGES:
         package = import_module(f"tillwise.{name}")
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
@@ -21,10 +22,10 @@ def _modules() -> Iterator[ModuleType]:
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of ``(spark, data_dir, ...)`` in the job packages, by name."""
+    """The public functions of ``(spark, data_dir, ...)`` by name. A new one needs no registering."""
     return {
         name: function
-        for module in _modules()
+        for module in job_modules()
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -33,8 +34,6 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def sql_statements() -> dict[str, str]:
-    """For the jobs that SQL can express, the DuckDB statement, which is the constant with the job's name in capitals."""
-    sql_modules = [module for module in _modules() if "sql" in module.__name__.split(".")]
-    constants = {name: value for module in sql_modules for name, value in vars(module).items()}
-    return {name: constants[name.upper()] for name in all_jobs() if name.upper() in constants}
+def purpose(function: Callable) -> str:
+    """The first line of a function's docstring."""
+    return inspect.getdoc(function).partition("\n")[0]

@@ -1 +1,6 @@
 """Models of shopper behaviour: who checks out, and what each shopper is likely to want next."""
+
+from datetime import UTC, datetime
+
+# Unless another instant is given, the models learn from the events stamped before this one.
+DEFAULT_TRAINING_END = datetime(2025, 6, 1, tzinfo=UTC)

@@ -2,104 +2,130 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.measures import is_type, line_amount, sum_or_zero
+from tillwise.functions.measures import first_event, is_type, sum_or_zero
+from tillwise.functions.money import line_cents
+from tillwise.learning import DEFAULT_TRAINING_END
+from tillwise.operators.grouping import aggregate_by
 from tillwise.operators.joins import lookup
 from tillwise.operators.ordered import ordered, total
 from tillwise.schemas import CART_ADD, PURCHASE
 from tillwise.sources.inputs import read_events
-from tillwise.sources.scratch import materialize_measured
+from tillwise.sources.scratch import materialize, materialize_measured
 from tillwise.sources.warehouse import Warehouse, rebuilt
 
-DEFAULT_TRAINING_END = datetime(2025, 6, 1, tzinfo=UTC)
-
 _FEATURES = {
-    "cart_size": "ln(adds)",
-    "cart_value": "log1p(greatest(cart_value, 0))",
-    "is_unpriced": "double(cart_value <= 0)",
-    "discounted_share": "discounted_adds / adds",
-    "has_discount": "double(discounted_adds > 0)",
+    "cart_size": "ln(contents.adds)",
+    "cart_value": "log1p(greatest(contents.cents / 100, 0))",
+    "is_unpriced": "double(contents.cents <= 0)",
+    "discounted_share": "contents.discounted_adds / contents.adds",
+    "has_discount": "double(contents.discounted_adds > 0)",
     "earlier_checkouts": "ln(earlier_checkouts + 2)",
     "earlier_abandons": "ln(earlier_carts - earlier_checkouts + 4)",
 }
 
+_MODEL_SCHEMA = "term string, source string, weight double"
 # A source's own checkout rate is pulled towards the overall one by this many carts, so rare sources stay neutral.
 _SOURCE_PRIOR_CARTS = 30
 # Weights are rounded so that the order in which tasks finish leaves no trace in them.
 _WEIGHT_DECIMALS = 5
 
 
-def describe_carts(events: DataFrame) -> DataFrame:
-    """One row per session with a cart add: ``opened_at``, its ``source``, the features and whether it ``purchased``.
+def _contents(is_known: Column) -> Column:
+    """Aggregate: a struct of what the known events of a session put in the cart, and whether they checked it out."""
+    added = is_known & is_type(CART_ADD)
+    return F.struct(
+        F.count_if(added).alias("adds"),
+        F.count_if(added & F.col("on_sale")).alias("discounted_adds"),
+        sum_or_zero(line_cents(), added).alias("cents"),
+        F.bool_or(is_known & is_type(PURCHASE)).alias("purchased"),
+    )
+
 
-    Features come from the session's own adds, and from what the shopper's other carts had done strictly before its
-    first add. A checkout is never dated before its own cart, so no session sees its own outcome.
-    """
-    added = is_type(CART_ADD)
-    carts, found = materialize_measured(
-        events.where(is_type(CART_ADD, PURCHASE) & F.isnotnull("session_id"))
-        .groupBy("session_id")
-        .agg(
-            F.min(F.when(added, F.expr("struct(event_timestamp as opened_at, event_id, user_id, source)"))).alias("first"),
-            F.count_if(added).alias("adds"),
-            F.count_if(added & F.col("on_sale")).alias("discounted_adds"),
-            sum_or_zero(line_amount(), added).cast("double").alias("cart_value"),
-            F.min(F.when(~added, F.col("event_timestamp"))).alias("purchased_at"),
-        )
-        .where("adds > 0")
-        .select("*", "first.*")
-        .drop("first", "event_id")
+def _carts(events: DataFrame, training_end: datetime) -> DataFrame:
+    """One row per session with a cart add. A cart for training is seen as it stood at ``training_end``."""
+    sessions = aggregate_by(
+        events.where(is_type(CART_ADD, PURCHASE) & F.isnotnull("session_id")),
+        ["session_id"],
+        first_event("user_id", "source", where=is_type(CART_ADD)).alias("first_add"),
+        F.min(F.when(is_type(PURCHASE), F.col("event_timestamp"))).alias("purchased_at"),
+        _contents(F.col("event_timestamp") < training_end).alias("early_contents"),
+        _contents(F.lit(True)).alias("final_contents"),
     )
-    moments = carts.selectExpr(
-        "*",
-        "stack(3, opened_at, 'asked', opened_at, 'cart', greatest(opened_at, purchased_at), 'checkout') as (time, moment)",
-    ).where("moment = 'asked' or user_id is not null and (moment = 'cart' or purchased_at is not null)")
-    # At equal times 'asked' sorts first. Guests only ask, so they share a key but no history.
-    history = ordered(moments, ["user_id"], ["time", "moment", "session_id"], size=2 * found["rows"]).before(
-        earlier_carts=total(F.expr("int(moment = 'cart')")), earlier_checkouts=total(F.expr("int(moment = 'checkout')"))
+    is_training = F.col("first_add.event_timestamp") < training_end
+    return sessions.where("first_add is not null").select(
+        "session_id",
+        "first_add.user_id",
+        "first_add.source",
+        F.expr("first_add.event_timestamp as opened_at"),
+        "purchased_at",
+        is_training.alias("is_training"),
+        F.when(is_training, F.col("early_contents")).otherwise(F.col("final_contents")).alias("contents"),
+    )
+
+
+def _with_shopper_history(carts: DataFrame) -> DataFrame:
+    """Add how many carts the shopper had opened, and how many checked out, strictly before each cart was opened.
+
+    A checkout is never dated before its own cart, so no session sees its own outcome.
+    """
+    carts, found = materialize_measured(carts)
+    # At equal times a question comes first. Guests only ask, so they share a key but no history.
+    questions = carts.selectExpr("*", "opened_at as time", "0 as turn")
+    known = carts.where("user_id is not null")
+    openings = known.selectExpr("user_id", "session_id", "opened_at as time", "1 as turn")
+    checkouts = known.where("purchased_at is not null").selectExpr(
+        "user_id", "session_id", "greatest(opened_at, purchased_at) as time", "2 as turn"
     )
+    moments = questions.unionByName(openings.union(checkouts), allowMissingColumns=True)
     return (
-        history.rows.where("moment = 'asked'")
+        ordered(moments, ["user_id"], ["time", "turn", "session_id"], size=2 * found["rows"])
+        .before(earlier_carts=total(F.expr("int(turn = 1)")), earlier_checkouts=total(F.expr("int(turn = 2)")))
+        .rows.where("turn = 0")
         .fillna(0, ["earlier_carts", "earlier_checkouts"])
-        .selectExpr(
-            "session_id",
-            "opened_at",
-            "source",
-            "purchased_at is not null as purchased",
-            *[f"{formula} as {name}" for name, formula in _FEATURES.items()],
-        )
     )
 
 
+def describe_carts(events: DataFrame, training_end: datetime = DEFAULT_TRAINING_END) -> DataFrame:
+    """One row per session with a cart add: its ``source``, its features and whether it ``purchased``.
+
+    Features come from the session's own adds and from the shopper's earlier carts. ``is_training`` marks the carts
+    opened before ``training_end``, and no event from then on affects their rows.
+    """
+    features = [f"{formula} as {name}" for name, formula in _FEATURES.items()]
+    carts = _with_shopper_history(_carts(events, training_end))
+    return carts.selectExpr("session_id", "is_training", "source", "contents.purchased", *features)
+
+
 def train_checkout_model(carts: DataFrame) -> DataFrame:
-    """From :func:`describe_carts`, rows of ``term``, ``source`` and ``weight`` whose sum gives a cart's log-odds.
+    """From materialized rows of :func:`describe_carts`, the ``weight`` of each ``term`` and of each ``source``.
 
     Without both outcomes among the carts the model is empty, and gives every cart even odds.
     """
-    spark, schema = carts.sparkSession, "term string, source string, weight double"
-    carts, found = materialize_measured(carts, checkouts=F.count_if("purchased"))
-    if found["checkouts"] in (0, found["rows"]):
-        return spark.createDataFrame([], schema)
-
-    overall_rate = found["checkouts"] / found["rows"]
-    advantage = f"(count_if(purchased) - count(*) * {overall_rate}D) / (count(*) + {_SOURCE_PRIOR_CARTS})"
-    sources = carts.groupBy("source").agg(F.expr(advantage).alias("advantage"))
+    spark = carts.sparkSession
+    overall_rate = carts.agg(F.expr("avg(int(purchased))")).first()[0]
+    if overall_rate in (None, 0, 1):
+        return spark.createDataFrame([], _MODEL_SCHEMA)
+
+    advantage = (F.count_if("purchased") - F.count("*") * overall_rate) / (F.count("*") + _SOURCE_PRIOR_CARTS)
+    sources = materialize(carts.groupBy("source").agg(advantage.alias("advantage")))
     examples = lookup(carts, sources, ["source"]).select(
         F.expr("double(purchased) as label"), array_to_vector(F.array(*_FEATURES, "advantage")).alias("features")
     )
     fit = LogisticRegression(regParam=0.01, tol=1e-5).fit(examples)
     *weights, source_weight = fit.coefficients.toArray().tolist()
 
-    fixed_terms = zip(["intercept", *_FEATURES], [fit.intercept, *weights], strict=True)
+    fixed_terms = F.map_from_arrays(F.lit(["intercept", *_FEATURES]), F.lit([fit.intercept, *weights]))
+    fixed = spark.range(1, numPartitions=1).select(F.explode(fixed_terms).alias("term", "weight"))
     return (
         sources.select(F.lit("source").alias("term"), "source", (F.col("advantage") * source_weight).alias("weight"))
-        .unionByName(spark.createDataFrame([(term, None, weight) for term, weight in fixed_terms], schema))
+        .unionByName(fixed, allowMissingColumns=True)
         .withColumn("weight", F.round("weight", _WEIGHT_DECIMALS))
     )
 
@@ -118,7 +144,7 @@ def checkout_propensity(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, training_end: datetime = DEFAULT_TRAINING_END
 ) -> DataFrame:
     """Learn from events before ``training_end`` which carts get checked out, store the model and score later carts."""
-    events = read_events(spark, data_dir)
-    trained = train_checkout_model(describe_carts(events.where(F.col("event_timestamp") < training_end)))
-    model = rebuilt(Warehouse(spark, warehouse_dir).table("checkout_model"), trained)
-    return score_carts(describe_carts(events).where(F.col("opened_at") >= training_end), model)
+    carts = materialize(describe_carts(read_events(spark, data_dir), training_end))
+    table = Warehouse(spark, warehouse_dir).table("checkout_model")
+    model = rebuilt(table, train_checkout_model(carts.where("is_training")))
+    return score_carts(carts.where("not is_training"), model)

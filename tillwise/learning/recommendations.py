@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.measures import is_type
-from tillwise.learning.propensity import DEFAULT_TRAINING_END
+from tillwise.learning import DEFAULT_TRAINING_END
+from tillwise.operators.grouping import window_by
 from tillwise.operators.joins import lookup
 from tillwise.operators.ordered import nearest, ordered, total
 from tillwise.plans.categories import with_category
@@ -38,22 +39,20 @@ def _interests(events: DataFrame) -> DataFrame:
 
 
 def _stock_shelves(interests: DataFrame, products: DataFrame) -> DataFrame:
-    """Every catalogue product that met with interest, on its category's shelf and the shop's; ``slot`` 1 is the best."""
+    """Every catalogue product that met with interest, on its category's shelf and the shop's; ``slot`` 1 is best."""
     popular = interests.groupBy("product_id").agg(F.sum("interest").alias("popularity"))
-    listed, found = materialize_measured(
-        with_category(popular, products, keep_unknown=False).selectExpr(
-            "product_id",
-            "popularity",
-            "-popularity as descending",
-            f"explode(array('{_WHOLE_SHOP}', concat_ws(' ', 'category', category))) as shelf",
-        )
+    listed = with_category(popular, products, keep_unknown=False).selectExpr(
+        "product_id",
+        "popularity",
+        "-popularity as negated",
+        f"explode(array('{_WHOLE_SHOP}', concat_ws(' ', 'category', category))) as shelf",
     )
-    shelved = ordered(listed, ["shelf"], ["descending", "product_id"], size=found["rows"]).before(ahead=total(F.lit(1)))
+    shelved = ordered(listed, ["shelf"], ["negated", "product_id"]).before(ahead=total(F.lit(1)))
     return shelved.rows.selectExpr("shelf", "coalesce(ahead, 0) + 1 as slot", "product_id", "popularity")
 
 
 def _tastes(seen: DataFrame, shelves: DataFrame) -> DataFrame:
-    """Per shopper and shelf they touched, the ``factor`` that turns popularity into the chance of being their next pick.
+    """Per shopper and shelf they touched, the ``factor`` that turns popularity into the chance of being picked next.
 
     The shop's shelf carries the factor of a category that the shopper never touched.
     """
@@ -63,40 +62,45 @@ def _tastes(seen: DataFrame, shelves: DataFrame) -> DataFrame:
         "user_id", f"interest + {PRIOR_INTEREST} as all_interest", f"{PRIOR_INTEREST} / shelf_popularity as prior"
     )
     own = f"if(shelf = '{_WHOLE_SHOP}', 0, interest / shelf_popularity)"
-    return lookup(shown, overall, ["user_id"]).selectExpr(*_ON_SHELF, "slots", f"({own} + prior) / all_interest as factor")
+    factor = f"({own} + prior) / all_interest as factor"
+    return lookup(shown, overall, ["user_id"]).selectExpr(*_ON_SHELF, "slots", factor)
 
 
 def _first_unseen_slots(seen: DataFrame, tastes: DataFrame, count: int, size: int) -> DataFrame:
-    """Per shopper and shelf, the first ``count`` slots that lie in the gaps between the seen ones."""
-    shelf_ends = tastes.selectExpr(*_ON_SHELF, "slots + 1 as slot")
-    taken = ordered(seen.select(*_ON_SHELF, "slot").unionByName(shelf_ends), _ON_SHELF, ["slot"], size=size)
+    """Per shopper and shelf, the first ``count`` slots in the gaps between the seen ones, with the shelf's factor."""
+    bookends = tastes.selectExpr(*_ON_SHELF, "factor", "explode(array(0, slots + 1)) as slot")
+    taken = seen.select(*_ON_SHELF, "slot").unionByName(bookends, allowMissingColumns=True)
     return (
-        taken.before(previous=nearest(F.col("slot")), passed=total(F.lit(1)))
-        .rows.fillna(0, ["previous", "passed"])
-        .withColumn("last_wanted", F.expr(f"least(slot - 1, passed + {count})"))
+        ordered(taken, _ON_SHELF, ["slot"], size=size)
+        .before(previous=nearest(F.col("slot")), passed=total(F.lit(1)), shelf_factor=nearest(F.col("factor")))
+        .rows.withColumn("last_wanted", F.expr(f"least(slot, passed + {count}) - 1"))
         .where("previous < last_wanted")
-        .selectExpr(*_ON_SHELF, "explode(sequence(previous + 1, last_wanted)) as slot")
+        .selectExpr(*_ON_SHELF, "shelf_factor as factor", "explode(sequence(previous + 1, last_wanted)) as slot")
     )
 
 
 def recommend(events: DataFrame, products: DataFrame, count: int = 10) -> DataFrame:
     """For each shopper, the ``count`` best-scoring products that others have shown interest in and they have not."""
-    interests, found = materialize_measured(_interests(events))
+    interests = materialize(_interests(events))
     shelves = materialize(_stock_shelves(interests, products))
-    seen = interests.join(shelves, "product_id")
-    tastes = materialize(_tastes(seen, shelves))
-    slots = _first_unseen_slots(seen, tastes, count, size=2 * found["rows"])
-    # A product taken from both of its shelves has its true, higher score on that of its category.
+    seen, found = materialize_measured(interests.join(shelves, "product_id").select(*_ON_SHELF, "slot", "interest"))
+    slots = _first_unseen_slots(seen, materialize(_tastes(seen, shelves)), count, found["rows"])
+    # However active a shopper is, they have at most ``count`` candidates per shelf. A product taken from both of its
+    # shelves has its true, higher score on that of its category.
     scored = (
-        lookup(lookup(slots, tastes, _ON_SHELF), shelves, ["shelf", "slot"])
+        lookup(slots, shelves, ["shelf", "slot"])
+        .selectExpr("user_id", "product_id", "popularity * factor as score")
+        .repartition("user_id")
         .groupBy("user_id", "product_id")
-        .agg(F.expr("max(popularity * factor) as score"))
+        .agg(F.max("score").alias("score"))
     )
-    position = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id"))
+    position = F.row_number().over(window_by("user_id").orderBy(F.desc("score"), "product_id"))
     return scored.select("user_id", position.alias("position"), "product_id", "score").where(f"position <= {count}")
 
 
-def product_recommendations(spark: SparkSession, data_dir: str, training_end: datetime = DEFAULT_TRAINING_END) -> DataFrame:
+def product_recommendations(
+    spark: SparkSession, data_dir: str, training_end: datetime = DEFAULT_TRAINING_END
+) -> DataFrame:
     """Learn shoppers' tastes from events before ``training_end``, and recommend ten unseen products to each."""
     training = read_events(spark, data_dir).where(F.col("event_timestamp") < training_end)
     return recommend(training, read_products(spark, data_dir))

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.ordered import nearest, ordered
-from tillwise.sources.scratch import materialize_measured
 
 
 def asof_join(
@@ -20,11 +19,13 @@ def asof_join(
     right_time: str,
     direction: Literal["backward", "forward"] = "backward",
     allow_equal: bool = True,
+    size: int | None = None,
 ) -> DataFrame:
     """Give each left row the other columns of the right row with its keys that is closest in time, or nulls.
 
     The right side must have one row per keys and time; null keys and times match nothing. Both sides are laid on one
     timeline and the right rows are carried along it, so the work is linear even where a key is frequent on both sides.
+    If both are cheap to read again, their combined ``size`` in rows saves materializing the timeline.
     """
     looks_back = {"backward": True, "forward": False}[direction]
     # At equal times, the right row stands on the side that the left row looks to only if equal times may match.
@@ -34,8 +35,9 @@ def asof_join(
     offers = right.dropna(subset=[*keys, right_time]).select(
         *keys, F.col(right_time).alias("_time"), F.lit(right_turn).alias("_turn"), F.struct(*attached).alias("_offer")
     )
-    rows, found = materialize_measured(probes.unionByName(offers, allowMissingColumns=True))
-    timeline = ordered(rows, keys, ["_time", "_turn", "_tie"], size=found["rows"])
+    timeline = ordered(
+        probes.unionByName(offers, allowMissingColumns=True), keys, ["_time", "_turn", "_tie"], size=size
+    )
     matched = (timeline.before if looks_back else timeline.after)(_match=nearest(F.col("_offer"))).rows
     match = F.when(F.isnotnull("_time"), F.col("_match"))
     return matched.where("_turn = 0").select(*left.columns, *[match[name].alias(name) for name in attached])

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.operators.grouping import aggregate_by
 from tillwise.operators.joins import lookup
 from tillwise.sources.scratch import materialize
 
@@ -21,16 +22,15 @@ def repeated_pairs(contents: DataFrame, block_items: int = 256) -> DataFrame:
     meeting, in the smaller of the two baskets that its items sat out, and one lookup settles that.
     """
     sized = lookup(contents, contents.groupBy("basket").agg(F.count("*").alias("size")), ["basket"])
-    items = materialize(
-        sized.groupBy("item").agg(F.count("*").alias("baskets"), F.max(F.struct("size", "basket")).alias("sat_out"))
-    )
+    largest_basket = F.max(F.struct("size", "basket"))
+    items = materialize(aggregate_by(sized, ["item"], F.count("*").alias("baskets"), largest_basket.alias("sat_out")))
     present = lookup(sized, items, ["item"]).where("size > 1 and basket != sat_out.basket")
     meetings = _meetings(present, block_items).groupBy("item_a", "item_b").agg(F.count("*").alias("met"))
 
     for side in "ab":
         meetings = lookup(meetings, items.toDF(*[f"{name}_{side}" for name in items.columns]), [f"item_{side}"])
-    open_question = meetings.withColumns(
-        {"basket": F.expr("least(sat_out_a, sat_out_b).basket"), "item": F.expr("if(sat_out_a < sat_out_b, item_b, item_a)")}
+    open_question = meetings.selectExpr(
+        "*", "least(sat_out_a, sat_out_b).basket as basket", "if(sat_out_a < sat_out_b, item_b, item_a) as item"
     )
     settled = lookup(open_question, contents.withColumn("missed", F.lit(1)), ["basket", "item"], "left")
     shared = "met + coalesce(missed, 0) as shared"

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def fill_gaps(sparse: DataFrame, keys: Sequence[str], step: str, first: int | None, last: int | Column) -> DataFrame:
+def fill_gaps(sparse: DataFrame, keys: Sequence[str], step: str, first: int | None, last: int) -> DataFrame:
     """Give each series a row for every whole ``step`` up to ``last``, with 0 in the other columns of new rows.
 
     ``sparse`` has one row per keys and step. Series begin at ``first``, or each at its own first row if that is None.

@@ -1,28 +1,33 @@
-"""Iterative graph algorithms over edge tables."""
+"""Iterative graph algorithms over edge tables. Every iteration is materialized, so a lost executor costs only one."""
 
 from __future__ import annotations
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.joins import lookup
 from tillwise.sources.scratch import materialize, materialize_measured
 
+_TARGETS_PER_ROW = 1_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """From undirected ``(src, dst)`` edges between different nodes, ``(node, component)``: the smallest node reachable.
 
     Alternates the large-star and small-star steps of Kiveris et al. (2014), which fold every component into a star
     around its smallest node. Edges never become more, and a long chain takes a logarithmic number of iterations.
+    ``edges`` is read twice and should be materialized.
     """
-    links = materialize(edges.selectExpr("greatest(src, dst) as node", "least(src, dst) as parent"))
-    while True:
-        links, moved_large = _relink(_large_star(links))
-        links, moved_small = _relink(_small_star(links))
-        if not moved_large and not moved_small:
-            break
-    roots = links.selectExpr("parent as node", "parent").distinct()
-    return links.unionByName(roots).withColumnRenamed("parent", "component")
+    links = edges.selectExpr("greatest(src, dst) as node", "least(src, dst) as parent")
+    steps, idle_steps = cycle([_large_star, _small_star]), 0
+    while idle_steps < 2:
+        relinked = next(steps)(links).groupBy("node", "parent").agg(F.max("moved").alias("moved"))
+        links, found = materialize_measured(relinked, moved=F.count_if("moved"))
+        idle_steps = 0 if found["moved"] else idle_steps + 1
+    roots = links.selectExpr("parent as node", "parent as component").distinct()
+    return links.selectExpr("node", "parent as component").unionByName(roots)
 
 
 def _lowest_parents(links: DataFrame, node_column: str) -> DataFrame:
@@ -42,29 +47,43 @@ def _small_star(links: DataFrame) -> DataFrame:
     )
 
 
-def _relink(step: DataFrame) -> tuple[DataFrame, int]:
-    distinct = step.groupBy("node", "parent").agg(F.max("moved").alias("moved"))
-    links, found = materialize_measured(distinct, moved=F.count_if("moved"))
-    return links.drop("moved"), found["moved"]
-
-
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """Weighted PageRank from distinct ``(node)`` rows and ``(src, dst, weight)`` edges, as ``(node, rank)``.
+    """Add the weighted PageRank ``rank`` to rows with a distinct ``node``, from ``(src, dst, weight)`` edges.
 
     Nodes start equal, and one without outgoing edges passes its rank to all nodes evenly. Ranks add up to 1.
+    ``edges`` is read twice and should be materialized.
     """
-    outflow = edges.groupBy("src").agg(F.sum("weight").alias("outflow"))
-    shares = lookup(edges, outflow, ["src"]).selectExpr("src as node", "dst", "weight / outflow as share")
-    # An empty loop on every node keeps nodes that receive nothing in the table, without an outer join per iteration.
-    loops = nodes.selectExpr("node", "node as dst", "double(0) as share")
-    flows, found = materialize_measured(shares.unionByName(loops), nodes=F.count_if(F.expr("share = 0")))
-    node_count = max(found["nodes"], 1)
-
-    ranks = nodes.withColumn("rank", F.lit(1 / node_count))
+    outgoing = edges.groupBy(F.expr("src as node")).agg(F.count("*").alias("degree"), F.sum("weight").alias("outflow"))
+    numbered, found = materialize_measured(
+        nodes.join(outgoing, "node", "left").withColumn("number", F.monotonically_increasing_id())
+    )
+    node_count = max(found["rows"], 1)
+    links = materialize(_target_lists(numbered, edges))
+
+    def with_rank(rows: DataFrame, inflow: DataFrame, even_share: float) -> DataFrame:
+        rank = F.expr("coalesce(received, 0)") * damping + even_share
+        return rows.join(inflow, "number", "left").withColumn("rank", rank)
+
+    inflow, even_share = numbered.selectExpr("number", "0D as received").where("false"), 1 / node_count
     for _ in range(iterations):
-        inflow = lookup(flows, ranks, ["node"]).groupBy("dst").agg(F.sum(F.expr("rank * share")).alias("received"))
-        inflow, found = materialize_measured(inflow, passed=F.sum("received"))
+        flows = with_rank(links, inflow, even_share).selectExpr("rank", "inline(targets) as (number, share)")
+        received = flows.groupBy("number").agg(F.expr("sum(rank * share) as received"))
+        inflow, found = materialize_measured(received, passed=F.sum("received"))
         # What did not travel along an edge, by damping or for want of edges, is spread evenly.
         even_share = (1 - damping * (found["passed"] or 0)) / node_count
-        ranks = inflow.select(F.col("dst").alias("node"), (F.col("received") * damping + even_share).alias("rank"))
-    return ranks
+    return with_rank(numbered, inflow, even_share).select(*nodes.columns, "rank")
+
+
+def _target_lists(numbered: DataFrame, edges: DataFrame) -> DataFrame:
+    """The edges as lists of numbered ``targets`` with their shares, so that an iteration joins lists and not edges.
+
+    A node with many edges has many lists, each of about the same bounded length.
+    """
+    sources = numbered.selectExpr("node as src", "number", "degree", "outflow")
+    targets = numbered.selectExpr("node as dst", "number as target")
+    return (
+        lookup(lookup(edges, targets, ["dst"]), sources, ["src"])
+        .groupBy("number", F.expr(f"pmod(xxhash64(target), degree div {_TARGETS_PER_ROW} + 1)"))
+        .agg(F.expr("collect_list(struct(target, weight / outflow as share)) as targets"))
+        .select("number", "targets")
+    )

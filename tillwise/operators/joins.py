@@ -15,7 +15,11 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     several tasks. It only does the latter when both sides come straight from a shuffle, which is not the case in a
     plain join with a side that was just aggregated by the same keys. Null-safe keys hash differently from plain ones,
     so here both sides always get a shuffle of their own.
+
+    Text keys are led by their hash, for the reason given in :mod:`tillwise.operators.grouping`.
     """
-    renamed = {key: f"_lookup_{key}" for key in keys}
-    same_keys = F.expr(" and ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
-    return rows.join(per_key.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
+    other = {key: f"_lookup_{key}" for key in keys}
+    conditions = [f"{key} <=> {other[key]}" for key in keys]
+    if texts := [key for key in keys if (key, "string") in rows.dtypes and (key, "string") in per_key.dtypes]:
+        conditions.insert(0, f"xxhash64({', '.join(texts)}) = xxhash64({', '.join(other[key] for key in texts)})")
+    return rows.join(per_key.withColumnsRenamed(other), F.expr(" and ".join(conditions)), how).drop(*other.values())

@@ -1,9 +1,8 @@
 """Running aggregates and ranks that no single key can turn into a single task.
 
-A window sends all rows of a key to one task. Here a sample first shows which keys hold more than a task's share, and
-those are cut into consecutive slices of their order. The window runs inside each slice, and what the other slices
-contribute comes from a summary with one row per slice. Results are exact wherever the cuts fall, and when no key is
-large the plan is the plain window.
+A window sends all rows of a key to one task. Here large keys are first cut into slices. The window runs inside each
+slice, and what the other slices contribute comes from a summary with one row per slice. Results are exact wherever the
+cuts fall, and when no key is large the plan is the plain window.
 """
 
 from __future__ import annotations
@@ -14,17 +13,16 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
+from tillwise.functions.evaluation import computed_once
+from tillwise.operators.grouping import aggregate_by, window_by
 from tillwise.operators.joins import lookup
+from tillwise.operators.slices import IS_CUT, SLICE, is_on_cut, slice_large_keys
+from tillwise.sources.scratch import materialize_measured
 
-# Session setting: slices are not made smaller than this, and inputs up to this size are not sampled at all.
-MIN_SLICE_ROWS_SETTING = "spark.tillwise.minSliceRows"
-_DEFAULT_MIN_SLICE_ROWS = "50000"
-
-_SLICES_PER_TASK = 2
-_SAMPLES_PER_SLICE = 20
-_SLICE = "_slice"
+_ONLY_KEY = "_only_key"
+_EARLIER_ROWS = (Window.unboundedPreceding, -1)
+_ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 class Fold(NamedTuple):
@@ -53,16 +51,16 @@ def nearest(value: Column) -> Fold:
 
 @dataclass(frozen=True)
 class Ordered:
-    """Rows in ascending ``order`` within each value of ``keys``. Build it with :func:`ordered`."""
+    """Rows in ascending order within each key. Build it with :func:`ordered`."""
 
     _sliced: DataFrame
     _keys: Sequence[str]
     _order: Sequence[str]
-    _is_cut: Column | None
+    _has_cuts: bool
 
     @property
     def rows(self) -> DataFrame:
-        return self._sliced.drop(_SLICE)
+        return self._sliced.drop(SLICE, IS_CUT, _ONLY_KEY)
 
     def before(self, **folds: Fold) -> Ordered:
         """Add columns that fold the earlier rows of the key. Rows that tie in the order come in any sequence."""
@@ -72,102 +70,80 @@ class Ordered:
         """Add columns that fold the later rows of the key. Rows that tie in the order come in any sequence."""
         return self._fold(folds, F.desc, F.min_by)
 
-    def ranked(self, row_id: str) -> DataFrame:
-        """The rows with ``smaller_rows``, the number of the key's rows strictly before them, and ``key_rows``.
+    def ranked(self, row_id: str) -> Ordered:
+        """Add ``smaller_rows``, the number of the key's rows strictly before the row, and ``key_rows``, all of them.
 
         Any number of rows may tie: those that lie on a cut are spread over the tasks by ``row_id``.
         """
-        spread = [] if self._is_cut is None else [F.when(F.col(_SLICE) % 2 == 1, F.col(row_id))]
-        window = Window.partitionBy(*self._keys, _SLICE, *spread).orderBy(*self._order)
-        everything = (Window.unboundedPreceding, Window.unboundedFollowing)
-        local = self._sliced.withColumns(
+        window = window_by(*self._keys, SLICE, F.when(is_on_cut(), F.col(row_id))).orderBy(*self._order)
+        within_slice = self._sliced.withColumns(
             {
                 "smaller_rows": (F.rank().over(window) - 1).cast("bigint"),
-                "key_rows": F.count("*").over(window.rowsBetween(*everything)),
+                "key_rows": F.count("*").over(window.rowsBetween(*_ALL_ROWS)),
             }
         )
-        if self._is_cut is None:
-            return local.drop(_SLICE)
-        slices = Window.partitionBy(*self._keys).orderBy(_SLICE)
-        carried = self._summarize(F.count("*").alias("_rows")).select(
-            *self._keys,
-            _SLICE,
-            (F.sum("_rows").over(slices) - F.col("_rows")).alias("_earlier"),
-            F.sum("_rows").over(slices.rowsBetween(*everything)).alias("_all"),
+        slices = Window.partitionBy(*self._keys).orderBy(SLICE)
+        return self._across_slices(
+            within_slice,
+            summaries={"_rows": F.count("*")},
+            carried={
+                "_earlier": F.sum("_rows").over(slices.rowsBetween(*_EARLIER_ROWS)),
+                "_all": F.sum("_rows").over(slices.rowsBetween(*_ALL_ROWS)),
+            },
+            combined={
+                "smaller_rows": F.expr("smaller_rows + coalesce(_earlier, 0)"),
+                "key_rows": F.coalesce("_all", "key_rows"),
+            },
         )
-        whole = {"smaller_rows": F.expr("smaller_rows + coalesce(_earlier, 0)"), "key_rows": F.coalesce("_all", "key_rows")}
-        return self._attach(local, carried).withColumns(whole).drop(_SLICE, "_earlier", "_all")
 
     def _fold(self, folds: dict[str, Fold], direction: Callable, at_far_end: Callable) -> Ordered:
-        others = (Window.unboundedPreceding, -1)
-        window = Window.partitionBy(*self._keys, _SLICE).orderBy(*map(direction, self._order)).rowsBetween(*others)
-        local = self._sliced.withColumns({name: fold.aggregate(fold.value).over(window) for name, fold in folds.items()})
-        if self._is_cut is None:
-            return replace(self, _sliced=local)
-
         def summary(fold: Fold) -> Column:
             if fold.takes_nearest:
                 return at_far_end(fold.value, F.when(fold.value.isNotNull(), F.struct(*self._order)))
             return fold.aggregate(fold.value)
 
+        window = window_by(*self._keys, SLICE).orderBy(*map(direction, self._order)).rowsBetween(*_EARLIER_ROWS)
+        slices = Window.partitionBy(*self._keys).orderBy(direction(SLICE)).rowsBetween(*_EARLIER_ROWS)
         far = {f"_far_{name}": fold for name, fold in folds.items()}
-        slices = Window.partitionBy(*self._keys).orderBy(direction(_SLICE)).rowsBetween(*others)
-        summaries = self._summarize(*[summary(fold).alias(name) for name, fold in far.items()])
-        carried = summaries.withColumns({name: fold.aggregate(F.col(name)).over(slices) for name, fold in far.items()})
-        whole = {name: fold.combine(F.col(name), F.col(f"_far_{name}")) for name, fold in folds.items()}
-        return replace(self, _sliced=self._attach(local, carried).withColumns(whole).drop(*far))
-
-    def _summarize(self, *aggregates: Column) -> DataFrame:
-        return self._sliced.where(self._is_cut).groupBy(*self._keys, _SLICE).agg(*aggregates)
+        return self._across_slices(
+            self._sliced.withColumns({name: fold.aggregate(fold.value).over(window) for name, fold in folds.items()}),
+            summaries={name: summary(fold) for name, fold in far.items()},
+            carried={name: fold.aggregate(F.col(name)).over(slices) for name, fold in far.items()},
+            combined={name: fold.combine(F.col(name), F.col(f"_far_{name}")) for name, fold in folds.items()},
+        )
 
-    def _attach(self, rows: DataFrame, per_slice: DataFrame) -> DataFrame:
-        # There are at most three slices per cut, and the number of cuts follows the cluster's size, not the data's.
-        return lookup(rows, F.broadcast(per_slice), [*self._keys, _SLICE], "left")
+    def _across_slices(
+        self, rows: DataFrame, summaries: dict[str, Column], carried: dict[str, Column], combined: dict[str, Column]
+    ) -> Ordered:
+        """Complete results that hold within a slice: summarize each slice, carry that on to the others, and combine."""
+        if self._has_cuts:
+            slice_keys = [*self._keys, SLICE]
+            aggregates = [aggregate.alias(name) for name, aggregate in summaries.items()]
+            per_slice = aggregate_by(self._sliced.where(IS_CUT), slice_keys, *aggregates).withColumns(carried)
+            # There are at most three slices per cut, and the number of cuts follows the cluster's size, not the data's.
+            rows = lookup(rows, F.broadcast(per_slice), slice_keys, "left").withColumns(combined)
+        return replace(self, _sliced=rows.drop(*summaries, *carried))
 
 
 def ordered(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, size: int | None = None, distinct: bool = False
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, size: int | None = None, thin_copies: bool = False
 ) -> Ordered:
     """Prepare rows for running aggregates. ``keys`` may be empty, and nulls come first in the order.
 
-    The rows are read several times, so they should be a plain scan or materialized. ``size``, their approximate
-    number, saves counting them. Rows that tie in the order cannot be cut apart for folds: end ``order`` with a
-    tie-breaker, and pass ``distinct`` to collapse exact copies.
+    The rows are read several times, so they are materialized. For rows that are cheap to read again, pass their
+    approximate number as ``size`` instead.
+
+    Rows that tie in the order cannot be cut apart for folds, so ``order`` should end in a tie-breaker. If exact copies
+    remain and their number doesn't matter, ``thin_copies`` lets one of them stand for a run too long for a task.
     """
-    key = F.struct(*keys) if keys else F.lit(0)
-    position = F.struct(key.alias("key"), F.struct(*order).alias("order"))
-    cuts, cut_count = _sample_cuts(rows.select(position.alias("position")), rows.count() if size is None else size)
-    if not cut_count:
-        rows = rows.repartition(*keys).distinct() if distinct and keys else rows.distinct() if distinct else rows
-        return Ordered(rows.withColumn(_SLICE, F.lit(0)), keys, order, None)
-    is_cut = F.array_contains(F.array_distinct(cuts["key"]), key)
-    slice_number = F.when(is_cut, _slice_number(position, cuts, cut_count)).otherwise(0)
-    return Ordered((rows.distinct() if distinct else rows).withColumn(_SLICE, slice_number), keys, order, is_cut)
-
-
-def _sample_cuts(positions: DataFrame, size: int) -> tuple[Column | None, int]:
-    """Choose positions that cut large keys into slices of about equal size: a constant sorted array, and its length."""
-    spark = positions.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    min_slice_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, _DEFAULT_MIN_SLICE_ROWS))
-    slice_rows = max(min_slice_rows, size // (tasks * _SLICES_PER_TASK))
-    if size <= slice_rows:
-        return None, 0
-    stride = min(_SAMPLES_PER_SLICE, slice_rows)
-    sample = positions.sample(stride / slice_rows, seed=0).agg(F.sort_array(F.collect_list("position")).alias("sample"))
-    closes_slice = f"i > 0 and i % {stride} = 0 and p.key <=> get(sample, i - {stride}).key"
-    found = sample.selectExpr(f"array_distinct(filter(sample, (p, i) -> {closes_slice})) as cuts")
-    exact_times = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-    text, count = found.select(F.to_json("cuts", exact_times), F.size("cuts")).first()
-    return F.sort_array(F.from_json(F.lit(text), ArrayType(positions.schema["position"].dataType), exact_times)), count
-
-
-def _slice_number(position: Column, cuts: Column, cut_count: int) -> Column:
-    """Binary search: 2n for a position after the n-th cut and before the next, 2n - 1 for one right on the n-th."""
-    strides = F.lit([2**power for power in reversed(range(cut_count.bit_length()))])
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda passed, stride: F.when(F.get(cuts, passed + stride - 1) <= position, passed + stride).otherwise(passed),
-        lambda passed: 2 * passed - F.get(cuts, passed - 1).eqNullSafe(position).cast("int"),
-    )
+    if size is None:
+        rows, found = materialize_measured(rows)
+        size = found["rows"]
+    if not keys:
+        rows, keys = rows.withColumn(_ONLY_KEY, computed_once(F.lit(0))), [_ONLY_KEY]
+    sliced = slice_large_keys(rows, keys, order, size)
+    if sliced is None:
+        return Ordered(rows.withColumn(SLICE, F.lit(0)), keys, order, _has_cuts=False)
+    if thin_copies:
+        sliced = sliced.where(~is_on_cut()).unionByName(sliced.where(F.col(IS_CUT) & is_on_cut()).distinct())
+    return Ordered(sliced, keys, order, _has_cuts=True)

@@ -4,39 +4,42 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.joins import lookup
 from tillwise.operators.ordered import ordered, total
-from tillwise.sources.scratch import materialize, materialize_measured
+from tillwise.sources.scratch import materialize
 
 _SKETCH_ACCURACY = 2_000
 _BRACKET_MARGIN = 2 / _SKETCH_ACCURACY
 
 
-def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int]) -> DataFrame:
+def exact_percentiles(
+    rows: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int], also: Sequence[Column] = ()
+) -> DataFrame:
     """One row per group with a column ``p<percent>`` each: the smallest value that this share of rows doesn't exceed.
 
-    A first pass sketches a narrow bracket around each wanted rank. A second pass counts the values inside a bracket
-    one by one, and those between brackets as one lump. The answer is read off these few counts, so the rows themselves
-    are never shuffled. Null values are ignored.
+    A first pass sketches a narrow bracket around each wanted rank, and computes the aggregates ``also``. A second pass
+    counts the values inside a bracket one by one, and those between brackets as one lump. The answer is read off these
+    few counts, so the rows themselves are never shuffled. Rows with a null value are ignored.
     """
-    rows = rows.select(*keys, F.col(value).alias("_value")).where("_value is not null")
+    rows = rows.withColumn("_value", F.col(value)).where("_value is not null")
     shares = [min(max(percent / 100 + side * _BRACKET_MARGIN, 0.0), 1.0) for percent in percents for side in (-1, 1)]
-    sketch = F.percentile_approx("_value", shares, _SKETCH_ACCURACY)
-    brackets = materialize(rows.groupBy(*keys).agg(sketch.alias("_edges"), F.count("*").alias("_size")))
-
-    ends = [(f"_edges[{2 * index}]", f"_edges[{2 * index + 1}]") for index in range(len(percents))]
-    inside = " or ".join(f"_value between {low} and {high}" for low, high in ends)
-    brackets_passed = " + ".join(f"int(_value > {high})" for _, high in ends)
-    tallies, found = materialize_measured(
-        lookup(rows, brackets, keys)
+    edges = F.percentile_approx("_value", shares, _SKETCH_ACCURACY).alias("_edges")
+    groups = materialize(rows.groupBy(*keys).agg(edges, F.count("*").alias("_size"), *also))
+
+    brackets = [(f"_edges[{2 * index}]", f"_edges[{2 * index + 1}]") for index in range(len(percents))]
+    inside = " or ".join(f"_value between {low} and {high}" for low, high in brackets)
+    brackets_passed = " + ".join(f"int(_value > {high})" for _, high in brackets)
+    tallies = (
+        lookup(rows.select(*keys, "_value"), groups, keys)
         .groupBy(*keys, "_size", F.expr(f"if({inside}, _value, null) as _exact"), F.expr(f"{brackets_passed} as _lump"))
         .agg(F.max("_value").alias("_value"), F.count("*").alias("_rows"))
     )
-    counted = ordered(tallies, keys, ["_value"], size=found["rows"]).before(_below=total(F.col("_rows"))).rows
+    counted = ordered(tallies, keys, ["_value"]).before(_below=total(F.col("_rows"))).rows
     reached = "100 * (coalesce(_below, 0) + _rows)"
-    return counted.groupBy(*keys).agg(
+    percentiles = counted.groupBy(*keys).agg(
         *[F.expr(f"min(_value) filter (where {reached} >= {percent} * _size) as p{percent}") for percent in percents]
     )
+    return lookup(groups.drop("_edges", "_size"), percentiles, keys)

@@ -31,13 +31,13 @@ def with_ranks(rows: DataFrame, rankings: Mapping[str, Ranking]) -> DataFrame:
         for index, ranking in enumerate(rankings.values())
     )
     entered = numbered.selectExpr("*", f"inline(array({entries}))")
-    ranked = ordered(entered, ["_ranking", "_group"], ["_value"], size=found["rows"] * len(rankings)).ranked("_row")
+    by_value = ordered(entered, ["_ranking", "_group"], ["_value"], size=found["rows"] * len(rankings))
     counts = [
         F.expr(f"max({count}) filter (where _ranking = {index}) as {name}_{suffix}")
         for index, name in enumerate(rankings)
         for count, suffix in (("smaller_rows", "smaller"), ("key_rows", "rows"))
     ]
-    return ranked.groupBy(*numbered.columns).agg(*counts).drop("_row")
+    return by_value.ranked("_row").rows.groupBy(*numbered.columns).agg(*counts).drop("_row")
 
 
 def percent_rank(name: str) -> Column:

@@ -76,7 +76,8 @@ def bought_together_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_by_browsing(events: DataFrame, iterations: int = 20) -> DataFrame:
     """PageRank of the viewed products, where each step from one view to the next in a session is a link."""
     views = events.where(is_type(VIEW)).select("session_id", "event_timestamp", "event_id", "product_id").dropna()
-    sessions = ordered(views, ["session_id"], ["event_timestamp", "event_id"], distinct=True)
+    # Copies of a view follow each other and so make no step. Counting all events reads only the files' footers.
+    sessions = ordered(views, ["session_id"], ["event_timestamp", "event_id"], size=events.count(), thin_copies=True)
     # A view that opens a session or repeats a product keeps a row without a source, so that every product is listed.
     arrivals = materialize(
         sessions.before(previous=nearest(F.col("product_id")))
@@ -84,8 +85,8 @@ def rank_by_browsing(events: DataFrame, iterations: int = 20) -> DataFrame:
         .agg(F.count("*").alias("weight"))
     )
     viewed = arrivals.groupBy(F.expr("dst as node")).agg(F.expr("sum(if(src is null, 0, weight)) as incoming_steps"))
-    ranks = page_rank(viewed.select("node"), arrivals.where("src is not null"), iterations)
-    return ranks.join(viewed, "node").selectExpr("node as product_id", "rank as browse_rank", "incoming_steps")
+    ranked = page_rank(viewed, arrivals.where("src is not null"), iterations)
+    return ranked.selectExpr("node as product_id", "rank as browse_rank", "incoming_steps")
 
 
 def browse_rank(spark: SparkSession, data_dir: str) -> DataFrame:

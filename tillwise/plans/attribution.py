@@ -1,8 +1,9 @@
 """Crediting revenue to the traffic sources of the visits that led up to it.
 
-Pairing every purchase with each of its touches is quadratic for a busy account. Instead a user's visits are numbered,
-so that the touches of a purchase are a range of numbers. A purchase then books its share per touch where the range
-begins and takes it back where the range ends, and a running sum tells each visit what it is owed.
+Pairing every purchase with each of its touches is quadratic for a busy account. Instead a purchase puts two marks on
+its user's timeline of visits, where its lookback opens and where it closes. A running count of visits tells how many
+touches lie between them. The purchase then books its share per touch at the first mark and takes it back at the second,
+and a running sum tells each visit what it is owed.
 """
 
 from __future__ import annotations
@@ -10,48 +11,57 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.measures import is_type, line_amount, money_as_double, sum_or_zero
-from tillwise.operators.ordered import ordered, total
+from tillwise.functions.measures import first_event, is_type, sum_or_zero
+from tillwise.functions.money import in_currency, line_cents
+from tillwise.functions.utc import SECONDS_PER_HOUR, plus_seconds
+from tillwise.operators.grouping import aggregate_by
+from tillwise.operators.ordered import Ordered, nearest, ordered, total
 from tillwise.schemas import PURCHASE
 from tillwise.sources.inputs import read_events
-from tillwise.sources.scratch import materialize_measured
+from tillwise.sources.scratch import materialize, materialize_measured
 
 # At equal times a lookback opens before the visits and closes after them, so that both its ends are inclusive.
-_OPENS, _VISIT, _CLOSES = 0, 1, 2
+_OPENS, _VISIT, _CLOSES = -1, 0, 1
 
 
-def _numbered_timeline(events: DataFrame, lookback_hours: int) -> DataFrame:
-    """Each user's visits and the two ends of each purchase's lookback, with the number of visits before each."""
-    visits = (
-        events.dropna(subset=["user_id", "session_id"])
-        .groupBy("user_id", "session_id")
-        .agg(F.expr("min(struct(event_timestamp, event_id, source)) as opening"))
-        .selectExpr("user_id", "session_id", "opening.source", "opening.event_timestamp as time", f"{_VISIT} as kind")
+def _visits(events: DataFrame) -> DataFrame:
+    """One row per user and session. The source is wrapped in the struct ``touch``, because it may be null."""
+    keys = ["user_id", "session_id"]
+    openings = aggregate_by(events.dropna(subset=keys), keys, first_event("source").alias("opening"))
+    return openings.selectExpr(
+        *keys, "opening.event_timestamp as time", f"{_VISIT} as kind", "struct(opening.source) as touch"
     )
-    opens_at = f"timestamp_micros(unix_micros(purchased_at) - {lookback_hours * 3_600_000_000})"
-    lookbacks = (
+
+
+def _purchases(events: DataFrame, lookback_hours: int) -> DataFrame:
+    return (
         events.where(is_type(PURCHASE))
         .dropna(subset=["user_id", "sale_price", "quantity"])
-        .groupBy("user_id", F.expr("event_timestamp as purchased_at"))
-        .agg(F.sum(line_amount()).alias("revenue"))
-        .selectExpr("*", f"stack(2, {opens_at}, {_OPENS}, purchased_at, {_CLOSES}) as (time, kind)")
+        .groupBy("user_id", F.expr("event_timestamp as closes_at"))
+        .agg(F.sum(line_cents()).alias("cents"))
+        .withColumn("opens_at", plus_seconds("closes_at", -lookback_hours * SECONDS_PER_HOUR))
     )
-    rows, found = materialize_measured(visits.unionByName(lookbacks, allowMissingColumns=True))
-    timeline = ordered(rows, ["user_id"], ["time", "kind", "session_id"], size=found["rows"])
-    numbered = timeline.before(earlier_visits=total(F.expr(f"int(kind = {_VISIT})"))).rows
-    return numbered.fillna(0, ["earlier_visits"])
 
 
-def _bookings(timeline: DataFrame) -> DataFrame:
-    """Two rows per purchase that has touches: what it books on its first visit and on its last."""
+def _with_marks(visits: DataFrame, purchases: DataFrame) -> DataFrame:
+    marks = purchases.selectExpr("*", f"stack(2, opens_at, {_OPENS}, closes_at, {_CLOSES}) as (time, kind)")
+    return visits.unionByName(marks, allowMissingColumns=True)
+
+
+def _timeline(marked_visits: DataFrame, size: int) -> Ordered:
+    return ordered(marked_visits, ["user_id"], ["time", "kind", "session_id"], size=size)
+
+
+def _touched_purchases(timeline: Ordered) -> DataFrame:
+    """The purchases that have touches, with their ``share`` per touch."""
     return (
-        timeline.where(f"kind != {_VISIT}")
-        .groupBy("user_id", "purchased_at", "revenue")
-        .agg(F.expr("min(earlier_visits) as first"), F.expr("max(earlier_visits) - 1 as last"))
-        .where("first <= last")
+        timeline.before(visits=total(F.expr(f"int(kind = {_VISIT})")))
+        .rows.where(f"kind != {_VISIT}")
+        .groupBy("user_id", "opens_at", "closes_at", "cents")
+        .agg(F.expr(f"sum(if(kind = {_CLOSES}, visits, -visits)) as touches"))
+        .where("touches > 0")
         # As a decimal, a share that is booked and taken back leaves no residue in the running sum.
-        .withColumn("share", F.expr("cast(double(revenue) / (last - first + 1) as decimal(38, 14))"))
-        .selectExpr("user_id", "revenue", "share", "stack(2, first, true, last, false) as (visit, begins)")
+        .withColumn("share", F.expr("cast(cents / touches as decimal(38, 12))"))
     )
 
 
@@ -60,32 +70,27 @@ def attribute_revenue(events: DataFrame, lookback_hours: int = 168) -> DataFrame
 
     Its touches are the user's visits that began in the ``lookback_hours`` up to it. Without any it is left out.
     """
-    timeline = _numbered_timeline(events, lookback_hours)
-    visits = timeline.where(f"kind = {_VISIT}").selectExpr("user_id", "earlier_visits as visit", "source")
-    begins, ends = F.col("begins"), ~F.col("begins")
-    booked, found = materialize_measured(
-        visits.unionByName(_bookings(timeline), allowMissingColumns=True)
-        .groupBy("user_id", "visit")
-        .agg(
-            F.max("source").alias("source"),
-            sum_or_zero("revenue", begins).alias("first_touch_revenue"),
-            sum_or_zero("revenue", ends).alias("last_touch_revenue"),
-            sum_or_zero("share", begins).alias("shares_begun"),
-            sum_or_zero(F.expr("if(begins, share, -share)")).alias("share_change"),
-            F.count_if(begins).alias("ranges_begun"),
-            (F.count_if(begins) - F.count_if(ends)).alias("range_change"),
+    marked, found = materialize_measured(_with_marks(_visits(events), _purchases(events, lookback_hours)))
+    touched = materialize(_touched_purchases(_timeline(marked, found["rows"])))
+
+    opens, is_visit, closes = (F.col("kind") == kind for kind in (_OPENS, _VISIT, _CLOSES))
+    touch, share = F.col("touch"), F.col("share")
+    credited = (
+        _timeline(_with_marks(marked.where(is_visit), touched), found["rows"])
+        .before(
+            previous_touch=nearest(touch),
+            open_lookbacks=total(F.when(opens, 1).when(closes, -1)),
+            owed=total(F.when(opens, share).when(closes, -share)),
         )
+        .after(next_touch=nearest(touch))
+        .rows.where(~is_visit | (F.col("open_lookbacks") > 0))
     )
-    carried = ordered(booked, ["user_id"], ["visit"], size=found["rows"]).before(
-        open_shares=total(F.col("share_change")), open_ranges=total(F.col("range_change"))
-    )
-    return money_as_double(
-        carried.rows.where("ranges_begun > 0 or open_ranges > 0")
-        .groupBy("source")
-        .agg(
-            F.sum("first_touch_revenue").alias("first_touch_revenue"),
-            F.sum("last_touch_revenue").alias("last_touch_revenue"),
-            (F.sum("shares_begun") + sum_or_zero("open_shares")).alias("linear_revenue"),
+    credited_touch = F.when(opens, F.col("next_touch")).when(closes, F.col("previous_touch")).otherwise(touch)
+    return in_currency(
+        credited.groupBy(credited_touch["source"].alias("source")).agg(
+            sum_or_zero("cents", opens).alias("first_touch_revenue_cents"),
+            sum_or_zero("cents", closes).alias("last_touch_revenue_cents"),
+            sum_or_zero("owed", is_visit).cast("double").alias("linear_revenue_cents"),
         )
     )
 

@@ -5,33 +5,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.measures import is_type, line_amount, sum_or_zero
+from tillwise.functions.measures import first_event, is_type, sum_or_zero
+from tillwise.functions.money import in_currency, line_cents
 from tillwise.functions.utc import SECONDS_PER_HOUR, seconds_between
 from tillwise.operators.asof import asof_join
+from tillwise.operators.grouping import aggregate_by
 from tillwise.operators.joins import lookup
 from tillwise.operators.ordered import nearest, ordered
 from tillwise.schemas import CART_ADD, FAILED_ADD, PURCHASE
 from tillwise.sources.inputs import read_events
-from tillwise.sources.scratch import materialize_measured
+from tillwise.sources.scratch import materialize, materialize_measured
 
-_PAIR = ["session_id", "product_id"]
+_SESSION_PRODUCT = ["session_id", "product_id"]
+_USER_PRODUCT = ["user_id", "product_id"]
+_EVENT = ["event_id", "event_timestamp", "event_type", *_SESSION_PRODUCT]
 
 
 def find_abandoned_sessions(events: DataFrame) -> DataFrame:
     """Sessions with a cart add and no purchase of anything, described by their adds."""
-    carts = (
-        events.where(is_type(CART_ADD) & F.isnotnull("session_id"))
-        .groupBy("session_id")
-        .agg(
-            F.min("user_id").alias("user_id"),
-            F.count("*").alias("cart_adds"),
-            F.count_distinct("product_id").alias("cart_products"),
-            sum_or_zero("quantity").alias("cart_units"),
-            sum_or_zero(line_amount()).cast("double").alias("cart_value"),
-            F.max("event_timestamp").alias("last_add_at"),
-        )
+    # Purchases spoil the figures only of the sessions that they rule out.
+    sessions = aggregate_by(
+        events.where(is_type(CART_ADD, PURCHASE) & F.isnotnull("session_id")),
+        ["session_id"],
+        F.min("user_id").alias("user_id"),
+        F.count("*").alias("cart_adds"),
+        F.count_distinct("product_id").alias("cart_products"),
+        sum_or_zero("quantity").alias("cart_units"),
+        sum_or_zero(line_cents()).alias("cart_value_cents"),
+        F.max("event_timestamp").alias("last_add_at"),
+        F.bool_or(is_type(PURCHASE)).alias("bought"),
     )
-    return carts.join(events.where(is_type(PURCHASE)).select("session_id").distinct(), "session_id", "left_anti")
+    return in_currency(sessions.where("not bought").drop("bought"))
 
 
 def abandoned_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,33 +43,29 @@ def abandoned_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_abandoned_sessions(read_events(spark, data_dir))
 
 
-def _bought_pairs(events: DataFrame) -> DataFrame:
-    return events.where(is_type(PURCHASE)).select(*_PAIR).dropna().distinct()
-
-
 def find_recovered_items(events: DataFrame) -> DataFrame:
     """Cart items that their session never bought, with the shopper's first later purchase of the product."""
-    shopper_and_product = ["user_id", "product_id"]
-    identified = events.dropna(subset=["user_id", *_PAIR])
-    items = identified.where(is_type(CART_ADD)).groupBy("user_id", *_PAIR).agg(F.min("event_timestamp").alias("carted_at"))
-    abandoned = lookup(items, _bought_pairs(events), _PAIR, "left_anti")
-    # The abandoning session has no purchase of the product, so any purchase found here is in another session.
-    purchases = (
-        identified.where(is_type(PURCHASE))
-        .groupBy(*shopper_and_product, "event_timestamp")
-        .agg(F.expr("min(struct(event_id, session_id, sale_price)) as first"))
-        .selectExpr(
-            *shopper_and_product,
-            "first.session_id as purchase_session_id",
-            "event_timestamp as purchased_at",
-            "first.sale_price",
-        )
+    events = events.dropna(subset=_SESSION_PRODUCT).select(*_EVENT, "user_id", "sale_price")
+    purchases = materialize(events.where(is_type(PURCHASE)))
+    known_purchases = purchases.where("user_id is not null")
+
+    # Most carted products are never bought by their shopper, so this first join leaves little for the later ones.
+    last_purchases = known_purchases.groupBy(*_USER_PRODUCT).agg(F.max("event_timestamp").alias("last_purchase"))
+    items = (
+        lookup(events.where(is_type(CART_ADD) & F.isnotnull("user_id")), last_purchases, _USER_PRODUCT)
+        .where("event_timestamp < last_purchase")
+        .groupBy("user_id", *_SESSION_PRODUCT)
+        .agg(F.min("event_timestamp").alias("carted_at"))
     )
-    return (
-        asof_join(abandoned, purchases, shopper_and_product, "carted_at", "purchased_at", "forward", allow_equal=False)
-        .where("purchased_at is not null")
-        .withColumn("hours_to_purchase", seconds_between("carted_at", "purchased_at") / SECONDS_PER_HOUR)
+    abandoned = lookup(items, purchases.select(*_SESSION_PRODUCT).distinct(), _SESSION_PRODUCT, "left_anti")
+
+    # The abandoning session has no purchase of the product, so any purchase found here is in another session.
+    first_purchase = first_event("session_id", "sale_price").alias("first")
+    comebacks = aggregate_by(known_purchases, [*_USER_PRODUCT, "event_timestamp"], first_purchase).selectExpr(
+        *_USER_PRODUCT, "first.session_id as purchase_session_id", "event_timestamp as purchased_at", "first.sale_price"
     )
+    matched = asof_join(abandoned, comebacks, _USER_PRODUCT, "carted_at", "purchased_at", "forward", allow_equal=False)
+    return matched.withColumn("hours_to_purchase", seconds_between("carted_at", "purchased_at") / SECONDS_PER_HOUR)
 
 
 def repeat_after_abandon(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,19 +73,17 @@ def repeat_after_abandon(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_recovered_items(read_events(spark, data_dir))
 
 
-def _with_substitutes(stockouts: DataFrame, adds: DataFrame) -> DataFrame:
+def _with_substitutes(stockouts: DataFrame, adds: DataFrame, size: int) -> DataFrame:
     """Give each stockout the first other product that its session added strictly later.
 
     That is the next add, unless it is of the failed product itself. Then it is where the adds next change product.
     """
-    rows, found = materialize_measured(
-        stockouts.withColumn("is_stockout", F.lit(True)).unionByName(
-            adds.withColumn("is_stockout", F.lit(False)), allowMissingColumns=True
-        )
+    moments = stockouts.withColumn("is_stockout", F.lit(True)).unionByName(
+        adds.withColumn("is_stockout", F.lit(False)), allowMissingColumns=True
     )
     order = ["event_timestamp", "is_stockout", "event_id", "product_id"]
     timeline = (
-        ordered(rows, ["session_id"], order, size=found["rows"], distinct=True)
+        ordered(moments, ["session_id"], order, size=size, thin_copies=True)
         .after(next_added=nearest(F.expr("if(is_stockout, null, product_id)")))
         .after(next_change=nearest(F.expr("if(is_stockout, null, nullif(next_added, product_id))")))
     )
@@ -98,21 +96,27 @@ def _with_substitutes(stockouts: DataFrame, adds: DataFrame) -> DataFrame:
 
 def find_substitutes(events: DataFrame) -> DataFrame:
     """For each product whose add failed, what sessions carted next (null for nothing) and how often they bought it."""
-    events = events.dropna(subset=_PAIR)
-    stockouts = events.where(is_type(FAILED_ADD)).groupBy(*_PAIR).agg(F.expr("min(event_timestamp) as event_timestamp"))
-    adds = events.where(is_type(CART_ADD)).select(*_PAIR, "event_timestamp", "event_id")
-    choices = _with_substitutes(
-        stockouts, lookup(adds, stockouts.select("session_id").distinct(), ["session_id"], "left_semi")
+    events = events.dropna(subset=_SESSION_PRODUCT).select(*_EVENT)
+    failures = events.where(is_type(FAILED_ADD))
+    stockouts, in_stockouts = materialize_measured(
+        failures.groupBy(*_SESSION_PRODUCT).agg(F.min("event_timestamp").alias("event_timestamp"))
+    )
+    affected_sessions = stockouts.select("session_id").distinct()
+    reactions, in_reactions = materialize_measured(
+        lookup(events.where(is_type(CART_ADD, PURCHASE)), affected_sessions, ["session_id"], "left_semi")
     )
-    bought = _bought_pairs(events).selectExpr("session_id", "product_id as substitute_product_id", "true as bought")
+
+    adds, purchases = reactions.where(is_type(CART_ADD)), reactions.where(is_type(PURCHASE))
+    choices = _with_substitutes(stockouts, adds, in_stockouts["rows"] + in_reactions["rows"])
+    bought = purchases.selectExpr("session_id", "product_id as substitute_product_id", "true as bought").distinct()
     substitutions = (
         lookup(choices, bought, ["session_id", "substitute_product_id"], "left")
         .groupBy("failed_product_id", "substitute_product_id")
         .agg(F.count("*").alias("sessions"), F.count("bought").alias("purchased_sessions"))
     )
-    failures = stockouts.groupBy(F.expr("product_id as failed_product_id")).agg(F.count("*").alias("stockouts"))
-    with_failures = lookup(substitutions, failures, ["failed_product_id"])
-    return with_failures.selectExpr(*substitutions.columns, "sessions / stockouts as share")
+    per_product = stockouts.groupBy(F.expr("product_id as failed_product_id")).agg(F.count("*").alias("stockouts"))
+    with_stockouts = lookup(substitutions, per_product, ["failed_product_id"])
+    return with_stockouts.selectExpr(*substitutions.columns, "sessions / stockouts as share")
 
 
 def stockout_substitutes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.measures import distinct_sessions, is_type, money_as_double
+from tillwise.functions.measures import distinct_sessions, is_type
+from tillwise.functions.money import in_currency
 from tillwise.operators.joins import lookup
 from tillwise.plans.kpis import sales_figures
 from tillwise.schemas import CART_ADD, FAILED_ADD, PURCHASE, REVIEW
@@ -21,7 +22,7 @@ TIERS = {
 
 
 def _sales(events: DataFrame) -> DataFrame:
-    return sales_figures(events.where(is_type(PURCHASE)), "product_id")
+    return events.where(is_type(PURCHASE)).groupBy("product_id").agg(*sales_figures())
 
 
 def _tier() -> Column:
@@ -105,11 +106,10 @@ def find_id_conflicts(events: DataFrame, products: DataFrame) -> DataFrame:
         )
         .where("row_count > 1")
     )
-    revenue = "coalesce(total_revenue, 0)"
-    return money_as_double(
-        conflicts.join(_sales(events), "product_id", "left").selectExpr(
-            *conflicts.columns, f"{revenue} as total_revenue", f"(row_count - 1) * {revenue} as overstated_revenue"
-        )
+    return in_currency(
+        conflicts.join(_sales(events).select("product_id", "total_revenue_cents"), "product_id", "left")
+        .fillna({"total_revenue_cents": 0})
+        .withColumn("overstated_revenue_cents", F.expr("(row_count - 1) * total_revenue_cents"))
     )
 
 

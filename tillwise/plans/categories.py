@@ -5,15 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.operators.grouping import aggregate_by
+from tillwise.operators.joins import lookup
+
 
 def product_categories(products: DataFrame) -> DataFrame:
     """One row per product id with the smallest non-null category among its catalogue rows."""
-    return products.groupBy("product_id").agg(F.min("category").alias("category"))
+    return aggregate_by(products, ["product_id"], F.min("category").alias("category"))
 
 
-def with_category(figures: DataFrame, products: DataFrame, keep_unknown: bool = True) -> DataFrame:
+def with_category(rows: DataFrame, products: DataFrame, keep_unknown: bool = True) -> DataFrame:
     """Add ``category`` without multiplying rows. Null and unknown products get null, or are dropped.
 
-    Aggregate events by product before calling this: the join then moves few rows and a bestseller is no hot key.
+    Where a report allows it, aggregate the events by product first, so that the join moves few rows.
     """
-    return figures.join(product_categories(products), "product_id", "left" if keep_unknown else "inner")
+    return lookup(rows, product_categories(products), ["product_id"], "left" if keep_unknown else "inner")

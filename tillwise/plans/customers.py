@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.measures import is_type, line_amount, ratio, sum_or_zero
+from tillwise.functions.measures import is_type, ratio, sum_or_zero
+from tillwise.functions.money import in_currency, line_cents
 from tillwise.functions.utc import SECONDS_PER_DAY, seconds_between, utc_date, utc_week
+from tillwise.operators.grouping import window_by
 from tillwise.schemas import PURCHASE
 from tillwise.sources.inputs import read_events
 from tillwise.sources.scratch import materialize_measured
@@ -21,11 +23,11 @@ def profile_buyers(events: DataFrame) -> DataFrame:
         events.where(is_type(PURCHASE))
         .dropna(subset=["user_id", "session_id"])
         .groupBy("user_id", "session_id")
-        .agg(F.min("event_timestamp").alias("ordered_at"), F.sum(line_amount()).alias("revenue"))
+        .agg(F.min("event_timestamp").alias("ordered_at"), F.sum(line_cents()).alias("cents"))
         .groupBy("user_id")
         .agg(
             F.count("*").alias("orders"),
-            sum_or_zero("revenue").cast("double").alias("total_revenue"),
+            sum_or_zero("cents").alias("total_revenue_cents"),
             F.min("ordered_at").alias("first_order_at"),
             F.max("ordered_at").alias("last_order_at"),
         ),
@@ -33,7 +35,7 @@ def profile_buyers(events: DataFrame) -> DataFrame:
     )
     active_days = seconds_between("first_order_at", "last_order_at") / SECONDS_PER_DAY
     idle_days = F.lit(found["latest_day"]) - F.unix_date(utc_date("last_order_at"))
-    return buyers.select(
+    return in_currency(buyers).select(
         "user_id",
         "orders",
         F.expr("orders > 1 as is_repeat"),
@@ -53,15 +55,16 @@ def repeat_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def follow_cohorts(events: DataFrame) -> DataFrame:
     """Of the users who first bought in a week, how many buy in each later week, and for how much."""
     # Both windows run over rows that are already one per week, so the calendar bounds them.
-    return (
+    return in_currency(
         events.where(is_type(PURCHASE) & F.isnotnull("user_id"))
         .groupBy("user_id", utc_week().alias("week"))
-        .agg(F.sum(line_amount()).alias("revenue"))
-        .withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
+        .agg(F.sum(line_cents()).alias("cents"))
+        .withColumn("cohort_week", F.min("week").over(window_by("user_id")))
         .groupBy("cohort_week", F.expr("int(datediff(week, cohort_week) div 7) as weeks_since"))
-        .agg(F.count("*").alias("buyers"), sum_or_zero("revenue").cast("double").alias("revenue"))
+        .agg(F.count("*").alias("buyers"), sum_or_zero("cents").alias("revenue_cents"))
         .withColumn("cohort_size", F.first("buyers").over(Window.partitionBy("cohort_week").orderBy("weeks_since")))
-        .selectExpr("cohort_week", "weeks_since", "cohort_size", "buyers", "buyers / cohort_size as retention", "revenue")
+        .withColumn("retention", F.expr("buyers / cohort_size"))
+        .select("cohort_week", "weeks_since", "cohort_size", "buyers", "retention", "revenue_cents")
     )
 
 

@@ -4,12 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.functions.measures import is_type
 from tillwise.operators.joins import lookup
-from tillwise.plans.health import health_measures, score_health
-from tillwise.plans.kpis import kpi_columns, sales_figures
-from tillwise.plans.trending import daily_views, score_trends
-from tillwise.schemas import CART_ADD, PURCHASE, VIEW
+from tillwise.plans.health import score_health
+from tillwise.plans.kpis import compute_kpis
+from tillwise.plans.trending import daily_views, latest_momentum
 from tillwise.sources.inputs import read_events, read_products
 from tillwise.sources.scratch import materialize
 from tillwise.sources.warehouse import Warehouse, rebuilt
@@ -19,14 +17,11 @@ _FUNNEL_COUNTS = ["views", "cart_adds", "purchases"]
 
 def build_product_extract(events: DataFrame, products: DataFrame) -> DataFrame:
     """Exactly one row per catalogue row, with its KPIs, health score, momentum and funnel counts."""
-    figures = sales_figures(events.where(is_type(VIEW, CART_ADD, PURCHASE)), "product_id")
-    kpis = materialize(
-        lookup(products, figures, ["product_id"], "left").select(*kpi_columns(), *_FUNNEL_COUNTS).fillna(0, _FUNNEL_COUNTS)
-    )
+    kpis = materialize(compute_kpis(events, products, [*_FUNNEL_COUNTS, "returns"]))
     # Catalogue rows that agree in id and rating have the same score, so these two identify a row's own score.
     score_keys = ["product_id", "average_customer_rating"]
-    scores = score_health(health_measures(kpis, events)).select(*score_keys, "health_score").distinct()
-    trends = score_trends(daily_views(events), products).select("product_id", "trending_score")
+    scores = score_health(kpis).select(*score_keys, "health_score").distinct()
+    trends = latest_momentum(daily_views(events))
     return lookup(lookup(kpis, scores, score_keys, "left"), trends, ["product_id"], "left").select(
         "product_id",
         "product_name",

@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.measures import is_type, line_amount, ratio
+from tillwise.functions.measures import is_type, ratio
+from tillwise.functions.money import in_currency, line_cents
 from tillwise.functions.utc import utc_date, utc_month, utc_week
 from tillwise.schemas import PURCHASE, VIEW
 from tillwise.sources.inputs import read_events
@@ -71,16 +72,16 @@ def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def estimate_order_values(events: DataFrame, percentiles: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Percentiles of order value per month. An order is a session's priced purchases, in the month of the first."""
-    sketch = F.percentile_approx("value", [percentile / 100 for percentile in percentiles], _QUANTILE_ACCURACY)
-    return (
+    sketch = F.percentile_approx("cents", [percentile / 100 for percentile in percentiles], _QUANTILE_ACCURACY)
+    return in_currency(
         events.where(is_type(PURCHASE))
         .dropna(subset=["session_id", "sale_price", "quantity"])
         .groupBy("session_id")
-        .agg(F.min("event_timestamp").alias("ordered_at"), F.sum(line_amount()).cast("double").alias("value"))
+        .agg(F.min("event_timestamp").alias("ordered_at"), F.sum(line_cents()).alias("cents"))
         .groupBy(utc_month("ordered_at").alias("order_month"))
         .agg(F.count("*").alias("orders"), F.map_from_arrays(F.lit(list(percentiles)), sketch).alias("quantiles"))
-        .select("order_month", "orders", F.explode("quantiles").alias("percentile", "order_value"))
-        .select("order_month", "percentile", "orders", "order_value")
+        .select("order_month", "orders", F.explode("quantiles").alias("percentile", "order_value_cents"))
+        .select("order_month", "percentile", "orders", "order_value_cents")
     )
 
 

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.measures import is_type, ratio, sums_of
+from tillwise.functions.measures import first_event, is_type, ratio, sums_of
+from tillwise.operators.grouping import aggregate_by
 from tillwise.operators.joins import lookup
 from tillwise.plans.categories import with_category
 from tillwise.schemas import CART_ADD, PURCHASE, VIEW
 from tillwise.sources.inputs import read_events, read_products
+from tillwise.sources.scratch import materialize
 
 _STEPS = {"viewed": VIEW, "carted": CART_ADD, "purchased": PURCHASE}
 _PAIR = ["session_id", "product_id"]
@@ -25,8 +27,8 @@ def _step_rates() -> dict[str, Column]:
 
 def product_visits(events: DataFrame) -> DataFrame:
     """One row per session and product, with the funnel steps it reached and whether a view showed a discount."""
-    reached = [F.max(is_type(event_type)).alias(step) for step, event_type in _STEPS.items()]
-    saw_discount = F.max(is_type(VIEW) & F.expr("on_sale is true")).alias("saw_discount")
+    reached = [F.bool_or(is_type(event_type)).alias(step) for step, event_type in _STEPS.items()]
+    saw_discount = F.bool_or(is_type(VIEW) & F.expr("on_sale is true")).alias("saw_discount")
     return events.where(is_type(*_STEPS.values())).dropna(subset=_PAIR).groupBy(*_PAIR).agg(*reached, saw_discount)
 
 
@@ -42,38 +44,49 @@ def funnel_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_funnel_steps(read_events(spark, data_dir), read_products(spark, data_dir))
 
 
-def count_ordered_funnel(events: DataFrame) -> DataFrame:
-    """Sessions that viewed, then carted, then bought one same product, by the source of the session's first event.
+def _carted_in_order(events: DataFrame) -> DataFrame:
+    """The sessions that carted a product after viewing it, and whether they then ``purchased`` such a product.
 
-    Equal timestamps count as in order. No session is sorted: a product was carted in order if its last add is not
-    before its first view, and bought in order if any add lies between its first view and its last purchase.
+    No session is sorted: a product was carted in order if its last add is not before its first view, and bought in
+    order if any add lies between its first view and its last purchase.
     """
-    events = events.dropna(subset=["session_id"])
+    steps = events.where(is_type(*_STEPS.values())).dropna(subset=_PAIR)
 
     def time_of(event_type: str) -> Column:
-        return F.when(is_type(event_type) & F.isnotnull("product_id"), F.col("event_timestamp"))
-
-    pairs = events.groupBy(*_PAIR).agg(
-        F.expr("min(struct(event_timestamp, event_id, source)) as opening"),
-        F.min(time_of(VIEW)).alias("first_view"),
-        F.max(time_of(CART_ADD)).alias("last_add"),
-        F.max(time_of(PURCHASE)).alias("last_purchase"),
+        return F.when(is_type(event_type), F.col("event_timestamp"))
+
+    carted = materialize(
+        steps.groupBy(*_PAIR)
+        .agg(
+            F.min(time_of(VIEW)).alias("first_view"),
+            F.max(time_of(CART_ADD)).alias("last_add"),
+            F.max(time_of(PURCHASE)).alias("last_purchase"),
+        )
+        .where("first_view <= last_add")
     )
-    progress = pairs.selectExpr(
-        "session_id", "opening", "first_view is not null as viewed", "first_view <= last_add as carted"
+    # The last add settles nearly every pair. Only where it came after the last purchase do the others matter.
+    added_again = carted.where("first_view <= last_purchase and last_purchase < last_add")
+    by_last_add = carted.selectExpr("session_id", "last_add <= last_purchase as in_order")
+    by_other_add = lookup(steps.where(is_type(CART_ADD)), added_again, _PAIR).selectExpr(
+        "session_id", "event_timestamp between first_view and last_purchase as in_order"
     )
-    bought = pairs.where("first_view <= last_purchase").select(*_PAIR, "first_view", "last_purchase")
-    completions = (
-        lookup(events.where(is_type(CART_ADD)), bought, _PAIR)
-        .where("event_timestamp between first_view and last_purchase")
-        .selectExpr("session_id", "true as purchased")
-    )
-    sessions = (
-        progress.unionByName(completions, allowMissingColumns=True)
-        .groupBy("session_id")
-        .agg(F.expr("min(opening).source as source"), *[F.max(step).alias(step) for step in _STEPS])
+    sessions = by_last_add.union(by_other_add).groupBy("session_id").agg(F.bool_or("in_order").alias("purchased"))
+    return sessions.withColumn("carted", F.lit(True))
+
+
+def count_ordered_funnel(events: DataFrame) -> DataFrame:
+    """Sessions that viewed, then carted, then bought one same product, by the source of the session's first event.
+
+    Equal timestamps count as in order.
+    """
+    sessions = aggregate_by(
+        events.where("session_id is not null"),
+        ["session_id"],
+        first_event("source")["source"].alias("source"),
+        F.bool_or(is_type(VIEW) & F.isnotnull("product_id")).alias("viewed"),
     )
-    return sessions.where("viewed").groupBy("source").agg(*_step_counts()).withColumns(_step_rates())
+    funnel = lookup(sessions.where("viewed"), _carted_in_order(events), ["session_id"], "left")
+    return funnel.groupBy("source").agg(*_step_counts()).withColumns(_step_rates())
 
 
 def ordered_funnel_by_source(spark: SparkSession, data_dir: str) -> DataFrame:

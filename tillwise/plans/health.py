@@ -1,4 +1,7 @@
-"""The product health score: 0 to 100, from a product's ranks in revenue, rating and low returns."""
+"""The product health score: 0 to 100, from a product's ranks in revenue, rating and low returns.
+
+The functions take the rows of :func:`tillwise.plans.kpis.compute_kpis`, and score those with units sold.
+"""
 
 from __future__ import annotations
 
@@ -8,14 +11,15 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.measures import is_type, line_amount, sum_or_zero
+from tillwise.functions.measures import is_type
+from tillwise.functions.money import in_currency
 from tillwise.functions.utc import utc_month
-from tillwise.operators.joins import lookup
+from tillwise.operators.grouping import window_by
 from tillwise.operators.ranking import Ranking, percent_rank, with_ranks
-from tillwise.plans.kpis import compute_kpis
+from tillwise.plans.kpis import compute_kpis, sales_figures
 from tillwise.schemas import PURCHASE, RETURN
 from tillwise.sources.inputs import read_events, read_products
-from tillwise.sources.scratch import materialize
+from tillwise.sources.scratch import materialize, materialize_measured
 from tillwise.sources.warehouse import Warehouse, rebuilt
 
 
@@ -39,6 +43,11 @@ SCENARIOS = {"standard": STANDARD_WEIGHTS, "growth": Weights(70, 20, 10), "quali
 _MEASURES = {"sales": "total_revenue", "rating": "average_customer_rating", "return": "return_rate"}
 
 
+def _measures(kpis: DataFrame, *labels: str) -> DataFrame:
+    sold = kpis.where("units_sold > 0").withColumn("return_rate", F.expr("returns / units_sold"))
+    return sold.select("product_id", *labels, *_MEASURES.values())
+
+
 def _rankings(within: str | None = None, prefix: str = "") -> dict[str, Ranking]:
     return {prefix + name: Ranking(measure, within) for name, measure in _MEASURES.items()}
 
@@ -53,29 +62,21 @@ def _score(weights: Weights) -> Column:
     return F.expr(f"((200 * ({points}) + {others}) div (2 * {others})) / 100")
 
 
-def health_measures(kpis: DataFrame, events: DataFrame) -> DataFrame:
-    """The KPI rows that can be scored, those with units sold, with their return events per unit."""
-    returns = events.where(is_type(RETURN)).groupBy("product_id").agg(F.count("*").alias("returns"))
-    sold = lookup(kpis.where("units_sold > 0"), returns, ["product_id"], "left")
-    return sold.withColumn("return_rate", F.expr("coalesce(returns, 0) / units_sold"))
-
-
-def _read_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    events = read_events(spark, data_dir)
+def _read_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     # None of the KPIs that enter the score depends on views, which are most of the events.
-    return health_measures(compute_kpis(events.where(is_type(PURCHASE)), read_products(spark, data_dir)), events)
+    return compute_kpis(read_events(spark, data_dir).where(is_type(PURCHASE, RETURN)), read_products(spark, data_dir))
 
 
-def score_health(measures: DataFrame, weights: Weights = STANDARD_WEIGHTS) -> DataFrame:
-    """Score each row of :func:`health_measures` against all others. A missing rating ranks lowest."""
-    ranked = with_ranks(measures.select("product_id", *_MEASURES.values()), _rankings())
+def score_health(kpis: DataFrame, weights: Weights = STANDARD_WEIGHTS) -> DataFrame:
+    """Score each sold row against all others. A missing rating ranks lowest; returns count per event, not per unit."""
+    ranked = with_ranks(_measures(kpis), _rankings())
     return ranked.select("product_id", _score(weights).alias("health_score"), *_MEASURES.values())
 
 
 def product_health_score(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild and store the health score of every sold product, and return the highest first."""
     table = Warehouse(spark, warehouse_dir).table("product_health_score")
-    return rebuilt(table, score_health(_read_measures(spark, data_dir))).orderBy(F.desc("health_score"), "product_id")
+    return rebuilt(table, score_health(_read_kpis(spark, data_dir))).orderBy(F.desc("health_score"), "product_id")
 
 
 def pick_extremes(scores: DataFrame, count: int = 10) -> DataFrame:
@@ -87,47 +88,41 @@ def pick_extremes(scores: DataFrame, count: int = 10) -> DataFrame:
 
 def top_bottom_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick the ten best and the ten worst performers by health score."""
-    return pick_extremes(score_health(_read_measures(spark, data_dir)))
+    return pick_extremes(score_health(_read_kpis(spark, data_dir)))
 
 
-def explain_health(measures: DataFrame) -> DataFrame:
+def explain_health(kpis: DataFrame) -> DataFrame:
     """The three percent ranks behind each score, in the whole catalogue and within the row's own category."""
     rankings = {**_rankings(), **_rankings("category", prefix="category_")}
-    ranked = with_ranks(measures.select("product_id", "category", *_MEASURES.values()), rankings)
     ranks = [
         (1 - percent_rank(name) if ranking.by == "return_rate" else percent_rank(name)).alias(f"{name}_rank")
         for name, ranking in rankings.items()
     ]
-    return ranked.select("product_id", "category", *ranks)
+    return with_ranks(_measures(kpis, "category"), rankings).select("product_id", "category", *ranks)
 
 
 def product_percent_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each health score by its percent ranks, across the catalogue and within the category."""
-    return explain_health(_read_measures(spark, data_dir))
+    return explain_health(_read_kpis(spark, data_dir))
 
 
 def compare_scenarios(
-    measures: DataFrame, scenarios: Mapping[str, Weights] = SCENARIOS, baseline: str = "standard"
+    kpis: DataFrame, scenarios: Mapping[str, Weights] = SCENARIOS, baseline: str = "standard"
 ) -> DataFrame:
-    """Score and place every row under each set of weights, with the places it gains over the baseline scenario."""
-    ranked = with_ranks(measures.select("product_id", *_MEASURES.values()), _rankings())
+    """Score and place every sold row under each set of weights, with the places it gains over the baseline."""
     outcomes = [
         F.struct(F.lit(name).alias("scenario"), _score(weights).alias("health_score"))
         for name, weights in scenarios.items()
     ]
-    baseline_score = _score(scenarios[baseline]).alias("baseline_score")
-    scores = materialize(ranked.select("product_id", baseline_score, F.inline(F.array(*outcomes))))
-
-    # A score has at most 10,001 values, which bounds both the window and the broadcasts.
-    places = (
-        scores.groupBy("scenario", "health_score")
-        .count()
-        .selectExpr(
-            "scenario",
-            "health_score",
-            "sum(count) over (partition by scenario order by health_score desc) - count + 1 as place",
+    scores = materialize(
+        with_ranks(_measures(kpis), _rankings()).select(
+            "product_id", _score(scenarios[baseline]).alias("baseline_score"), F.inline(F.array(*outcomes))
         )
     )
+
+    # A score has at most 10,001 values, which bounds both the window and the broadcasts.
+    place = F.expr("sum(count) over (partition by scenario order by health_score desc) - count + 1")
+    places = scores.groupBy("scenario", "health_score").count().withColumn("place", place).drop("count")
     baseline_places = places.where(F.col("scenario") == baseline).selectExpr(
         "health_score as baseline_score", "place as baseline_place"
     )
@@ -140,36 +135,29 @@ def compare_scenarios(
 
 def health_score_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rescore all sold products under other business priorities and show how far each moves."""
-    return compare_scenarios(_read_measures(spark, data_dir))
+    return compare_scenarios(_read_kpis(spark, data_dir))
 
 
 def score_month_ends(events: DataFrame, products: DataFrame, weights: Weights = STANDARD_WEIGHTS) -> DataFrame:
-    """The health scores as they stood at the end of each month that has events, from one pass over the sales."""
-    months = events.select(utc_month().alias("month")).distinct().agg(F.collect_list("month")).scalar()
-    monthly = (
-        events.where(is_type(PURCHASE, RETURN))
-        .groupBy("product_id", utc_month().alias("month"))
-        .agg(
-            sum_or_zero(line_amount(), is_type(PURCHASE)).alias("total_revenue"),
-            sum_or_zero("quantity", is_type(PURCHASE)).alias("units_sold"),
-            F.count_if(is_type(RETURN)).alias("returns"),
-        )
+    """The health scores as they stood at the end of each month that has events, from one pass over the events."""
+    # Events of other types only show that their month exists, so they collapse to one row without a product.
+    sold_product = F.when(is_type(PURCHASE, RETURN), F.col("product_id")).alias("product_id")
+    figures = ["total_revenue_cents", "units_sold", "returns"]
+    monthly = events.groupBy(sold_product, utc_month().alias("month")).agg(*sales_figures())
+    monthly, found = materialize_measured(
+        monthly.select("product_id", "month", *figures), months=F.collect_set("month").cast("array<string>")
     )
-    so_far = Window.partitionBy("product_id").orderBy("month")
-    lifetime = {name: F.sum(name).over(so_far) for name in ("total_revenue", "units_sold", "returns")}
-    standing = monthly.withColumns({**lifetime, "next_change": F.lead("month").over(so_far)}).where("units_sold > 0")
-    measures = (
-        products.join(standing, "product_id")
-        .withColumn("months", months)
-        .selectExpr(
-            "explode(filter(months, m -> m >= month and (next_change is null or m < next_change))) as month_start",
-            "product_id",
-            "total_revenue",
-            "avg_rating as average_customer_rating",
-            "returns / units_sold as return_rate",
-        )
+
+    so_far = window_by("product_id").orderBy("month")
+    lifetime = {name: F.sum(name).over(so_far) for name in figures}
+    standing = in_currency(monthly.withColumns({**lifetime, "next_change": F.lead("month").over(so_far)}))
+    unchanged_months = F.filter(
+        F.lit(found["months"]).cast("array<date>"),
+        lambda month: (month >= F.col("month")) & (F.isnull("next_change") | (month < F.col("next_change"))),
     )
-    ranked = with_ranks(measures, _rankings("month_start"))
+    ratings = products.selectExpr("product_id", "avg_rating as average_customer_rating")
+    kpis = ratings.join(standing, "product_id").withColumn("month_start", F.explode(unchanged_months))
+    ranked = with_ranks(_measures(kpis, "month_start"), _rankings("month_start"))
     return ranked.select("month_start", "product_id", _score(weights).alias("health_score"))
 
 

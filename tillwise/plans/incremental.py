@@ -1,47 +1,27 @@
-"""Keeping tables up to date from new events only.
+"""Keeping the revenue tables up to date by event time, from the newest stored period on.
 
-There are three policies for revenue, from cheapest to exact:
+A high-water mark reads only what lies after that period, and misses late events. A lookback also recomputes the days
+just before it, and misses only events that are later than that. :mod:`tillwise.plans.arrivals` misses nothing.
 
-* A high-water mark reads only what lies after the newest stored period. It misses late events.
-* A lookback recomputes the last few days. It misses only events that are later than that.
-* Restatement follows arrival time instead of event time, and misses nothing.
-
-An ``update_*`` function is one run over the events that are visible to it. The entry points replay a schedule of runs
-against a finished event table, each run seeing the rows that had been received by its cutoff.
+An ``update_*`` function is one run over the events that are visible to it. The entry points replay a schedule of runs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from datetime import UTC, datetime, timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.measures import is_type, line_amount, money_as_double, sums_of
-from tillwise.functions.utc import from_micros, start_of_day, utc_hour
-from tillwise.plans.kpis import conversion_rate, sales_figures
+from tillwise.functions.utc import from_micros, start_of_day
+from tillwise.plans.replay import DEFAULT_CUTOFFS, Cutoffs, replay
 from tillwise.plans.revenue import daily_revenue_table, hourly_revenue_table, revenue_by_day, revenue_by_hour
-from tillwise.schemas import PURCHASE, VIEW
-from tillwise.sources.inputs import read_events
-from tillwise.sources.merges import accumulate, insert_missing, upsert
+from tillwise.sources.inputs import read_events, stamped_since
+from tillwise.sources.merges import upsert
 from tillwise.sources.warehouse import Step, Table, Warehouse
 
-Cutoffs = Sequence[datetime | None]
-
-# The schedule that is replayed unless another is given: two runs an hour apart, then one that sees everything.
-DEFAULT_CUTOFFS: Cutoffs = (datetime(2025, 6, 18, 18, 30, tzinfo=UTC), datetime(2025, 6, 18, 19, 30, tzinfo=UTC), None)
-
-_ARRIVALS = "received_through"
-
 
-def replay(events: DataFrame, cutoffs: Cutoffs) -> Iterator[tuple[int, DataFrame]]:
-    """Each run's number, from 1, and the events received before its cutoff; a cutoff of None means all."""
-    for run, cutoff in enumerate(cutoffs, start=1):
-        yield run, events if cutoff is None else events.where(F.col("received_at") < cutoff)
-
-
-def _high_water_mark(table: Table, key: Column):
+def _high_water_mark(table: Table, key: Column) -> date | int | None:
     """The greatest stored key, or None in an empty table. As a constant it is pushed into the scan of the events."""
     return table.read(table.partitions()[-1:]).agg(F.max(key)).first()[0]
 
@@ -54,11 +34,13 @@ def update_daily_revenue(events: DataFrame, table: Table, full_refresh: bool = F
     if full_refresh or not table.exists():
         table.replace(revenue_by_day(events), step)
     elif (latest_day := _high_water_mark(table, F.col("sale_date"))) is not None:
-        later = events.where(F.col("event_timestamp") >= start_of_day(latest_day + timedelta(days=1)))
+        later = stamped_since(events, start_of_day(latest_day + timedelta(days=1)))
         upsert(table, revenue_by_day(later), ["sale_date"], step)
 
 
-def update_hourly_revenue(events: DataFrame, table: Table, full_refresh: bool = False, step: Step | None = None) -> None:
+def update_hourly_revenue(
+    events: DataFrame, table: Table, full_refresh: bool = False, step: Step | None = None
+) -> None:
     """Upsert the totals of the purchases stamped strictly after the start of the latest stored hour.
 
     That hour is thus recomputed without the events stamped exactly at its start. Name the run with ``step`` to make
@@ -67,7 +49,7 @@ def update_hourly_revenue(events: DataFrame, table: Table, full_refresh: bool =
     if full_refresh or not table.exists():
         table.replace(revenue_by_hour(events), step)
     elif (latest_hour := _high_water_mark(table, F.unix_micros("sale_hour"))) is not None:
-        later = events.where(F.col("event_timestamp") > from_micros(latest_hour))
+        later = stamped_since(events, from_micros(latest_hour + 1))
         upsert(table, revenue_by_hour(later), ["sale_hour"], step)
 
 
@@ -126,13 +108,14 @@ def incremental_drift_audit(
 ) -> DataFrame:
     """Show which days the incremental daily revenue table gets wrong, to decide on a full refresh."""
     events = read_events(spark, data_dir)
-    return audit_drift(_replay_daily_revenue(events, Warehouse(spark, warehouse_dir), cutoffs, False), events)
+    stored = _replay_daily_revenue(events, Warehouse(spark, warehouse_dir), cutoffs, full_refresh=False)
+    return audit_drift(stored, events)
 
 
 def update_recent_days(events: DataFrame, table: Table, run: int, lookback_days: int = 3) -> None:
     """Recompute every day from ``lookback_days`` before the latest stored one; build a missing or empty table."""
     if table.exists() and (latest_day := _high_water_mark(table, F.col("sale_date"))) is not None:
-        events = events.where(F.col("event_timestamp") >= start_of_day(latest_day - timedelta(days=lookback_days)))
+        events = stamped_since(events, start_of_day(latest_day - timedelta(days=lookback_days)))
     upsert(table, revenue_by_day(events).withColumn("last_run", F.lit(run)), ["sale_date"])
 
 
@@ -144,85 +127,3 @@ def daily_revenue_lookback(
     for run, seen in replay(read_events(spark, data_dir), cutoffs):
         update_recent_days(seen, table, run)
     return table.read().drop("purchases")
-
-
-def _unprocessed(rows: DataFrame, table: Table) -> DataFrame:
-    """The rows received after those that the table has taken in."""
-    processed = table.progress(_ARRIVALS)
-    return rows if processed is None else rows.where(F.col("received_at") > from_micros(processed))
-
-
-def _arrival_step(rows: DataFrame) -> Step | None:
-    """The step that records these rows as taken in. It is committed with the data, so nothing counts twice."""
-    newest = rows.agg(F.unix_micros(F.max("received_at"))).first()[0]
-    return None if newest is None else Step(_ARRIVALS, newest)
-
-
-def update_touched_hours(events: DataFrame, table: Table, run: int) -> None:
-    """Add newly received purchases to their own hours, however old, without reading earlier arrivals again."""
-    purchases = _unprocessed(events.where(is_type(PURCHASE)), table)
-    additions = (
-        purchases.groupBy(utc_hour().alias("sale_hour"))
-        .agg(F.sum(line_amount()).alias("total_revenue"), F.count("*").alias("purchases"))
-        .withColumns({"first_run": F.lit(run), "last_run": F.lit(run)})
-    )
-    runs = [F.min("first_run").alias("first_run"), F.max("last_run").alias("last_run")]
-    totals = [*sums_of("total_revenue", "purchases"), *runs]
-    accumulate(table, additions, ["sale_hour"], totals, _arrival_step(purchases))
-
-
-def hourly_revenue_restatement(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoffs: Cutoffs = DEFAULT_CUTOFFS
-) -> DataFrame:
-    """Keep hourly revenue exact under any lateness by restating just the hours that new purchases touch."""
-    table = hourly_revenue_table(Warehouse(spark, warehouse_dir), "hourly_revenue_restated")
-    for run, seen in replay(read_events(spark, data_dir), cutoffs):
-        update_touched_hours(seen, table, run)
-    return money_as_double(table.read())
-
-
-def _update_order_ledger(events: DataFrame, ledger: Table) -> None:
-    """Record each pair of product and buying session once, with the time at which it was first received."""
-    keys = ["product_id", "session_id"]
-    purchases = _unprocessed(events.where(is_type(PURCHASE)).dropna(subset=keys), ledger)
-    orders = purchases.groupBy(*keys).agg(F.min("received_at").alias("received_at"))
-    insert_missing(ledger, orders, keys, _arrival_step(purchases))
-
-
-def update_product_figures(events: DataFrame, figures: Table, ledger: Table, run: int) -> None:
-    """Merge newly received views and purchases into the stored lifetime figures per product.
-
-    A distinct count cannot be added up, so orders come from a ledger of first sightings. The ledger and the figures
-    each know how far they are, and a run that stops between the two is completed by the next.
-    """
-    _update_order_ledger(events, ledger)
-    arrivals = _unprocessed(events.where(is_type(VIEW, PURCHASE) & F.isnotnull("product_id")), figures)
-    new_orders = _unprocessed(ledger.read(), figures).groupBy("product_id").agg(F.count("*").alias("new_orders"))
-    summed = ["total_revenue", "units_sold", "purchases", "views", "orders"]
-    additions = (
-        sales_figures(arrivals, "product_id")
-        .join(new_orders, "product_id", "left")
-        .withColumn("orders", F.expr("coalesce(new_orders, 0)"))
-        .select("product_id", *summed, F.lit(run).alias("last_run"))
-    )
-    totals = [*sums_of(*summed), F.max("last_run").alias("last_run")]
-    accumulate(figures, additions, ["product_id"], totals, _arrival_step(arrivals))
-
-
-def product_kpis_merge(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoffs: Cutoffs = DEFAULT_CUTOFFS
-) -> DataFrame:
-    """Maintain lifetime product figures by merging each run's new events, without rereading the history."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    figures = warehouse.table("product_figures")
-    for run, seen in replay(read_events(spark, data_dir), cutoffs):
-        update_product_figures(seen, figures, warehouse.table("product_orders"), run)
-    return figures.read().select(
-        "product_id",
-        F.col("total_revenue").cast("double"),
-        "units_sold",
-        F.expr("orders as number_of_orders"),
-        F.expr("views as number_of_views"),
-        conversion_rate(),
-        "last_run",
-    )

@@ -2,40 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.measures import (
-    distinct_sessions,
-    exact_price,
-    is_type,
-    line_amount,
-    ratio,
-    sum_or_zero,
-    sums_of,
-)
+from tillwise.functions.measures import COUNTED_TYPES, distinct_sessions, is_type, sum_or_zero, sums_of, type_counts
+from tillwise.functions.money import in_currency, line_cents, price_cents
 from tillwise.functions.utc import utc_week
 from tillwise.operators.joins import lookup
 from tillwise.plans.categories import with_category
-from tillwise.schemas import CART_ADD, PURCHASE, VIEW
+from tillwise.schemas import PURCHASE, VIEW
 from tillwise.sources.inputs import read_events, read_products
 from tillwise.sources.warehouse import Warehouse, rebuilt
 
 
-def sales_figures(events: DataFrame, *groups: Column | str) -> DataFrame:
-    """The counts and sums behind all KPIs, in one pass. Figures that a report leaves unused are never computed."""
+def sales_figures() -> list[Column]:
+    """Aggregates: the counts and sums behind all KPIs. Spark never computes those that a report leaves unused."""
     bought = is_type(PURCHASE)
-    return events.groupBy(*groups).agg(
-        F.count_if(is_type(VIEW)).alias("views"),
-        F.count_if(is_type(CART_ADD)).alias("cart_adds"),
-        F.count_if(bought).alias("purchases"),
+    return [
+        *type_counts(),
         distinct_sessions(bought).alias("orders"),
-        sum_or_zero(line_amount(), bought).alias("total_revenue"),
+        sum_or_zero(line_cents(), bought).alias("total_revenue_cents"),
         sum_or_zero("quantity", bought).alias("units_sold"),
         sum_or_zero("quantity", bought & F.col("on_sale")).alias("discounted_units"),
-        sum_or_zero(exact_price(), bought).alias("price_sum"),
+        sum_or_zero(price_cents(), bought).alias("price_sum_cents"),
         F.count_if(bought & F.isnotnull("sale_price")).alias("priced_purchases"),
-    )
+    ]
 
 
 def conversion_rate() -> Column:
@@ -45,59 +38,61 @@ def conversion_rate() -> Column:
 
 def average_selling_price() -> Column:
     """The mean price of purchase rows, not weighted by quantity."""
-    return ratio("price_sum", "priced_purchases").alias("average_selling_price")
+    return F.expr("try_divide(price_sum_cents, 100 * priced_purchases) as average_selling_price")
 
 
 def discounted_share() -> Column:
     """The share of the units that were bought at a discount."""
-    return ratio("discounted_units", "units_sold").alias("discount_effectiveness_ratio")
+    return F.expr("try_divide(discounted_units, units_sold) as discount_effectiveness_ratio")
 
 
-def kpi_columns() -> list[Column | str]:
-    """The columns of the KPI table, from catalogue rows joined with their :func:`sales_figures`."""
-    return [
-        "product_id",
-        "product_name",
-        "category",
-        F.expr("double(coalesce(total_revenue, 0)) as total_revenue"),
-        F.expr("coalesce(units_sold, 0) as units_sold"),
-        average_selling_price(),
-        F.expr("avg_rating as average_customer_rating"),
-        conversion_rate(),
-        discounted_share(),
-    ]
+def compute_kpis(events: DataFrame, products: DataFrame, counts: Sequence[str] = ("returns",)) -> DataFrame:
+    """Lifetime figures for every catalogue row, sold or not. Rows that share an id each get its full figures.
 
-
-def compute_kpis(events: DataFrame, products: DataFrame) -> DataFrame:
-    """Lifetime figures for every catalogue row, sold or not. Rows that share an id each get its full figures."""
-    figures = sales_figures(events.where(is_type(VIEW, PURCHASE)), "product_id")
-    return lookup(products, figures, ["product_id"], "left").select(*kpi_columns())
+    ``counts`` names event counts to add in the same pass. With ``returns``, the health score needs no other input.
+    """
+    relevant = events.where(is_type(VIEW, PURCHASE, *[COUNTED_TYPES[name] for name in counts]))
+    figures = relevant.groupBy("product_id").agg(*sales_figures())
+    return in_currency(
+        lookup(products, figures, ["product_id"], "left")
+        .fillna(0, ["total_revenue_cents", "units_sold", *counts])
+        .select(
+            "product_id",
+            "product_name",
+            "category",
+            "total_revenue_cents",
+            "units_sold",
+            average_selling_price(),
+            F.expr("avg_rating as average_customer_rating"),
+            conversion_rate(),
+            discounted_share(),
+            *counts,
+        )
+    )
 
 
 def product_kpis(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild and store lifetime sales, price, conversion and discount figures for every catalogue product."""
     kpis = compute_kpis(read_events(spark, data_dir), read_products(spark, data_dir))
-    return rebuilt(Warehouse(spark, warehouse_dir).table("product_kpis"), kpis)
+    return rebuilt(Warehouse(spark, warehouse_dir).table("product_kpis"), kpis).drop("returns")
 
 
 def roll_up_kpis(events: DataFrame, products: DataFrame) -> DataFrame:
     """The KPIs of catalogue products per category and week. An order counts once for each product in it."""
-    weekly = sales_figures(events.where(is_type(VIEW, PURCHASE)), "product_id", utc_week().alias("week_start"))
-    return (
+    relevant = events.where(is_type(VIEW, PURCHASE))
+    weekly = relevant.groupBy("product_id", utc_week().alias("week_start")).agg(*sales_figures())
+    return in_currency(
         with_category(weekly, products, keep_unknown=False)
         .groupBy("category", "week_start")
-        .agg(
-            F.expr("count_if(purchases > 0) as products_sold"),
-            *sums_of("views", "purchases", "orders", "units_sold", "total_revenue", "price_sum", "priced_purchases"),
-        )
+        .agg(F.expr("count_if(purchases > 0) as products_sold"), *sums_of(*weekly.columns[2:]))
         .select(
             "category",
             "week_start",
             "views",
             "products_sold",
-            F.col("orders").alias("product_orders"),
+            F.expr("orders as product_orders"),
             "units_sold",
-            F.col("total_revenue").cast("double"),
+            "total_revenue_cents",
             average_selling_price(),
             conversion_rate(),
         )

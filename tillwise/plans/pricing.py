@@ -1,45 +1,36 @@
-"""Price drops, and what discounts and promotion periods achieve."""
+"""Price drops, and what discounts achieve."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.measures import is_type, line_amount, money_as_double, ratio, sum_or_zero, sums_of
+from tillwise.functions.measures import is_type, ratio, sum_or_zero, sums_of
+from tillwise.functions.money import in_currency, line_cents, price_cents
 from tillwise.functions.utc import utc_date
+from tillwise.operators.grouping import aggregate_by, window_by
+from tillwise.operators.joins import lookup
 from tillwise.plans.categories import with_category
 from tillwise.plans.funnels import product_visits
-from tillwise.plans.kpis import conversion_rate, discounted_share, sales_figures
-from tillwise.schemas import PURCHASE, VIEW
-from tillwise.sources.inputs import read_discount_periods, read_events, read_products
+from tillwise.plans.kpis import discounted_share
+from tillwise.schemas import PURCHASE
+from tillwise.sources.inputs import read_events, read_products
 
 
 def find_price_drops(events: DataFrame) -> DataFrame:
     """The days on which a product's lowest purchase price was below that of its previous selling day."""
-    # The smallest struct has the lowest price and, among the rows at that price, a discounted one if there is any.
-    cheapest = F.expr("min(struct(sale_price as price, on_sale is not true as is_regular)) as cheapest")
-    selling_days = Window.partitionBy("product_id").orderBy("sale_date")
+    selling_days = window_by("product_id").orderBy("sale_date")
     return (
         events.where(is_type(PURCHASE))
         .dropna(subset=["product_id", "sale_price"])
         .groupBy("product_id", utc_date().alias("sale_date"))
-        .agg(cheapest)
-        .withColumns(
-            {
-                "previous_date": F.lag("sale_date").over(selling_days),
-                "previous_price": F.lag("cheapest.price").over(selling_days),
-            }
-        )
-        .where("cheapest.price < previous_price")
-        .selectExpr(
-            "product_id",
-            "sale_date",
-            "cheapest.price as low_price",
-            "previous_date",
-            "previous_price",
-            "try_divide(previous_price - cheapest.price, previous_price) as drop_ratio",
-            "not cheapest.is_regular as on_sale",
-        )
+        .agg(F.min("sale_price").alias("low_price"), F.expr("min(sale_price) filter (where on_sale) as discounted_low"))
+        .withColumn("previous_date", F.lag("sale_date").over(selling_days))
+        .withColumn("previous_price", F.lag("low_price").over(selling_days))
+        .where("low_price < previous_price")
+        .withColumn("drop_ratio", F.expr("try_divide(previous_price - low_price, previous_price)"))
+        .withColumn("on_sale", F.expr("discounted_low <=> low_price"))
+        .drop("discounted_low")
     )
 
 
@@ -51,23 +42,27 @@ def price_drops(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_discounted_sales(events: DataFrame, products: DataFrame) -> DataFrame:
     """Each category's units and revenue with their discounted part, and one row for the whole shop."""
     discounted = F.col("on_sale")
-    per_product = (
-        events.where(is_type(PURCHASE))
-        .groupBy("product_id")
-        .agg(
-            sum_or_zero("quantity").alias("units_sold"),
-            sum_or_zero("quantity", discounted).alias("discounted_units"),
-            sum_or_zero(line_amount()).alias("total_revenue"),
-            sum_or_zero(line_amount(), discounted).alias("discounted_revenue"),
-        )
-    )
-    sums = [sum_or_zero(name).alias(name) for name in per_product.columns[1:]]
+    figures = {
+        "units_sold": sum_or_zero("quantity"),
+        "discounted_units": sum_or_zero("quantity", discounted),
+        "total_revenue_cents": sum_or_zero(line_cents()),
+        "discounted_revenue_cents": sum_or_zero(line_cents(), discounted),
+    }
+    purchases = events.where(is_type(PURCHASE))
+    per_product = purchases.groupBy("product_id").agg(*[figure.alias(name) for name, figure in figures.items()])
+    sums = [sum_or_zero(name).alias(name) for name in figures]
     categories = with_category(per_product, products).groupBy("category").agg(*sums)
     # Unlike a rollup, this gives a total row even without purchases. Both branches read the same shuffle.
     shop = categories.agg(*sums).withColumn("is_total", F.lit(True))
     rows = categories.withColumn("is_total", F.lit(False)).unionByName(shop, allowMissingColumns=True)
-    return money_as_double(rows).select(
-        "is_total", "category", "units_sold", "discounted_units", discounted_share(), "total_revenue", "discounted_revenue"
+    return in_currency(rows).select(
+        "is_total",
+        "category",
+        "units_sold",
+        "discounted_units",
+        discounted_share(),
+        "total_revenue",
+        "discounted_revenue",
     )
 
 
@@ -105,79 +100,33 @@ def discount_conversion_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_offers(read_events(spark, data_dir), read_products(spark, data_dir))
 
 
-def _assign_to_periods(daily: DataFrame, periods: DataFrame, lead_days: int = 0) -> DataFrame:
-    """Repeat each row for every period that covers its ``category`` and its ``day``, or begins within ``lead_days``.
+def band_by_discount(events: DataFrame, products: DataFrame, band_percent: int = 10) -> DataFrame:
+    """Priced purchases per category and depth of discount, with the ``markdown`` given away against the list price.
 
-    Periods are listed under each month they touch, which turns the range condition into an equi-join.
+    ``percent_off`` is the lower end of a band, and 0 also holds prices at or above the list price. It is null where
+    that price is unknown: for products that the catalogue lacks, lists at several prices or lists at no positive price.
     """
-    by_month = (
-        periods.where("start_date <= end_date")
-        .withColumnRenamed("category", "scope")
-        .withColumn("first_day", F.date_sub("start_date", lead_days))
-        .withColumn("month", F.expr("explode(sequence(trunc(first_day, 'month'), end_date, interval 1 month))"))
+    sales = (
+        events.where(is_type(PURCHASE))
+        .dropna(subset=["sale_price", "quantity"])
+        .groupBy("product_id", price_cents().alias("paid"))
+        .agg(F.count("*").alias("purchases"), F.sum("quantity").alias("units_sold"))
     )
-    covers = "trunc(day, 'month') = month and day between first_day and end_date and (scope is null or scope = category)"
-    return daily.join(by_month, F.expr(covers))
-
-
-def slice_kpis_by_period(events: DataFrame, products: DataFrame, periods: DataFrame) -> DataFrame:
-    """The KPIs of each catalogue product during each promotion that covers it. Promotions may overlap."""
-    # Views collapse to one row per product and day; only purchases keep their session, for the distinct count.
-    order = F.when(is_type(PURCHASE), F.col("session_id")).alias("order_id")
-    daily = sales_figures(events.where(is_type(VIEW, PURCHASE)), "product_id", utc_date().alias("day"), order)
-    return (
-        _assign_to_periods(with_category(daily, products, keep_unknown=False), periods)
-        .groupBy("period_id", "product_id")
+    cheapest, dearest = (extreme(price_cents("regular_price")) for extreme in (F.min, F.max))
+    list_price = F.when((cheapest == dearest) & (cheapest > 0), cheapest).alias("listed")
+    listings = aggregate_by(products, ["product_id"], F.min("category").alias("category"), list_price)
+    band = f"floor(100 * (listed - least(paid, listed)) / ({band_percent} * listed))"
+    return in_currency(
+        lookup(sales, listings, ["product_id"], "left")
+        .groupBy("category", F.expr(f"{band_percent} * {band} as percent_off"))
         .agg(
-            F.count_distinct("order_id").alias("orders"),
-            *sums_of("views", "purchases", "units_sold", "discounted_units", "total_revenue"),
-        )
-        .select(
-            "period_id",
-            "product_id",
-            "views",
-            "orders",
-            "units_sold",
-            F.col("total_revenue").cast("double"),
-            conversion_rate(),
-            discounted_share(),
+            *sums_of("purchases", "units_sold"),
+            F.expr("sum(paid * units_sold) as total_revenue_cents"),
+            F.expr("sum((listed - paid) * units_sold) as markdown_cents"),
         )
     )
 
 
-def kpis_by_discount_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Slice the product KPIs by discount period and its category, as the dashboard's filters do."""
-    periods = read_discount_periods(spark, data_dir)
-    return slice_kpis_by_period(read_events(spark, data_dir), read_products(spark, data_dir), periods)
-
-
-def measure_uplift(events: DataFrame, products: DataFrame, periods: DataFrame, baseline_days: int = 14) -> DataFrame:
-    """Daily units and revenue in each promotion against the days before it. Periods that end too early are skipped."""
-    daily = sales_figures(events.where(is_type(PURCHASE)), "product_id", utc_date().alias("day"))
-    by_category = with_category(daily, products).groupBy("category", "day").agg(*sums_of("units_sold", "total_revenue"))
-    sums = (
-        _assign_to_periods(by_category, periods, baseline_days)
-        .groupBy("period_id")
-        .agg(
-            F.expr("sum(units_sold) filter (where day >= start_date) as units_during"),
-            F.expr("sum(units_sold) filter (where day < start_date) as units_before"),
-            F.expr("sum(total_revenue) filter (where day >= start_date) as revenue_during"),
-            F.expr("sum(total_revenue) filter (where day < start_date) as revenue_before"),
-        )
-    )
-    columns = []
-    for measure, uplift in (("units", "unit_uplift"), ("revenue", "revenue_uplift")):
-        during = F.expr(f"double(coalesce({measure}_during, 0)) / (datediff(end_date, start_date) + 1)")
-        before = F.expr(f"double(coalesce({measure}_before, 0)) / {baseline_days}")
-        columns += [
-            during.alias(f"daily_{measure}"),
-            before.alias(f"baseline_{measure}"),
-            F.when(before > 0, during / before).alias(uplift),
-        ]
-    return periods.where("start_date <= end_date").join(sums, "period_id", "left").select("period_id", *columns)
-
-
-def discount_period_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare daily units and revenue in each discount period with the two weeks before it."""
-    periods = read_discount_periods(spark, data_dir)
-    return measure_uplift(read_events(spark, data_dir), read_products(spark, data_dir), periods)
+def discount_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far below the list price each category sells, and what these discounts cost."""
+    return band_by_discount(read_events(spark, data_dir), read_products(spark, data_dir))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.measures import is_type, sum_or_zero
-from tillwise.functions.utc import SECONDS_PER_DAY, SECONDS_PER_HOUR, seconds_between, utc_date
+from tillwise.functions.measures import is_type, sum_or_zero, sums_of
+from tillwise.functions.money import in_currency, line_cents
+from tillwise.functions.utc import SECONDS_PER_DAY, SECONDS_PER_HOUR, seconds_between, utc_date, utc_hour
 from tillwise.operators.quantiles import exact_percentiles
 from tillwise.schemas import CART_ADD, EVENT_TYPES, PURCHASE, RETURN, REVIEW
 from tillwise.sources.inputs import read_events, read_products
@@ -61,24 +62,58 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_quality(read_events(spark, data_dir), read_products(spark, data_dir))
 
 
+def _delay() -> Column:
+    return seconds_between("event_timestamp", "received_at")
+
+
 def measure_lateness(events: DataFrame) -> DataFrame:
     """Per event day, the seconds between happening and being received. The percentiles are exact."""
     delay = F.col("delay")
-    delays = events.select(
-        utc_date().alias("event_date"), seconds_between("event_timestamp", "received_at").alias("delay")
-    )
-    days = delays.groupBy("event_date").agg(
-        F.count("*").alias("events"),
-        F.count_if(delay < 0).alias("early_events"),
-        F.count_if(delay > SECONDS_PER_HOUR).alias("over_one_hour"),
-        F.count_if(delay > SECONDS_PER_DAY).alias("over_one_day"),
-        F.max(delay).alias("max_delay"),
-    )
-    return days.join(exact_percentiles(delays, ["event_date"], "delay", [50, 99]), "event_date").selectExpr(
-        *days.columns[:-1], "p50 as median_delay", "p99 as p99_delay", "max_delay"
-    )
+    counts = {
+        "events": F.count("*"),
+        "early_events": F.count_if(delay < 0),
+        "over_one_hour": F.count_if(delay > SECONDS_PER_HOUR),
+        "over_one_day": F.count_if(delay > SECONDS_PER_DAY),
+    }
+    figures = [*[count.alias(name) for name, count in counts.items()], F.max(delay).alias("max_delay")]
+    delays = events.select(utc_date().alias("event_date"), _delay().alias("delay"))
+    days = exact_percentiles(delays, ["event_date"], "delay", [50, 99], also=figures)
+    return days.selectExpr("event_date", *counts, "p50 as median_delay", "p99 as p99_delay", "max_delay")
 
 
 def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how late events arrive each day, to choose lookbacks and spot feed outages."""
     return measure_lateness(read_events(spark, data_dir))
+
+
+def find_outages(events: DataFrame, late_seconds: int = SECONDS_PER_HOUR, min_late_events: int = 5) -> DataFrame:
+    """Per event type, the runs of hours in which most events came late, and when the last of them was received.
+
+    Only an hour whose events mostly came on time ends a run; one without events doesn't. A run with fewer than
+    ``min_late_events`` is chance and no outage. The window sees one row per calendar hour.
+    """
+    is_late = _delay() > late_seconds
+    hours = events.groupBy("event_type", utc_hour().alias("hour")).agg(
+        (2 * F.count_if(is_late) > F.count("*")).alias("is_held_back"),
+        F.count_if(is_late).alias("late_events"),
+        sum_or_zero(line_cents(), is_late & is_type(PURCHASE)).alias("late_revenue_cents"),
+        F.max("received_at").alias("last_received_at"),
+    )
+    return in_currency(
+        hours.withColumn("run", F.expr("count_if(not is_held_back) over (partition by event_type order by hour)"))
+        .where("is_held_back")
+        .groupBy("event_type", "run")
+        .agg(
+            F.min("hour").alias("first_hour"),
+            F.max("hour").alias("last_hour"),
+            *sums_of("late_events", "late_revenue_cents"),
+            F.max("last_received_at").alias("last_received_at"),
+        )
+        .where(F.col("late_events") >= min_late_events)
+        .drop("run")
+    )
+
+
+def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stretches in which the feed held events back, and the revenue that arrived late."""
+    return find_outages(read_events(spark, data_dir))

@@ -10,20 +10,23 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.plans.health import health_measures, score_health
-from tillwise.plans.incremental import DEFAULT_CUTOFFS, Cutoffs, replay, update_daily_revenue, update_hourly_revenue
+from tillwise.functions.measures import sum_or_zero
+from tillwise.plans.health import score_health
+from tillwise.plans.incremental import update_daily_revenue, update_hourly_revenue
 from tillwise.plans.kpis import compute_kpis
+from tillwise.plans.replay import DEFAULT_CUTOFFS, Cutoffs, replay
 from tillwise.plans.revenue import daily_revenue_table, hourly_revenue_table
 from tillwise.plans.trending import daily_views, score_trends
 from tillwise.sources.inputs import read_events, read_products
+from tillwise.sources.scratch import scratch_scope
 from tillwise.sources.warehouse import Step, Warehouse
 
-# The report tables, each with the value whose sum serves as its control total.
+# The report tables, each with the column whose sum serves as its control total.
 REPORT_TOTALS = {
-    "daily_revenue": "cast(total_revenue as decimal(38, 2))",
-    "hourly_revenue": "cast(total_revenue as decimal(38, 2))",
-    "product_kpis": "cast(total_revenue as decimal(38, 2))",
-    "product_health_score": "cast(health_score as decimal(5, 2))",
+    "daily_revenue": "total_revenue",
+    "hourly_revenue": "total_revenue",
+    "product_kpis": "total_revenue",
+    "product_health_score": "health_score",
     "trending_score": "trending_score",
 }
 
@@ -42,12 +45,12 @@ def run_models(
     def rebuild(name: str, build: Callable[[], DataFrame]) -> None:
         table = warehouse.table(name)
         if not table.has_taken(step):
-            table.replace(build(), step)
+            with scratch_scope(warehouse.spark):
+                table.replace(build(), step)
 
     def kpis_then_health() -> None:
         rebuild("product_kpis", lambda: compute_kpis(events, products))
-        kpis = warehouse.table("product_kpis").read()
-        rebuild("product_health_score", lambda: score_health(health_measures(kpis, events)))
+        rebuild("product_health_score", lambda: score_health(warehouse.table("product_kpis").read()))
 
     chains = [
         kpis_then_health,
@@ -61,22 +64,25 @@ def run_models(
         raise ExceptionGroup("some report tables were not updated", failures)
 
 
-def control_totals(warehouse: Warehouse, totals: Mapping[str, str], label: str) -> DataFrame:
-    """One row per stored table, as it stands now: its name in the column ``label``, its rows and its control total."""
-    measured = [
-        warehouse.table(name)
-        .read()
-        .selectExpr(f"'{name}' as {label}", "count(*) as row_count", f"double(coalesce(sum({value}), 0)) as total")
-        for name, value in totals.items()
-    ]
-    return reduce(DataFrame.unionByName, measured)
+def control_totals(warehouse: Warehouse, totals: Mapping[str, str] = REPORT_TOTALS, label: str = "model") -> DataFrame:
+    """One row per stored table, as it stands now: its name in the column ``label``, its rows and its control total.
+
+    The values are added as decimals, so that tables which agree have equal totals.
+    """
+
+    def measured(name: str, column: str) -> DataFrame:
+        total = sum_or_zero(F.col(column).cast("decimal(38, 15)")).cast("double")
+        rows = warehouse.table(name).read()
+        return rows.select(F.lit(name).alias(label), F.count("*").alias("row_count"), total.alias("total"))
+
+    return reduce(DataFrame.union, [measured(name, column) for name, column in totals.items()])
 
 
 def models_full_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild and store all five report tables from the whole history, and return their control totals."""
     warehouse = Warehouse(spark, warehouse_dir)
     run_models(read_events(spark, data_dir), read_products(spark, data_dir), warehouse, full_refresh=True)
-    return control_totals(warehouse, REPORT_TOTALS, "model")
+    return control_totals(warehouse)
 
 
 def models_scheduled_run(
@@ -86,11 +92,14 @@ def models_scheduled_run(
     cutoffs: Cutoffs = DEFAULT_CUTOFFS,
     full_refresh: bool = False,
 ) -> DataFrame:
-    """Make the hourly transformation run at each cutoff, and return the control totals after each run."""
+    """Make the hourly transformation run at each cutoff, and return the control totals logged after each run.
+
+    Called again after a stop, it skips the runs that are logged and finishes the one that was under way.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
-    products = read_products(spark, data_dir)
-    reports = []
+    products, log = read_products(spark, data_dir), warehouse.table("model_runs")
     for run, seen in replay(read_events(spark, data_dir), cutoffs):
-        run_models(seen, products, warehouse, full_refresh, run)
-        reports.append(control_totals(warehouse, REPORT_TOTALS, "model").select(F.lit(run).alias("run_number"), "*"))
-    return reduce(DataFrame.unionByName, reports)
+        if not log.has_taken(step := Step("run", run)):
+            run_models(seen, products, warehouse, full_refresh, run)
+            log.append(control_totals(warehouse).select(F.lit(run).alias("run_number"), "*"), step)
+    return log.read()

@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.measures import is_type, money_as_double, returned_amount, sum_or_zero, sums_of
+from tillwise.functions.measures import is_type, sum_or_zero, sums_of
+from tillwise.functions.money import in_currency, returned_cents
 from tillwise.functions.utc import seconds_between
 from tillwise.operators.asof import asof_join
+from tillwise.operators.grouping import aggregate_by
 from tillwise.plans.categories import with_category
 from tillwise.schemas import PURCHASE, RETURN
 from tillwise.sources.inputs import read_events, read_products
+from tillwise.sources.scratch import materialize_measured
 
 
 def total_returns(events: DataFrame, products: DataFrame) -> DataFrame:
@@ -23,12 +26,12 @@ def total_returns(events: DataFrame, products: DataFrame) -> DataFrame:
             sum_or_zero("quantity", ~returned).alias("units_sold"),
             F.count_if(returned).alias("return_events"),
             sum_or_zero(F.abs("quantity"), returned).alias("units_returned"),
-            sum_or_zero(returned_amount(), returned).alias("returned_value"),
+            sum_or_zero(returned_cents(), returned).alias("returned_value_cents"),
         )
     )
     categories = with_category(per_product, products).groupBy("category").agg(*sums_of(*per_product.columns[1:]))
     return_rate = F.expr("if(units_sold > 0, return_events / units_sold, null)")
-    return money_as_double(categories).withColumn("return_rate", return_rate)
+    return in_currency(categories).withColumn("return_rate", return_rate)
 
 
 def returns_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,15 +42,18 @@ def returns_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_returns(events: DataFrame) -> DataFrame:
     """Each distinct return with the shopper's latest purchase of the product that is not after it, if there is one."""
     keys = ["user_id", "product_id"]
-    returns = events.where(is_type(RETURN)).selectExpr("event_id", *keys, "event_timestamp as returned_at").distinct()
-    purchases = (
-        events.where(is_type(PURCHASE))
-        .groupBy(*keys, F.expr("event_timestamp as purchased_at"))
-        .agg(F.min("event_id").alias("purchase_event_id"))
+    # One pass keeps each return once and, of the purchases at one instant, the one with the smallest id.
+    return_id = F.when(is_type(RETURN), F.col("event_id"))
+    relevant = events.where(is_type(PURCHASE, RETURN)).withColumn("return_id", return_id)
+    moments, found = materialize_measured(
+        aggregate_by(relevant, [*keys, "event_timestamp", "return_id"], F.min("event_id").alias("event_id"))
     )
-    lag = seconds_between("purchased_at", "returned_at").alias("lag_seconds")
-    matched = asof_join(returns, purchases, keys, "returned_at", "purchased_at")
-    return matched.select(*returns.columns, "purchase_event_id", "purchased_at", lag)
+    returns = moments.where("return_id is not null").selectExpr("event_id", *keys, "event_timestamp as returned_at")
+    purchases = moments.where("return_id is null").selectExpr(
+        *keys, "event_id as purchase_event_id", "event_timestamp as purchased_at"
+    )
+    matched = asof_join(returns, purchases, keys, "returned_at", "purchased_at", size=found["rows"])
+    return matched.withColumn("lag_seconds", seconds_between("purchased_at", "returned_at"))
 
 
 def return_lag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,18 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.measures import (
-    is_type,
-    line_amount,
-    money_as_double,
-    ratio,
-    returned_amount,
-    sum_or_zero,
-)
+from tillwise.functions.measures import is_type, ratio, sum_or_zero, sums_of
+from tillwise.functions.money import in_currency, line_cents, returned_cents
 from tillwise.functions.utc import utc_date, utc_hour, utc_month
-from tillwise.operators.joins import lookup
 from tillwise.operators.ordered import ordered, total
-from tillwise.plans.categories import product_categories
+from tillwise.plans.categories import with_category
 from tillwise.schemas import PURCHASE, RETURN
 from tillwise.sources.inputs import read_events, read_products
 from tillwise.sources.scratch import materialize_measured
@@ -27,10 +20,10 @@ CUBE_DIMENSIONS = {"sale_month": 8, "category": 4, "source": 2, "on_sale": 1}
 
 
 def _revenue_by(events: DataFrame, period: Column) -> DataFrame:
-    return (
+    return in_currency(
         events.where(is_type(PURCHASE))
         .groupBy(period)
-        .agg(F.sum(line_amount()).cast("double").alias("total_revenue"), F.count("*").alias("purchases"))
+        .agg(F.sum(line_cents()).alias("total_revenue_cents"), F.count("*").alias("purchases"))
     )
 
 
@@ -72,14 +65,14 @@ def net_out_returns(events: DataFrame) -> DataFrame:
         events.where(is_type(PURCHASE, RETURN))
         .groupBy(utc_date().alias("event_date"))
         .agg(
-            sum_or_zero(line_amount(), is_type(PURCHASE)).alias("gross_revenue"),
-            sum_or_zero(returned_amount(), is_type(RETURN)).alias("returned_value"),
+            sum_or_zero(line_cents(), is_type(PURCHASE)).alias("gross_revenue_cents"),
+            sum_or_zero(returned_cents(), is_type(RETURN)).alias("returned_value_cents"),
         )
-        .withColumn("net_revenue", F.expr("gross_revenue - returned_value"))
+        .withColumn("net_revenue_cents", F.expr("gross_revenue_cents - returned_value_cents"))
     )
     # The window sees one row per calendar day, however many events there are.
     so_far = Window.orderBy("event_date")
-    return money_as_double(days.withColumn("cumulative_net_revenue", F.sum("net_revenue").over(so_far)))
+    return in_currency(days.withColumn("cumulative_net_revenue_cents", F.sum("net_revenue_cents").over(so_far)))
 
 
 def net_revenue_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,23 +86,25 @@ def build_revenue_cube(events: DataFrame, products: DataFrame) -> DataFrame:
     A plain cube with two distinct counts would shuffle 48 copies of every purchase. Here a purchase is filed once under
     its session and once under its buyer, and the 16 copies are made and counted off after each id's cells are together.
     """
-    purchases = lookup(events.where(is_type(PURCHASE)), product_categories(products), ["product_id"], "left")
-    filed = purchases.withColumns({"sale_month": utc_month(), "amount": line_amount()}).selectExpr(
-        *CUBE_DIMENSIONS, "stack(2, true, session_id, amount, quantity, false, user_id, null, null) as (is_order, id, amount, units)"
+    filed = (
+        with_category(events.where(is_type(PURCHASE)), products)
+        .withColumns({"sale_month": utc_month(), "cents": line_cents()})
+        .selectExpr(
+            *CUBE_DIMENSIONS,
+            "stack(2, true, session_id, cents, quantity, false, user_id, null, null) as (is_order, id, cents, units)",
+        )
     )
-    sums = [F.sum("amount").alias("amount"), F.sum("units").alias("units")]
+    sums = sums_of("cents", "units")
     cells_of_id = filed.groupBy("is_order", "id", *CUBE_DIMENSIONS).agg(*sums).repartition("is_order", "id")
-
-    subsets = cells_of_id.withColumn("rolled_up", F.expr(f"explode(sequence(0, {sum(CUBE_DIMENSIONS.values())}))"))
-    rolled = subsets.withColumns(
-        {name: F.expr(f"if(rolled_up & {bit} = 0, {name}, null)") for name, bit in CUBE_DIMENSIONS.items()}
-    )
-    return money_as_double(
-        rolled.groupBy("is_order", "id", "rolled_up", *CUBE_DIMENSIONS)
+    in_subset = {name: F.expr(f"if(rolled_up & {bit} = 0, {name}, null)") for name, bit in CUBE_DIMENSIONS.items()}
+    return in_currency(
+        cells_of_id.withColumn("rolled_up", F.expr(f"explode(sequence(0, {sum(CUBE_DIMENSIONS.values())}))"))
+        .withColumns(in_subset)
+        .groupBy("is_order", "id", "rolled_up", *CUBE_DIMENSIONS)
         .agg(*sums)
         .groupBy("rolled_up", *CUBE_DIMENSIONS)
         .agg(
-            sum_or_zero("amount").alias("total_revenue"),
+            sum_or_zero("cents").alias("total_revenue_cents"),
             sum_or_zero("units").alias("units_sold"),
             F.expr("count(id) filter (where is_order) as orders"),
             F.expr("count(id) filter (where not is_order) as buyers"),
@@ -130,23 +125,25 @@ def classify_sellers(events: DataFrame, a_percent: int = 80, b_percent: int = 95
     sellers, found = materialize_measured(
         events.where(is_type(PURCHASE) & F.isnotnull("product_id"))
         .groupBy("product_id")
-        .agg(F.sum(line_amount()).alias("total_revenue"))
-        .where("total_revenue > 0"),
-        revenue=sum_or_zero("total_revenue"),
+        .agg(F.sum(line_cents()).alias("total_revenue_cents"))
+        .where("total_revenue_cents > 0"),
+        overall=sum_or_zero("total_revenue_cents"),
     )
-    revenue, overall = F.col("total_revenue"), F.lit(found["revenue"])
-    best_first = ordered(sellers.withColumn("descending", -revenue), [], ["descending", "product_id"], size=found["rows"])
-    ranked = best_first.before(ahead=total(F.lit(1)), earned_ahead=total(revenue)).rows
-    earned_ahead = F.coalesce("earned_ahead", F.lit(0))
-    return ranked.select(
-        "product_id",
-        F.expr("coalesce(ahead, 0) + 1 as position"),
-        revenue.cast("double"),
-        ratio(earned_ahead + revenue, overall).alias("cumulative_share"),
-        F.when(earned_ahead * 100 < overall * a_percent, "A")
-        .when(earned_ahead * 100 < overall * b_percent, "B")
-        .otherwise("C")
-        .alias("abc_class"),
+    earned, overall = F.col("total_revenue_cents"), F.lit(found["overall"])
+    best_first = ordered(sellers.withColumn("negated", -earned), [], ["negated", "product_id"], size=found["rows"])
+    ranked = best_first.before(ahead=total(F.lit(1)), earned_ahead=total(earned)).rows.fillna(0)
+    earned_ahead = F.col("earned_ahead")
+    return in_currency(
+        ranked.select(
+            "product_id",
+            F.expr("ahead + 1 as position"),
+            earned,
+            ratio(earned_ahead + earned, overall).alias("cumulative_share"),
+            F.when(earned_ahead * 100 < overall * a_percent, "A")
+            .when(earned_ahead * 100 < overall * b_percent, "B")
+            .otherwise("C")
+            .alias("abc_class"),
+        )
     )
 
 

@@ -22,7 +22,9 @@ select a.*, p.session_id as purchase_session_id, p.event_timestamp as purchased_
 from abandoned a join {PURCHASES} p
     on p.user_id = a.user_id and p.product_id = a.product_id
     and p.session_id != a.session_id and p.event_timestamp > carted_at
-qualify row_number() over (partition by a.user_id, a.session_id, a.product_id order by p.event_timestamp, p.event_id) = 1
+qualify row_number() over (
+    partition by a.user_id, a.session_id, a.product_id order by p.event_timestamp, p.event_id
+) = 1
 """
 
 STOCKOUT_SUBSTITUTES = f"""

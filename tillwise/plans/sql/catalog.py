@@ -19,7 +19,8 @@ REVIEW_GAP = """
 select product_id, reviews, low_reviews, event_rating, avg_rating as catalog_rating,
     event_rating - avg_rating as rating_gap
 from products join (
-    select product_id, count(*) as reviews, count(*) filter (rating in (1, 2)) as low_reviews, avg(rating) as event_rating
+    select product_id, count(*) as reviews, count(*) filter (rating in (1, 2)) as low_reviews,
+        avg(rating) as event_rating
     from live_events where event_type = 'submit_review' and rating between 1 and 5 group by 1
 ) using (product_id)
 """

@@ -10,7 +10,8 @@ with scores as (
     from ({PRODUCT_HEALTH_SCORE})
 ), funnel as (
     select product_id, count(*) filter (event_type = 'product_view') as views,
-        count(*) filter (event_type = 'add_to_cart') as cart_adds, count(*) filter (event_type = 'purchase') as purchases
+        count(*) filter (event_type = 'add_to_cart') as cart_adds,
+        count(*) filter (event_type = 'purchase') as purchases
     from live_events group by 1
 )
 select product_id, product_name, category, total_revenue, units_sold, view_to_sale_conversion_rate,

@@ -1,6 +1,6 @@
 """SQL for :mod:`tillwise.plans.quality`."""
 
-from tillwise.plans.sql.common import DAY
+from tillwise.plans.sql.common import AMOUNT, DAY, HOUR
 
 _FAILED_ROWS = {
     "live_events": {
@@ -43,3 +43,18 @@ select event_date, count(*) as events, count(*) filter (delay < 0) as early_even
     min(delay) filter (100 * not_above >= 99 * day_rows) as p99_delay, max(delay) as max_delay
 from delays group by 1
 """
+
+FEED_OUTAGES = f"""
+with judged as (
+    select *, {HOUR} as hour, epoch_us(received_at) - epoch_us(event_timestamp) > 3600000000 as is_late,
+        avg(is_late::int) over (partition by event_type, hour) > 0.5 as is_held_back
+    from live_events
+), punctual as (
+    select distinct event_type as kind, hour as punctual_hour from judged where not is_held_back
+)
+select event_type, min(hour) as first_hour, max(hour) as last_hour, count(*) filter (is_late) as late_events,
+    coalesce(sum({AMOUNT}) filter (is_late and event_type = 'purchase'), 0)::double as late_revenue,
+    max(received_at) as last_received_at
+from (select * from judged where is_held_back) asof left join punctual on event_type = kind and hour > punctual_hour
+group by event_type, punctual_hour having late_events >= 5
+"""

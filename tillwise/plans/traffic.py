@@ -5,42 +5,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.measures import is_type, line_amount, money_as_double, ratio, sum_or_zero
+from tillwise.functions.measures import first_event, is_type, ratio, sum_or_zero, type_counts
+from tillwise.functions.money import in_currency, line_cents
 from tillwise.functions.utc import SECONDS_PER_HOUR, period_number, utc_date
-from tillwise.schemas import CART_ADD, FAILED_ADD, PURCHASE, RETURN, REVIEW, VIEW
+from tillwise.operators.grouping import aggregate_by
+from tillwise.schemas import PURCHASE
 from tillwise.sources.inputs import read_events
-
-_COUNTED_TYPES = {
-    "views": VIEW,
-    "cart_adds": CART_ADD,
-    "failed_adds": FAILED_ADD,
-    "purchases": PURCHASE,
-    "reviews": REVIEW,
-    "returns": RETURN,
-}
+from tillwise.sources.scratch import materialize_measured
 
 
 def _revenue() -> Column:
-    return sum_or_zero(line_amount(), is_type(PURCHASE)).alias("revenue")
-
-
-def _first_known(column: str) -> Column:
-    """Aggregate: the first non-null value in order of time, then event id."""
-    return F.expr(f"min_by({column}, if({column} is null, null, struct(event_timestamp, event_id))) as {column}")
+    return sum_or_zero(line_cents(), is_type(PURCHASE)).alias("revenue_cents")
 
 
 def summarize_sessions(events: DataFrame) -> DataFrame:
-    """One row per session, from a single aggregation. A return days later extends the session of its purchase."""
-    return money_as_double(
-        events.where("session_id is not null")
-        .groupBy("session_id")
-        .agg(
-            _first_known("user_id"),
-            _first_known("source"),
+    """One row per session, with its first known user and source. A return days later extends its session."""
+    return in_currency(
+        aggregate_by(
+            events.where("session_id is not null"),
+            ["session_id"],
+            *[first_event(name, where=F.isnotnull(name))[name].alias(name) for name in ("user_id", "source")],
             F.min("event_timestamp").alias("started_at"),
             F.max("event_timestamp").alias("ended_at"),
             F.count("*").alias("events"),
-            *[F.count_if(is_type(event_type)).alias(name) for name, event_type in _COUNTED_TYPES.items()],
+            *type_counts(),
             _revenue(),
         )
     )
@@ -61,8 +49,8 @@ def profile_week(events: DataFrame) -> DataFrame:
         _revenue(),
     )
     all_hours = events.sparkSession.range(0, 7 * 24, numPartitions=1).toDF("hour_of_week")
-    return (
-        all_hours.join(F.broadcast(money_as_double(busy_hours)), "hour_of_week", "left")
+    return in_currency(
+        all_hours.join(F.broadcast(busy_hours), "hour_of_week", "left")
         .fillna(0)
         .select(
             F.expr("int(hour_of_week div 24) as weekday"),
@@ -81,24 +69,29 @@ def seasonality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_sources(events: DataFrame) -> DataFrame:
     """Users, sessions, conversion and revenue per source value. Each event counts under its own source."""
     # One row per source and session and one per source and user replace three separate distinct counts.
-    members = events.groupingSets([["source", "session_id"], ["source", "user_id"]], "source", "session_id", "user_id").agg(
-        F.expr("grouping(user_id) = 1 as by_session"), F.max(is_type(PURCHASE)).alias("bought"), _revenue()
+    groupings = [["source", "session_id"], ["source", "user_id"]]
+    members = events.groupingSets(groupings, "source", "session_id", "user_id").agg(
+        F.expr("grouping(user_id) = 1 as by_session"), F.bool_or(is_type(PURCHASE)).alias("bought"), _revenue()
     )
-    sources = members.groupBy("source").agg(
-        F.count("user_id").alias("users"),
-        F.count("session_id").alias("sessions"),
-        F.expr("count(session_id) filter (where bought) as buying_sessions"),
-        F.expr("sum(revenue) filter (where by_session) as revenue"),
+    sources, found = materialize_measured(
+        members.groupBy("source").agg(
+            F.count("user_id").alias("users"),
+            F.count("session_id").alias("sessions"),
+            F.expr("count(session_id) filter (where bought) as buying_sessions"),
+            F.expr("sum(revenue_cents) filter (where by_session) as revenue_cents"),
+        ),
+        overall=sum_or_zero("revenue_cents"),
     )
-    shop_revenue = events.where(is_type(PURCHASE)).agg(_revenue()).scalar()
-    return sources.select(
-        "source",
-        "users",
-        "sessions",
-        "buying_sessions",
-        ratio("buying_sessions", "sessions").alias("conversion_rate"),
-        F.col("revenue").cast("double"),
-        ratio("revenue", shop_revenue).alias("revenue_share"),
+    return in_currency(
+        sources.select(
+            "source",
+            "users",
+            "sessions",
+            "buying_sessions",
+            ratio("buying_sessions", "sessions").alias("conversion_rate"),
+            "revenue_cents",
+            ratio("revenue_cents", F.lit(found["overall"])).alias("revenue_share"),
+        )
     )
 
 

@@ -1,24 +1,30 @@
 """View momentum: a product's recent daily views against its longer average. Above 1 means trending up.
 
-Views are counted per product and day first, so every window below sees at most one row per calendar day.
+Views are counted per product and day first, so every window below sees at most one row per calendar day. The averages
+are named after their usual lengths, 7 and 28 days, whatever lengths are asked for.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.measures import is_type
 from tillwise.functions.utc import start_of_day, utc_date
+from tillwise.operators.grouping import aggregate_by, window_by
 from tillwise.schemas import VIEW
-from tillwise.sources.inputs import read_events, read_products
+from tillwise.sources.inputs import read_events, read_products, stamped_since
 from tillwise.sources.warehouse import Warehouse, rebuilt
 
 RECENT_DAYS = 7
 BASELINE_DAYS = 28
 
+_RECENT_MEAN = "seven_day_avg_views"
+_BASELINE_MEAN = "twenty_eight_day_avg_views"
+_MOMENTUM = f"{_RECENT_MEAN} / {_BASELINE_MEAN} as trending_score"
+
 
 def daily_views(events: DataFrame) -> DataFrame:
     """View rows per day and product. Days without a view have no row."""
@@ -26,37 +32,33 @@ def daily_views(events: DataFrame) -> DataFrame:
     return views.groupBy(utc_date().alias("view_date"), "product_id").agg(F.count("*").alias("view_count"))
 
 
-def _names(products: DataFrame) -> DataFrame:
-    return products.groupBy("product_id").agg(F.min("product_name").alias("product_name"))
-
-
 def _in_catalog(rows: DataFrame, products: DataFrame) -> DataFrame:
     return rows.join(products.select("product_id").distinct(), "product_id")
 
 
-def _momentum() -> Column:
-    return F.expr("seven_day_avg_views / twenty_eight_day_avg_views as trending_score")
-
-
-def score_trends(views: DataFrame, products: DataFrame) -> DataFrame:
-    """From :func:`daily_views`, each catalogue product's momentum as of its own latest view.
+def latest_momentum(views: DataFrame, recent_days: int = RECENT_DAYS, baseline_days: int = BASELINE_DAYS) -> DataFrame:
+    """From :func:`daily_views`, each product's momentum as of its own latest view.
 
-    The averages run over the product's last 7 and 28 days that had a view, not over calendar days.
+    The averages run over the product's last days that had a view, not over calendar days.
     """
-    recency = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("view_date")))
-    latest = (
-        views.withColumn("recency", recency)
-        .where(f"recency <= {BASELINE_DAYS}")
+    return (
+        views.repartition("product_id")
+        .withColumn("recency", F.row_number().over(window_by("product_id").orderBy(F.desc("view_date"))))
         .groupBy("product_id")
         .agg(
             F.max("view_date").alias("view_date"),
-            F.expr(f"avg(view_count) filter (where recency <= {RECENT_DAYS}) as seven_day_avg_views"),
-            F.avg("view_count").alias("twenty_eight_day_avg_views"),
+            F.expr(f"avg(view_count) filter (where recency <= {recent_days})").alias(_RECENT_MEAN),
+            F.expr(f"avg(view_count) filter (where recency <= {baseline_days})").alias(_BASELINE_MEAN),
         )
+        .selectExpr("product_id", "view_date", _MOMENTUM, _RECENT_MEAN, _BASELINE_MEAN)
     )
-    return latest.join(_names(products), "product_id").select(
-        "product_id", "product_name", "view_date", _momentum(), "seven_day_avg_views", "twenty_eight_day_avg_views"
-    )
+
+
+def score_trends(views: DataFrame, products: DataFrame) -> DataFrame:
+    """The :func:`latest_momentum` of the catalogue's products, each with one of its names."""
+    momentum = latest_momentum(views)
+    names = aggregate_by(products, ["product_id"], F.min("product_name").alias("product_name"))
+    return names.join(momentum, "product_id")
 
 
 def trending_score(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -65,17 +67,17 @@ def trending_score(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     return rebuilt(Warehouse(spark, warehouse_dir).table("trending_score"), trends)
 
 
-def trace_trends(views: DataFrame, products: DataFrame) -> DataFrame:
+def trace_trends(
+    views: DataFrame, products: DataFrame, recent_days: int = RECENT_DAYS, baseline_days: int = BASELINE_DAYS
+) -> DataFrame:
     """From :func:`daily_views`, the averages and momentum of each catalogue product on every day it was viewed."""
-    history = Window.partitionBy("product_id").orderBy("view_date")
-    averaged = views.withColumns(
-        {
-            "seven_day_avg_views": F.avg("view_count").over(history.rowsBetween(1 - RECENT_DAYS, 0)),
-            "twenty_eight_day_avg_views": F.avg("view_count").over(history.rowsBetween(1 - BASELINE_DAYS, 0)),
-        }
-    )
-    rising = F.expr("seven_day_avg_views > twenty_eight_day_avg_views as trending_up")
-    return _in_catalog(averaged, products).select("*", _momentum(), rising)
+    history = window_by("product_id").orderBy("view_date")
+    means = {
+        name: F.avg("view_count").over(history.rowsBetween(1 - days, 0))
+        for name, days in ((_RECENT_MEAN, recent_days), (_BASELINE_MEAN, baseline_days))
+    }
+    averaged = _in_catalog(views.repartition("product_id").withColumns(means), products)
+    return averaged.selectExpr("*", _MOMENTUM, f"{_RECENT_MEAN} > {_BASELINE_MEAN} as trending_up")
 
 
 def trending_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,22 +85,24 @@ def trending_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return trace_trends(daily_views(read_events(spark, data_dir)), read_products(spark, data_dir))
 
 
-def score_calendar_trends(events: DataFrame, products: DataFrame) -> DataFrame:
+def score_calendar_trends(
+    events: DataFrame, products: DataFrame, recent_days: int = RECENT_DAYS, baseline_days: int = BASELINE_DAYS
+) -> DataFrame:
     """Momentum over true calendar windows that end on the shop's latest day with a view; empty days count as 0."""
     as_of = events.where(is_type(VIEW)).agg(utc_date(F.max("event_timestamp"))).first()[0]
     if as_of is not None:
-        events = events.where(F.col("event_timestamp") >= start_of_day(as_of - timedelta(days=BASELINE_DAYS - 1)))
-    is_recent = f"datediff(as_of_date, view_date) < {RECENT_DAYS}"
+        events = stamped_since(events, start_of_day(as_of - timedelta(days=baseline_days - 1)))
+    is_recent = f"datediff(as_of_date, view_date) < {recent_days}"
     averaged = (
         daily_views(events)
         .withColumn("as_of_date", F.lit(as_of).cast("date"))
         .groupBy("product_id", "as_of_date")
         .agg(
-            F.expr(f"sum(if({is_recent}, view_count, 0)) / {RECENT_DAYS} as seven_day_avg_views"),
-            F.expr(f"sum(view_count) / {BASELINE_DAYS} as twenty_eight_day_avg_views"),
+            F.expr(f"sum(if({is_recent}, view_count, 0)) / {recent_days}").alias(_RECENT_MEAN),
+            F.expr(f"sum(view_count) / {baseline_days}").alias(_BASELINE_MEAN),
         )
     )
-    return _in_catalog(averaged, products).select("*", _momentum())
+    return _in_catalog(averaged, products).selectExpr("*", _MOMENTUM)
 
 
 def trending_calendar(spark: SparkSession, data_dir: str) -> DataFrame:

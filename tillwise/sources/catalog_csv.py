@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.evaluation import computed_once
 from tillwise.schemas import PRODUCTS
 from tillwise.sources.warehouse import FileFormat
 
 HEADER = ",".join(PRODUCTS.names)
+FIELDS_AS_TEXT = ", ".join(f"{name} string" for name in PRODUCTS.names)
 
-_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "emptyValue": ""}
+DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "emptyValue": ""}
 
 # A fixed line separator keeps Spark from normalizing line breaks inside values.
-CSV_FILES = FileFormat("csv", {**_DIALECT, "header": "true", "multiLine": "true", "lineSep": "\n", "encoding": "UTF-8"})
+CSV_FILES = FileFormat("csv", {**DIALECT, "header": "true", "multiLine": "true", "lineSep": "\n", "encoding": "UTF-8"})
 
 # The quantifiers are possessive, so that very long fields neither backtrack nor exhaust the stack.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,\r\n]*+)'
@@ -36,10 +38,8 @@ def decode_products(lines: DataFrame, text: str) -> DataFrame:
     ``missing_product_id``, or ``bad_`` and the name of the first field that does not fit its type.
     """
     line = F.col(text)
-    as_text = ", ".join(f"{name} string" for name in PRODUCTS.names)
-    fields = F.when(line.rlike(_PRODUCT_RECORD), F.from_csv(line, as_text, _DIALECT))
-    # Exploding a single element keeps the optimizer from copying the parse into every later filter.
-    records = lines.where(line != HEADER).withColumn("_fields", F.explode(F.array(fields)))
+    fields = F.when(line.rlike(_PRODUCT_RECORD), F.from_csv(line, FIELDS_AS_TEXT, DIALECT))
+    records = lines.where(line != HEADER).withColumn("_fields", computed_once(fields))
 
     texts = {name: F.expr(f"nullif(_fields.{name}, '')") for name in PRODUCTS.names}
     values = {field.name: texts[field.name].try_cast(field.dataType) for field in PRODUCTS}

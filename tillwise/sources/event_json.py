@@ -1,10 +1,16 @@
-"""The wire format of events: one flat JSON object each, with null columns left out."""
+"""The wire format of events: one flat JSON object each, with null columns left out.
+
+Spark's JSON parser is more lenient than the format: it reads any value into a text column, and it ignores whatever
+follows the object. So each line is parsed once for its values, and only the few lines that are not plainly valid are
+parsed again, strictly and at several times the cost, to find out whether and why they are invalid.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.evaluation import computed_once
 from tillwise.schemas import WIRE_EVENT
 from tillwise.sources.warehouse import FileFormat
 
@@ -12,40 +18,72 @@ JSON_LINES = FileFormat("text", {})
 
 _REQUIRED = ("event_id", "event_type", "event_timestamp")
 
-# For each column type, the JSON values it accepts, as patterns over the names that schema_of_variant gives them.
-_ACCEPTED = {
-    "string": "STRING",
-    "timestamp": "STRING",
-    "boolean": "BOOLEAN",
-    "bigint": "BIGINT",
-    "double": "BIGINT|DECIMAL|DOUBLE",
-}
+# Each column's type in JSON, where a timestamp is text.
+_JSON_TYPES = {field.name: field.dataType.simpleString() for field in WIRE_EVENT} | {"event_timestamp": "string"}
+# The values that each of these types accepts, as a pattern over the names that schema_of_variant gives them.
+_ACCEPTED = {"string": "STRING", "boolean": "BOOLEAN", "bigint": "BIGINT", "double": "BIGINT|DECIMAL|DOUBLE"}
+
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_UTC_MICROSECONDS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
 _MINUTE_WITHOUT_SECONDS = r"(T\d\d:\d\d)(?!:)"
-_UTC_MICROSECONDS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+# What the lenient parser makes of an object, an array, a number or a flag in a text column.
+_OTHER_VALUE_AS_TEXT = r'\A(?:[\[{"]|(?:-?\d[\d.eE+-]*+|true|false)\z)'
+
+
+def _instant(text: Column) -> Column:
+    """The instant that ISO-8601 text with a zone names; null for any other text and for impossible dates."""
+    with_seconds = F.regexp_replace(text, _MINUTE_WITHOUT_SECONDS, "$1:00")
+    return F.when(text.rlike(_ISO_INSTANT), F.coalesce(text.try_cast("timestamp"), with_seconds.try_cast("timestamp")))
+
+
+def _parse_leniently(text: Column) -> Column:
+    """A struct of the event columns in their JSON types, and ``_unreadable``, which is null unless the parse failed."""
+    schema = ", ".join(f"{name} {kind}" for name, kind in {**_JSON_TYPES, "_unreadable": "string"}.items())
+    return F.from_json(text, schema, {**_STANDARD_JSON, "columnNameOfCorruptRecord": "_unreadable"})
 
 
-def _with_json_object(records: DataFrame, text: str) -> DataFrame:
-    """Add ``_json``: the event columns as variants, which keep their JSON type, or null unless the text is one object.
+def _is_plainly_valid(text: Column) -> Column:
+    """Whether the leniently parsed columns alone prove that the text is a valid event."""
+    ends_at_first_brace = F.octet_length(F.substring_index(text, "}", 1)) == F.octet_length(text) - 1
+    is_plain = text.startswith("{") & ends_at_first_brace & F.isnull("_unreadable")
+    for name in _REQUIRED:
+        is_plain &= F.isnotnull(name)
+    for name in [field.name for field in WIRE_EVENT if field.dataType.simpleString() == "string"]:
+        is_plain &= F.isnull(name) | ~F.col(name).rlike(_OTHER_VALUE_AS_TEXT)
+    return is_plain
 
-    Spark's parser ignores whatever follows the first value. So the text is put in an array with a closing element,
-    and it was one complete value only if the parser finds exactly that element second and last.
+
+def _parse_strictly(text: Column) -> Column:
+    """A struct of the event columns as variants, which keep their JSON type; null unless the text is one object.
+
+    The text is put in an array with a closing element, and it was one complete value only if the parser finds exactly
+    that element second and last. The element holds the text's hash, so no text can forge it.
     """
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
     fields = ", ".join(f"{name}: variant" for name in [*WIRE_EVENT.names, "_seal"])
-    # Exploding a single element keeps the optimizer from copying the parse into every later filter.
-    parsed = records.withColumn("_pair", F.explode(F.array(F.from_json(sealed, f"array<struct<{fields}>>", _STRICT_JSON))))
-    is_whole = (F.size("_pair") == 2) & (F.expr("try_cast(get(_pair, 1)._seal as bigint)") == seal)
-    return parsed.withColumn("_json", F.when(is_whole, F.get("_pair", 0)))
 
+    def first_if_sealed(pair: Column) -> Column:
+        return F.when((F.size(pair) == 2) & (F.get(pair, 1)["_seal"].try_cast("bigint") == seal), F.get(pair, 0))
 
-def _instant(text: Column) -> Column:
-    """The instant that ISO-8601 text with a zone names; null for any other text and for impossible dates."""
-    with_seconds = F.regexp_replace(text, _MINUTE_WITHOUT_SECONDS, "$1:00")
-    return F.when(text.rlike(_ISO_INSTANT), with_seconds.try_cast("timestamp"))
+    return F.transform(F.array(F.from_json(sealed, f"array<struct<{fields}>>", _STANDARD_JSON)), first_if_sealed)[0]
+
+
+def _fault(strict: str) -> Column:
+    """What is wrong with an event, from the column that holds its strict parse; null if nothing is."""
+    missing = [f"{strict}.{name} is null or is_variant_null({strict}.{name})" for name in _REQUIRED]
+    mistyped = [
+        f"schema_of_variant({strict}.{name}) not rlike '^(VOID|{_ACCEPTED[kind]})'"
+        for name, kind in _JSON_TYPES.items()
+    ]
+    return (
+        F.when(F.isnull(strict), "not_json_object")
+        .when(F.expr(" or ".join(missing)), "missing_field")
+        .when(F.expr(" or ".join(mistyped)), "wrong_type")
+        .when(F.isnull("event_timestamp"), "bad_timestamp")
+    )
 
 
 def decode_events(records: DataFrame, text: str) -> DataFrame:
@@ -55,21 +93,16 @@ def decode_events(records: DataFrame, text: str) -> DataFrame:
     ``missing_field`` (no id, type or timestamp), ``wrong_type`` (values are never coerced) and ``bad_timestamp``, and
     the event columns mean nothing. Absent keys become null, unknown keys are ignored and values are not range-checked.
     """
-    types = {field.name: field.dataType.simpleString() for field in WIRE_EVENT}
-    values = {name: F.expr(f"try_cast(_json.{name} as {kind})") for name, kind in types.items()}
-    values["event_timestamp"] = _instant(F.expr("cast(_json.event_timestamp as string)"))
-    missing = " or ".join(f"_json.{name} is null or is_variant_null(_json.{name})" for name in _REQUIRED)
-    mistyped = " or ".join(
-        f"schema_of_variant(_json.{name}) not rlike '^(VOID|{_ACCEPTED[kind]})'" for name, kind in types.items()
-    )
-    reason = (
-        F.when(F.isnull("_json"), "not_json_object")
-        .when(F.expr(missing), "missing_field")
-        .when(F.expr(mistyped), "wrong_type")
-        .when(F.isnull("event_timestamp"), "bad_timestamp")
+    line = F.col(text)
+    return (
+        records.withColumn("_lenient", computed_once(_parse_leniently(line)))
+        .select(*records.columns, "_lenient.*")
+        .withColumn("event_timestamp", _instant(F.col("event_timestamp")))
+        .withColumn("_is_doubtful", ~_is_plainly_valid(line))
+        .withColumn("_strict", F.when(F.col("_is_doubtful"), _parse_strictly(line)))
+        .withColumn("reject_reason", computed_once(F.when(F.col("_is_doubtful"), _fault("_strict"))))
+        .drop("_unreadable", "_is_doubtful", "_strict")
     )
-    decoded = _with_json_object(records, text).withColumns(values)
-    return decoded.withColumn("reject_reason", reason).drop("_pair", "_json")
 
 
 def encode_event() -> Column:

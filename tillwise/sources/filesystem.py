@@ -17,12 +17,8 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
-    def count(self, folder: str) -> int:
-        """Number of entries in a folder, 0 if it is missing."""
-        return len(self._fs.listStatus(self._path(folder))) if self.exists(folder) else 0
-
     def names(self, folder: str) -> list[str]:
-        return [entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder))]
+        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
 
     def read_text(self, path: str) -> str:
         with closing(self._fs.open(self._path(path))) as stream:

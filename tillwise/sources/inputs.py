@@ -6,12 +6,15 @@ A table ``name`` is the Parquet file or folder ``name.parquet``. The two source
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwise import schemas
 from tillwise.functions.utc import utc_date
-from tillwise.sources.warehouse import Table, Warehouse
+from tillwise.sources.warehouse import PARTITION_DATE, Table, Warehouse
 
 # Session setting: how much input one micro-batch takes. A batch always takes at least one file.
 BATCH_BYTES_SETTING = "spark.tillwise.stream.maxBytesPerBatch"
@@ -32,11 +35,6 @@ def _read(spark: SparkSession, data_dir: str, name: str, schema: StructType) ->
     return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
 
 
-def _read_source(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
-    stored = Table(spark, f"{data_dir}/{name}")
-    return stored.read() if stored.exists() else _read(spark, data_dir, name, schema)
-
-
 def _stream(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
     batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, _DEFAULT_BATCH_BYTES)
     reader = spark.readStream.schema(schema).options(recursiveFileLookup="true", maxBytesPerTrigger=batch_bytes)
@@ -46,12 +44,21 @@ def _stream(spark: SparkSession, data_dir: str, name: str, schema: StructType) -
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per delivered shopper action. A redelivery repeats the row."""
-    return _read_source(spark, data_dir, "live_events", schemas.EVENTS)
+    stored = event_table(Warehouse(spark, data_dir))
+    return stored.read(with_date=True) if stored.exists() else _read(spark, data_dir, "live_events", schemas.EVENTS)
+
+
+def stamped_since(events: DataFrame, start: datetime) -> DataFrame:
+    """The events from an instant on. Where they are stored by day, the files of earlier days are not even opened."""
+    if PARTITION_DATE in events.columns:
+        events = events.where(F.col(PARTITION_DATE) >= start.astimezone(UTC).date())
+    return events.where(F.col("event_timestamp") >= start)
 
 
 def read_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue. A product id may have several rows, which need not agree."""
-    return _read_source(spark, data_dir, "products", schemas.PRODUCTS)
+    stored = product_table(Warehouse(spark, data_dir))
+    return stored.read() if stored.exists() else _read(spark, data_dir, "products", schemas.PRODUCTS)
 
 
 def read_discount_periods(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,8 +16,8 @@ from tillwise.sources.warehouse import Step, Table
 
 
 def _locate(table: Table, rows: DataFrame) -> tuple[DataFrame, list[str]]:
-    """The rows, computed once, and the partitions they fall into, of which there is at most one per calendar day."""
-    rows, found = materialize_measured(rows, partitions=F.collect_set(table.partition_name))
+    """The rows, computed once, and the partitions that they fall into."""
+    rows, found = materialize_measured(rows, partitions=table.partitions_touched())
     return rows, found["partitions"]
 
 
@@ -38,7 +38,7 @@ def upsert(
 
 
 def accumulate(
-    table: Table, additions: DataFrame, keys: Sequence[str], totals: Sequence[Column], step: Step | None
+    table: Table, additions: DataFrame, keys: Sequence[str], totals: Sequence[Column], step: Step | None = None
 ) -> None:
     """Combine ``additions``, one row per key, with the stored rows through the aggregates ``totals``."""
     if not table.exists():
@@ -54,12 +54,21 @@ def with_stored(rows: DataFrame, table: Table, partitions: Iterable[str] | None
     return rows.unionByName(table.read(partitions)) if table.exists() else rows
 
 
+def absent_from(stored: DataFrame, offered: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Those of the materialized rows ``offered``, one per key, whose keys do not occur in ``stored``.
+
+    Asking first which stored keys are on offer spares the large stored side a shuffle whenever the offer is small.
+    """
+    known = lookup(stored.select(*keys), offered.select(*keys), keys, "left_semi").distinct()
+    return lookup(offered, known, keys, "left_anti")
+
+
 def not_yet_stored(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys the table, which holds each key once, does not have."""
+    """Those of ``rows``, one per key, whose keys the table does not have."""
     if not table.exists():
         return rows
     rows, partitions = _locate(table, rows)
-    return lookup(rows, table.read(partitions).select(*keys), keys, "left_anti")
+    return absent_from(table.read(partitions), rows, keys)
 
 
 def insert_missing(table: Table, rows: DataFrame, keys: Sequence[str], step: Step | None = None) -> None:
@@ -67,3 +76,10 @@ def insert_missing(table: Table, rows: DataFrame, keys: Sequence[str], step: Ste
     if not table.has_taken(step):
         with scratch_scope(table.spark):
             table.append(not_yet_stored(table, rows, keys), step)
+
+
+def consolidate(table: Table, min_folders: int = 16) -> list[str]:
+    """Rewrite, unchanged, the partitions that small appends have scattered over many folders, and return them."""
+    if scattered := table.partitions(min_folders):
+        table.replace_partitions(table.read(scattered))
+    return scattered

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from tillwise.sources.filesystem import FileSystem, TemporaryFolder
 
+# Write options for folders that no reader learns of before they are complete.
+NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -36,7 +39,7 @@ def scratch_folder(spark: SparkSession) -> TemporaryFolder:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove whatever is materialized inside the block when it ends, so that long-running jobs don't pile up files."""
+    """Remove whatever is materialized inside the block when it ends, so that a long-running job piles up no files."""
     with closing(scratch_folder(spark)) as folder:
         token = _scope.set(folder)
         try:
@@ -45,6 +48,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(token)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows on the executors while the block uses them. What a lost executor held is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into a scratch table, and return that table.
 
@@ -52,12 +64,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{(_scope.get() or scratch_folder(spark)).path}/{uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.options(**NO_SUCCESS_MARKER).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like :func:`materialize`, and evaluate whole-table aggregates in the same pass. ``rows`` is always among them."""
+    """Like :func:`materialize`, and evaluate whole-table aggregates in the same pass, always with a count ``rows``."""
     observation = Observation()
     metrics = [aggregate.alias(name) for name, aggregate in {"rows": F.count("*"), **aggregates}.items()]
     return materialize(rows.observe(observation, *metrics)), observation.get

@@ -1,12 +1,12 @@
 """Output tables that change all at once or not at all.
 
-Spark's own overwrite deletes the old files before the new ones are in place, and a repeated append doubles rows. So a
-write here goes to a new folder and then publishes a small numbered JSON file naming the folders that now make up the
-table. Until then readers see the earlier table, and nothing published is ever modified or removed::
+Spark's own overwrite deletes the old files before the new ones are in place, and a repeated append doubles rows. So
+Spark writes each change to a new folder, and then a small numbered JSON file is published that names the folders which
+now make up the table. Until then readers see the earlier table, and nothing published is ever modified or removed::
 
     daily_revenue/_commits/00000002.json
-    daily_revenue/00000001-3f9a.../_part=2025-05-01/*.parquet
-    daily_revenue/00000002-c41b.../_part=2025-06-01/*.parquet
+    daily_revenue/write=00000001-3f9a.../partition_date=2025-05-01/*.parquet
+    daily_revenue/write=00000002-c41b.../partition_date=2025-06-01/*.parquet
 
 A table has one writer at a time.
 """
@@ -14,6 +14,7 @@ A table has one writer at a time.
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
@@ -24,9 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwise.sources.filesystem import FileSystem
-from tillwise.sources.scratch import scratch_folder
+from tillwise.sources.scratch import NO_SUCCESS_MARKER, scratch_folder
 
-_PARTITION = "_part"
+PARTITION_DATE = "partition_date"
 _WHOLE_TABLE = "all"
 
 
@@ -38,6 +39,8 @@ class Step(NamedTuple):
 
 
 class FileFormat(NamedTuple):
+    """A Spark data source with its options for both reading and writing."""
+
     name: str
     options: Mapping[str, str]
 
@@ -75,57 +78,59 @@ class Table:
         self._format = file_format
         self._files = FileSystem(spark, path)
 
-    @property
-    def partition_name(self) -> Column:
-        """The name of the partition that a row belongs to."""
-        return F.lit(_WHOLE_TABLE) if self._partition_by is None else self._partition_by.cast("string")
+    def partitions_touched(self) -> Column:
+        """Aggregate: the names of the partitions that rows fall into. There is at most one per calendar day."""
+        if self._partition_by is None:
+            return F.array_compact(F.array(F.when(F.count("*") > 0, _WHOLE_TABLE)))
+        return F.collect_set(self._partition_by).cast("array<string>")
 
     def exists(self) -> bool:
-        return self._files.exists(self._commit_path(1))
-
-    def partitions(self) -> list[str]:
-        """The partitions that hold rows, oldest first."""
-        return sorted(self._latest().folders)
+        return self._has_commit(1)
 
-    def progress(self, writer: str) -> int | None:
-        """The number of the last step that this writer completed."""
-        return self._latest().progress.get(writer)
+    def partitions(self, min_folders: int = 1) -> list[str]:
+        """The partitions that hold rows in at least so many folders, oldest first."""
+        return sorted(name for name, folders in self._latest().folders.items() if len(folders) >= min_folders)
 
     def has_taken(self, step: Step | None) -> bool:
-        return self._latest().includes(step)
+        return step is not None and self._latest().includes(step)
 
     def folders(self) -> list[str]:
-        """The folders whose files make up the table, for readers other than this library."""
+        """The folders whose files make up the table. Any other is left over, and only earlier readers still need it."""
         return self._paths(self._latest(), None)
 
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The current rows, optionally of some partitions only. Later writes don't affect the DataFrame."""
+    def read(self, partitions: Iterable[str] | None = None, with_date: bool = False) -> DataFrame:
+        """The current rows, optionally of some partitions only. Later writes don't affect the DataFrame.
+
+        ``with_date`` adds the column ``partition_date``, filters on which make Spark skip whole folders.
+        """
         commit = self._latest()
         if commit.schema is None:
             raise FileNotFoundError(f"no table is stored at {self.path}")
-        reader = self.spark.read.schema(StructType.fromJson(commit.schema)).format(self._format.name)
-        return reader.options(recursiveFileLookup="true", **self._format.options).load(self._paths(commit, partitions))
+        schema, options = StructType.fromJson(commit.schema), self._format.options
+        if with_date:
+            schema, options = schema.add(PARTITION_DATE, "date"), {**options, "basePath": self.path}
+        rows = self.spark.read.load(self._paths(commit, partitions), self._format.name, schema, **options)
+        return rows.select(*schema.names)
 
     def replace(self, rows: DataFrame, step: Step | None = None) -> Written:
         """Replace the whole table."""
-        return self._write(rows, step, keeps=lambda partition, written: False)
+        return self._write(rows, step, keeps=lambda partition, is_written: False)
 
     def append(self, rows: DataFrame, step: Step | None = None) -> Written:
         """Add rows."""
-        return self._write(rows, step, keeps=lambda partition, written: True)
+        return self._write(rows, step, keeps=lambda partition, is_written: True)
 
-    def replace_partitions(self, rows: DataFrame, step: Step | None = None, also: Iterable[str] = ()) -> Written:
+    def replace_partitions(self, rows: DataFrame, step: Step | None = None, also: Sequence[str] = ()) -> Written:
         """Replace the partitions that ``rows`` fall into, and empty the other partitions named in ``also``."""
-        also = set(also)
-        return self._write(rows, step, keeps=lambda partition, written: not (partition in written or partition in also))
+        return self._write(rows, step, keeps=lambda partition, is_written: not is_written and partition not in also)
 
-    def _write(self, rows: DataFrame, step: Step | None, keeps: Callable[[str, Mapping], bool]) -> Written:
+    def _write(self, rows: DataFrame, step: Step | None, keeps: Callable[[str, bool], bool]) -> Written:
         base = self._latest()
         if base.includes(step):
             return Written()
-        folder = f"{base.number + 1:08d}-{uuid4().hex}"
+        folder = f"write={base.number + 1:08d}-{uuid4().hex}"
         count, written = self._write_files(rows, folder)
-        folders = {partition: old for partition, old in base.folders.items() if keeps(partition, written)}
+        folders = {partition: old for partition, old in base.folders.items() if keeps(partition, partition in written)}
         if folders and StructType.fromJson(base.schema).simpleString() != rows.schema.simpleString():
             raise ValueError(f"rows of type {rows.schema.simpleString()} do not fit the table at {self.path}")
         for partition, new in written.items():
@@ -142,29 +147,35 @@ class Table:
         partition_columns = []
         if self._partition_by is not None:
             # Rebalancing gives a small partition one file and spreads a huge one over many tasks.
-            rows = rows.withColumn(_PARTITION, self.partition_name).hint("rebalance", _PARTITION)
-            partition_columns = [_PARTITION]
+            rows = rows.withColumn(PARTITION_DATE, self._partition_by).hint("rebalance", PARTITION_DATE)
+            partition_columns = [PARTITION_DATE]
         observation = Observation()
-        rows.observe(observation, F.count("*").alias("rows")).write.save(
-            f"{self.path}/{folder}", self._format.name, partitionBy=partition_columns, **self._format.options
-        )
+        writer = rows.observe(observation, F.count("*").alias("rows")).write.partitionBy(partition_columns)
+        writer.save(f"{self.path}/{folder}", self._format.name, **self._format.options, **NO_SUCCESS_MARKER)
         count = observation.get["rows"]
         if not partition_columns:
             return count, {_WHOLE_TABLE: folder} if count else {}
-        prefix = f"{_PARTITION}="
+        prefix = f"{PARTITION_DATE}="
         names = [name for name in self._files.names(f"{self.path}/{folder}") if name.startswith(prefix)]
         return count, {name.removeprefix(prefix): f"{folder}/{name}" for name in names}
 
     def _paths(self, commit: _Commit, partitions: Iterable[str] | None) -> list[str]:
-        wanted = commit.folders if partitions is None else sorted(set(partitions))
+        wanted = sorted(commit.folders if partitions is None else set(partitions))
         return [f"{self.path}/{folder}" for partition in wanted for folder in commit.folders.get(partition, [])]
 
     def _commit_path(self, number: int) -> str:
         return f"{self.path}/_commits/{number:08d}.json"
 
+    def _has_commit(self, number: int) -> bool:
+        return self._files.exists(self._commit_path(number))
+
     def _latest(self) -> _Commit:
-        number = self._files.count(f"{self.path}/_commits")
-        return _Commit(**json.loads(self._files.read_text(self._commit_path(number)))) if number else _Commit()
+        """Commits are numbered without gaps, so bisection finds the last without listing a stream's many thousands."""
+        beyond = 1
+        while self._has_commit(beyond):
+            beyond *= 2
+        last = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=lambda number: not self._has_commit(number)) - 1
+        return _Commit(**json.loads(self._files.read_text(self._commit_path(last)))) if last else _Commit()
 
 
 class Warehouse:
@@ -177,9 +188,20 @@ class Warehouse:
     def table(self, name: str, partition_by: Column | None = None, file_format: FileFormat = PARQUET) -> Table:
         return Table(self.spark, f"{self.path}/{name}", partition_by, file_format)
 
+    def export(self, name: str, file_format: FileFormat) -> Table:
+        """A table of text files for other systems. Exports are kept apart from the Parquet tables."""
+        return self.table(f"exports/{name}", file_format=file_format)
+
     def stream_checkpoint(self, name: str) -> str:
         return f"{self.path}/_streams/{name}"
 
+    def register_views(self) -> list[str]:
+        """Make every table, as it stands now, a temporary view for ``spark.sql``, and return their names."""
+        names = [name for name in FileSystem(self.spark, self.path).names(self.path) if self.table(name).exists()]
+        for name in names:
+            self.table(name).read().createOrReplaceTempView(name)
+        return names
+
 
 def rebuilt(table: Table, rows: DataFrame) -> DataFrame:
     """Replace a table in full and return what is now stored."""

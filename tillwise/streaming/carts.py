@@ -1,23 +1,25 @@
 """Live alerts for cart adds that are not followed by a purchase of the product within an hour.
 
-Three tables hold the state: the adds whose hour is still running, the alerts, and when each session bought each
-product. An add becomes an alert once the stream's arrival time has passed its hour, and a purchase that comes in late
-withdraws the alert again.
+An add waits until the stream's arrival time has passed its hour. It is then checked against the purchases so far and
+becomes an alert if there is none. A purchase that comes in later still withdraws the alert again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillwise.functions.measures import is_type, line_amount
-from tillwise.functions.utc import SECONDS_PER_HOUR, period_number, utc_date
+from tillwise.functions.measures import is_type
+from tillwise.functions.money import in_currency, line_cents
+from tillwise.functions.utc import SECONDS_PER_HOUR, period_number, plus_seconds, utc_date
 from tillwise.operators.joins import lookup
 from tillwise.schemas import CART_ADD, PURCHASE
 from tillwise.sources.inputs import stream_events
 from tillwise.sources.merges import upsert, with_stored
-from tillwise.sources.scratch import materialize
+from tillwise.sources.scratch import cached
 from tillwise.sources.warehouse import Step, Table, Warehouse
 from tillwise.streaming.runner import drain, for_each_batch
 
@@ -27,16 +29,24 @@ _PAIR = ["session_id", "product_id"]
 _PATIENCE_SECONDS = SECONDS_PER_HOUR
 
 
-def _alert_table(warehouse: Warehouse) -> Table:
-    return warehouse.table(CART_ALERTS, partition_by=utc_date("carted_at"))
+class _State(NamedTuple):
+    alerts: Table
+    waiting_adds: Table
+    purchases: Table
 
 
-def _waiting_table(warehouse: Warehouse) -> Table:
-    return warehouse.table(f"{CART_ALERTS}_waiting")
+def _state(warehouse: Warehouse) -> _State:
+    return _State(
+        warehouse.table(CART_ALERTS, partition_by=utc_date("carted_at")),
+        warehouse.table(f"{CART_ALERTS}_waiting"),
+        warehouse.table(f"{CART_ALERTS}_purchases", partition_by=utc_date("purchased_at")),
+    )
 
 
-def _shifted(timestamp: str, patiences: int) -> Column:
-    return F.timestamp_micros(F.unix_micros(timestamp) + patiences * _PATIENCE_SECONDS * 1_000_000)
+def _days_in_reach(rows: DataFrame, time: str, seconds: int) -> list[str]:
+    """The days that the spans from each row's time to ``seconds`` later, or earlier, touch."""
+    both_ends = F.array(utc_date(time), utc_date(plus_seconds(time, seconds)))
+    return [str(row.day) for row in rows.select(F.explode(both_ends).alias("day")).distinct().collect()]
 
 
 def _with_converted(adds: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -45,58 +55,72 @@ def _with_converted(adds: DataFrame, purchases: DataFrame) -> DataFrame:
     That span covers the rest of the add's clock hour and the start of the next. So the last purchase of the one and
     the first of the other decide it, and each add meets a single row however many purchases there are.
     """
-    slot = period_number("purchased_at", _PATIENCE_SECONDS)
+    in_both_slots = "stack(2, own_slot, purchased_at, null, own_slot - 1, null, purchased_at) as (slot, now, next)"
     deciders = (
-        purchases.withColumn("own_slot", slot)
-        .selectExpr(*_PAIR, "stack(2, own_slot, purchased_at, null, own_slot - 1, null, purchased_at) as (slot, now, next)")
+        purchases.withColumn("own_slot", period_number("purchased_at", _PATIENCE_SECONDS))
+        .selectExpr(*_PAIR, in_both_slots)
         .groupBy(*_PAIR, "slot")
         .agg(F.max("now").alias("last_in_slot"), F.min("next").alias("first_in_next"))
     )
-    met = lookup(adds.withColumn("slot", period_number("carted_at", _PATIENCE_SECONDS)), deciders, [*_PAIR, "slot"], "left")
-    converted = (F.col("last_in_slot") >= F.col("carted_at")) | (F.col("first_in_next") <= _shifted("carted_at", 1))
+    slotted = adds.withColumn("slot", period_number("carted_at", _PATIENCE_SECONDS))
+    deadline = plus_seconds("carted_at", _PATIENCE_SECONDS)
+    converted = (F.col("last_in_slot") >= F.col("carted_at")) | (F.col("first_in_next") <= deadline)
+    met = lookup(slotted, deciders, [*_PAIR, "slot"], "left")
     return met.select(*adds.columns, converted.eqNullSafe(True).alias("converted"))
 
 
+def _unconverted(adds: DataFrame, state: _State) -> DataFrame:
+    """The distinct adds that none of the stored purchases converts."""
+    purchases = state.purchases.read(_days_in_reach(adds, "carted_at", _PATIENCE_SECONDS))
+    return _with_converted(adds, purchases).where("not converted").drop("converted").distinct()
+
+
+def _withdrawn(purchases: DataFrame, state: _State) -> DataFrame | None:
+    """The standing alerts whose adds these purchases convert."""
+    if not state.alerts.exists():
+        return None
+    alerts = state.alerts.read(_days_in_reach(purchases, "purchased_at", -_PATIENCE_SECONDS))
+    return _with_converted(alerts, purchases).where("converted").drop("converted")
+
+
+def _take_in(batch: DataFrame, state: _State, step: Step) -> None:
+    purchases = batch.where("is_purchase").selectExpr(*_PAIR, "event_timestamp as purchased_at")
+    new_adds = batch.where("not is_purchase").selectExpr(
+        "event_id", "session_id", "user_id", "product_id", "event_timestamp as carted_at", "cart_value"
+    )
+    adds = with_stored(new_adds, state.waiting_adds)
+    clock = batch.agg(F.unix_micros(F.max("received_at"))).first()[0]
+    is_due = F.lit(False) if clock is None else F.unix_micros(plus_seconds("carted_at", _PATIENCE_SECONDS)) < clock
+
+    # The waiting adds are replaced last, because a batch that is repeated after a stop must still find them.
+    state.purchases.append(purchases, step)
+    raised = _unconverted(adds.where(is_due), state)
+    upsert(state.alerts, raised, ["event_id"], step, delete=_withdrawn(purchases, state))
+    state.waiting_adds.replace(adds.where(~is_due).distinct(), step)
+
+
 def watch_carts(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep the table ``cart_alerts`` current, with one row per add that is decided and not converted."""
-    alerts, waiting = _alert_table(warehouse), _waiting_table(warehouse)
-    bought = warehouse.table(f"{CART_ALERTS}_purchases", partition_by=utc_date("purchased_at"))
+    relevant = (
+        events.where(is_type(CART_ADD, PURCHASE))
+        .dropna(subset=_PAIR)
+        .withColumns({"is_purchase": is_type(PURCHASE), "cart_value_cents": line_cents()})
+        .select("event_id", "event_timestamp", "received_at", "user_id", *_PAIR, "is_purchase", "cart_value_cents")
+    )
 
     def apply(batch: DataFrame, step: Step) -> None:
-        days_in_reach = [F.collect_set(utc_date(_shifted("event_timestamp", shift)).cast("string")) for shift in (-1, 1)]
-        clock, days = batch.agg(F.unix_micros(F.max("received_at")), F.array_union(*days_in_reach)).first()
-        purchases = batch.where(is_type(PURCHASE)).selectExpr(*_PAIR, "event_timestamp as purchased_at")
-        adds = batch.where(is_type(CART_ADD)).select(
-            "event_id",
-            "session_id",
-            "user_id",
-            "product_id",
-            F.expr("event_timestamp as carted_at"),
-            line_amount().cast("double").alias("cart_value"),
-        )
-
-        checked = _with_converted(with_stored(adds, waiting).distinct(), with_stored(purchases, bought, days))
-        unconverted = materialize(checked.where("not converted").drop("converted"))
-        is_due = F.unix_micros(_shifted("carted_at", 1)) < F.lit(clock)
-        withdrawn = None
-        if alerts.exists():
-            withdrawn = _with_converted(alerts.read(days), purchases).where("converted").drop("converted")
-
-        # Alerts first: a batch that is repeated after a stop must still find the adds that it moves out of waiting.
-        upsert(alerts, unconverted.where(is_due), ["event_id"], step, delete=withdrawn)
-        waiting.replace(unconverted.where(~is_due.eqNullSafe(True)), step)
-        bought.append(purchases, step)
-
-    relevant = events.where(is_type(CART_ADD, PURCHASE)).dropna(subset=_PAIR).drop("on_sale", "rating", "source")
-    return for_each_batch(relevant, warehouse, CART_ALERTS, apply)
+        with cached(batch):
+            _take_in(batch, _state(warehouse), step)
+
+    return for_each_batch(in_currency(relevant), warehouse, CART_ALERTS, apply)
 
 
 def close_carts(warehouse: Warehouse) -> None:
-    """When the stream has ended, turn the adds that are still waiting into alerts. It can be resumed all the same."""
-    waiting = _waiting_table(warehouse)
-    if waiting.partitions():
-        upsert(_alert_table(warehouse), waiting.read(), ["event_id"])
-        waiting.replace(waiting.read(partitions=[]))
+    """When the stream has ended, decide the adds that are still waiting. It can be resumed all the same."""
+    state = _state(warehouse)
+    if state.waiting_adds.partitions():
+        upsert(state.alerts, _unconverted(state.waiting_adds.read(), state), ["event_id"])
+        state.waiting_adds.replace(state.waiting_adds.read(partitions=[]))
 
 
 def stream_cart_abandonment(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -104,4 +128,4 @@ def stream_cart_abandonment(spark: SparkSession, data_dir: str, warehouse_dir: s
     warehouse = Warehouse(spark, warehouse_dir)
     drain(watch_carts(stream_events(spark, data_dir), warehouse))
     close_carts(warehouse)
-    return _alert_table(warehouse).read()
+    return warehouse.table(CART_ALERTS).read()

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillwise.functions.utc import utc_date
 from tillwise.ingest.events import collapse_deliveries
-from tillwise.ingest.quarantine import keep_valid
+from tillwise.ingest.quarantine import valid_records
 from tillwise.schemas import WIRE_EVENT
 from tillwise.sources.event_json import decode_events
 from tillwise.sources.inputs import event_table, stream_event_messages, stream_events
@@ -18,14 +18,26 @@ from tillwise.streaming.runner import drain, for_each_batch
 CLEAN_EVENTS = "clean_events"
 
 
-def ingest_messages(messages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Append each valid message to the event table, redeliveries too, and each invalid one to ``dead_letters``."""
+def _as_events(valid_messages: DataFrame) -> DataFrame:
+    return valid_messages.selectExpr(*WIRE_EVENT.names, "publish_time as received_at")
+
+
+def events_of(messages: DataFrame) -> DataFrame:
+    """The events in the valid messages, with which any of the streaming jobs can run straight off a topic."""
+    return _as_events(decode_events(messages, "payload").where("reject_reason is null"))
+
+
+def ingest_messages(messages: DataFrame, warehouse: Warehouse, name: str = "message_ingest") -> DataStreamWriter:
+    """Append each valid message to the event table, redeliveries too, and each invalid one to ``dead_letters``.
+
+    Each source that feeds a warehouse needs a ``name`` of its own, under which its progress is kept.
+    """
 
     def apply(batch: DataFrame, step: Step) -> None:
-        valid = keep_valid(batch, "payload", decode_events, warehouse.table("dead_letters"), step)
-        event_table(warehouse).append(valid.selectExpr(*WIRE_EVENT.names, "publish_time as received_at"), step)
+        with valid_records(batch, "payload", decode_events, warehouse.table("dead_letters"), step) as valid:
+            event_table(warehouse).append(_as_events(valid), step)
 
-    return for_each_batch(messages, warehouse, "message_ingest", apply)
+    return for_each_batch(messages, warehouse, name, apply)
 
 
 def event_stream_ingest(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -17,8 +17,8 @@ from tillwise.operators.ordered import lowest, ordered
 from tillwise.schemas import CART_ADD, PURCHASE
 from tillwise.sources.inputs import stream_events
 from tillwise.sources.merges import upsert
-from tillwise.sources.scratch import materialize, materialize_measured
-from tillwise.sources.warehouse import Step, Warehouse
+from tillwise.sources.scratch import cached, materialize
+from tillwise.sources.warehouse import Step, Table, Warehouse
 from tillwise.streaming.runner import drain, for_each_batch
 
 RECORD_LOWS = "record_low_prices"
@@ -31,11 +31,19 @@ def find_record_lows(prices: DataFrame) -> DataFrame:
 
     It is null for the events of a product's first instant, which set its first record but raise no alert.
     """
-    instants, found = materialize_measured(prices.groupBy(*_INSTANT).agg(F.min("sale_price").alias("low")))
-    history = ordered(instants, ["product_id"], ["event_timestamp"], size=found["rows"])
-    records = history.before(previous_low=lowest(F.col("low"))).rows.where("previous_low is null or low < previous_low")
-    setters = lookup(prices, records.drop("low"), _INSTANT)
-    return setters.where("previous_low is null or sale_price < previous_low").distinct()
+    instants = prices.groupBy(*_INSTANT).agg(F.min("sale_price").alias("low"))
+    history = ordered(instants, ["product_id"], ["event_timestamp"]).before(previous_low=lowest(F.col("low")))
+    records = history.rows.where("previous_low is null or low < previous_low").drop("low")
+    return lookup(prices, records, _INSTANT).where("previous_low is null or sale_price < previous_low").distinct()
+
+
+def _revise_records(prices: DataFrame, table: Table, step: Step) -> None:
+    if not table.exists():
+        table.replace(find_record_lows(prices), step)
+    elif not table.has_taken(step):
+        before = materialize(lookup(table.read(), prices.select("product_id").distinct(), ["product_id"], "left_semi"))
+        after = materialize(find_record_lows(before.drop("previous_low").unionByName(prices)))
+        upsert(table, after.subtract(before), ["event_id"], step, delete=before.subtract(after))
 
 
 def watch_prices(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -43,12 +51,8 @@ def watch_prices(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     table = warehouse.table(RECORD_LOWS, partition_by=utc_month())
 
     def apply(prices: DataFrame, step: Step) -> None:
-        if not table.exists():
-            table.replace(find_record_lows(prices), step)
-            return
-        before = materialize(lookup(table.read(), prices.select("product_id").distinct(), ["product_id"], "left_semi"))
-        after = materialize(find_record_lows(before.drop("previous_low").unionByName(prices)))
-        upsert(table, after.subtract(before), ["event_id"], step, delete=before.subtract(after))
+        with cached(prices):
+            _revise_records(prices, table, step)
 
     priced = events.where(is_type(CART_ADD, PURCHASE)).where("product_id is not null and sale_price > 0")
     return for_each_batch(priced.select("event_id", *_INSTANT, "sale_price"), warehouse, RECORD_LOWS, apply)

@@ -1,18 +1,18 @@
-"""Live totals of revenue and views. A late event updates its own period, however late it is."""
+"""Live revenue totals. A late purchase updates its own period, however late it is."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillwise.functions.measures import is_type, line_amount, money_as_double, sum_or_zero, sums_of
+from tillwise.functions.measures import is_type, sum_or_zero, sums_of
+from tillwise.functions.money import in_currency, line_cents
 from tillwise.functions.utc import utc_date, utc_month
-from tillwise.ingest.quarantine import keep_valid
+from tillwise.ingest.quarantine import valid_records
 from tillwise.plans.categories import with_category
 from tillwise.plans.revenue import daily_revenue_table, hourly_revenue_table
-from tillwise.plans.trending import daily_views
-from tillwise.schemas import PURCHASE, VIEW
+from tillwise.schemas import PURCHASE
 from tillwise.sources.event_json import decode_events
 from tillwise.sources.inputs import read_products, stream_event_messages, stream_events
 from tillwise.sources.merges import accumulate, not_yet_stored
@@ -22,19 +22,23 @@ from tillwise.streaming.runner import drain, for_each_batch, upsert_updates
 
 HOURLY_REVENUE = "live_hourly_revenue"
 DAILY_REVENUE = "live_daily_revenue"
-DAILY_VIEWS = "live_daily_views"
 SLIDING_REVENUE = "live_category_revenue"
 
 
+def _revenue_and_purchases() -> list[Column]:
+    return [F.sum(line_cents()).alias("total_revenue_cents"), F.count("*").alias("purchases")]
+
+
 def track_hourly_revenue(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Upsert the hours that each batch changes. The state store holds one row per hour."""
     hours = (
         events.where(is_type(PURCHASE))
         .groupBy(F.window("event_timestamp", "1 hour"))
-        .agg(F.sum(line_amount()).cast("double").alias("total_revenue"), F.count("*").alias("purchases"))
-        .selectExpr("window.start as sale_hour", "total_revenue", "purchases")
+        .agg(*_revenue_and_purchases())
+        .selectExpr("window.start as sale_hour", "total_revenue_cents", "purchases")
     )
-    return upsert_updates(hours, warehouse, HOURLY_REVENUE, hourly_revenue_table(warehouse, HOURLY_REVENUE), ["sale_hour"])
+    table = hourly_revenue_table(warehouse, HOURLY_REVENUE)
+    return upsert_updates(in_currency(hours), warehouse, HOURLY_REVENUE, table, ["sale_hour"])
 
 
 def stream_hourly_revenue(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -44,6 +48,10 @@ def stream_hourly_revenue(spark: SparkSession, data_dir: str, warehouse_dir: str
     return warehouse.table(HOURLY_REVENUE).read()
 
 
+def _decode_purchases(messages: DataFrame, text: str) -> DataFrame:
+    return decode_events(messages, text).where(is_type(PURCHASE) | F.isnotnull("reject_reason"))
+
+
 def track_daily_revenue(messages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Add the purchases in raw messages to their days. Those equal in id, time, price and quantity count once."""
     identity = ["event_id", "event_timestamp", "sale_price", "quantity"]
@@ -52,13 +60,11 @@ def track_daily_revenue(messages: DataFrame, warehouse: Warehouse) -> DataStream
     dead_letters = warehouse.table(f"{DAILY_REVENUE}_dead_letters")
 
     def apply(batch: DataFrame, step: Step) -> None:
-        purchases = keep_valid(batch, "payload", decode_events, dead_letters, step).where(is_type(PURCHASE))
-        fresh = materialize(not_yet_stored(counted, purchases.select(*identity).distinct(), identity))
-        additions = fresh.groupBy(utc_date().alias("sale_date")).agg(
-            F.sum(line_amount()).alias("total_revenue"), F.count("*").alias("purchases")
-        )
+        with valid_records(batch, "payload", _decode_purchases, dead_letters, step) as purchases:
+            fresh = materialize(not_yet_stored(counted, purchases.select(*identity).distinct(), identity))
+        additions = fresh.groupBy(utc_date().alias("sale_date")).agg(*_revenue_and_purchases())
         # Totals first: a batch that is repeated after a stop must still find the same purchases uncounted.
-        accumulate(days, additions, ["sale_date"], sums_of("total_revenue", "purchases"), step)
+        accumulate(days, additions, ["sale_date"], sums_of("total_revenue_cents", "purchases"), step)
         counted.append(fresh, step)
 
     return for_each_batch(messages, warehouse, DAILY_REVENUE, apply)
@@ -68,25 +74,7 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str, warehouse_dir: str
     """Keep daily revenue current straight from the raw topic messages, counting redelivered purchases once."""
     warehouse = Warehouse(spark, warehouse_dir)
     drain(track_daily_revenue(stream_event_messages(spark, data_dir), warehouse))
-    return money_as_double(warehouse.table(DAILY_REVENUE).read())
-
-
-def track_daily_views(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Add each batch's views to the stored counts per day and product."""
-    counts = warehouse.table(DAILY_VIEWS, partition_by=F.col("view_date"))
-
-    def apply(batch: DataFrame, step: Step) -> None:
-        accumulate(counts, daily_views(batch), ["view_date", "product_id"], sums_of("view_count"), step)
-
-    views = events.where(is_type(VIEW)).select("event_timestamp", "event_type", "product_id")
-    return for_each_batch(views, warehouse, DAILY_VIEWS, apply)
-
-
-def stream_daily_product_views(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Keep daily view counts per product current from the stream, as input for the trending score."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    drain(track_daily_views(stream_events(spark, data_dir), warehouse))
-    return warehouse.table(DAILY_VIEWS).read()
+    return in_currency(warehouse.table(DAILY_REVENUE).read())
 
 
 def track_category_revenue(
@@ -94,20 +82,22 @@ def track_category_revenue(
 ) -> DataStreamWriter:
     """Add each batch's purchases to their sliding windows per category. ``length`` is a multiple of ``slide``.
 
-    Purchases are totalled per product and slide before they meet the catalogue, so a bestseller is no hot key. A
-    streaming aggregation could not do that, since it allows no second aggregation without a watermark.
+    The catalogue is joined inside each batch, where Spark can split a bestseller's rows; a streaming plan cannot.
+    Purchases are totalled per slide first, so only these few totals are copied into the overlapping windows.
     """
     windows = warehouse.table(SLIDING_REVENUE, partition_by=utc_month("window_start"))
-    keys, totals = ["window_start", "category", "window_end"], sums_of("purchases", "units_sold", "total_revenue")
+    keys = ["window_start", "category", "window_end"]
+    totals = sums_of("purchases", "units_sold", "total_revenue_cents")
 
     def apply(batch: DataFrame, step: Step) -> None:
-        slides = batch.groupBy("product_id", F.window("event_timestamp", slide)["start"].alias("slide_start")).agg(
-            F.count("*").alias("purchases"),
-            sum_or_zero("quantity").alias("units_sold"),
-            sum_or_zero(line_amount()).alias("total_revenue"),
-        )
         additions = (
-            with_category(slides, products)
+            with_category(batch, products)
+            .groupBy("category", F.window("event_timestamp", slide)["start"].alias("slide_start"))
+            .agg(
+                F.count("*").alias("purchases"),
+                sum_or_zero("quantity").alias("units_sold"),
+                sum_or_zero(line_cents()).alias("total_revenue_cents"),
+            )
             .withColumn("window", F.window("slide_start", length, slide))
             .selectExpr("*", "window.start as window_start", "window.end as window_end")
             .groupBy(*keys)
@@ -123,4 +113,4 @@ def stream_category_sliding_revenue(spark: SparkSession, data_dir: str, warehous
     """Show each category's revenue over the past hour, refreshed every 15 minutes."""
     warehouse = Warehouse(spark, warehouse_dir)
     drain(track_category_revenue(stream_events(spark, data_dir), read_products(spark, data_dir), warehouse))
-    return money_as_double(warehouse.table(SLIDING_REVENUE).read())
+    return in_currency(warehouse.table(SLIDING_REVENUE).read())

@@ -2,7 +2,7 @@
 
 from tillwise.ingest.sql import VALID_MESSAGES
 from tillwise.plans.sql.common import AMOUNT, CATEGORIES, DAY, HOUR, PURCHASES
-from tillwise.plans.sql.trending import DAILY_VIEWS
+from tillwise.plans.sql.trending import DAILY_VIEWS, TRENDING_SCORE
 
 EVENT_STREAM_INGEST = f"select * from {VALID_MESSAGES}"
 
@@ -14,12 +14,16 @@ select {HOUR} as sale_hour, sum(amount)::double as total_revenue, count(*) as pu
 
 STREAM_DAILY_REVENUE = f"""
 select {DAY} as sale_date, sum({AMOUNT})::double as total_revenue, count(*) as purchases
-from (select distinct event_id, event_timestamp, sale_price, quantity from {VALID_MESSAGES} where event_type = 'purchase')
+from (
+    select distinct event_id, event_timestamp, sale_price, quantity from {VALID_MESSAGES} where event_type = 'purchase'
+)
 group by 1
 """
 
 STREAM_DAILY_PRODUCT_VIEWS = DAILY_VIEWS
 
+STREAM_TRENDING_SCORE = TRENDING_SCORE
+
 STREAM_CATEGORY_SLIDING_REVENUE = f"""
 select time_bucket(interval 15 minute, event_timestamp) - to_minutes(15 * slides) as window_start, category,
     window_start + interval 60 minute as window_end, count(*) as purchases,
@@ -29,7 +33,8 @@ group by 1, 2
 """
 
 STREAM_CART_ABANDONMENT = f"""
-select distinct event_id, session_id, user_id, product_id, event_timestamp as carted_at, ({AMOUNT})::double as cart_value
+select distinct event_id, session_id, user_id, product_id, event_timestamp as carted_at,
+    ({AMOUNT})::double as cart_value
 from live_events a
 where event_type = 'add_to_cart' and session_id is not null and product_id is not null and not exists (
     select 1 from {PURCHASES} p

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillwise.functions.measures import is_type, line_amount, money_as_double, sum_or_zero, sums_of
-from tillwise.functions.utc import period_number, seconds_between, utc_date
+from tillwise.functions.measures import is_type, sum_or_zero, sums_of
+from tillwise.functions.money import in_currency, line_cents
+from tillwise.functions.utc import period_number, plus_seconds, seconds_between, utc_date
 from tillwise.schemas import PURCHASE
 from tillwise.sources.inputs import stream_events
 from tillwise.sources.merges import upsert
@@ -31,7 +32,7 @@ def _fragments(events: DataFrame, gap_seconds: int) -> DataFrame:
             *_span(),
             F.count("*").alias("events"),
             F.count_if(is_type(PURCHASE)).alias("purchases"),
-            sum_or_zero(line_amount(), is_type(PURCHASE)).alias("revenue"),
+            sum_or_zero(line_cents(), is_type(PURCHASE)).alias("revenue_cents"),
         )
         .drop("stretch")
     )
@@ -48,14 +49,14 @@ def _stitch(fragments: DataFrame, gap_seconds: int) -> DataFrame:
         fragments.withColumn("follows_gap", seconds_between(reached, "started_at") > gap_seconds)
         .withColumn("visit", F.count_if("follows_gap").over(timeline))
         .groupBy("user_id", "visit")
-        .agg(*_span(), *sums_of("events", "purchases", "revenue"))
+        .agg(*_span(), *sums_of("events", "purchases", "revenue_cents"))
         .drop("visit")
     )
 
 
 def _visits_in_reach(table: Table, fragments: DataFrame, gap_seconds: int) -> DataFrame:
     """The stored visits that the fragments could extend or join."""
-    earliest_end = F.timestamp_seconds(F.unix_seconds(F.min("started_at")) - gap_seconds)
+    earliest_end = plus_seconds(F.min("started_at"), -gap_seconds)
     first_day = fragments.agg(utc_date(earliest_end).cast("string")).first()[0]
     stored = table.read([day for day in table.partitions() if first_day and day >= first_day])
     spans = fragments.groupBy("user_id").agg(*_span()).toDF("active_user", "active_from", "active_to")
@@ -87,4 +88,4 @@ def stream_user_visits(spark: SparkSession, data_dir: str, warehouse_dir: str |
     """Group each shopper's streamed events into visits that end after 30 minutes without activity."""
     warehouse = Warehouse(spark, warehouse_dir)
     drain(track_visits(stream_events(spark, data_dir), warehouse))
-    return money_as_double(warehouse.table(USER_VISITS).read())
+    return in_currency(warehouse.table(USER_VISITS).read())
