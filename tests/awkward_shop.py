@@ -1,8 +1,8 @@
 """A small shop, made up for the tests, in which the rare cases of real data are common.
 
 Its values come from short lists and its times from a coarse grid. So nulls, ties, repeats, empty text, negative amounts
-and events that lie exactly on a boundary all occur many times, and one user, session and product each hold about a third
-of the rows. The broken JSON and CSV lines are corrupted on purpose.
+and events that lie exactly on a boundary all occur many times, and one user, session and product each hold about a
+third of the rows. The broken JSON and CSV lines are corrupted on purpose.
 """
 
 from __future__ import annotations
@@ -36,7 +36,13 @@ _FAULTS = [
     {"event_timestamp": "2025-02-30T10:00:00Z"},
     {"event_timestamp": "2025-06-01T10:00:00"},
 ]
-_BROKEN_CSV = ["", "SKU-01,Lamp", ",Lamp,Toys,1.0,4.0,3,True", "SKU-01,Lamp,Toys,1e3,4.0,3,True", "SKU-01,a,b,1,4,3,yes"]
+_BROKEN_CSV = [
+    "",
+    "SKU-01,Lamp",
+    ",Lamp,Toys,1.0,4.0,3,True",
+    "SKU-01,Lamp,Toys,1e3,4.0,3,True",
+    "SKU-01,a,b,1,4,3,yes",
+]
 
 
 def _hot_or(rng: random.Random, hot, others):
@@ -46,7 +52,7 @@ def _hot_or(rng: random.Random, hot, others):
 def _events(rng: random.Random, sessions: int) -> list[dict]:
     events = []
     for number in range(sessions):
-        day = at("2025-06-18") + timedelta(days=_hot_or(rng, 0, [*range(-60, 10), -14, -7, -3, -1, 1, 7] ))
+        day = at("2025-06-18") + timedelta(days=_hot_or(rng, 0, [*range(-60, 10), -14, -7, -3, -1, 1, 7]))
         start = day + timedelta(hours=rng.choice([0, 17, 18, 19, 23]))
         user = _hot_or(rng, "user-0", [*(f"user-{number}" for number in range(12)), "", None])
         session = _hot_or(rng, "session-0", [f"session-{number}"] * 15 + ["", None])
@@ -131,8 +137,8 @@ def awkward_shop(seed: int) -> dict[str, list[dict]]:
             for number, event in enumerate(history)
         ],
         "catalog_lines": [
-            {"line_id": number, "file_name": "products.csv", "exported_on": date(2025, 7, rng.randint(1, 3)), "line": line}
-            for number, line in enumerate(exported)
+            {"line_id": n, "file_name": "products.csv", "exported_on": date(2025, 7, rng.randint(1, 3)), "line": line}
+            for n, line in enumerate(exported)
         ],
         "discount_periods": [
             {"period_id": number, "period_name": "Sale", "category": category, "start_date": start, "end_date": end}

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -14,13 +15,18 @@ from tillwise.operators.slices import MIN_SLICE_ROWS_SETTING
 from tillwise.session import build_session
 from tillwise.sources.warehouse import Warehouse
 
+_outcomes: dict[Callable, dict[str, Future]] = {}
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session(
-        "local[*]",
-        {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"},
-    )
+    for_many_tiny_jobs = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = build_session("local[*]", for_many_tiny_jobs)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -46,3 +52,21 @@ def as_on_a_cluster(spark: SparkSession) -> Iterator[None]:
     }
     with settings(spark, changes):
         yield
+
+
+@pytest.fixture
+def side_by_side(request: pytest.FixtureRequest, name: str) -> Callable[[Callable[[str], None]], None]:
+    """For a test with the parameter ``name``: runs a check of a name, and fails if it failed for this case's name.
+
+    A small job leaves most cores idle, so the first case runs the check for all selected cases at once.
+    """
+
+    def run(check: Callable[[str], None]) -> None:
+        test = request.function
+        if test not in _outcomes:
+            names = [case.callspec.params["name"] for case in request.session.items if case.function is test]
+            with ThreadPoolExecutor(5) as pool:
+                _outcomes[test] = {each: pool.submit(check, each) for each in names}
+        _outcomes[test][name].result()
+
+    return run

@@ -54,7 +54,8 @@ def event(event_type: str, time: str, received: str | None = None, **columns) ->
 
 def product(product_id: str, **columns) -> dict:
     """A catalogue row with plain values for whatever is not given."""
-    return {"product_id": product_id, "product_name": f"Item {product_id}", "category": "Toys", "avg_rating": 4.0} | columns
+    plain = {"product_name": f"Item {product_id}", "category": "Toys", "avg_rating": 4.0}
+    return {"product_id": product_id, **plain, **columns}
 
 
 def arrow_table(name: str, records: Iterable[Mapping]) -> pa.Table:

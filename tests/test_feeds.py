@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import csv
 import json
-from datetime import date, datetime
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -15,17 +15,21 @@ from tests.awkward_shop import awkward_shop
 from tests.support import assert_same_rows, at, event, frame, product, rows, run_sql, write_data_folder
 from tillwise.ingest import sql
 from tillwise.ingest.bootstrap import raw_files_to_reports
-from tillwise.ingest.catalog import catalog_csv_export, catalog_csv_load, catalog_upsert
+from tillwise.ingest.catalog import catalog_csv_export, catalog_csv_load, catalog_upsert, load_catalog
 from tillwise.ingest.events import (
     backfill_merge_new_events,
     event_backfill_load,
     event_dedup_compaction,
     event_json_export,
+    load_history,
 )
 from tillwise.schemas import PRODUCTS, WIRE_EVENT
 from tillwise.sources.catalog_csv import CSV_FILES, HEADER, decode_products
-from tillwise.sources.event_json import decode_events, encode_event
+from tillwise.sources.event_json import JSON_LINES, decode_events, encode_event
+from tillwise.sources.feeds import from_kafka_records, read_csv_exports, read_history_files, to_kafka_records
 from tillwise.sources.filesystem import FileSystem
+from tillwise.sources.inputs import event_table, product_table, read_events
+from tillwise.streaming.events import events_of
 
 REQUIRED = '"event_id": "e", "event_type": "t", "event_timestamp": "2025-06-01T10:00:00Z"'
 
@@ -40,6 +44,7 @@ JSON_OUTCOMES = {
         _with('"sale_price": 5, "quantity": -9223372036854775808, "rating": null, "source": ""'),
         _with('"sale_price": 1.5e2, "Quantity": "two", "_seal": "x"'),
         _with('"client": {"quantity": "n/a", "a": 1, "a": [2]}'),
+        _with('"user_id": "7", "session_id": "true", "product_id": "[1]", "source": "{}"'),
     ],
     "not_json_object": [
         "",
@@ -68,6 +73,10 @@ JSON_OUTCOMES = {
         _with('"sale_price": ""'),
         _with('"on_sale": 1'),
         _with('"user_id": 7'),
+        _with('"user_id": -1.5e-30'),
+        _with('"user_id": 1e999'),
+        _with('"session_id": false'),
+        _with('"sale_price": "NaN"'),
         _with('"source": ["a"]'),
         _with('"source": {"a": 1}'),
         '{"event_id": "e", "event_type": "t", "event_timestamp": 1748772000}',
@@ -179,6 +188,39 @@ def test_an_export_is_plain_csv_and_replaces_the_last(spark, tmp_path, warehouse
     assert records == [[name, f"Item {name}", "Toys", "12345678.9", "0.0001", "", "False"] for name in names]
 
 
+def test_exports_load_back_from_their_files(spark, shop, warehouse):
+    exported = catalog_csv_export(spark, shop, warehouse.path)
+    (folder,) = warehouse.export("catalog", CSV_FILES).folders()
+    load_catalog(read_csv_exports(spark, folder), warehouse, "export")
+    assert_same_rows(product_table(warehouse).read(), exported.where("product_id is not null"))
+
+    event_json_export(spark, shop, warehouse.path)
+    (folder,) = warehouse.export("events", JSON_LINES).folders()
+    load_history(read_history_files(spark, folder), warehouse, "export")
+    assert_same_rows(event_table(warehouse).read().drop("received_at"), read_events(spark, shop).drop("received_at"))
+
+
+def test_bad_records_of_a_csv_file_are_quarantined(spark, tmp_path, warehouse):
+    records = [HEADER, 'A,"two\nlines",c,1,1,1,True', "B,b,c,1,1,1", "C,b,c,1,1,1,True,x", "D,b,c,$5,1,1,True"]
+    (tmp_path / "export.csv").write_bytes("\r\n".join(records).encode())
+    load_catalog(read_csv_exports(spark, str(tmp_path / "export.csv")), warehouse, "export")
+    assert rows(product_table(warehouse).read()) == [("A", "two\nlines", "c", 1.0, 1.0, 1, True)]
+    assert rows(warehouse.table("rejected_catalog_lines").read().select("line", "file_name", "reject_reason")) == [
+        (records[2], "export.csv", "wrong_field_count"),
+        (records[3], "export.csv", "wrong_field_count"),
+        (records[4], "export.csv", "bad_regular_price"),
+    ]
+
+
+def test_events_survive_the_trip_through_kafka_records(spark, shop):
+    events = read_events(spark, shop)
+    # These are the columns that a broker and Spark's Kafka source add to what was published.
+    consumed = to_kafka_records(events).selectExpr(
+        "binary(value) as value", "3 as partition", "41L as offset", "timestamp'2025-07-01 00:00:00Z' as timestamp"
+    )
+    assert_same_rows(events_of(from_kafka_records(consumed)).drop("received_at"), events.drop("received_at"))
+
+
 @pytest.mark.parametrize(
     ("load", "source", "rejects", "headers"),
     [
@@ -186,7 +228,7 @@ def test_an_export_is_plain_csv_and_replaces_the_last(spark, tmp_path, warehouse
         (event_backfill_load, "backfill_lines", "rejected_event_lines", 0),
     ],
 )
-def test_every_line_is_accounted_for_once_when_a_load_is_repeated(spark, shop, warehouse, load, source, rejects, headers):
+def test_a_repeated_load_accounts_for_every_line_once(spark, shop, warehouse, load, source, rejects, headers):
     load(spark, shop, warehouse.path)
     loaded, rejected = load(spark, shop, warehouse.path), warehouse.table(rejects).read()
     assert loaded.count() + rejected.dropna().count() + headers == len(awkward_shop(seed=4)[source])

@@ -90,6 +90,16 @@ def test_forecasts_follow_the_arima_recursion(spark):
     assert margins[:2] == pytest.approx([1, np.hypot(1, 1 + model.ar[0] + model.ma[0])], rel=0.01)
 
 
+def test_a_backtest_is_surprised_only_by_what_follows_its_origins(spark):
+    steady = 100 + WEEKLY_SHAPE[np.arange(56) % 7]
+    jumping = steady + 28 * (np.arange(56) >= 49)
+    scores = evaluation.backtest_model(_series(spark, jumping=jumping, steady=steady)).drop("mape")
+    assert rows(scores) == [
+        ("jumping", pytest.approx(7), pytest.approx(14), 0.75),
+        ("steady", pytest.approx(0, abs=1e-6), pytest.approx(0, abs=1e-6), 1.0),
+    ]
+
+
 def test_an_outage_and_a_surge_are_the_only_anomalies_of_a_regular_series(spark):
     values = 100 + WEEKLY_SHAPE[np.arange(56) % 7]
     values[[10, 40]] = 0, 900
@@ -103,6 +113,8 @@ def test_an_outage_and_a_surge_are_the_only_anomalies_of_a_regular_series(spark)
         (revenue.hourly_revenue_forecast, timedelta(hours=1), 336, 168),
         (revenue.forecast_daily_retrain, timedelta(days=1), 16, 90),
         (evaluation.forecast_vs_actual, timedelta(days=1), 58, 30),
+        (evaluation.hourly_forecast_vs_actual, timedelta(hours=1), 840, 168),
+        (evaluation.forecast_model_backtest, timedelta(days=1), 56, 1),
         (revenue.category_revenue_forecast, timedelta(days=1), 58, 60),
         (revenue_anomalies, timedelta(days=1), 28, 28),
     ],
@@ -152,6 +164,13 @@ def test_the_daily_forecast_keeps_level_and_weekend(spark, shop):
     assert result.equals(revenue.daily_revenue_forecast(spark, shop).toPandas())
 
 
+def test_the_components_add_up_to_the_forecast(spark, sample_data):
+    days = revenue.daily_forecast_components(spark, str(sample_data / "sf0.01")).toPandas()
+    assert list(days.trend + days.seasonal + days.short_term) == pytest.approx(list(days.forecast_value))
+    assert list(days.seasonal[7:]) == pytest.approx(list(days.seasonal[:-7]))
+    assert days.seasonal[:7].sum() == pytest.approx(0, abs=1e-6)
+
+
 def test_the_hourly_forecast_keeps_level_and_shape(spark, shop):
     hours, result = _actuals(shop, sql.SHOP_HOURS), _bounded(revenue.hourly_revenue_forecast(spark, shop))
     assert 0.7 <= result.forecast_value.mean() / hours.revenue[-672:].mean() <= 1.4
@@ -167,6 +186,14 @@ def test_held_out_days_of_the_shop(spark, shop):
     assert (result.upper_bound - result.lower_bound).mean() <= 6 * days.revenue[:-30].std(ddof=0)
 
 
+def test_held_out_hours_of_the_shop_beat_repeating_the_week_before(spark, shop):
+    hours = _actuals(shop, sql.SHOP_HOURS).revenue.to_numpy()
+    result = _bounded(evaluation.hourly_forecast_vs_actual(spark, shop)).sort_values("sale_hour")
+    assert list(result.actual_revenue) == pytest.approx(hours[-168:])
+    assert _rmse(result.absolute_error) < _rmse(hours[-168:] - hours[-336:-168])
+    assert result.within_bounds.mean() >= 0.85
+
+
 def test_held_out_days_of_each_category(spark, shop):
     holdout = _bounded(revenue.category_revenue_forecast(spark, shop)).query("kind == 'holdout'")
     categories = _actuals(shop, sql.CATEGORY_DAYS).groupby("category", dropna=False)
@@ -176,6 +203,16 @@ def test_held_out_days_of_each_category(spark, shop):
     assert 0.6 <= holdout.forecast_value.sum() / holdout.actual_revenue.sum() <= 1.6
 
 
+def test_a_product_that_was_only_viewed_takes_its_share_of_the_forecast(spark, tmp_path):
+    sold = [event("purchase", "2025-06-01")]
+    viewed = [event("product_view", "2025-06-01", product_id="B", sale_price=None)]
+    alone, shared = (
+        product_revenue_forecast(spark, write_data_folder(tmp_path / name, live_events=events)).first().next_forecast
+        for name, events in (("alone", sold), ("shared", sold + viewed))
+    )
+    assert (alone, shared) == (300, pytest.approx(150, rel=0.05))
+
+
 def test_held_out_month_of_each_product(spark, shop):
     months = f"""
         select product_id, max(age) >= 30 as sold_before, coalesce(sum(amount) filter (age < 30), 0)::double as actual,

@@ -22,7 +22,10 @@ def test_a_cart_sees_neither_its_own_outcome_nor_the_future(spark):
     def features(events: list[dict]) -> list[tuple]:
         return rows(describe_carts(frame(spark, "live_events", events)).where("session_id = 'now'").drop("purchased"))
 
-    known = [event("add_to_cart", "2025-06-01", session_id="past"), event("add_to_cart", "2025-06-05", session_id="now")]
+    known = [
+        event("add_to_cart", "2025-06-01", session_id="past"),
+        event("add_to_cart", "2025-06-05", session_id="now"),
+    ]
     hidden = [
         event("purchase", "2025-06-02", session_id="now"),
         event("purchase", "2025-06-05", session_id="past"),
@@ -32,6 +35,13 @@ def test_a_cart_sees_neither_its_own_outcome_nor_the_future(spark):
     assert features([*known, event("purchase", "2025-06-04", session_id="past")]) != features(known)
 
 
+def test_a_training_cart_is_seen_as_it_stood_when_training_ended(spark):
+    early = [event("add_to_cart", "2025-05-31 23:50")]
+    late = [event("add_to_cart", "2025-06-01 00:00"), event("purchase", "2025-06-01 00:05")]
+    described = [rows(describe_carts(frame(spark, "live_events", events))) for events in (early, early + late)]
+    assert described[0] == described[1]
+
+
 def test_one_sided_training_gives_a_constant(spark, tmp_path):
     events = [event("add_to_cart", day, session_id=day) for day in ("2025-05-01", "2025-06-01", "2025-06-02")]
     scores = checkout_propensity(spark, write_data_folder(tmp_path, live_events=events))
@@ -95,7 +105,8 @@ def test_recommendations_beat_popularity(spark, shop):
         anti join training using (user_id, product_id)
         qualify row_number() over (partition by user_id order by fans desc, product_id) <= 10
     """
-    later = set(rows(run_sql(shop, f"{interactions} select user_id, product_id from interactions where not is_training")))
+    held_out = f"{interactions} select user_id, product_id from interactions where not is_training"
+    later = set(rows(run_sql(shop, held_out)))
     personal = rows(product_recommendations(spark, shop).select("user_id", "product_id"))
     popular = rows(run_sql(shop, most_popular))
     assert Counter(user for user, _ in personal) == Counter(user for user, _ in popular)

@@ -61,8 +61,22 @@ def test_tied_rows_are_spread_over_the_tasks_when_ranked(spark):
     assert _largest_task_share(ordered(data, [], ["value"]).ranked("id").rows, "smaller_rows") < 0.2
 
 
+def test_a_long_run_of_copies_is_thinned_and_no_other_row_is_lost(spark):
+    data = spark.range(9_000).selectExpr("'key' as key", "if(id % 3 = 0, 4000, id) as position")
+    thinned = ordered(data, ["key"], ["position"], thin_copies=True).rows
+    assert rows(thinned) == rows(data.distinct())
+
+
+def test_thousands_of_cuts_give_the_same_result(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        counted = ordered(spark.range(100_000), [], ["id"], thin_copies=True).before(earlier=total(F.lit(1))).rows
+        assert rows(counted.groupBy(F.expr("id = coalesce(earlier, 0)")).count()) == [(True, 100_000)]
+
+
 def test_percent_ranks_equal_the_built_in(spark, rng):
-    records = [(rng.choice(SKEWED_KEYS), rng.choice([0, 0, None, rng.randint(-50, 50)]), rng.random()) for _ in range(500)]
+    records = [
+        (rng.choice(SKEWED_KEYS), rng.choice([0, 0, None, rng.randint(-50, 50)]), rng.random()) for _ in range(500)
+    ]
     data = spark.createDataFrame([*records, *records[:40], ("alone", 1, 0.5)], "key string, a int, b double")
     ranked = with_ranks(data, {"a": Ranking("a"), "a_in_key": Ranking("a", within="key"), "b": Ranking("b")})
     windows = {"a": Window.orderBy("a"), "a_in_key": Window.partitionBy("key").orderBy("a"), "b": Window.orderBy("b")}
@@ -82,7 +96,8 @@ def test_asof_join_equals_a_search(spark, rng, direction, allow_equal):
 
     def closest(key, time):
         found = [at for other, at in right if None not in (key, time, at) and other == key]
-        return min((at for at in found if sign * (at - time) >= (not allow_equal)), key=lambda at: sign * at, default=None)
+        allowed = [at for at in found if sign * (at - time) >= (not allow_equal)]
+        return min(allowed, key=lambda at: sign * at, default=None)
 
     joined = asof_join(
         spark.createDataFrame(left, "key string, asked int"),
@@ -144,10 +159,18 @@ def test_page_rank_equals_the_matrix_iteration(spark, rng, iterations):
     for _ in range(iterations):
         expected = 0.15 / 12 + 0.85 * expected @ transitions
     edges = [(src, dst, int(weight)) for (src, dst), weight in np.ndenumerate(weights) if weight]
-    found = page_rank(spark.range(12).toDF("node"), spark.createDataFrame(edges, "src long, dst long, weight long"), iterations)
+    nodes = spark.range(12).toDF("node")
+    found = page_rank(nodes, spark.createDataFrame(edges, "src long, dst long, weight long"), iterations)
     assert [rank for _, rank in rows(found)] == pytest.approx(expected, rel=1e-12)
 
 
+def test_page_rank_of_a_hub_with_more_edges_than_one_list_holds(spark):
+    spokes = spark.range(1, 5_000).selectExpr("0L as src", "id as dst", "1 as weight")
+    (_, hub), *leaves = rows(page_rank(spark.range(5_000).toDF("node"), spokes, iterations=1))
+    assert hub == pytest.approx((1 - 0.85 / 5_000) / 5_000, rel=1e-12)
+    assert [rank - hub for _, rank in leaves] == pytest.approx([0.85 / 5_000 / 4_999] * 4_999)
+
+
 @pytest.mark.parametrize(("first", "leading"), [(None, []), (0, [(None, 0, 0, True)])])
 def test_gaps_are_filled_with_zeros(spark, first, leading):
     sparse = spark.createDataFrame([(None, 1, 5), (None, 3, 7)], "key string, step int, value int")
@@ -161,7 +184,8 @@ def test_gaps_are_filled_with_zeros(spark, first, leading):
 
 
 def test_lookup_lets_spark_split_a_hot_key_against_an_aggregate(spark):
-    facts = spark.range(0, 200_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) as key", "sha(string(id)) as text")
+    ids = spark.range(0, 200_000, numPartitions=8)
+    facts = ids.selectExpr("if(id % 3 = 0, 0, id) as key", "sha(string(id)) as text")
     tiny_partitions = {
         "spark.sql.shuffle.partitions": "32",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",

@@ -12,34 +12,34 @@ JOBS = all_jobs()
 STATEMENTS = sql_statements()
 
 
-@pytest.fixture(scope="module")
-def awkward_data(tmp_path_factory) -> str:
-    return write_data_folder(tmp_path_factory.mktemp("awkward"), **awkward_shop(seed=1))
-
-
-@pytest.fixture(scope="module")
-def empty_data(tmp_path_factory) -> str:
-    return write_data_folder(tmp_path_factory.mktemp("empty"))
-
-
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_sample_shop(spark, sample_data, name):
-    folder = str(sample_data / "sf0.01")
-    assert_same_rows(JOBS[name](spark, folder), run_sql(folder, STATEMENTS[name]))
+def test_sample_shop(spark, sample_data, side_by_side):
+    data = str(sample_data / "sf0.01")
+    side_by_side(lambda name: assert_same_rows(JOBS[name](spark, data), run_sql(data, STATEMENTS[name])))
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_awkward_shop(spark, awkward_data, name):
-    expected = run_sql(awkward_data, STATEMENTS[name])
-    assert expected.num_rows > 0
-    assert_same_rows(JOBS[name](spark, awkward_data), expected)
+def test_awkward_shop(spark, tmp_path, side_by_side):
+    data = write_data_folder(tmp_path, **awkward_shop(seed=1))
+
+    def check(name: str) -> None:
+        expected = run_sql(data, STATEMENTS[name])
+        assert expected.num_rows > 0
+        assert_same_rows(JOBS[name](spark, data), expected)
+
+    side_by_side(check)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_empty_shop(spark, empty_data, name):
-    result = JOBS[name](spark, empty_data)
-    if name in STATEMENTS:
-        assert_same_rows(result, run_sql(empty_data, STATEMENTS[name]))
-    else:
-        assert result.collect() == []
+def test_empty_shop(spark, tmp_path, side_by_side):
+    data = write_data_folder(tmp_path)
+
+    def check(name: str) -> None:
+        result = JOBS[name](spark, data)
+        if name in STATEMENTS:
+            assert_same_rows(result, run_sql(data, STATEMENTS[name]))
+        else:
+            assert result.collect() == []
+
+    side_by_side(check)

@@ -28,6 +28,7 @@ from tillwise.streaming.views import DAILY_VIEWS, stream_daily_product_views
 from tillwise.streaming.visits import stream_user_visits
 
 STREAMS = {name: job for name, job in all_jobs().items() if job.__module__.startswith("tillwise.streaming.")}
+STATEMENTS = sql_statements()
 FEEDS = ("live_events", "event_messages")
 
 
@@ -53,26 +54,30 @@ def _shop_in_files(folder, seed: int, files: int) -> str:
 
 @pytest.mark.usefixtures("as_on_a_cluster")
 @pytest.mark.parametrize("name", STREAMS)
-def test_many_batches_in_random_order(spark, tmp_path, name):
+def test_many_batches_in_random_order(spark, tmp_path, side_by_side):
     data = _shop_in_files(tmp_path, seed=2, files=3)
     with settings(spark, {BATCH_BYTES_SETTING: "1"}):
-        assert_same_rows(STREAMS[name](spark, data), run_sql(data, sql_statements()[name]))
+        side_by_side(lambda name: assert_same_rows(STREAMS[name](spark, data), run_sql(data, STATEMENTS[name])))
 
 
 @pytest.mark.usefixtures("stop_after_every_commit")
 @pytest.mark.parametrize("name", STREAMS)
-def test_resumes_from_a_stop_after_any_commit(spark, tmp_path, warehouse, name):
+def test_resumes_from_a_stop_after_any_commit(spark, tmp_path, side_by_side):
     data = _shop_in_files(tmp_path / "data", seed=3, files=2)
-    result, stops = None, 0
-    with settings(spark, {BATCH_BYTES_SETTING: "1"}):
+
+    def check(name: str) -> None:
+        result, stops = None, 0
         while result is None:
             try:
-                result = STREAMS[name](spark, data, warehouse.path)
+                result = STREAMS[name](spark, data, str(tmp_path / name))
             except (StreamingQueryException, ConnectionError) as error:
                 stops += 1
                 assert "stopped by the test" in str(error) and stops < 20
-    assert stops >= 2
-    assert_same_rows(result, run_sql(data, sql_statements()[name]))
+        assert stops >= 2
+        assert_same_rows(result, run_sql(data, STATEMENTS[name]))
+
+    with settings(spark, {BATCH_BYTES_SETTING: "1"}):
+        side_by_side(check)
 
 
 def test_invalid_messages_become_dead_letters(spark, tmp_path, warehouse):

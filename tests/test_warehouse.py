@@ -9,10 +9,10 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows
+from tests.support import rows, settings
 from tillwise.functions.measures import sums_of
 from tillwise.sources.filesystem import FileSystem
-from tillwise.sources.merges import accumulate, insert_missing, upsert
+from tillwise.sources.merges import accumulate, consolidate, insert_missing, upsert
 from tillwise.sources.scratch import materialize, materialize_measured, scratch_scope
 from tillwise.sources.warehouse import Step
 
@@ -103,6 +103,21 @@ def test_insert_missing_keeps_stored_rows(table, counts):
     assert rows(table.read([str(MONDAY)])) == [(MONDAY, None, 1), (MONDAY, "a", 2), (MONDAY, "b", 20)]
 
 
+def test_consolidating_rewrites_only_scattered_partitions_and_keeps_progress(table, counts):
+    for batch in range(3):
+        table.append(counts((MONDAY, "b", batch)), Step("stream", batch))
+    before = rows(table.read())
+    assert consolidate(table, min_folders=4) == [str(MONDAY)]
+    assert rows(table.read()) == before and len(table.folders()) == 2 and table.has_taken(Step("stream", 2))
+
+
+def test_scratch_tables_go_to_the_shared_folder_that_the_session_names(spark, tmp_path):
+    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+            files = materialize(spark.range(3)).inputFiles()
+    assert files and all(Path(urlparse(file).path).is_relative_to(tmp_path) for file in files)
+
+
 def test_a_scratch_scope_removes_only_what_was_made_in_it(spark):
     outside = materialize(spark.range(3))
     with scratch_scope(spark):

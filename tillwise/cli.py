@@ -75,7 +75,7 @@ def _refresh(arguments: Namespace) -> None:
     """Update the five report tables from the product and event tables."""
     warehouse = _warehouse(arguments)
     events, products = read_events(warehouse.spark, warehouse.path), read_products(warehouse.spark, warehouse.path)
-    run_models(events, products, warehouse, arguments.full_refresh, arguments.run)
+    run_models(events, products, warehouse, arguments.full_refresh, arguments.run, arguments.lookback_days)
     control_totals(warehouse).show()
 
 
@@ -146,6 +146,7 @@ def _parser() -> ArgumentParser:
 
     refresh = command("refresh", _refresh, stored)
     refresh.add_argument("--full-refresh", action="store_true", help="rebuild the revenue tables from all history")
+    refresh.add_argument("--lookback-days", type=int, help="also recompute so many days before the latest stored one")
     refresh.add_argument("--run", type=int, help="a rising run number; repeating it builds only what is missing")
 
     command("train", _train, stored)

@@ -38,24 +38,29 @@ def _histories(events: DataFrame, first_day: int, origins: Sequence[int], days:
             F.count("*").alias("touches"),
             F.count_if(bought).alias("purchases"),
             F.sum(weight).alias("attention"),
-            F.greatest(F.avg("sale_price"), F.lit(0.0)).alias("price"),
+            F.avg("sale_price").alias("price"),
             sum_or_zero(weight * line_cents(), bought).alias("weighted_cents"),
             sum_or_zero(line_cents(), bought & (age < days)).alias("recent_cents"),
         )
     )
 
 
-def _with_shop(histories: DataFrame, aggregate: str) -> DataFrame:
-    """Add an aggregate over all products. It has one row per origin."""
-    return histories.join(F.broadcast(histories.groupBy("origin").agg(F.expr(aggregate))), "origin")
+def _with_shop(histories: DataFrame, *aggregates: str) -> DataFrame:
+    """Add aggregates over all products. They have one row per origin, which bounds the broadcast."""
+    return histories.join(F.broadcast(histories.groupBy("origin").agg(*map(F.expr, aggregates))), "origin")
 
 
 def _with_daily_cents(histories: DataFrame, first_day: int) -> DataFrame:
-    """Add the revenue to expect per day after the origin."""
-    conversion = f"(purchases + {_PRIOR_PURCHASES}) / (touches + {_PRIOR_PURCHASES} * touches_per_purchase)"
-    demand = _with_shop(histories, "try_divide(sum(touches), sum(purchases)) as touches_per_purchase").withColumn(
-        "demand", F.expr(f"attention * {conversion} * price")
+    """Add the revenue to expect per day after the origin.
+
+    A product that was only ever viewed shows no price. It takes its share at the usual one, or else the products that
+    have already sold would be credited with all future first sales.
+    """
+    compared = _with_shop(
+        histories, "try_divide(sum(touches), sum(purchases)) as touches_per_purchase", "avg(price) as usual_price"
     )
+    conversion = f"(purchases + {_PRIOR_PURCHASES}) / (touches + {_PRIOR_PURCHASES} * touches_per_purchase)"
+    demand = compared.selectExpr("*", f"attention * {conversion} * greatest(coalesce(price, usual_price), 0) as demand")
     priced = _with_shop(demand, "greatest(try_divide(sum(weighted_cents), sum(demand)), 0) as cents_per_demand")
     weighted_days = (1 - F.pow(F.lit(_DAILY_DECAY), F.col("origin") - first_day + 1)) / (1 - _DAILY_DECAY)
     return priced.withColumn("daily_cents", F.expr("demand * cents_per_demand") / weighted_days)

@@ -76,7 +76,9 @@ def score_health(kpis: DataFrame, weights: Weights = STANDARD_WEIGHTS) -> DataFr
 def product_health_score(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild and store the health score of every sold product, and return the highest first."""
     table = Warehouse(spark, warehouse_dir).table("product_health_score")
-    return rebuilt(table, score_health(_read_kpis(spark, data_dir))).orderBy(F.desc("health_score"), "product_id")
+    scores = rebuilt(table, score_health(_read_kpis(spark, data_dir)))
+    # The last key lets the sort spread the copies of a much-repeated catalogue row over several tasks.
+    return scores.orderBy(F.desc("health_score"), "product_id", "_metadata.row_index")
 
 
 def pick_extremes(scores: DataFrame, count: int = 10) -> DataFrame:

@@ -13,7 +13,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.utc import from_micros, start_of_day
+from tillwise.functions.utc import from_micros, start_of_day, utc_date
 from tillwise.plans.replay import DEFAULT_CUTOFFS, Cutoffs, replay
 from tillwise.plans.revenue import daily_revenue_table, hourly_revenue_table, revenue_by_day, revenue_by_hour
 from tillwise.sources.inputs import read_events, stamped_since
@@ -112,11 +112,23 @@ def incremental_drift_audit(
     return audit_drift(stored, events)
 
 
-def update_recent_days(events: DataFrame, table: Table, run: int, lookback_days: int = 3) -> None:
-    """Recompute every day from ``lookback_days`` before the latest stored one; build a missing or empty table."""
-    if table.exists() and (latest_day := _high_water_mark(table, F.col("sale_date"))) is not None:
-        events = stamped_since(events, start_of_day(latest_day - timedelta(days=lookback_days)))
-    upsert(table, revenue_by_day(events).withColumn("last_run", F.lit(run)), ["sale_date"])
+def _within_lookback(events: DataFrame, table: Table, stored_day: Column, lookback_days: int) -> DataFrame:
+    """The events from ``lookback_days`` before the latest stored day on; all if the table is missing or empty."""
+    if table.exists() and (latest_day := _high_water_mark(table, stored_day)) is not None:
+        return stamped_since(events, start_of_day(latest_day - timedelta(days=lookback_days)))
+    return events
+
+
+def update_recent_days(events: DataFrame, table: Table, lookback_days: int = 3, run: int | None = None) -> None:
+    """Recompute every day from ``lookback_days`` before the latest stored one. ``run`` is stored as ``last_run``."""
+    days = revenue_by_day(_within_lookback(events, table, F.col("sale_date"), lookback_days))
+    upsert(table, days if run is None else days.withColumn("last_run", F.lit(run)), ["sale_date"])
+
+
+def update_recent_hours(events: DataFrame, table: Table, lookback_days: int = 3) -> None:
+    """Recompute the hours of every day from ``lookback_days`` before the latest stored one."""
+    hours = revenue_by_hour(_within_lookback(events, table, utc_date("sale_hour"), lookback_days))
+    upsert(table, hours, ["sale_hour"])
 
 
 def daily_revenue_lookback(
@@ -125,5 +137,5 @@ def daily_revenue_lookback(
     """Update daily revenue with a three-day lookback, so that open days and late purchases are corrected."""
     table = daily_revenue_table(Warehouse(spark, warehouse_dir), "daily_revenue_lookback")
     for run, seen in replay(read_events(spark, data_dir), cutoffs):
-        update_recent_days(seen, table, run)
+        update_recent_days(seen, table, run=run)
     return table.read().drop("purchases")

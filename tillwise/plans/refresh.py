@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.measures import sum_or_zero
 from tillwise.plans.health import score_health
-from tillwise.plans.incremental import update_daily_revenue, update_hourly_revenue
+from tillwise.plans.incremental import (
+    update_daily_revenue,
+    update_hourly_revenue,
+    update_recent_days,
+    update_recent_hours,
+)
 from tillwise.plans.kpis import compute_kpis
 from tillwise.plans.replay import DEFAULT_CUTOFFS, Cutoffs, replay
 from tillwise.plans.revenue import daily_revenue_table, hourly_revenue_table
@@ -32,9 +37,17 @@ REPORT_TOTALS = {
 
 
 def run_models(
-    events: DataFrame, products: DataFrame, warehouse: Warehouse, full_refresh: bool = False, run: int | None = None
+    events: DataFrame,
+    products: DataFrame,
+    warehouse: Warehouse,
+    full_refresh: bool = False,
+    run: int | None = None,
+    lookback_days: int | None = None,
 ) -> None:
-    """One run: update both revenue tables, incrementally unless ``full_refresh``, and rebuild the product tables.
+    """One run: update both revenue tables and rebuild the three product tables.
+
+    Revenue is updated from its high-water mark, with a lookback if ``lookback_days`` is given, or from all history
+    with ``full_refresh``.
 
     Models that don't depend on each other run side by side. One that fails keeps its earlier table and skips its
     dependents; the others finish, and the failures are raised together. Calling again with the same ``run``, a number
@@ -52,12 +65,15 @@ def run_models(
         rebuild("product_kpis", lambda: compute_kpis(events, products))
         rebuild("product_health_score", lambda: score_health(warehouse.table("product_kpis").read()))
 
-    chains = [
-        kpis_then_health,
-        lambda: update_daily_revenue(events, daily_revenue_table(warehouse), full_refresh, step),
-        lambda: update_hourly_revenue(events, hourly_revenue_table(warehouse), full_refresh, step),
-        lambda: rebuild("trending_score", lambda: score_trends(daily_views(events), products)),
-    ]
+    chains = [kpis_then_health, lambda: rebuild("trending_score", lambda: score_trends(daily_views(events), products))]
+    days, hours = daily_revenue_table(warehouse), hourly_revenue_table(warehouse)
+    if full_refresh or lookback_days is None:
+        chains.append(lambda: update_daily_revenue(events, days, full_refresh, step))
+        chains.append(lambda: update_hourly_revenue(events, hours, full_refresh, step))
+    else:
+        chains.append(lambda: update_recent_days(events, days, lookback_days))
+        chains.append(lambda: update_recent_hours(events, hours, lookback_days))
+
     with ThreadPoolExecutor(len(chains)) as pool:
         outcomes = [pool.submit(inheritable_thread_target(warehouse.spark)(chain)) for chain in chains]
     if failures := [outcome.exception() for outcome in outcomes if outcome.exception()]:
