@@ -203,6 +203,19 @@ def test_held_out_days_of_each_category(spark, shop):
     assert 0.6 <= holdout.forecast_value.sum() / holdout.actual_revenue.sum() <= 1.6
 
 
+def test_only_steady_sellers_get_a_model_of_their_own(spark, tmp_path):
+    days = [date(2025, 6, 1) + timedelta(days=number) for number in range(58)]
+    sales = [("A", 10.0, days[:28]), ("B", 25.0, days[:28]), ("rare", 5.0, days[:27]), (None, 5.0, days[:28])]
+    events = [
+        event("purchase", str(day), product_id=product_id, sale_price=price)
+        for product_id, price, selling_days in sales
+        for day in selling_days
+    ]
+    result = revenue.steady_seller_forecast(spark, write_data_folder(tmp_path, live_events=events))
+    expected = [(product_id, day, pytest.approx(price)) for product_id, price, _ in sales[:2] for day in days[28:]]
+    assert rows(result.select("product_id", "forecast_date", "forecast_value")) == expected
+
+
 def test_a_product_that_was_only_viewed_takes_its_share_of_the_forecast(spark, tmp_path):
     sold = [event("purchase", "2025-06-01")]
     viewed = [event("product_view", "2025-06-01", product_id="B", sale_price=None)]

@@ -47,7 +47,7 @@ def extend_trend(series: Series, period: int, horizon: int) -> DataFrame:
 
 
 def forecast_baseline_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast 30 days of revenue per category from a linear trend and weekday indices."""
+    """A plain 30-day forecast per category: a straight line times a factor for the weekday."""
     series = category_series(read_events(spark, data_dir), read_products(spark, data_dir))
     return extend_trend(series, period=WEEK_DAYS, horizon=HORIZON_DAYS).select(
         F.expr("series as category"),
@@ -59,7 +59,7 @@ def forecast_baseline_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_baseline_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast a week of hourly revenue from a linear trend and hour-of-day indices."""
+    """A plain one-week forecast for the shop: a straight line times a factor for the hour."""
     series = hourly_series(revenue_by_hour(read_events(spark, data_dir)))
     return extend_trend(series, period=DAY_HOURS, horizon=WEEK_HOURS).select(
         step_hour().alias("forecast_hour"), "trend_value", F.expr("index as hour_index"), "forecast_value"
@@ -100,6 +100,6 @@ def backtest_simple_methods(series: Series, origins: int = 4) -> DataFrame:
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score simple forecasting methods per category over rolling origins, to see what a model has to beat."""
+    """The errors of three naive methods per category over the last four weeks, as the bar for a model."""
     series = category_series(read_events(spark, data_dir), read_products(spark, data_dir))
     return backtest_simple_methods(series).withColumnRenamed("series", "category")

@@ -53,7 +53,10 @@ def decompose(series: Series) -> DataFrame:
 
 
 def revenue_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each category's daily revenue into trend, weekly seasonality and remainder."""
+    """Each category's daily revenue taken apart into trend, weekday effect and the rest.
+
+    The first and last three days have no centred week, and so no trend.
+    """
     return decompose(category_series(read_events(spark, data_dir), read_products(spark, data_dir))).select(
         F.expr("series as category"),
         step_date().alias("sale_date"),
@@ -105,7 +108,10 @@ def find_anomalies(series: Series, level: float = 0.95, max_flagged: float = 0.1
 
 
 def revenue_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag days whose revenue falls outside what the fitted trend and weekly seasonality explain."""
+    """The days on which the shop took much more or less than such a day should.
+
+    Returns every day with its expected revenue and 95% bounds. Less than four weeks of sales give no rows.
+    """
     return find_anomalies(daily_series(revenue_by_day(read_events(spark, data_dir)))).select(
         step_date().alias("sale_date"),
         F.expr("revenue as total_revenue"),

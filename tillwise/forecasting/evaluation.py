@@ -46,13 +46,13 @@ def forecast_holdout(series: Series, space: SearchSpace, steps: int) -> DataFram
 
 
 def forecast_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set the daily model's forecast against actual revenue for the last 30 days, which it has not seen."""
+    """How the daily model would have done on the last 30 days, had it not seen them."""
     compared = forecast_holdout(daily_series(revenue_by_day(read_events(spark, data_dir))), DAILY, HORIZON_DAYS)
     return compared.select(step_date().alias("sale_date"), "*").drop("series", "step")
 
 
 def hourly_forecast_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set the hourly model's forecast against actual revenue for the last week, which it has not seen."""
+    """How the hourly model would have done on the last week, had it not seen it."""
     compared = forecast_holdout(hourly_series(revenue_by_hour(read_events(spark, data_dir))), HOURLY, WEEK_HOURS)
     return compared.select(step_hour().alias("sale_hour"), "*").drop("series", "step")
 
@@ -66,6 +66,9 @@ def backtest_model(series: Series, origins: int = 4) -> DataFrame:
 
 
 def forecast_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the daily model per category over the same rolling origins as the simple methods that it has to beat."""
+    """The daily model's errors per category over the last four weeks, retrained for each.
+
+    They compare directly with those of :func:`tillwise.forecasting.baselines.forecast_backtest`.
+    """
     series = category_series(read_events(spark, data_dir), read_products(spark, data_dir))
     return backtest_model(series).withColumnRenamed("series", "category")

@@ -85,5 +85,8 @@ def forecast_products(events: DataFrame, days: int = 30) -> DataFrame:
 
 
 def product_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast the next 30 days' revenue of every sold product, most of which sell only now and then."""
+    """Each sold product's revenue over the next 30 days, also for those that rarely sell.
+
+    The holdout columns show how the method did on the last 30 days, for the products that had sold before them.
+    """
     return forecast_products(read_events(spark, data_dir))

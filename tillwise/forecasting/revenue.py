@@ -1,4 +1,4 @@
-"""Training, storing and using the revenue models of the shop and of its categories."""
+"""Training, storing and using the revenue models of the shop, its categories and its steady sellers."""
 
 from __future__ import annotations
 
@@ -19,6 +19,7 @@ from tillwise.forecasting.series import (
     category_series,
     daily_series,
     hourly_series,
+    product_series,
     step_date,
     step_hour,
 )
@@ -30,6 +31,7 @@ from tillwise.sources.warehouse import Table, Warehouse, rebuilt
 DAILY_MODEL = "sales_model_daily"
 HOURLY_MODEL = "sales_model_hourly"
 CATEGORY_MODELS = "sales_models_by_category"
+PRODUCT_MODELS = "sales_models_by_product"
 ISSUED_FORECASTS = "issued_daily_forecasts"
 
 _FORECAST = ["forecast_value", "lower_bound", "upper_bound"]
@@ -66,18 +68,24 @@ def _fresh_daily_forecast(data_dir: str, warehouse: Warehouse) -> DataFrame:
 
 
 def daily_revenue_forecast(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Rebuild the daily revenue table, train and store its model, and forecast 30 days with 95% intervals."""
+    """The shop's revenue over the next 30 days, with 95% intervals.
+
+    Rebuilds the daily revenue table and stores the model trained on it. Less than two weeks of sales give no rows.
+    """
     return _fresh_daily_forecast(data_dir, Warehouse(spark, warehouse_dir)).drop(*_COMPONENTS)
 
 
 def daily_forecast_components(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Explain each day of the 30-day forecast as trend, weekday effect and the echo of the latest deviations."""
+    """The 30-day forecast taken apart into trend, weekday and the echo of the latest days."""
     days = _fresh_daily_forecast(data_dir, Warehouse(spark, warehouse_dir))
     return days.select("forecast_date", "forecast_value", *_COMPONENTS)
 
 
 def hourly_revenue_forecast(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Rebuild the hourly revenue table, train and store its model, and forecast the coming week."""
+    """The shop's revenue in each hour of the next week, with 95% intervals.
+
+    Rebuilds the hourly revenue table and stores the model trained on it. Less than two weeks of sales give no rows.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     hourly_revenue(spark, data_dir, warehouse.path)
     train_hourly_model(warehouse)
@@ -101,7 +109,10 @@ def retrain_daily_model(series: Series, warehouse: Warehouse, day: date) -> None
 def forecast_daily_retrain(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, days: int = 3
 ) -> DataFrame:
-    """Retrain as on each of the last ``days`` days, and return the forecasts issued, the newest marked as current."""
+    """Retrain the daily model on each of the last few days, keeping every forecast it issued.
+
+    They show how the outlook changed from day to day. ``is_current`` marks the forecast of the model now stored.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     series = daily_series(daily_revenue(spark, data_dir, warehouse.path)).if_at_least(2 * WEEK_DAYS + days - 1)
     last_day = _DAY_OF_STEP_ZERO + timedelta(days=series.last)
@@ -111,7 +122,10 @@ def forecast_daily_retrain(
 
 
 def category_revenue_forecast(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Train and store one daily model per category, test it on the last 30 days and forecast the next 30."""
+    """Each category's revenue over the next 30 days, from a stored model of its own.
+
+    The ``future`` rows are the forecast. The ``holdout`` rows show how a model without the last 30 days did on them.
+    """
     series = category_series(read_events(spark, data_dir), read_products(spark, data_dir))
     series = series.if_at_least(HORIZON_DAYS + MIN_TRAINING_WEEKS * WEEK_DAYS)
     models = materialize(train(series, DAILY, [series.last - HORIZON_DAYS, series.last]))
@@ -126,12 +140,28 @@ def category_revenue_forecast(spark: SparkSession, data_dir: str, warehouse_dir:
     )
 
 
+def steady_seller_forecast(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, min_selling_days: int = 28
+) -> DataFrame:
+    """Day by day, the next 30 days' revenue of each product that sells often enough for a stored model of its own.
+
+    :mod:`tillwise.forecasting.products` gives a monthly total for these and for all the other products.
+    """
+    series = product_series(read_events(spark, data_dir), min_selling_days)
+    models = rebuilt(Warehouse(spark, warehouse_dir).table(PRODUCT_MODELS), train(series, DAILY))
+    days = forecast(models, HORIZON_DAYS)
+    return days.select(F.expr("series as product_id"), step_date().alias("forecast_date"), *_FORECAST)
+
+
 def _as_columns(array: str, prefix: str, count: int) -> list[Column]:
     return [F.get(array, index).alias(f"{prefix}_{index + 1}") for index in range(count)]
 
 
 def forecast_order_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report every usable ARIMA order and seasonal term per category, with coefficients, fit and the chosen model."""
+    """All the models tried for each category, to see why the chosen one won.
+
+    Returns one row per seasonality and ARIMA order (p, d, q), with its coefficients and its rank by AICc.
+    """
     series = category_series(read_events(spark, data_dir), read_products(spark, data_dir))
     space = replace(DAILY, seasonalities={"none": [], **DAILY.seasonalities})
     most_waves = max(map(len, space.seasonalities.values()))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.measures import is_type, sum_or_zero
@@ -35,10 +35,16 @@ class Series:
     last: int
 
     @classmethod
-    def from_totals(cls, totals: DataFrame) -> Series:
-        """From at most one ``revenue`` per ``series`` and ``step``, with 0 wherever there is none."""
+    def from_totals(cls, totals: DataFrame, min_totals: int = 1) -> Series:
+        """From at most one ``revenue`` per ``series`` and ``step``, with 0 wherever there is none.
+
+        A series with fewer than ``min_totals`` rows is left out, but still counts for the first and the last step.
+        """
         totals, found = materialize_measured(totals, first=F.min("step"), last=F.max("step"))
         first, last = (found["first"], found["last"]) if found["rows"] else (0, -1)
+        if min_totals > 1:
+            counted = totals.withColumn("rows", F.count("*").over(Window.partitionBy("series")))
+            totals = counted.where(F.col("rows") >= min_totals).drop("rows")
         return cls(fill_gaps(totals, ["series"], "step", first, last), first, last)
 
     def if_at_least(self, steps: int) -> Series:
@@ -71,18 +77,26 @@ def hourly_series(hourly_revenue: DataFrame) -> Series:
     return _shop_series(hourly_revenue, period_number("sale_hour", SECONDS_PER_HOUR))
 
 
+def _totals_by(purchases: DataFrame, column: str, step_seconds: int) -> DataFrame:
+    keys = [F.col(column).alias("series"), period_number("event_timestamp", step_seconds).alias("step")]
+    return in_currency(purchases.groupBy(*keys).agg(sum_or_zero(line_cents()).alias("revenue_cents")))
+
+
 def category_series(events: DataFrame, products: DataFrame, step_seconds: int = SECONDS_PER_DAY) -> Series:
     """One series per category with a purchase, null included, all from the shop's first purchase to its last."""
-    totals = (
-        with_category(events.where(is_type(PURCHASE)), products)
-        .groupBy(F.expr("category as series"), period_number("event_timestamp", step_seconds).alias("step"))
-        .agg(sum_or_zero(line_cents()).alias("revenue_cents"))
-    )
-    return Series.from_totals(in_currency(totals))
+    purchases = with_category(events.where(is_type(PURCHASE)), products)
+    return Series.from_totals(_totals_by(purchases, "category", step_seconds))
+
+
+def product_series(events: DataFrame, min_selling_days: int) -> Series:
+    """One daily series per product that sold on at least so many days, from the shop's first purchase to its last."""
+    totals = _totals_by(events.where(is_type(PURCHASE)), "product_id", SECONDS_PER_DAY)
+    series = Series.from_totals(totals, min_selling_days)
+    return replace(series, points=series.points.where("series is not null"))
 
 
 def forecast_frame_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a gap-free hourly revenue series for every category, ready for forecasting."""
+    """Each category's revenue in every hour, as training data; hours without sales are filled with 0."""
     series = category_series(read_events(spark, data_dir), read_products(spark, data_dir), SECONDS_PER_HOUR)
     return series.points.select(
         F.expr("series as category"), step_hour().alias("sale_hour"), F.expr("revenue as total_revenue"), "is_filled"
@@ -103,5 +117,5 @@ def product_frame(events: DataFrame) -> DataFrame:
 
 
 def forecast_frame_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a gap-free daily revenue series for every sold product, ready for forecasting."""
+    """Each sold product's sales on every day, as training data; days without sales are filled with 0."""
     return product_frame(read_events(spark, data_dir))

@@ -22,9 +22,10 @@ _SOURCE_TOTALS = {"products": "regular_price", "live_events": "sale_price"}
 
 
 def raw_files_to_reports(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Load catalogue, history and live messages, build the five report tables, and return all control totals.
+    """Build a whole warehouse from the three raw feeds, through to the report tables.
 
-    Called again after a stop, it skips the loads that finished and resumes the stream from its checkpoint.
+    Returns the control totals of its seven tables. Called again after a stop, it skips the loads that finished and
+    resumes the stream from its checkpoint.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     load_catalog(read_catalog_lines(spark, data_dir), warehouse, load_id=data_dir)

@@ -36,7 +36,11 @@ def load_catalog(lines: DataFrame, warehouse: Warehouse, load_id: str) -> int:
 
 
 def catalog_csv_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Load the catalogue's CSV exports into the typed product table and set bad lines aside."""
+    """Turn the catalogue's CSV lines into typed product rows.
+
+    Returns the product table, repeats included. Lines that don't fit are kept in ``rejected_catalog_lines``, so that
+    their supplier can mend them.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     load_catalog(read_catalog_lines(spark, data_dir), warehouse, load_id=data_dir)
     return product_table(warehouse).read()
@@ -62,7 +66,10 @@ def refresh_catalog(lines: DataFrame, warehouse: Warehouse, load_id: str) -> Dat
 
 
 def catalog_upsert(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Refresh a stored copy of the product table from newer CSV exports."""
+    """Apply newer CSV exports to the catalogue, one winning line per product id.
+
+    A warehouse without a product table starts from the data folder's. Returns the table with each row's ``action``.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     if not product_table(warehouse).exists():
         product_table(warehouse).replace(read_products(spark, data_dir))
@@ -70,7 +77,10 @@ def catalog_upsert(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 
 
 def catalog_csv_export(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Export the product table as CSV files with headers, in place of any earlier export, and read them back."""
+    """Hand the catalogue to other systems as CSV files that lose nothing.
+
+    The export takes the place of the last one. Returns the rows as read back from it, where empty text is null.
+    """
     export = Warehouse(spark, warehouse_dir).export("catalog", CSV_FILES)
     written = export.replace(to_csv_fields(read_products(spark, data_dir)))
     log.info("exported %d products to %s", written.rows, export.folders())

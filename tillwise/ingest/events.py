@@ -46,7 +46,10 @@ def load_history(lines: DataFrame, warehouse: Warehouse, load_id: str) -> int:
 
 
 def event_backfill_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Bulk-load historical events from newline-delimited JSON into the event table, setting bad lines aside."""
+    """Fill the event table from JSON history files, all at once or not at all.
+
+    Returns the table's events, repeats included. Lines that don't fit are kept in ``rejected_event_lines``.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     load_history(read_backfill_lines(spark, data_dir), warehouse, load_id=data_dir)
     return event_table(warehouse).read().select(*WIRE_EVENT.names)
@@ -68,7 +71,11 @@ def merge_history(lines: DataFrame, warehouse: Warehouse, load_id: str) -> int:
 
 
 def backfill_merge_new_events(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Merge a backfill into a stored copy of the event table without adding any event twice, and report per day."""
+    """Add the events of a history that overlaps with what is already stored.
+
+    A warehouse without an event table starts from the data folder's. Returns per day the rows that were there, the rows
+    inserted and the revenue afterwards.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     table = event_table(warehouse)
     before = table.read() if table.exists() else read_events(spark, data_dir).select(*EVENTS.names)
@@ -95,7 +102,10 @@ def collapse_deliveries(events: DataFrame) -> DataFrame:
 
 
 def event_dedup_compaction(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Rewrite the events without repeated deliveries, divided by day, and report what each day lost."""
+    """Store each event once, in one folder per day, in the table ``compacted_events``.
+
+    Returns per day the rows before and after, the events that came repeatedly and the revenue their copies had added.
+    """
     clean = Warehouse(spark, warehouse_dir).table("compacted_events", partition_by=utc_date())
     written = clean.replace_partitions(collapse_deliveries(read_events(spark, data_dir)))
     return in_currency(
@@ -111,7 +121,10 @@ def event_dedup_compaction(spark: SparkSession, data_dir: str, warehouse_dir: st
 
 
 def event_json_export(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Write the stored events as newline-delimited JSON in the wire format, and return each event's line."""
+    """Dump the events as newline-delimited JSON that a loader or a topic can take in again.
+
+    Returns each row's line as ``payload``, with the number of keys in it. Null columns have no key.
+    """
     known_fields = sum(F.isnotnull(name).cast("int") for name in WIRE_EVENT.names)
     lines = read_events(spark, data_dir).select(
         "event_id", encode_event().alias("payload"), known_fields.alias("field_count")
@@ -134,7 +147,10 @@ def count_outcomes(feeds: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def feed_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate both raw JSON feeds against the event schema and count the rejects by reason."""
+    """Dry-run both JSON feeds: how much of each would be rejected, and why.
+
+    Returns one row per feed and outcome, with its share of the feed. Nothing is stored.
+    """
     return count_outcomes(
         {
             "backfill": read_backfill_lines(spark, data_dir).select("line"),

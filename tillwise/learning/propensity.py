@@ -143,7 +143,10 @@ def score_carts(carts: DataFrame, model: DataFrame) -> DataFrame:
 def checkout_propensity(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, training_end: datetime = DEFAULT_TRAINING_END
 ) -> DataFrame:
-    """Learn from events before ``training_end`` which carts get checked out, store the model and score later carts."""
+    """The chance that each recent cart gets checked out, to tell whom a reminder might sway.
+
+    The model learns from the events before ``training_end`` and is stored. Returns the carts opened from then on.
+    """
     carts = materialize(describe_carts(read_events(spark, data_dir), training_end))
     table = Warehouse(spark, warehouse_dir).table("checkout_model")
     model = rebuilt(table, train_checkout_model(carts.where("is_training")))

@@ -101,6 +101,9 @@ def recommend(events: DataFrame, products: DataFrame, count: int = 10) -> DataFr
 def product_recommendations(
     spark: SparkSession, data_dir: str, training_end: datetime = DEFAULT_TRAINING_END
 ) -> DataFrame:
-    """Learn shoppers' tastes from events before ``training_end``, and recommend ten unseen products to each."""
+    """Ten products for each shopper that they haven't looked at but are likely to want.
+
+    Tastes are learnt from the events before ``training_end``.
+    """
     training = read_events(spark, data_dir).where(F.col("event_timestamp") < training_end)
     return recommend(training, read_products(spark, data_dir))

@@ -60,30 +60,31 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
     node_count = max(found["rows"], 1)
     links = materialize(_target_lists(numbered, edges))
 
-    def with_rank(rows: DataFrame, inflow: DataFrame, even_share: float) -> DataFrame:
-        rank = F.expr("coalesce(received, 0)") * damping + even_share
-        return rows.join(inflow, "number", "left").withColumn("rank", rank)
-
-    inflow, even_share = numbered.selectExpr("number", "0D as received").where("false"), 1 / node_count
+    even_share = 1 / node_count
+    ranks = numbered.select("number", F.lit(even_share).alias("rank"))
     for _ in range(iterations):
-        flows = with_rank(links, inflow, even_share).selectExpr("rank", "inline(targets) as (number, share)")
-        received = flows.groupBy("number").agg(F.expr("sum(rank * share) as received"))
-        inflow, found = materialize_measured(received, passed=F.sum("received"))
+        flows = links.join(ranks, "number").selectExpr("rank", "inline(targets) as (number, share)")
+        inflow, found = materialize_measured(
+            flows.groupBy("number").agg(F.expr("sum(rank * share) as received")), passed=F.sum("received")
+        )
         # What did not travel along an edge, by damping or for want of edges, is spread evenly.
         even_share = (1 - damping * (found["passed"] or 0)) / node_count
-    return with_rank(numbered, inflow, even_share).select(*nodes.columns, "rank")
+        ranks = inflow.select("number", (F.col("received") * damping + even_share).alias("rank"))
+    return numbered.join(ranks, "number", "left").select(*nodes.columns, "rank").fillna({"rank": even_share})
 
 
 def _target_lists(numbered: DataFrame, edges: DataFrame) -> DataFrame:
     """The edges as lists of numbered ``targets`` with their shares, so that an iteration joins lists and not edges.
 
-    A node with many edges has many lists, each of about the same bounded length.
+    A node with many edges has many lists, each of about the same bounded length. Every list also sends nothing to its
+    own node, which thus keeps a rank to pass on even if no edge leads to it.
     """
     sources = numbered.selectExpr("node as src", "number", "degree", "outflow")
     targets = numbered.selectExpr("node as dst", "number as target")
+    listed = F.collect_list(F.expr("struct(target, weight / outflow as share)"))
     return (
         lookup(lookup(edges, targets, ["dst"]), sources, ["src"])
         .groupBy("number", F.expr(f"pmod(xxhash64(target), degree div {_TARGETS_PER_ROW} + 1)"))
-        .agg(F.expr("collect_list(struct(target, weight / outflow as share)) as targets"))
+        .agg(F.array_append(listed, F.expr("struct(number as target, 0D as share)")).alias("targets"))
         .select("number", "targets")
     )

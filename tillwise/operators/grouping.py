@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 
 def aggregate_by(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Group and aggregate, for aggregates that hold text or structs and so rule out Spark's hash aggregation."""
+    """Group and aggregate, for aggregates that hold text, structs or sketches and so rule out hash aggregation."""
     return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(*aggregates).drop("_hash")
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.evaluation import computed_once
@@ -14,7 +14,9 @@ from tillwise.sources.scratch import materialize_measured
 MIN_SLICE_ROWS_SETTING = "spark.tillwise.minSliceRows"
 _DEFAULT_MIN_SLICE_ROWS = "250000"
 
+# Slices are hashed to tasks, so it takes several per task, and more per core, to even out the load.
 _SLICES_PER_TASK = 2
+_SLICES_PER_CORE = 8
 _SAMPLES_PER_SLICE = 20
 
 # The columns that slicing adds: the slice's number within its key, and whether the key has more than one.
@@ -29,10 +31,7 @@ def is_on_cut() -> Column:
 
 def slice_large_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int) -> DataFrame | None:
     """The rows, of which there are about ``size``, with their slices; None if no key is large enough to be cut."""
-    spark = rows.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    min_slice_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, _DEFAULT_MIN_SLICE_ROWS))
-    slice_rows = max(min_slice_rows, size // (tasks * _SLICES_PER_TASK))
+    slice_rows = _rows_per_slice(rows.sparkSession, size)
     if size <= slice_rows:
         return None
 
@@ -40,13 +39,22 @@ def slice_large_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     cuts, found = materialize_measured(_choose_cuts(placed, slice_rows), most_cuts=F.max(F.size("_cuts")))
     if not found["rows"]:
         return None
-    # There are about two cuts per task in all, so the size of the cluster bounds this broadcast.
+    # There are a few cuts per task in all, so the size of the cluster bounds this broadcast.
     with_cuts = placed.join(F.broadcast(cuts), "_key", "left")
     return _number_slices(with_cuts, found["most_cuts"]).select(*rows.columns, SLICE, IS_CUT)
 
 
+def _rows_per_slice(spark: SparkSession, size: int) -> int:
+    tasks, cores = int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
+    slices = max(tasks * _SLICES_PER_TASK, cores * _SLICES_PER_CORE)
+    return max(size // slices, int(spark.conf.get(MIN_SLICE_ROWS_SETTING, _DEFAULT_MIN_SLICE_ROWS)))
+
+
 def _choose_cuts(placed: DataFrame, slice_rows: int) -> DataFrame:
-    """For each large key, the sorted positions that lie about ``slice_rows`` apart, judged from a sample."""
+    """For each large key, the sorted positions that lie about ``slice_rows`` apart.
+
+    They are judged from a sample of a fixed number of rows per slice, which doesn't grow with the data.
+    """
     stride = min(_SAMPLES_PER_SLICE, slice_rows)
     return (
         placed.sample(stride / slice_rows, seed=0)

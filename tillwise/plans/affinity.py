@@ -39,7 +39,10 @@ def pair_products(events: DataFrame) -> DataFrame:
 
 
 def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find product pairs that are bought in the same order, with confidence and lift."""
+    """Pairs of products that keep turning up in one order, as candidates for bundles.
+
+    A confidence is the share of one product's orders that hold the other too. A lift above 1 is more than chance.
+    """
     return pair_products(read_events(spark, data_dir))
 
 
@@ -69,7 +72,10 @@ def group_products(events: DataFrame, min_percent: int = 5) -> DataFrame:
 
 
 def bought_together_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group products into families connected by chains of strong bought-together links."""
+    """Families of products that are tied to each other by shared orders.
+
+    Returns each sold product's family, its size and the product's own number of links. One without any stands alone.
+    """
     return group_products(read_events(spark, data_dir))
 
 
@@ -90,5 +96,8 @@ def rank_by_browsing(events: DataFrame, iterations: int = 20) -> DataFrame:
 
 
 def browse_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank products by how much browsing flows to them through shoppers' view-to-view steps."""
+    """Which products browsing leads to, as a PageRank over consecutive views.
+
+    The ranks add up to 1. ``incoming_steps`` counts the views that came straight from another product.
+    """
     return rank_by_browsing(read_events(spark, data_dir))

@@ -55,7 +55,10 @@ def update_touched_hours(events: DataFrame, table: Table, run: int) -> None:
 def hourly_revenue_restatement(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoffs: Cutoffs = DEFAULT_CUTOFFS
 ) -> DataFrame:
-    """Keep hourly revenue exact under any lateness by restating just the hours that new purchases touch."""
+    """Hourly revenue that always equals a full rebuild, at the cost of the new arrivals only.
+
+    Returns the table after a run at each cutoff, with the first and the last run that changed each hour.
+    """
     table = hourly_revenue_table(Warehouse(spark, warehouse_dir), "hourly_revenue_restated")
     for run, seen in replay(read_events(spark, data_dir), cutoffs):
         update_touched_hours(seen, table, run)
@@ -91,7 +94,10 @@ def update_product_figures(events: DataFrame, figures: Table, ledger: Table, run
 def product_kpis_merge(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoffs: Cutoffs = DEFAULT_CUTOFFS
 ) -> DataFrame:
-    """Maintain lifetime product figures by merging each run's new events, without rereading the history."""
+    """Lifetime sales, orders and views per product, at the cost of the new arrivals only.
+
+    Returns the figures after a run at each cutoff, for every product viewed or bought, listed in the catalogue or not.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     figures = warehouse.table("product_figures")
     for run, seen in replay(read_events(spark, data_dir), cutoffs):

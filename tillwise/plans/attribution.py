@@ -96,5 +96,8 @@ def attribute_revenue(events: DataFrame, lookback_hours: int = 168) -> DataFrame
 
 
 def source_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Credit purchase revenue to the sources of the shopper's recent sessions: first touch, last touch and evenly."""
+    """Which traffic sources earned the revenue, under three rules for sharing the credit.
+
+    Each rule hands out the same total. A source that is strong in first touch starts purchases that others finish.
+    """
     return attribute_revenue(read_events(spark, data_dir))

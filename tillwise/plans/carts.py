@@ -39,7 +39,7 @@ def find_abandoned_sessions(events: DataFrame) -> DataFrame:
 
 
 def abandoned_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the sessions that filled a cart and bought nothing, with the value left behind."""
+    """The carts that were never checked out, with their shopper and their worth."""
     return find_abandoned_sessions(read_events(spark, data_dir))
 
 
@@ -69,7 +69,7 @@ def find_recovered_items(events: DataFrame) -> DataFrame:
 
 
 def repeat_after_abandon(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find abandoned cart items that the same shopper came back to buy in a later session."""
+    """The items that shoppers left in a cart and bought on a later visit, and how much later."""
     return find_recovered_items(read_events(spark, data_dir))
 
 
@@ -120,5 +120,8 @@ def find_substitutes(events: DataFrame) -> DataFrame:
 
 
 def stockout_substitutes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn what shoppers put in the cart instead when a product is out of stock, and whether they buy it."""
+    """What shoppers reach for next when they can't have the product they wanted.
+
+    ``share`` is the part of a product's stockouts that ended in this substitute.
+    """
     return find_substitutes(read_events(spark, data_dir))

@@ -43,7 +43,7 @@ def label_tiers(events: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def product_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label each catalogue product with a performance tier from its reviews, next to what it really sold."""
+    """Sort the catalogue into tiers by reviews, and see whether sales bear them out."""
     return label_tiers(read_events(spark, data_dir), read_products(spark, data_dir))
 
 
@@ -64,7 +64,10 @@ def compare_ratings(events: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def review_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the ratings that buyers submit with the rating the catalogue shows."""
+    """Where buyers rate a product better or worse than the catalogue claims.
+
+    ``low_reviews`` are those of one or two stars, and a negative ``rating_gap`` means that the catalogue flatters.
+    """
     return compare_ratings(read_events(spark, data_dir), read_products(spark, data_dir))
 
 
@@ -87,7 +90,10 @@ def measure_add_failures(events: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def out_of_stock_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how often cart adds fail per product, next to the catalogue's stock flag."""
+    """Which products shoppers try and fail to put in the cart.
+
+    Recent failures of a product that is ``in_stock`` suggest that its stock flag is wrong.
+    """
     return measure_add_failures(read_events(spark, data_dir), read_products(spark, data_dir))
 
 
@@ -114,5 +120,8 @@ def find_id_conflicts(events: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def catalog_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List product ids that the catalogue holds more than once, and the revenue that reports therefore overstate."""
+    """The product ids that occur more than once in the catalogue, for cleaning it up.
+
+    ``distinct_rows`` is 1 for plain copies. ``overstated_revenue`` is what a sum over the KPI table counts too much.
+    """
     return find_id_conflicts(read_events(spark, data_dir), read_products(spark, data_dir))

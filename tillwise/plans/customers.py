@@ -48,7 +48,7 @@ def profile_buyers(events: DataFrame) -> DataFrame:
 
 
 def repeat_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each buyer's orders, spending, recency and pace, to tell repeat customers from one-time ones."""
+    """Who buys again: each buyer's orders, spending, rhythm and time since the last order."""
     return profile_buyers(read_events(spark, data_dir))
 
 
@@ -69,5 +69,5 @@ def follow_cohorts(events: DataFrame) -> DataFrame:
 
 
 def repeat_customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow weekly cohorts of first-time buyers through their later purchases."""
+    """Weekly retention of buyers, grouped by the week of their first purchase."""
     return follow_cohorts(read_events(spark, data_dir))

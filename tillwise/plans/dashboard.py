@@ -37,6 +37,6 @@ def build_product_extract(events: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def dashboard_product_extract(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Rebuild and store one wide product table for the dashboard."""
+    """Everything the dashboard shows about a product in one stored table, so that it needs no joins."""
     extract = build_product_extract(read_events(spark, data_dir), read_products(spark, data_dir))
     return rebuilt(Warehouse(spark, warehouse_dir).table("dashboard_products"), extract)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.measures import is_type, ratio
 from tillwise.functions.money import in_currency, line_cents
 from tillwise.functions.utc import utc_date, utc_month, utc_week
+from tillwise.operators.grouping import aggregate_by
 from tillwise.schemas import PURCHASE, VIEW
 from tillwise.sources.inputs import read_events
 
@@ -34,7 +35,7 @@ def estimate_conversion(events: DataFrame) -> DataFrame:
     events = events.where("product_id is not null")
     # Views are counted apart, so that the bulk of the events stays in Spark's fast fixed-width aggregation.
     views = events.where(is_type(VIEW)).groupBy("product_id").agg(F.count("*").alias("views"))
-    sold = events.where(is_type(PURCHASE)).groupBy("product_id").agg(orders.alias("approx_orders"))
+    sold = aggregate_by(events.where(is_type(PURCHASE)), ["product_id"], orders.alias("approx_orders"))
     return sold.join(views, "product_id", "left").select(
         "product_id",
         F.expr("coalesce(views, 0) as views"),
@@ -44,7 +45,7 @@ def estimate_conversion(events: DataFrame) -> DataFrame:
 
 
 def approx_product_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each product's orders and conversion rate without an exact distinct count over all sessions."""
+    """Orders and conversion per product from sketches, to within a few percent."""
     return estimate_conversion(read_events(spark, data_dir))
 
 
@@ -66,7 +67,7 @@ def estimate_active_users(events: DataFrame, spans: Sequence[int] = (1, 7, 28))
 
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate daily, 7-day and 28-day active shoppers for every day."""
+    """Daily, weekly and four-weekly active shoppers from sketches, to within a few percent."""
     return estimate_active_users(read_events(spark, data_dir))
 
 
@@ -86,7 +87,7 @@ def estimate_order_values(events: DataFrame, percentiles: Sequence[int] = (50, 9
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and upper percentiles of order value for each month."""
+    """What a typical, a large and a very large order is worth in each month, from sketches."""
     return estimate_order_values(read_events(spark, data_dir))
 
 
@@ -111,5 +112,5 @@ def estimate_most_viewed(events: DataFrame, min_share: float = 0.0025) -> DataFr
 
 
 def approx_top_viewed_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each week's most viewed products without keeping an exact count for every product."""
+    """The products that draw at least a quarter percent of a week's views, from sketches."""
     return estimate_most_viewed(read_events(spark, data_dir))

@@ -40,7 +40,7 @@ def count_funnel_steps(events: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def funnel_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the viewed, carted and purchased steps of the sales funnel for each category, with step rates."""
+    """Where each category loses shoppers between view, cart and purchase."""
     return count_funnel_steps(read_events(spark, data_dir), read_products(spark, data_dir))
 
 
@@ -90,5 +90,5 @@ def count_ordered_funnel(events: DataFrame) -> DataFrame:
 
 
 def ordered_funnel_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the sessions that view, cart and buy one product in that order, for each traffic source."""
+    """How far each traffic source's sessions get along the path from view to cart to purchase."""
     return count_ordered_funnel(read_events(spark, data_dir))

@@ -74,7 +74,10 @@ def score_health(kpis: DataFrame, weights: Weights = STANDARD_WEIGHTS) -> DataFr
 
 
 def product_health_score(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Rebuild and store the health score of every sold product, and return the highest first."""
+    """One figure from 0 to 100 for how well each sold product does, stored and returned best first.
+
+    Half of it is the product's rank in revenue, 30% its rank in catalogue rating and 20% its rank in low returns.
+    """
     table = Warehouse(spark, warehouse_dir).table("product_health_score")
     scores = rebuilt(table, score_health(_read_kpis(spark, data_dir)))
     # The last key lets the sort spread the copies of a much-repeated catalogue row over several tasks.
@@ -89,7 +92,7 @@ def pick_extremes(scores: DataFrame, count: int = 10) -> DataFrame:
 
 
 def top_bottom_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick the ten best and the ten worst performers by health score."""
+    """The ten healthiest products and the ten that most need attention."""
     return pick_extremes(score_health(_read_kpis(spark, data_dir)))
 
 
@@ -104,7 +107,10 @@ def explain_health(kpis: DataFrame) -> DataFrame:
 
 
 def product_percent_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain each health score by its percent ranks, across the catalogue and within the category."""
+    """The three ranks behind each health score, among all products and within the category.
+
+    They show whether a low score is due to sales, rating or returns, and whether it is usual for such a product.
+    """
     return explain_health(_read_kpis(spark, data_dir))
 
 
@@ -136,7 +142,10 @@ def compare_scenarios(
 
 
 def health_score_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rescore all sold products under other business priorities and show how far each moves."""
+    """How the health ranking would change if growth or quality counted for more.
+
+    Returns each product's score and place under each of :data:`SCENARIOS`. Equal scores share a place.
+    """
     return compare_scenarios(_read_kpis(spark, data_dir))
 
 
@@ -164,5 +173,5 @@ def score_month_ends(events: DataFrame, products: DataFrame, weights: Weights =
 
 
 def health_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recompute every product's health score as of each month's end."""
+    """Each product's health score month by month, from what was known by then."""
     return score_month_ends(read_events(spark, data_dir), read_products(spark, data_dir))

@@ -67,7 +67,10 @@ def daily_revenue_incremental(
     cutoffs: Cutoffs = DEFAULT_CUTOFFS,
     full_refresh: bool = False,
 ) -> DataFrame:
-    """Keep the daily revenue table up to date by adding only the days after its latest stored day."""
+    """Extend the stored daily revenue by high-water mark, the cheapest policy.
+
+    Returns the table after a run at each cutoff. See :func:`update_daily_revenue` for what this policy misses.
+    """
     events = read_events(spark, data_dir)
     return _replay_daily_revenue(events, Warehouse(spark, warehouse_dir), cutoffs, full_refresh).drop("purchases")
 
@@ -79,7 +82,10 @@ def hourly_revenue_incremental(
     cutoffs: Cutoffs = DEFAULT_CUTOFFS,
     full_refresh: bool = False,
 ) -> DataFrame:
-    """Keep the hourly revenue table up to date from the start of its latest stored hour on."""
+    """Extend the stored hourly revenue by high-water mark, redoing its newest hour.
+
+    Returns the table after a run at each cutoff. See :func:`update_hourly_revenue` for what this policy misses.
+    """
     table = hourly_revenue_table(Warehouse(spark, warehouse_dir))
     for run, seen in replay(read_events(spark, data_dir), cutoffs):
         update_hourly_revenue(seen, table, full_refresh, None if full_refresh else Step("run", run))
@@ -106,7 +112,10 @@ def audit_drift(stored: DataFrame, events: DataFrame) -> DataFrame:
 def incremental_drift_audit(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoffs: Cutoffs = DEFAULT_CUTOFFS
 ) -> DataFrame:
-    """Show which days the incremental daily revenue table gets wrong, to decide on a full refresh."""
+    """The days that the high-water mark has left wrong, which tell when a full refresh is due.
+
+    A day is ``missing`` from the table or ``stale`` in it, and comes with its stored and its true revenue.
+    """
     events = read_events(spark, data_dir)
     stored = _replay_daily_revenue(events, Warehouse(spark, warehouse_dir), cutoffs, full_refresh=False)
     return audit_drift(stored, events)
@@ -134,8 +143,24 @@ def update_recent_hours(events: DataFrame, table: Table, lookback_days: int = 3)
 def daily_revenue_lookback(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoffs: Cutoffs = DEFAULT_CUTOFFS
 ) -> DataFrame:
-    """Update daily revenue with a three-day lookback, so that open days and late purchases are corrected."""
+    """Extend the stored daily revenue and redo its last three days, to catch late purchases.
+
+    Returns the table after a run at each cutoff, with the number of the run that last computed each day.
+    """
     table = daily_revenue_table(Warehouse(spark, warehouse_dir), "daily_revenue_lookback")
     for run, seen in replay(read_events(spark, data_dir), cutoffs):
         update_recent_days(seen, table, run=run)
     return table.read().drop("purchases")
+
+
+def hourly_revenue_lookback(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoffs: Cutoffs = DEFAULT_CUTOFFS
+) -> DataFrame:
+    """Extend the stored hourly revenue and redo its last three days, to catch late purchases.
+
+    Returns the table after a run at each cutoff.
+    """
+    table = hourly_revenue_table(Warehouse(spark, warehouse_dir), "hourly_revenue_lookback")
+    for _, seen in replay(read_events(spark, data_dir), cutoffs):
+        update_recent_hours(seen, table)
+    return table.read().drop("purchases")

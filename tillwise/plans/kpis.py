@@ -72,7 +72,10 @@ def compute_kpis(events: DataFrame, products: DataFrame, counts: Sequence[str] =
 
 
 def product_kpis(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Rebuild and store lifetime sales, price, conversion and discount figures for every catalogue product."""
+    """How each catalogue product has sold over its lifetime, recomputed and stored.
+
+    Conversion is buying sessions per view, and discount effectiveness the share of units that were bought on sale.
+    """
     kpis = compute_kpis(read_events(spark, data_dir), read_products(spark, data_dir))
     return rebuilt(Warehouse(spark, warehouse_dir).table("product_kpis"), kpis).drop("returns")
 
@@ -100,5 +103,8 @@ def roll_up_kpis(events: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def kpis_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll the product KPIs up to category and week, for the dashboard's filters."""
+    """Weekly views, orders, revenue, prices and conversion of each category.
+
+    Events of products that the catalogue lacks are left out.
+    """
     return roll_up_kpis(read_events(spark, data_dir), read_products(spark, data_dir))

@@ -35,7 +35,10 @@ def find_price_drops(events: DataFrame) -> DataFrame:
 
 
 def price_drops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect the days on which a product sold for less than on its previous selling day."""
+    """The days on which a product went for less than the last time it sold.
+
+    ``on_sale`` tells whether the new low was a declared discount or an unannounced cut.
+    """
     return find_price_drops(read_events(spark, data_dir))
 
 
@@ -67,7 +70,7 @@ def split_discounted_sales(events: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def discount_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much of each category's units and revenue came from discounted purchases, with a grand total."""
+    """How much each category, and the shop as a whole, depends on discounts for its sales."""
     return split_discounted_sales(read_events(spark, data_dir), read_products(spark, data_dir))
 
 
@@ -96,7 +99,10 @@ def compare_offers(events: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def discount_conversion_lift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for each category whether a discount makes a viewed product more likely to be carted and bought."""
+    """Whether shoppers who see a discount cart and buy more often, per category.
+
+    ``purchase_lift`` is the purchase rate with a discount over that without; above 1 the discount helps.
+    """
     return compare_offers(read_events(spark, data_dir), read_products(spark, data_dir))
 
 
@@ -128,5 +134,5 @@ def band_by_discount(events: DataFrame, products: DataFrame, band_percent: int =
 
 
 def discount_depth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how far below the list price each category sells, and what these discounts cost."""
+    """How far below the list price each category sells, and what that costs."""
     return band_by_discount(read_events(spark, data_dir), read_products(spark, data_dir))

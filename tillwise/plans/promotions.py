@@ -58,7 +58,7 @@ def slice_kpis_by_period(events: DataFrame, products: DataFrame, periods: DataFr
 
 
 def kpis_by_discount_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Slice the product KPIs by discount period and its category, as the dashboard's filters do."""
+    """How each product did during each promotion that covered it."""
     periods = read_discount_periods(spark, data_dir)
     return slice_kpis_by_period(read_events(spark, data_dir), read_products(spark, data_dir), periods)
 
@@ -91,6 +91,9 @@ def measure_uplift(events: DataFrame, products: DataFrame, periods: DataFrame, b
 
 
 def discount_period_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare daily units and revenue in each discount period with the two weeks before it."""
+    """Whether each promotion sold more per day than the fortnight leading up to it.
+
+    An uplift is the ratio of the two, and null unless the fortnight's figure is positive.
+    """
     periods = read_discount_periods(spark, data_dir)
     return measure_uplift(read_events(spark, data_dir), read_products(spark, data_dir), periods)

@@ -58,7 +58,7 @@ def check_quality(events: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the events and catalogue rows that break each rule of the schema, before reports are built on them."""
+    """Twelve checks on the two source tables, to run before trusting the reports."""
     return check_quality(read_events(spark, data_dir), read_products(spark, data_dir))
 
 
@@ -82,7 +82,10 @@ def measure_lateness(events: DataFrame) -> DataFrame:
 
 
 def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how late events arrive each day, to choose lookbacks and spot feed outages."""
+    """How long each day's events took to arrive, which tells how long a lookback must be.
+
+    ``early_events`` were received before their own timestamp, and have negative delays.
+    """
     return measure_lateness(read_events(spark, data_dir))
 
 
@@ -115,5 +118,5 @@ def find_outages(events: DataFrame, late_seconds: int = SECONDS_PER_HOUR, min_la
 
 
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the stretches in which the feed held events back, and the revenue that arrived late."""
+    """The stretches in which the feed held events back, and the revenue that came late."""
     return find_outages(read_events(spark, data_dir))

@@ -95,7 +95,10 @@ def control_totals(warehouse: Warehouse, totals: Mapping[str, str] = REPORT_TOTA
 
 
 def models_full_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Rebuild and store all five report tables from the whole history, and return their control totals."""
+    """Recompute all five report tables from scratch, as after a backfill.
+
+    Returns each table's row count and control total, by which two refreshes can be compared.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     run_models(read_events(spark, data_dir), read_products(spark, data_dir), warehouse, full_refresh=True)
     return control_totals(warehouse)
@@ -108,9 +111,10 @@ def models_scheduled_run(
     cutoffs: Cutoffs = DEFAULT_CUTOFFS,
     full_refresh: bool = False,
 ) -> DataFrame:
-    """Make the hourly transformation run at each cutoff, and return the control totals logged after each run.
+    """Bring all five report tables up to date, as the hourly schedule does.
 
-    Called again after a stop, it skips the runs that are logged and finishes the one that was under way.
+    Returns the control totals that were logged after the run at each cutoff. Called again after a stop, it skips the
+    runs that are logged and finishes the one that was under way.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     products, log = read_products(spark, data_dir), warehouse.table("model_runs")

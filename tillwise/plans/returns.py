@@ -35,7 +35,7 @@ def total_returns(events: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def returns_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report returned items, their value and the return rate for each category."""
+    """How much of what each category sells comes back, in items and in money."""
     return total_returns(read_events(spark, data_dir), read_products(spark, data_dir))
 
 
@@ -57,5 +57,8 @@ def match_returns(events: DataFrame) -> DataFrame:
 
 
 def return_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match each return to the shopper's latest earlier purchase of that product and measure the time between."""
+    """How long shoppers keep an item before they send it back.
+
+    A return for which no purchase is found stays in the result, with nulls.
+    """
     return match_returns(read_events(spark, data_dir))

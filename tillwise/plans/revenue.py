@@ -48,13 +48,13 @@ def hourly_revenue_table(warehouse: Warehouse, name: str = "hourly_revenue") ->
 
 
 def daily_revenue(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Rebuild and store purchase revenue per day from the whole history."""
+    """What the shop took each day, recomputed from all events and stored."""
     table = daily_revenue_table(Warehouse(spark, warehouse_dir))
     return rebuilt(table, revenue_by_day(read_events(spark, data_dir))).drop("purchases")
 
 
 def hourly_revenue(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Rebuild and store purchase revenue per hour from the whole history."""
+    """What the shop took each hour, recomputed from all events and stored."""
     table = hourly_revenue_table(Warehouse(spark, warehouse_dir))
     return rebuilt(table, revenue_by_hour(read_events(spark, data_dir))).drop("purchases")
 
@@ -76,7 +76,10 @@ def net_out_returns(events: DataFrame) -> DataFrame:
 
 
 def net_revenue_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report daily revenue net of returns, with its running total."""
+    """What the shop kept each day after refunds, and in total so far.
+
+    A return counts on its own day and not on that of its purchase, so a day can be negative.
+    """
     return net_out_returns(read_events(spark, data_dir))
 
 
@@ -113,7 +116,11 @@ def build_revenue_cube(events: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precompute revenue, units, orders and buyers for every filter on month, category, source and sale flag."""
+    """Sales totals for every combination of the dashboard's four filters.
+
+    Orders and buyers cannot be added up across cells, so each combination has rows of its own. ``rolled_up`` tells a
+    filter that is left open from one that selects null.
+    """
     return build_revenue_cube(read_events(spark, data_dir), read_products(spark, data_dir))
 
 
@@ -148,5 +155,5 @@ def classify_sellers(events: DataFrame, a_percent: int = 80, b_percent: int = 95
 
 
 def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all products by revenue with their cumulative share, and class them as A, B or C sellers."""
+    """A Pareto analysis: how few products bring in most of the revenue."""
     return classify_sellers(read_events(spark, data_dir))

@@ -36,6 +36,11 @@ DAILY_REVENUE_LOOKBACK = f"""
 select period as sale_date, revenue::double as total_revenue, last_run from after_3
 """
 
+HOURLY_REVENUE_LOOKBACK = f"""
+{_runs(HOUR, f"mark is null or {DAY} >= mark::date - 3")}
+select period as sale_hour, revenue::double as total_revenue from after_3
+"""
+
 INCREMENTAL_DRIFT_AUDIT = f"""
 {DAILY_RUNS}
 select period as sale_date, if(kept.purchases is null, 'missing', 'stale') as status,

@@ -35,7 +35,7 @@ def summarize_sessions(events: DataFrame) -> DataFrame:
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Condense the event table to one row per session: when it ran, what was done and what it earned."""
+    """One row per session with its shopper, source, span, event counts and revenue."""
     return summarize_sessions(read_events(spark, data_dir))
 
 
@@ -62,7 +62,10 @@ def profile_week(events: DataFrame) -> DataFrame:
 
 
 def seasonality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile traffic and revenue by weekday and hour, to show evening peaks and weekend surges."""
+    """When in the week the shop is busy, hour by hour.
+
+    A session counts in every hour that it touches.
+    """
     return profile_week(read_events(spark, data_dir))
 
 
@@ -96,5 +99,5 @@ def compare_sources(events: DataFrame) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare traffic sources by users, sessions, conversion and revenue."""
+    """What each traffic source brings in: shoppers, sessions, orders and money."""
     return compare_sources(read_events(spark, data_dir))

@@ -62,7 +62,10 @@ def score_trends(views: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def trending_score(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Rebuild and store each viewed product's momentum, to find those with a surge in views."""
+    """Which products are being viewed more than usual, recomputed and stored.
+
+    The score is the mean of a product's last 7 days with views over that of its last 28.
+    """
     trends = score_trends(daily_views(read_events(spark, data_dir)), read_products(spark, data_dir))
     return rebuilt(Warehouse(spark, warehouse_dir).table("trending_score"), trends)
 
@@ -81,7 +84,7 @@ def trace_trends(
 
 
 def trending_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each product's views, moving averages and momentum for every day it was viewed."""
+    """The trending score of each product on every day that it was viewed, for charts."""
     return trace_trends(daily_views(read_events(spark, data_dir)), read_products(spark, data_dir))
 
 
@@ -106,5 +109,8 @@ def score_calendar_trends(
 
 
 def trending_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score view momentum as of one common day, so that products nobody views any more don't look hot."""
+    """The trending score as of the shop's latest day, with days without views counted as 0.
+
+    Unlike the stored score, it falls when a product is no longer viewed, and it cannot exceed 4.
+    """
     return score_calendar_trends(read_events(spark, data_dir), read_products(spark, data_dir))

@@ -124,7 +124,10 @@ def close_carts(warehouse: Warehouse) -> None:
 
 
 def stream_cart_abandonment(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Raise an alert for every cart add that isn't followed by a purchase of that product within an hour."""
+    """Live alerts for items that are still not bought an hour after they were carted.
+
+    When the available events are used up, the adds of the last hour are decided too. Returns the alerts that stand.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     drain(watch_carts(stream_events(spark, data_dir), warehouse))
     close_carts(warehouse)

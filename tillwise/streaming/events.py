@@ -41,7 +41,10 @@ def ingest_messages(messages: DataFrame, warehouse: Warehouse, name: str = "mess
 
 
 def event_stream_ingest(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Append the topic's JSON messages to the event table, surviving stops and bad messages."""
+    """Decode live messages into the event table as they come.
+
+    An event is received when its message was published. Invalid messages are kept in ``dead_letters``.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     drain(ingest_messages(stream_event_messages(spark, data_dir), warehouse))
     return event_table(warehouse).read()
@@ -62,7 +65,7 @@ def deduplicate_events(events: DataFrame, warehouse: Warehouse) -> DataStreamWri
 
 
 def stream_event_dedup(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Remove repeated deliveries from the event stream, so that every event is stored exactly once."""
+    """A live copy of the event table in which redeliveries never appear."""
     warehouse = Warehouse(spark, warehouse_dir)
     drain(deduplicate_events(stream_events(spark, data_dir), warehouse))
     return warehouse.table(CLEAN_EVENTS).read()

@@ -65,7 +65,7 @@ def price_alerts(warehouse: Warehouse) -> DataFrame:
 
 
 def stream_price_drop_alerts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Alert from the stream whenever a product is carted or bought at a new lowest price."""
+    """Live alerts for products that go for less than they ever have."""
     warehouse = Warehouse(spark, warehouse_dir)
     drain(watch_prices(stream_events(spark, data_dir), warehouse))
     return price_alerts(warehouse)

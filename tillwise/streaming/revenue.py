@@ -30,7 +30,11 @@ def _revenue_and_purchases() -> list[Column]:
 
 
 def track_hourly_revenue(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Upsert the hours that each batch changes. The state store holds one row per hour."""
+    """Upsert the hours that each batch changes.
+
+    The state store holds one row per hour. Its number of partitions is fixed at the first start, so start this stream
+    with a small ``spark.sql.shuffle.partitions``.
+    """
     hours = (
         events.where(is_type(PURCHASE))
         .groupBy(F.window("event_timestamp", "1 hour"))
@@ -42,7 +46,7 @@ def track_hourly_revenue(events: DataFrame, warehouse: Warehouse) -> DataStreamW
 
 
 def stream_hourly_revenue(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Keep the hourly revenue table current from the event stream."""
+    """Live revenue and purchases per hour, equal to the batch figures at any moment."""
     warehouse = Warehouse(spark, warehouse_dir)
     drain(track_hourly_revenue(stream_events(spark, data_dir), warehouse))
     return warehouse.table(HOURLY_REVENUE).read()
@@ -71,7 +75,7 @@ def track_daily_revenue(messages: DataFrame, warehouse: Warehouse) -> DataStream
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Keep daily revenue current straight from the raw topic messages, counting redelivered purchases once."""
+    """Live revenue and purchases per day from raw messages, unswayed by redeliveries."""
     warehouse = Warehouse(spark, warehouse_dir)
     drain(track_daily_revenue(stream_event_messages(spark, data_dir), warehouse))
     return in_currency(warehouse.table(DAILY_REVENUE).read())
@@ -110,7 +114,7 @@ def track_category_revenue(
 
 
 def stream_category_sliding_revenue(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Show each category's revenue over the past hour, refreshed every 15 minutes."""
+    """Live sales per category in hour-long windows that start every quarter of an hour."""
     warehouse = Warehouse(spark, warehouse_dir)
     drain(track_category_revenue(stream_events(spark, data_dir), read_products(spark, data_dir), warehouse))
     return in_currency(warehouse.table(SLIDING_REVENUE).read())

@@ -29,12 +29,12 @@ def track_daily_views(events: DataFrame, warehouse: Warehouse) -> DataStreamWrit
 
 
 def stream_daily_product_views(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Keep daily view counts per product current from the stream, as input for the trending score."""
+    """Live view counts per product and day, for unknown and null products too."""
     warehouse = Warehouse(spark, warehouse_dir)
     drain(track_daily_views(stream_events(spark, data_dir), warehouse))
     return warehouse.table(DAILY_VIEWS).read()
 
 
 def stream_trending_score(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Score view momentum from the live daily counts, so that a rerun reads only the events that are new."""
+    """The trending score from the live view counts, so that a rerun reads only new events."""
     return score_trends(stream_daily_product_views(spark, data_dir, warehouse_dir), read_products(spark, data_dir))

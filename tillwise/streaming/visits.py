@@ -85,7 +85,10 @@ def track_visits(events: DataFrame, warehouse: Warehouse, gap_seconds: int = 180
 
 
 def stream_user_visits(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Group each shopper's streamed events into visits that end after 30 minutes without activity."""
+    """Live visits per shopper, told apart by pauses of over half an hour and not by session id.
+
+    Returns all visits, including those that may still go on.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     drain(track_visits(stream_events(spark, data_dir), warehouse))
     return in_currency(warehouse.table(USER_VISITS).read())
