@@ -10,9 +10,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.support import settings
 from tillwise.operators.slices import MIN_SLICE_ROWS_SETTING
-from tillwise.session import build_session
+from tillwise.session import build_session, changed_settings
 from tillwise.sources.warehouse import Warehouse
 
 _outcomes: dict[Callable, dict[str, Future]] = {}
@@ -50,7 +49,7 @@ def as_on_a_cluster(spark: SparkSession) -> Iterator[None]:
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }
-    with settings(spark, changes):
+    with changed_settings(spark, changes):
         yield
 
 

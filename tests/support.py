@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -127,19 +126,3 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     got, wanted = sorted(rows(actual), key=_sort_key), sorted(rows(expected), key=_sort_key)
     different = [pair for pair in zip(got, wanted, strict=False) if not all(map(_is_same, *pair))]
     assert len(got) == len(wanted) and not different, f"{len(got)} rows for {len(wanted)}, first: {different[:2]}"
-
-
-@contextmanager
-def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the duration of a block."""
-    earlier = {name: spark.conf.get(name, None) for name in changes}
-    for name, value in changes.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

@@ -13,11 +13,13 @@ from hypothesis import strategies as st
 
 from tests.awkward_shop import awkward_shop
 from tests.support import assert_same_rows, at, event, frame, product, rows, run_sql, write_data_folder
+from tillwise.functions.utc import utc_date
 from tillwise.ingest import sql
 from tillwise.ingest.bootstrap import raw_files_to_reports
 from tillwise.ingest.catalog import catalog_csv_export, catalog_csv_load, catalog_upsert, load_catalog
 from tillwise.ingest.events import (
     backfill_merge_new_events,
+    compact_events,
     event_backfill_load,
     event_dedup_compaction,
     event_json_export,
@@ -248,7 +250,9 @@ def test_a_second_catalog_refresh_changes_no_value(spark, shop, warehouse):
 def test_a_second_compaction_replaces_its_days(spark, shop, warehouse):
     first = event_dedup_compaction(spark, shop, warehouse.path)
     assert_same_rows(event_dedup_compaction(spark, shop, warehouse.path), first)
-    assert warehouse.table("compacted_events").read().count() == sum(row.rows_out for row in first.collect())
+    clean = warehouse.table("compacted_events", partition_by=utc_date())
+    assert clean.read().count() == sum(row.rows_out for row in first.collect())
+    assert rows(compact_events(clean.read(), clean)) == [(row[0], row[2], row[2], 0, 0.0) for row in rows(first)]
 
 
 def test_setting_up_resumes_after_a_stop_without_loading_twice(spark, shop, warehouse, monkeypatch):
@@ -261,7 +265,7 @@ def test_setting_up_resumes_after_a_stop_without_loading_twice(spark, shop, ware
         publish(files, draft, path)
 
     monkeypatch.setattr(FileSystem, "publish", stop_once_per_source_commit)
-    for _ in ("catalogue", "history", "messages"):
+    for _ in ("event table", "product table", "catalogue", "history", "messages"):
         with pytest.raises(Exception, match="stopped by the test"):
             raw_files_to_reports(spark, shop, warehouse.path)
     assert_same_rows(raw_files_to_reports(spark, shop, warehouse.path), run_sql(shop, sql.RAW_FILES_TO_REPORTS))

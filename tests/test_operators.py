@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, rows, settings
+from tests.support import assert_same_rows, rows
 from tillwise.operators.asof import asof_join
 from tillwise.operators.cooccurrence import repeated_pairs
 from tillwise.operators.gaps import fill_gaps
@@ -21,6 +21,7 @@ from tillwise.operators.joins import lookup
 from tillwise.operators.ordered import lowest, nearest, ordered, total
 from tillwise.operators.quantiles import exact_percentiles
 from tillwise.operators.ranking import Ranking, percent_rank, with_ranks
+from tillwise.session import changed_settings
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -46,7 +47,7 @@ def test_folds_equal_a_plain_window(spark, rng, keys, direction):
 
 
 def _largest_task_share(result, column: str) -> float:
-    with settings(result.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with changed_settings(result.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         sizes = [size for _, size in rows(result.groupBy(F.spark_partition_id()).agg(F.count(F.col(column) % 7)))]
     return max(sizes) / sum(sizes)
 
@@ -68,7 +69,7 @@ def test_a_long_run_of_copies_is_thinned_and_no_other_row_is_lost(spark):
 
 
 def test_thousands_of_cuts_give_the_same_result(spark):
-    with settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
         counted = ordered(spark.range(100_000), [], ["id"], thin_copies=True).before(earlier=total(F.lit(1))).rows
         assert rows(counted.groupBy(F.expr("id = coalesce(earlier, 0)")).count()) == [(True, 100_000)]
 
@@ -191,7 +192,7 @@ def test_lookup_lets_spark_split_a_hot_key_against_an_aggregate(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
     }
-    with settings(spark, tiny_partitions):
+    with changed_settings(spark, tiny_partitions):
         joined = lookup(facts, facts.groupBy("key").count(), ["key"])
         assert joined.toArrow().num_rows == 200_000
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()

@@ -2,27 +2,21 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward_shop import awkward_shop
-from tests.support import (
-    add_file,
-    assert_same_rows,
-    at,
-    event,
-    rows,
-    run_sql,
-    settings,
-    sql_statements,
-    write_data_folder,
-)
+from tests.support import add_file, assert_same_rows, at, event, rows, run_sql, sql_statements, write_data_folder
 from tillwise.jobs import all_jobs
+from tillwise.session import SHUFFLE_PARTITIONS, changed_settings, shuffle_partitions
 from tillwise.sources.filesystem import FileSystem
 from tillwise.sources.inputs import BATCH_BYTES_SETTING, stream_events
 from tillwise.streaming.carts import CART_ALERTS, close_carts, watch_carts
 from tillwise.streaming.events import event_stream_ingest
 from tillwise.streaming.prices import stream_price_drop_alerts
+from tillwise.streaming.revenue import HOURLY_REVENUE, stream_hourly_revenue
 from tillwise.streaming.runner import drain
 from tillwise.streaming.views import DAILY_VIEWS, stream_daily_product_views
 from tillwise.streaming.visits import stream_user_visits
@@ -56,7 +50,7 @@ def _shop_in_files(folder, seed: int, files: int) -> str:
 @pytest.mark.parametrize("name", STREAMS)
 def test_many_batches_in_random_order(spark, tmp_path, side_by_side):
     data = _shop_in_files(tmp_path, seed=2, files=3)
-    with settings(spark, {BATCH_BYTES_SETTING: "1"}):
+    with changed_settings(spark, {BATCH_BYTES_SETTING: "1"}):
         side_by_side(lambda name: assert_same_rows(STREAMS[name](spark, data), run_sql(data, STATEMENTS[name])))
 
 
@@ -76,7 +70,7 @@ def test_resumes_from_a_stop_after_any_commit(spark, tmp_path, side_by_side):
         assert stops >= 2
         assert_same_rows(result, run_sql(data, STATEMENTS[name]))
 
-    with settings(spark, {BATCH_BYTES_SETTING: "1"}):
+    with changed_settings(spark, {BATCH_BYTES_SETTING: "1"}):
         side_by_side(check)
 
 
@@ -93,6 +87,14 @@ def test_invalid_messages_become_dead_letters(spark, tmp_path, warehouse):
     ]
 
 
+def test_hourly_state_stays_small_however_many_shuffle_partitions_there_are(spark, tmp_path, warehouse):
+    add_file(tmp_path, "live_events", [event("purchase", "2025-06-01 10:00")])
+    with changed_settings(spark, {SHUFFLE_PARTITIONS: "500"}):
+        assert rows(stream_hourly_revenue(spark, str(tmp_path), warehouse.path)) == [(at("2025-06-01 10:00"), 10.0, 1)]
+        assert shuffle_partitions(spark) == 500
+    assert len(list(Path(warehouse.stream_checkpoint(HOURLY_REVENUE)).glob("state/0/[0-9]*"))) == 4
+
+
 def test_a_late_view_rewrites_only_its_own_day(spark, tmp_path, warehouse):
     add_file(tmp_path, "live_events", [event("product_view", "2025-06-01"), event("product_view", "2025-06-20")])
     stream_daily_product_views(spark, str(tmp_path), warehouse.path)

@@ -9,8 +9,9 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows, settings
+from tests.support import rows
 from tillwise.functions.measures import sums_of
+from tillwise.session import changed_settings
 from tillwise.sources.filesystem import FileSystem
 from tillwise.sources.merges import accumulate, consolidate, insert_missing, upsert
 from tillwise.sources.scratch import materialize, materialize_measured, scratch_scope
@@ -69,6 +70,15 @@ def test_rows_of_another_type_are_refused(table, counts):
         table.append(counts((MONDAY, "b", 1)).drop("n"))
 
 
+def test_a_created_table_is_empty_and_typed_and_never_replaces_one(warehouse, table, counts):
+    fresh = warehouse.table("fresh")
+    for each in (fresh, table):
+        each.create(counts().schema)
+    assert fresh.read().isEmpty() and table.read().count() == 3
+    with pytest.raises(ValueError, match="do not fit"):
+        fresh.append(counts((MONDAY, "b", 1)).drop("n"))
+
+
 def test_a_commit_is_not_published_twice(spark, tmp_path):
     files = FileSystem(spark, str(tmp_path))
     for writer in "ab":
@@ -112,8 +122,8 @@ def test_consolidating_rewrites_only_scattered_partitions_and_keeps_progress(tab
 
 
 def test_scratch_tables_go_to_the_shared_folder_that_the_session_names(spark, tmp_path):
-    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
-        with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+    with changed_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with changed_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
             files = materialize(spark.range(3)).inputFiles()
     assert files and all(Path(urlparse(file).path).is_relative_to(tmp_path) for file in files)
 

@@ -6,17 +6,24 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from tillwise.forecasting.revenue import forecast_days, forecast_hours, train_daily_model, train_hourly_model
+from tillwise.forecasting.revenue import (
+    forecast_days,
+    forecast_hours,
+    retrain_daily_model,
+    stored_daily_series,
+    train_hourly_model,
+)
 from tillwise.ingest.catalog import load_catalog, refresh_catalog
 from tillwise.ingest.events import load_history, merge_history
 from tillwise.jobs import all_jobs, purpose
 from tillwise.plans.refresh import control_totals, run_models
 from tillwise.session import build_session
 from tillwise.sources.feeds import read_csv_exports, read_history_files, stream_kafka_topic, stream_message_files
-from tillwise.sources.inputs import event_table, read_events, read_products
+from tillwise.sources.inputs import create_source_tables, event_table, read_events, read_products
 from tillwise.sources.merges import consolidate
 from tillwise.sources.warehouse import Warehouse
 from tillwise.streaming.events import ingest_messages
@@ -27,6 +34,12 @@ def _warehouse(arguments: Namespace) -> Warehouse:
     return Warehouse(build_session(arguments.master), arguments.warehouse)
 
 
+def _warehouse_to_fill(arguments: Namespace) -> Warehouse:
+    warehouse = _warehouse(arguments)
+    create_source_tables(warehouse)
+    return warehouse
+
+
 def _deliver(result: DataFrame, arguments: Namespace) -> None:
     if arguments.output:
         result.write.parquet(arguments.output)
@@ -36,7 +49,7 @@ def _deliver(result: DataFrame, arguments: Namespace) -> None:
 
 def _load_catalog(arguments: Namespace) -> None:
     """Load catalogue CSV files into the product table."""
-    warehouse = _warehouse(arguments)
+    warehouse = _warehouse_to_fill(arguments)
     lines, load_id = read_csv_exports(warehouse.spark, arguments.path), arguments.load_id or arguments.path
     if arguments.merge:
         refresh_catalog(lines, warehouse, load_id).groupBy("action").count().show()
@@ -46,7 +59,7 @@ def _load_catalog(arguments: Namespace) -> None:
 
 def _load_history(arguments: Namespace) -> None:
     """Load newline-delimited JSON files into the event table."""
-    warehouse = _warehouse(arguments)
+    warehouse = _warehouse_to_fill(arguments)
     lines, load_id = read_history_files(warehouse.spark, arguments.path), arguments.load_id or arguments.path
     load = merge_history if arguments.merge else load_history
     print(f"loaded {load(lines, warehouse, load_id)} events")
@@ -54,7 +67,7 @@ def _load_history(arguments: Namespace) -> None:
 
 def _ingest(arguments: Namespace) -> None:
     """Stream JSON messages from a folder or a Kafka topic into the event table."""
-    warehouse = _warehouse(arguments)
+    warehouse = _warehouse_to_fill(arguments)
     if arguments.kafka:
         messages = stream_kafka_topic(warehouse.spark, arguments.kafka, arguments.source)
     else:
@@ -82,7 +95,7 @@ def _refresh(arguments: Namespace) -> None:
 def _train(arguments: Namespace) -> None:
     """Replace the daily and the hourly model by ones trained on the stored revenue tables."""
     warehouse = _warehouse(arguments)
-    train_daily_model(warehouse)
+    retrain_daily_model(stored_daily_series(warehouse), warehouse, arguments.through)
     train_hourly_model(warehouse)
 
 
@@ -149,7 +162,10 @@ def _parser() -> ArgumentParser:
     refresh.add_argument("--lookback-days", type=int, help="also recompute so many days before the latest stored one")
     refresh.add_argument("--run", type=int, help="a rising run number; repeating it builds only what is missing")
 
-    command("train", _train, stored)
+    train = command("train", _train, stored)
+    train.add_argument("--through", type=date.fromisoformat, help="the daily model's last day; by default yesterday")
+    train.set_defaults(through=datetime.now(UTC).date() - timedelta(days=1))
+
     forecast = command("forecast", _forecast, stored, reporting)
     forecast.add_argument("--hourly", action="store_true", help="use the hourly model instead of the daily one")
     forecast.add_argument("--horizon", type=int, help="how many days or hours; by default 30 days or 168 hours")

@@ -29,7 +29,7 @@ _MODEL_SCHEMA = """
     p int, d int, q int, level double, slope double, cosines array<double>, sines array<double>,
     ar array<double>, ma array<double>, integrated_ar array<double>,
     recent_errors array<double>, recent_shocks array<double>,
-    observations int, variance double, log_likelihood double, aicc double
+    observations int, variance double, variance_growth double, log_likelihood double, aicc double
 """
 
 

@@ -39,6 +39,14 @@ def _fit_arma(values: np.ndarray, p: int, q: int) -> tuple[np.ndarray, np.ndarra
     return ar, ma, np.array(shocks[q:])
 
 
+def _variance_growth(shocks: np.ndarray, season: np.ndarray, variance: float) -> float:
+    """By what share the variance grows per unit of seasonal effect. Busy hours scatter far more than quiet ones."""
+    if variance <= _MIN_VARIANCE:
+        return 0.0
+    (growth,), _ = _solve(season[:, np.newaxis], shocks**2 / variance - 1)
+    return max(growth, 0.0)
+
+
 def fit_orders(
     revenue: np.ndarray, period: int, cycles: Sequence[int], orders: Sequence[Sequence[int]]
 ) -> Iterator[dict]:
@@ -51,6 +59,7 @@ def fit_orders(
     angles = 2 * np.pi * np.outer(time, cycles) / period
     terms, errors = _solve(np.column_stack([np.ones(count), time, np.cos(angles), np.sin(angles)]), revenue)
     cosines, sines = np.split(terms[2:], 2)
+    season = np.cos(angles) @ cosines + np.sin(angles) @ sines
     for p, d, q in orders:
         parameters = len(terms) + p + q + 1
         if count <= parameters + 1 or not (fit := _fit_arma(np.diff(errors, d, prepend=np.zeros(d)), p, q)):
@@ -73,6 +82,7 @@ def fit_orders(
             "recent_shocks": shocks[::-1][:q].tolist(),
             "observations": count,
             "variance": variance * count / (count - parameters + 1),
+            "variance_growth": _variance_growth(shocks, season, variance),
             "log_likelihood": log_likelihood,
             "aicc": -2 * log_likelihood + 2 * parameters * count / (count - parameters - 1),
         }

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from tillwise.forecasting.components import interval_sigmas
 
+# Even the quietest season is taken to have this share of the average variance.
+_MIN_VARIANCE_SHARE = 0.1
+
 
 def _sum(values: Column | str, term: Callable[..., Column]) -> Column:
     """The sum of a function of each element of an array, or of each element and its index."""
@@ -45,7 +48,8 @@ def _standard_error() -> Column:
     """Of a forecast, from the shocks that are still to come and from the uncertainty of trend and season."""
     shocks = _sum(F.expr("slice(responses, -horizon, horizon)"), lambda response: response * response)
     fit = F.expr("(1 + 2 * size(cycles) + 12 * pow(0.5 + reach / observations, 2)) / observations")
-    return F.sqrt(F.col("variance") * (shocks + fit))
+    in_this_season = F.greatest(F.expr("1 + variance_growth * seasonal"), F.lit(_MIN_VARIANCE_SHARE))
+    return F.sqrt(F.col("variance") * (shocks * in_this_season + fit))
 
 
 def forecast(models: DataFrame, horizon: int, level: float = 0.95) -> DataFrame:
@@ -64,14 +68,10 @@ def forecast(models: DataFrame, horizon: int, level: float = 0.95) -> DataFrame:
         models.withColumns({"errors": errors, "responses": responses_to_a_shock})
         .withColumn("horizon", F.expr(f"explode(sequence(1, {horizon}))"))
         .withColumn("reach", damped_steps)
-        .withColumns(
-            {
-                "trend": F.expr("level + slope * reach"),
-                "seasonal": _season(),
-                "short_term": F.expr(f"errors[{horizon} - horizon]"),
-                "margin": interval_sigmas(level) * _standard_error(),
-            }
-        )
+        .withColumn("trend", F.expr("level + slope * reach"))
+        .withColumn("seasonal", _season())
+        .withColumn("short_term", F.expr(f"errors[{horizon} - horizon]"))
+        .withColumn("margin", interval_sigmas(level) * _standard_error())
         .select(
             "series",
             "trained_through",

@@ -39,9 +39,14 @@ _COMPONENTS = ["trend", "seasonal", "short_term"]
 _DAY_OF_STEP_ZERO = date(1970, 1, 1)
 
 
+def stored_daily_series(warehouse: Warehouse) -> Series:
+    """The shop's series, from the stored daily revenue table."""
+    return daily_series(daily_revenue_table(warehouse).read())
+
+
 def train_daily_model(warehouse: Warehouse) -> None:
     """Replace the stored daily model by one trained on the stored daily revenue table."""
-    warehouse.table(DAILY_MODEL).replace(train(daily_series(daily_revenue_table(warehouse).read()), DAILY))
+    warehouse.table(DAILY_MODEL).replace(train(stored_daily_series(warehouse), DAILY))
 
 
 def train_hourly_model(warehouse: Warehouse) -> None:

@@ -8,6 +8,7 @@ from tillwise.ingest.catalog import load_catalog
 from tillwise.ingest.events import load_history
 from tillwise.plans.refresh import REPORT_TOTALS, control_totals, run_models
 from tillwise.sources.inputs import (
+    create_source_tables,
     event_table,
     product_table,
     read_backfill_lines,
@@ -28,6 +29,7 @@ def raw_files_to_reports(spark: SparkSession, data_dir: str, warehouse_dir: str
     resumes the stream from its checkpoint.
     """
     warehouse = Warehouse(spark, warehouse_dir)
+    create_source_tables(warehouse)
     load_catalog(read_catalog_lines(spark, data_dir), warehouse, load_id=data_dir)
     load_history(read_backfill_lines(spark, data_dir), warehouse, load_id=data_dir)
     drain(ingest_messages(stream_event_messages(spark, data_dir), warehouse))

@@ -20,7 +20,7 @@ from tillwise.sources.event_json import JSON_LINES, decode_events, encode_event
 from tillwise.sources.inputs import event_table, read_backfill_lines, read_event_messages, read_events
 from tillwise.sources.merges import absent_from
 from tillwise.sources.scratch import materialize, scratch_scope
-from tillwise.sources.warehouse import Step, Warehouse
+from tillwise.sources.warehouse import Step, Table, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -63,9 +63,8 @@ def merge_history(lines: DataFrame, warehouse: Warehouse, load_id: str) -> int:
     table, step = event_table(warehouse), Step(f"merge {load_id}")
     first_line = F.min_by(F.struct(*WIRE_EVENT.names), "line_id").alias("event")
     with scratch_scope(warehouse.spark), _valid_history(lines, warehouse, step) as valid:
-        offered = aggregate_by(valid, ["event_id"], first_line).select("event.*")
-        new = absent_from(table.read(), materialize(offered), ["event_id"]) if table.exists() else offered
-        inserted = table.append(_received_now(new)).rows
+        offered = materialize(aggregate_by(valid, ["event_id"], first_line).select("event.*"))
+        inserted = table.append(_received_now(absent_from(table.read(), offered, ["event_id"]))).rows
     log.info("inserted %d events into %s", inserted, table.path)
     return inserted
 
@@ -101,13 +100,9 @@ def collapse_deliveries(events: DataFrame) -> DataFrame:
     return events.groupBy(*WIRE_EVENT.names).agg(first_received, F.count("*").alias("deliveries"))
 
 
-def event_dedup_compaction(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Store each event once, in one folder per day, in the table ``compacted_events``.
-
-    Returns per day the rows before and after, the events that came repeatedly and the revenue their copies had added.
-    """
-    clean = Warehouse(spark, warehouse_dir).table("compacted_events", partition_by=utc_date())
-    written = clean.replace_partitions(collapse_deliveries(read_events(spark, data_dir)))
+def compact_events(events: DataFrame, clean: Table) -> DataFrame:
+    """Replace the days that the events cover in a table divided by day, and report on these days as they are stored."""
+    written = clean.replace_partitions(collapse_deliveries(events))
     return in_currency(
         clean.read(written.partitions)
         .groupBy(utc_date().alias("event_date"))
@@ -120,6 +115,15 @@ def event_dedup_compaction(spark: SparkSession, data_dir: str, warehouse_dir: st
     )
 
 
+def event_dedup_compaction(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Store each event once, in one folder per day, in the table ``compacted_events``.
+
+    Returns per day the rows before and after, the events that came repeatedly and the revenue their copies had added.
+    """
+    clean = Warehouse(spark, warehouse_dir).table("compacted_events", partition_by=utc_date())
+    return compact_events(read_events(spark, data_dir), clean)
+
+
 def event_json_export(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Dump the events as newline-delimited JSON that a loader or a topic can take in again.
 

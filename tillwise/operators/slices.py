@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.evaluation import computed_once
+from tillwise.session import shuffle_partitions
 from tillwise.sources.scratch import materialize_measured
 
 # Session setting: slices are not made smaller than this, and inputs up to this size are not sampled at all.
@@ -45,7 +46,7 @@ def slice_large_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 
 def _rows_per_slice(spark: SparkSession, size: int) -> int:
-    tasks, cores = int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
+    tasks, cores = shuffle_partitions(spark), spark.sparkContext.defaultParallelism
     slices = max(tasks * _SLICES_PER_TASK, cores * _SLICES_PER_CORE)
     return max(size // slices, int(spark.conf.get(MIN_SLICE_ROWS_SETTING, _DEFAULT_MIN_SLICE_ROWS)))
 

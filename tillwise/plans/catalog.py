@@ -38,8 +38,9 @@ def label_tiers(events: DataFrame, products: DataFrame) -> DataFrame:
     labelled = lookup(products, _sales(events), ["product_id"], "left").select(
         "product_id", "category", _tier().alias("tier"), F.expr("coalesce(units_sold, 0) as units_sold")
     )
-    five_means = labelled.groupBy("tier").agg(F.avg("units_sold").alias("tier_mean_units"))
-    return lookup(labelled, F.broadcast(five_means), ["tier"])
+    # A window would put each tier in one task. There are only five, which bounds the broadcast.
+    means = labelled.groupBy("tier").agg(F.avg("units_sold").alias("tier_mean_units"))
+    return lookup(labelled, F.broadcast(means), ["tier"])
 
 
 def product_tiers(spark: SparkSession, data_dir: str) -> DataFrame:

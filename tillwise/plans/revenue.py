@@ -11,6 +11,7 @@ from tillwise.functions.utc import utc_date, utc_hour, utc_month
 from tillwise.operators.ordered import ordered, total
 from tillwise.plans.categories import with_category
 from tillwise.schemas import PURCHASE, RETURN
+from tillwise.session import shuffle_partitions
 from tillwise.sources.inputs import read_events, read_products
 from tillwise.sources.scratch import materialize_measured
 from tillwise.sources.warehouse import Table, Warehouse, rebuilt
@@ -98,7 +99,9 @@ def build_revenue_cube(events: DataFrame, products: DataFrame) -> DataFrame:
         )
     )
     sums = sums_of("cents", "units")
-    cells_of_id = filed.groupBy("is_order", "id", *CUBE_DIMENSIONS).agg(*sums).repartition("is_order", "id")
+    cells = filed.groupBy("is_order", "id", *CUBE_DIMENSIONS).agg(*sums)
+    # Giving their number keeps Spark from merging partitions that are about to grow sixteenfold.
+    cells_of_id = cells.repartition(shuffle_partitions(events.sparkSession), "is_order", "id")
     in_subset = {name: F.expr(f"if(rolled_up & {bit} = 0, {name}, null)") for name, bit in CUBE_DIMENSIONS.items()}
     return in_currency(
         cells_of_id.withColumn("rolled_up", F.expr(f"explode(sequence(0, {sum(CUBE_DIMENSIONS.values())}))"))

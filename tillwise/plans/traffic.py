@@ -48,6 +48,7 @@ def profile_week(events: DataFrame) -> DataFrame:
         F.count_if(is_type(PURCHASE)).alias("purchases"),
         _revenue(),
     )
+    # Neither side of this join can have more than 168 rows.
     all_hours = events.sparkSession.range(0, 7 * 24, numPartitions=1).toDF("hour_of_week")
     return in_currency(
         all_hours.join(F.broadcast(busy_hours), "hour_of_week", "left")

@@ -31,6 +31,12 @@ def product_table(warehouse: Warehouse) -> Table:
     return warehouse.table("products")
 
 
+def create_source_tables(warehouse: Warehouse) -> None:
+    """Create the event and the product table, empty, where they are missing. They refuse rows of other types."""
+    event_table(warehouse).create(schemas.EVENTS)
+    product_table(warehouse).create(schemas.PRODUCTS)
+
+
 def _read(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
 

@@ -112,18 +112,30 @@ class Table:
         rows = self.spark.read.load(self._paths(commit, partitions), self._format.name, schema, **options)
         return rows.select(*schema.names)
 
+    def create(self, schema: StructType) -> None:
+        """Create the table without rows, unless it exists."""
+        if not self.exists():
+            self._publish(_Commit(1, schema.jsonValue()))
+
     def replace(self, rows: DataFrame, step: Step | None = None) -> Written:
         """Replace the whole table."""
         return self._write(rows, step, keeps=lambda partition, is_written: False)
 
     def append(self, rows: DataFrame, step: Step | None = None) -> Written:
         """Add rows."""
+        self._check_fit(rows)
         return self._write(rows, step, keeps=lambda partition, is_written: True)
 
     def replace_partitions(self, rows: DataFrame, step: Step | None = None, also: Sequence[str] = ()) -> Written:
         """Replace the partitions that ``rows`` fall into, and empty the other partitions named in ``also``."""
+        self._check_fit(rows)
         return self._write(rows, step, keeps=lambda partition, is_written: not is_written and partition not in also)
 
+    def _check_fit(self, rows: DataFrame) -> None:
+        schema = self._latest().schema
+        if schema and StructType.fromJson(schema).simpleString() != rows.schema.simpleString():
+            raise ValueError(f"rows of type {rows.schema.simpleString()} do not fit the table at {self.path}")
+
     def _write(self, rows: DataFrame, step: Step | None, keeps: Callable[[str, bool], bool]) -> Written:
         base = self._latest()
         if base.includes(step):
@@ -131,16 +143,16 @@ class Table:
         folder = f"write={base.number + 1:08d}-{uuid4().hex}"
         count, written = self._write_files(rows, folder)
         folders = {partition: old for partition, old in base.folders.items() if keeps(partition, partition in written)}
-        if folders and StructType.fromJson(base.schema).simpleString() != rows.schema.simpleString():
-            raise ValueError(f"rows of type {rows.schema.simpleString()} do not fit the table at {self.path}")
         for partition, new in written.items():
             folders[partition] = [*folders.get(partition, []), new]
         progress = {**base.progress, step.writer: step.number} if step else base.progress
-        commit = _Commit(base.number + 1, rows.schema.jsonValue(), folders, progress)
-        draft = f"{self.path}/{folder}/_commit.json"
+        self._publish(_Commit(base.number + 1, rows.schema.jsonValue(), folders, progress))
+        return Written(count, sorted(written))
+
+    def _publish(self, commit: _Commit) -> None:
+        draft = f"{self.path}/_draft-{uuid4().hex}.json"
         self._files.write_text(draft, json.dumps(asdict(commit)))
         self._files.publish(draft, self._commit_path(commit.number))
-        return Written(count, sorted(written))
 
     def _write_files(self, rows: DataFrame, folder: str) -> tuple[int, dict[str, str]]:
         """Write the rows and return their number and the folder of each partition."""

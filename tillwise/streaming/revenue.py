@@ -18,7 +18,7 @@ from tillwise.sources.inputs import read_products, stream_event_messages, stream
 from tillwise.sources.merges import accumulate, not_yet_stored
 from tillwise.sources.scratch import materialize
 from tillwise.sources.warehouse import Step, Warehouse
-from tillwise.streaming.runner import drain, for_each_batch, upsert_updates
+from tillwise.streaming.runner import drain, for_each_batch, start_with_small_state, upsert_updates, wait_for
 
 HOURLY_REVENUE = "live_hourly_revenue"
 DAILY_REVENUE = "live_daily_revenue"
@@ -32,8 +32,7 @@ def _revenue_and_purchases() -> list[Column]:
 def track_hourly_revenue(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Upsert the hours that each batch changes.
 
-    The state store holds one row per hour. Its number of partitions is fixed at the first start, so start this stream
-    with a small ``spark.sql.shuffle.partitions``.
+    The state store holds one row per hour, so start it with :func:`tillwise.streaming.runner.start_with_small_state`.
     """
     hours = (
         events.where(is_type(PURCHASE))
@@ -48,7 +47,8 @@ def track_hourly_revenue(events: DataFrame, warehouse: Warehouse) -> DataStreamW
 def stream_hourly_revenue(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Live revenue and purchases per hour, equal to the batch figures at any moment."""
     warehouse = Warehouse(spark, warehouse_dir)
-    drain(track_hourly_revenue(stream_events(spark, data_dir), warehouse))
+    writer = track_hourly_revenue(stream_events(spark, data_dir), warehouse)
+    wait_for(start_with_small_state(writer.trigger(availableNow=True), spark))
     return warehouse.table(HOURLY_REVENUE).read()
 
 

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillwise.session import SHUFFLE_PARTITIONS, changed_settings
 from tillwise.sources.merges import upsert
 from tillwise.sources.scratch import scratch_scope
 from tillwise.sources.warehouse import Step, Table, Warehouse
@@ -43,10 +44,24 @@ def upsert_updates(
     return for_each_batch(aggregation, warehouse, name, apply).outputMode("update")
 
 
-def drain(writer: DataStreamWriter) -> None:
-    """Process everything that is available now, then stop."""
-    query = writer.trigger(availableNow=True).start()
+def start_with_small_state(writer: DataStreamWriter, spark: SparkSession, partitions: int = 4) -> StreamingQuery:
+    """Start a streaming aggregation whose state is small.
+
+    Spark would give it a state store for every shuffle partition, and commit thousands of them in every batch. A stream
+    takes its own copy of the settings as it starts, so they are changed only for that moment.
+    """
+    with changed_settings(spark, {SHUFFLE_PARTITIONS: str(partitions)}):
+        return writer.start()
+
+
+def wait_for(query: StreamingQuery) -> None:
+    """Wait until the stream ends, and stop it if the wait is interrupted."""
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def drain(writer: DataStreamWriter) -> None:
+    """Process everything that is available now, then stop."""
+    wait_for(writer.trigger(availableNow=True).start())
