@@ -61,6 +61,16 @@ def test_from_raw_files_to_a_forecast(spark, tmp_path, warehouse, tillwise):
     assert "1020.0" in tillwise("run", "discount_effectiveness", warehouse.path)
 
 
+def test_live_tables_follow_a_folder_of_messages(tmp_path, warehouse, tillwise):
+    (tmp_path / "inbox").mkdir()
+    for days in (range(1, 3), range(2, 4)):
+        (tmp_path / "inbox" / f"{days.start}.json").write_text(f"{_purchases(days)}oops\n")
+        for table in ("live_hourly_revenue", "clean_events"):
+            tillwise("watch", warehouse.path, tmp_path / "inbox", table)
+    assert [revenue for _, revenue, _ in rows(warehouse.table("live_hourly_revenue").read())] == [51.0, 102.0, 51.0]
+    assert [row[0] for row in rows(warehouse.table("clean_events").read())] == ["evt-1", "evt-2", "evt-3"]
+
+
 def test_a_job_writes_its_result_but_never_over_an_existing_folder(spark, sample_data, tmp_path, tillwise):
     command = ["run", "funnel_by_category", sample_data / "sf0.001", "--output", tmp_path / "funnel"]
     tillwise(*command)
@@ -69,9 +79,18 @@ def test_a_job_writes_its_result_but_never_over_an_existing_folder(spark, sample
     assert_same_rows(spark.read.parquet(str(tmp_path / "funnel")), run_sql(sample_data / "sf0.001", FUNNEL_BY_CATEGORY))
 
 
-def test_a_job_stores_its_table_in_the_given_warehouse(sample_data, warehouse, tillwise):
-    assert "sale_date" in tillwise("run", "daily_revenue", sample_data / "sf0.001", "--warehouse", warehouse.path)
-    assert warehouse.register_views() == ["daily_revenue"]
+def test_a_job_takes_a_warehouse_and_a_schedule(sample_data, warehouse, tillwise):
+    cutoffs = ["--cutoffs", "2025-03-10", "2025-03-20T00:00+00:00"]
+    tillwise("run", "daily_revenue_lookback", sample_data / "sf0.01", "--warehouse", warehouse.path, *cutoffs)
+    assert warehouse.table_names() == ["daily_revenue_lookback"]
+    assert rows(warehouse.table("daily_revenue_lookback").read())[-1][0] == date(2025, 3, 19)
+    (leftover,) = tillwise("leftovers", warehouse.path).splitlines()
+    assert "write=00000001-" in leftover
+
+
+def test_an_option_that_the_job_lacks_is_refused(sample_data, tillwise):
+    with pytest.raises(SystemExit, match="takes no training_end"):
+        tillwise("run", "daily_revenue", sample_data / "sf0.001", "--training-end", "2025-05-01")
 
 
 def test_every_job_is_listed_with_its_purpose(tillwise):

@@ -121,6 +121,15 @@ def test_consolidating_rewrites_only_scattered_partitions_and_keeps_progress(tab
     assert rows(table.read()) == before and len(table.folders()) == 2 and table.has_taken(Step("stream", 2))
 
 
+def test_leftovers_are_the_replaced_writes_but_not_one_under_way(table, counts):
+    first_write = str(Path(table.folders()[0]).parent)
+    upsert(table, counts((MONDAY, "a", 5)), KEYS)
+    assert table.leftovers() == []
+    upsert(table, counts((TUESDAY, "a", 5)), KEYS)
+    Path(table.path, "write=00000004-unfinished").mkdir()
+    assert table.leftovers() == [first_write]
+
+
 def test_scratch_tables_go_to_the_shared_folder_that_the_session_names(spark, tmp_path):
     with changed_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with changed_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):

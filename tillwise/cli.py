@@ -8,7 +8,8 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from tillwise.forecasting.revenue import (
     forecast_days,
@@ -26,8 +27,25 @@ from tillwise.sources.feeds import read_csv_exports, read_history_files, stream_
 from tillwise.sources.inputs import create_source_tables, event_table, read_events, read_products
 from tillwise.sources.merges import consolidate
 from tillwise.sources.warehouse import Warehouse
-from tillwise.streaming.events import ingest_messages
-from tillwise.streaming.runner import drain
+from tillwise.streaming.carts import CART_ALERTS, watch_carts
+from tillwise.streaming.events import CLEAN_EVENTS, deduplicate_events, events_of, ingest_messages
+from tillwise.streaming.prices import RECORD_LOWS, watch_prices
+from tillwise.streaming.revenue import HOURLY_REVENUE, track_hourly_revenue
+from tillwise.streaming.runner import start_with_small_state, wait_for
+from tillwise.streaming.views import DAILY_VIEWS, track_daily_views
+from tillwise.streaming.visits import USER_VISITS, track_visits
+
+# The live tables that need nothing but events, each with the writer that keeps it.
+_LIVE_TABLES = {
+    CLEAN_EVENTS: deduplicate_events,
+    HOURLY_REVENUE: track_hourly_revenue,
+    DAILY_VIEWS: track_daily_views,
+    USER_VISITS: track_visits,
+    CART_ALERTS: watch_carts,
+    RECORD_LOWS: watch_prices,
+}
+
+_JOB_OPTIONS = ("warehouse_dir", "cutoffs", "training_end")
 
 
 def _warehouse(arguments: Namespace) -> Warehouse:
@@ -65,18 +83,29 @@ def _load_history(arguments: Namespace) -> None:
     print(f"loaded {load(lines, warehouse, load_id)} events")
 
 
+def _messages(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    if arguments.kafka:
+        return stream_kafka_topic(spark, arguments.kafka, arguments.source)
+    return stream_message_files(spark, arguments.source)
+
+
+def _triggered(writer: DataStreamWriter, arguments: Namespace) -> DataStreamWriter:
+    return writer.trigger(processingTime=arguments.every) if arguments.every else writer.trigger(availableNow=True)
+
+
 def _ingest(arguments: Namespace) -> None:
     """Stream JSON messages from a folder or a Kafka topic into the event table."""
     warehouse = _warehouse_to_fill(arguments)
-    if arguments.kafka:
-        messages = stream_kafka_topic(warehouse.spark, arguments.kafka, arguments.source)
-    else:
-        messages = stream_message_files(warehouse.spark, arguments.source)
-    writer = ingest_messages(messages, warehouse, arguments.name)
-    if arguments.every:
-        writer.trigger(processingTime=arguments.every).start().awaitTermination()
-    else:
-        drain(writer)
+    writer = ingest_messages(_messages(warehouse.spark, arguments), warehouse, arguments.name)
+    wait_for(_triggered(writer, arguments).start())
+
+
+def _watch(arguments: Namespace) -> None:
+    """Keep a live table current from the JSON messages of a folder or a Kafka topic."""
+    warehouse = _warehouse(arguments)
+    events = events_of(_messages(warehouse.spark, arguments))
+    writer = _triggered(_LIVE_TABLES[arguments.table](events, warehouse), arguments)
+    wait_for(start_with_small_state(writer, warehouse.spark) if arguments.table == HOURLY_REVENUE else writer.start())
 
 
 def _consolidate(arguments: Namespace) -> None:
@@ -84,6 +113,14 @@ def _consolidate(arguments: Namespace) -> None:
     print(f"rewrote {len(consolidate(event_table(_warehouse(arguments))))} days")
 
 
+def _leftovers(arguments: Namespace) -> None:
+    """List the folders that no table uses any more. They can be deleted once the jobs now running have ended."""
+    warehouse = _warehouse(arguments)
+    for name in warehouse.table_names():
+        for folder in warehouse.table(name).leftovers():
+            print(folder)
+
+
 def _refresh(arguments: Namespace) -> None:
     """Update the five report tables from the product and event tables."""
     warehouse = _warehouse(arguments)
@@ -122,25 +159,41 @@ def _list(arguments: Namespace) -> None:
 def _run(arguments: Namespace) -> None:
     """Run one job over a folder of input tables."""
     job = all_jobs()[arguments.job]
-    stores_tables = "warehouse_dir" in inspect.signature(job).parameters
-    options = {"warehouse_dir": arguments.warehouse} if stores_tables else {}
+    options = {name: getattr(arguments, name) for name in _JOB_OPTIONS if getattr(arguments, name) is not None}
+    if unsupported := sorted(options.keys() - inspect.signature(job).parameters.keys()):
+        raise SystemExit(f"the job {arguments.job} takes no {' or '.join(unsupported)}")
     _deliver(job(build_session(arguments.master), arguments.data, **options), arguments)
 
 
-def _parser() -> ArgumentParser:
-    parser = ArgumentParser("tillwise", description="Ingest, reporting and forecasting for an online shop's events.")
-    parser.add_argument("--master", help="the Spark master, unless spark-submit names it")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+def _instant(text: str) -> datetime:
+    """An ISO-8601 time, which is in UTC unless it names a zone."""
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
+
 
-    stored = ArgumentParser(add_help=False)
+def _shared_arguments() -> tuple[ArgumentParser, ...]:
+    """The arguments of all commands that use stored tables, load files, read a stream and give a report."""
+    stored, loading, streaming, reporting = (ArgumentParser(add_help=False) for _ in range(4))
     stored.add_argument("warehouse", help="the folder of stored tables")
-    loading = ArgumentParser(add_help=False)
+
     loading.add_argument("path", help="a file, a folder or a pattern")
     loading.add_argument("--merge", action="store_true", help="merge by id instead of appending")
     loading.add_argument("--load-id", help="a load is made once per id; by default the path")
-    reporting = ArgumentParser(add_help=False)
+
+    streaming.add_argument("source", help="a folder, or with --kafka a topic")
+    streaming.add_argument("--kafka", metavar="SERVERS", help="the Kafka bootstrap servers")
+    streaming.add_argument("--every", metavar="INTERVAL", help="keep running, such as every '5 minutes'")
+
     reporting.add_argument("--output", help="a new folder to write the whole result to, as Parquet")
     reporting.add_argument("--rows", type=int, default=30, help="how many rows to print otherwise")
+    return stored, loading, streaming, reporting
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser("tillwise", description="Ingest, reporting and forecasting for an online shop's events.")
+    parser.add_argument("--master", help="the Spark master, unless spark-submit names it")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    stored, loading, streaming, reporting = _shared_arguments()
 
     def command(name: str, action: Callable[[Namespace], None], *shared: ArgumentParser) -> ArgumentParser:
         subparser = commands.add_parser(name, parents=shared, help=purpose(action), description=purpose(action))
@@ -150,12 +203,12 @@ def _parser() -> ArgumentParser:
     command("load-catalog", _load_catalog, stored, loading)
     command("load-history", _load_history, stored, loading)
 
-    ingest = command("ingest", _ingest, stored)
-    ingest.add_argument("source", help="a folder, or with --kafka a topic")
-    ingest.add_argument("--kafka", metavar="SERVERS", help="the Kafka bootstrap servers")
+    ingest = command("ingest", _ingest, stored, streaming)
     ingest.add_argument("--name", default="message_ingest", help="under which progress is kept; one per source")
-    ingest.add_argument("--every", metavar="INTERVAL", help="keep running, as with '5 minutes', instead of catching up")
+    command("watch", _watch, stored, streaming).add_argument("table", choices=_LIVE_TABLES)
+
     command("consolidate", _consolidate, stored)
+    command("leftovers", _leftovers, stored)
 
     refresh = command("refresh", _refresh, stored)
     refresh.add_argument("--full-refresh", action="store_true", help="rebuild the revenue tables from all history")
@@ -176,7 +229,9 @@ def _parser() -> ArgumentParser:
     run = command("run", _run, reporting)
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("data", help="a folder of input tables, or a warehouse")
-    run.add_argument("--warehouse", help="where the job keeps the tables it stores; by default they are temporary")
+    run.add_argument("--warehouse", dest="warehouse_dir", help="where the job stores tables; by default, temporarily")
+    run.add_argument("--cutoffs", type=_instant, nargs="+", help="the times of the runs that the job replays")
+    run.add_argument("--training-end", type=_instant, help="the job's model learns from the events before this time")
     return parser
 
 

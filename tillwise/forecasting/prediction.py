@@ -55,7 +55,7 @@ def _standard_error() -> Column:
 def forecast(models: DataFrame, horizon: int, level: float = 0.95) -> DataFrame:
     """For each model and each of the next ``horizon`` steps, ``forecast_value``, ``lower_bound`` and ``upper_bound``.
 
-    The value is the sum of ``trend``, ``seasonal`` and ``short_term``, the fading effect of the latest deviations,
+    The value is the sum of ``trend``, ``seasonal`` and ``short_term``, what remains of the latest deviations,
     except that a series which was never negative is not forecast to be.
     """
     errors = _continued(

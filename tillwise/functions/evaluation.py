@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 
 def computed_once(value: Column) -> Column:
-    """The value, for use in ``withColumn``, in a form that later filters refer to instead of computing it again.
+    """The value, for use in ``withColumn``, in a form that later steps refer to instead of computing it again.
 
-    Spark pushes a filter below a projection by copying the projected expression into it, however costly that is. It
-    cannot do so with the output of a generator, here one of a single element.
+    Spark copies a projected expression into the filters and lambdas that use it, however costly that is. It cannot do
+    so with the output of a generator, here one of a single element.
     """
     return F.explode(F.array(value))

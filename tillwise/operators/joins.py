@@ -19,7 +19,7 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     Text keys are led by their hash, for the reason given in :mod:`tillwise.operators.grouping`.
     """
     other = {key: f"_lookup_{key}" for key in keys}
-    conditions = [f"{key} <=> {other[key]}" for key in keys]
+    conditions = [F.col(key).eqNullSafe(F.col(other[key])) for key in keys]
     if texts := [key for key in keys if (key, "string") in rows.dtypes and (key, "string") in per_key.dtypes]:
-        conditions.insert(0, f"xxhash64({', '.join(texts)}) = xxhash64({', '.join(other[key] for key in texts)})")
-    return rows.join(per_key.withColumnsRenamed(other), F.expr(" and ".join(conditions)), how).drop(*other.values())
+        conditions.insert(0, F.xxhash64(*texts) == F.xxhash64(*[other[key] for key in texts]))
+    return rows.join(per_key.withColumnsRenamed(other), conditions, how).drop(*other.values())

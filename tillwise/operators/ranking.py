@@ -19,6 +19,13 @@ class Ranking(NamedTuple):
     within: str | None = None
 
 
+def _entry(index: int, ranking: Ranking) -> Column:
+    """A row's entry in one ranking, in a type that all rankings share."""
+    group = F.lit(None) if ranking.within is None else F.col(ranking.within)
+    value = F.col(ranking.by).cast("double")
+    return F.struct(F.lit(index).alias("_ranking"), group.cast("string").alias("_group"), value.alias("_value"))
+
+
 def with_ranks(rows: DataFrame, rankings: Mapping[str, Ranking]) -> DataFrame:
     """Add two counts per ranking: ``<name>_smaller``, the rows with a smaller value, and ``<name>_rows``, all of them.
 
@@ -26,11 +33,8 @@ def with_ranks(rows: DataFrame, rankings: Mapping[str, Ranking]) -> DataFrame:
     shuffles however many rankings there are.
     """
     numbered, found = materialize_measured(rows.withColumn("_row", F.monotonically_increasing_id()))
-    entries = ", ".join(
-        f"struct({index} as _ranking, string({ranking.within or 'null'}) as _group, double({ranking.by}) as _value)"
-        for index, ranking in enumerate(rankings.values())
-    )
-    entered = numbered.selectExpr("*", f"inline(array({entries}))")
+    entries = [_entry(index, ranking) for index, ranking in enumerate(rankings.values())]
+    entered = numbered.select("*", F.inline(F.array(*entries)))
     by_value = ordered(entered, ["_ranking", "_group"], ["_value"], size=found["rows"] * len(rankings))
     counts = [
         F.expr(f"max({count}) filter (where _ranking = {index}) as {name}_{suffix}")

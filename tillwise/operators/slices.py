@@ -57,12 +57,14 @@ def _choose_cuts(placed: DataFrame, slice_rows: int) -> DataFrame:
     They are judged from a sample of a fixed number of rows per slice, which doesn't grow with the data.
     """
     stride = min(_SAMPLES_PER_SLICE, slice_rows)
+    # Repeats are found among neighbours, because array_distinct compares every struct with every other.
     return (
         placed.sample(stride / slice_rows, seed=0)
         .groupBy("_key")
         .agg(F.sort_array(F.collect_list("_position")).alias("sample"))
         .where(F.size("sample") > stride)
-        .selectExpr("_key", f"array_distinct(filter(sample, (position, i) -> i > 0 and i % {stride} = 0)) as _cuts")
+        .withColumn("marks", computed_once(F.expr(f"filter(sample, (position, i) -> i > 0 and i % {stride} = 0)")))
+        .selectExpr("_key", "filter(marks, (position, i) -> not position <=> get(marks, i - 1)) as _cuts")
     )
 
 

@@ -85,6 +85,7 @@ def hourly_revenue_incremental(
     """Extend the stored hourly revenue by high-water mark, redoing its newest hour.
 
     Returns the table after a run at each cutoff. See :func:`update_hourly_revenue` for what this policy misses.
+    Called again, it skips the runs that have finished.
     """
     table = hourly_revenue_table(Warehouse(spark, warehouse_dir))
     for run, seen in replay(read_events(spark, data_dir), cutoffs):

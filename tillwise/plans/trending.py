@@ -1,7 +1,8 @@
 """View momentum: a product's recent daily views against its longer average. Above 1 means trending up.
 
-Views are counted per product and day first, so every window below sees at most one row per calendar day. The averages
-are named after their usual lengths, 7 and 28 days, whatever lengths are asked for.
+Views are counted per product and day first, so every window below sees at most one row per calendar day. One shuffle by
+product then serves the window, the aggregation after it and the join with the catalogue. The averages are named after
+their usual lengths, 7 and 28 days, whatever lengths are asked for.
 """
 
 from __future__ import annotations

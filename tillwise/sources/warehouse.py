@@ -66,6 +66,10 @@ class _Commit:
         return step is not None and step.writer in self.progress and step.number <= self.progress[step.writer]
 
 
+def _write_prefix(commit_number: int) -> str:
+    return f"write={commit_number:08d}-"
+
+
 class Table:
     """A stored table. ``partition_by`` is a non-null date computed from its columns, the unit that merges rewrite."""
 
@@ -95,9 +99,17 @@ class Table:
         return step is not None and self._latest().includes(step)
 
     def folders(self) -> list[str]:
-        """The folders whose files make up the table. Any other is left over, and only earlier readers still need it."""
+        """The folders whose files make up the table, for readers other than this library."""
         return self._paths(self._latest(), None)
 
+    def leftovers(self) -> list[str]:
+        """The folders of replaced and failed writes, which only readers that started earlier can still need."""
+        commit = self._latest()
+        in_use = {folder.partition("/")[0] for folders in commit.folders.values() for folder in folders}
+        writes = [name for name in self._files.names(self.path) if name.startswith("write=")]
+        finished = [name for name in writes if name < _write_prefix(commit.number + 1)]
+        return [f"{self.path}/{name}" for name in finished if name not in in_use]
+
     def read(self, partitions: Iterable[str] | None = None, with_date: bool = False) -> DataFrame:
         """The current rows, optionally of some partitions only. Later writes don't affect the DataFrame.
 
@@ -140,7 +152,7 @@ class Table:
         base = self._latest()
         if base.includes(step):
             return Written()
-        folder = f"write={base.number + 1:08d}-{uuid4().hex}"
+        folder = _write_prefix(base.number + 1) + uuid4().hex
         count, written = self._write_files(rows, folder)
         folders = {partition: old for partition, old in base.folders.items() if keeps(partition, partition in written)}
         for partition, new in written.items():
@@ -195,7 +207,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
-        self.path = path or scratch_folder(spark).path
+        self.path = path.removesuffix("/") if path else scratch_folder(spark).path
 
     def table(self, name: str, partition_by: Column | None = None, file_format: FileFormat = PARQUET) -> Table:
         return Table(self.spark, f"{self.path}/{name}", partition_by, file_format)
@@ -207,12 +219,13 @@ class Warehouse:
     def stream_checkpoint(self, name: str) -> str:
         return f"{self.path}/_streams/{name}"
 
-    def register_views(self) -> list[str]:
-        """Make every table, as it stands now, a temporary view for ``spark.sql``, and return their names."""
-        names = [name for name in FileSystem(self.spark, self.path).names(self.path) if self.table(name).exists()]
-        for name in names:
+    def table_names(self) -> list[str]:
+        return [name for name in FileSystem(self.spark, self.path).names(self.path) if self.table(name).exists()]
+
+    def register_views(self) -> None:
+        """Make every table, as it stands now, a temporary view for ``spark.sql``."""
+        for name in self.table_names():
             self.table(name).read().createOrReplaceTempView(name)
-        return names
 
 
 def rebuilt(table: Table, rows: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep stored tables current.
 
-Events can arrive days late and still have to count, so no job sets a watermark. State that only grows with the
-calendar lives in Spark's state store. State that grows with the traffic lives in date-partitioned tables, of which a
+Events can arrive days late and still have to count, so no job sets a watermark. Spark's state store could then
+never drop anything, and so holds only the hourly totals. All other state lives in date-partitioned tables, of which a
 micro-batch rewrites only the partitions it changes.
 
 Each job comes as a function that returns a ready ``DataStreamWriter``, to be started with any trigger, and an entry
