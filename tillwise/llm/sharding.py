@@ -24,6 +24,9 @@ LOADS = ["bytes", "tokens", "rows"]
 # How much an imbalance in each load counts where they cannot all be even.
 DEFAULT_PRIORITIES = (16.0, 4.0, 1.0)
 
+# A shard may exceed its share of the bytes by this part, to even out tokens and rows.
+_BYTES_TOLERANCE = 0.005
+
 _ID_BYTES = 8
 
 # The copies of a text are counted and numbered in this many cells, so that no task handles all of a large group.
@@ -135,8 +138,9 @@ def _place_greedily(loads: np.ndarray, residual: np.ndarray, priorities: np.ndar
     If none has, it is the one with the most bytes left. ``residual`` is used up on the way.
     """
     chosen, free_bytes = np.empty(len(loads), np.int32), residual[:, 0]
+    tolerance = _BYTES_TOLERANCE * free_bytes.mean()
     for index, (load, weighted) in enumerate(zip(loads, loads * priorities, strict=True)):
-        fits = free_bytes >= min(load[0], free_bytes.max())
+        fits = free_bytes >= min(load[0] - tolerance, free_bytes.max())
         chosen[index] = shard = np.where(fits, residual @ weighted, -np.inf).argmax()
         residual[shard] -= load
     return chosen
