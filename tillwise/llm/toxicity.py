@@ -161,7 +161,7 @@ def _choose_terms(candidates: Sequence[tuple[str, int, list[tuple[int, str]]]])
             heapq.heappush(queue, current)
         else:
             chosen.append(term)
-            matches.update({doc_id for doc_id, word in uses if (doc_id, word) not in covered})
+            matches.update(doc_id for doc_id, word in uses if (doc_id, word) not in covered)
             covered.update(uses)
     return sorted(chosen)
 
