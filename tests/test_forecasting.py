@@ -100,6 +100,14 @@ def test_a_backtest_is_surprised_only_by_what_follows_its_origins(spark):
     ]
 
 
+def test_all_of_many_glaring_days_are_flagged(spark):
+    rng = np.random.default_rng(3)
+    values, glaring = 1000 + rng.normal(0, 20, 100), np.arange(18) * 5 + 2
+    values[glaring] += np.linspace(800, 4000, 18)
+    flagged = {step for (step,) in rows(find_anomalies(_series(spark, shop=values)).where("is_anomaly").select("step"))}
+    assert set(glaring) <= flagged and len(flagged) <= 20
+
+
 def test_an_outage_and_a_surge_are_the_only_anomalies_of_a_regular_series(spark):
     values = 100 + WEEKLY_SHAPE[np.arange(56) % 7]
     values[[10, 40]] = 0, 900
@@ -147,8 +155,9 @@ def test_odd_rows_give_finite_forecasts(spark, tmp_path):
 def test_the_search_chooses_the_lowest_aicc_per_category(spark, sample_data):
     candidates = revenue.forecast_order_search(spark, str(sample_data / "sf0.01")).toPandas()
     for _, fits in candidates.groupby("category", dropna=False):
-        assert fits.seasonality.nunique() == 4 and not fits.duplicated(["seasonality", "p", "d", "q"]).any()
+        assert len(fits) == 72 and not fits.duplicated(["seasonality", "p", "d", "q"]).any()
         assert list(fits[fits.is_chosen].aicc) == [fits.aicc.min()]
+    assert (candidates.aicc.notna() == (candidates.status == "usable")).all() and "unstable" in set(candidates.status)
     assert (candidates[["ar_1", "ar_2"]].count(axis=1) == candidates.p).all()
 
 

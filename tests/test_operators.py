@@ -62,15 +62,14 @@ def test_tied_rows_are_spread_over_the_tasks_when_ranked(spark):
     assert _largest_task_share(ordered(data, [], ["value"]).ranked("id").rows, "smaller_rows") < 0.2
 
 
-def test_a_long_run_of_copies_is_thinned_and_no_other_row_is_lost(spark):
+def test_a_long_run_of_copies_loses_no_row(spark):
     data = spark.range(9_000).selectExpr("'key' as key", "if(id % 3 = 0, 4000, id) as position")
-    thinned = ordered(data, ["key"], ["position"], thin_copies=True).rows
-    assert rows(thinned) == rows(data.distinct())
+    assert rows(ordered(data, ["key"], ["position"]).rows) == rows(data)
 
 
 def test_thousands_of_cuts_give_the_same_result(spark):
     with changed_settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
-        counted = ordered(spark.range(100_000), [], ["id"], thin_copies=True).before(earlier=total(F.lit(1))).rows
+        counted = ordered(spark.range(100_000), [], ["id"]).before(earlier=total(F.lit(1))).rows
         assert rows(counted.groupBy(F.expr("id = coalesce(earlier, 0)")).count()) == [(True, 100_000)]
 
 

@@ -14,6 +14,7 @@ from itertools import product
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillwise.forecasting import least_squares
 from tillwise.forecasting.components import flatten_spikes
@@ -29,7 +30,7 @@ _MODEL_SCHEMA = """
     p int, d int, q int, level double, slope double, cosines array<double>, sines array<double>,
     ar array<double>, ma array<double>, integrated_ar array<double>,
     recent_errors array<double>, recent_shocks array<double>,
-    observations int, variance double, variance_growth double, log_likelihood double, aicc double
+    observations int, variance double, variance_growth double, log_likelihood double, aicc double, status string
 """
 
 
@@ -81,7 +82,7 @@ def _histories(series: Series, period: int, origins: Sequence[int]) -> DataFrame
 
 
 def fit_candidates(series: Series, space: SearchSpace, origins: Sequence[int] | None = None) -> DataFrame:
-    """Every usable fit of every series, with its ``rank`` by AICc; rank 1 is the chosen model.
+    """Every candidate of every series with its ``status``. Usable ones have a ``rank`` by AICc, and 1 is chosen.
 
     A series is fitted through each of the steps ``origins``, by default its last, and never sees what follows.
     """
@@ -97,11 +98,13 @@ def fit_candidates(series: Series, space: SearchSpace, origins: Sequence[int] |
     # The fits are tiny in bytes but not in work, so they are spread by count rather than left to be coalesced.
     spread = grid.repartition(grid.sparkSession.sparkContext.defaultParallelism, *_HISTORY, "seasonality", "d")
     arma_orders = list(product(range(space.max_p + 1), range(space.max_q + 1)))
-    fits = spread.mapInPandas(partial(least_squares.fit_batches, arma_orders=arma_orders), _MODEL_SCHEMA)
-    best_first = Window.partitionBy(*_HISTORY).orderBy("aicc", "d", "p", "q", "seasonality")
-    return fits.withColumns({"damping": F.lit(space.damping), "rank": F.row_number().over(best_first)})
+    schema = StructType.fromDDL(_MODEL_SCHEMA)
+    fits = spread.mapInPandas(partial(least_squares.fit_batches, arma_orders=arma_orders, columns=schema.names), schema)
+    best_first = Window.partitionBy(*_HISTORY).orderBy(F.asc_nulls_last("aicc"), "d", "p", "q", "seasonality")
+    rank = F.when(F.col("status") == least_squares.USABLE, F.row_number().over(best_first))
+    return fits.withColumns({"damping": F.lit(space.damping), "rank": rank})
 
 
 def train(series: Series, space: SearchSpace, origins: Sequence[int] | None = None) -> DataFrame:
     """The chosen model of each series and origin. Series shorter than two periods get none."""
-    return fit_candidates(series, space, origins).where("rank = 1").drop("rank")
+    return fit_candidates(series, space, origins).where("rank = 1").drop("rank", "status")

@@ -82,16 +82,15 @@ def flatten_spikes(points: DataFrame, keys: Sequence[str], period: int, sigmas:
     )
 
 
-def find_anomalies(series: Series, level: float = 0.95, max_flagged: float = 0.15) -> DataFrame:
+def find_anomalies(series: Series, level: float = 0.95) -> DataFrame:
     """Expected daily revenue with bounds, and whether the actual lies outside them.
 
-    Weekday levels and the noise come from medians, and the trend from clipped values, so outages and surges don't
-    widen their own bounds. Where the noise is far from normal, bounds widen until at most ``max_flagged`` lie outside.
+    Weekday levels come from medians, and the trend and the spread from values clipped at a multiple of the median
+    deviation, so outages and surges hardly widen their own bounds.
     """
     weekday = _same_season(WEEK_DAYS)
-    distance = F.abs("noise")
-    sigma = _SIGMA_PER_MAD * F.median(distance).over(_whole())
-    usual_distance = F.percentile(distance, 1 - max_flagged).over(_whole())
+    sigma = _SIGMA_PER_MAD * F.median(F.abs("noise")).over(_whole())
+    spread = F.sqrt(F.avg(F.expr("tamed * tamed")).over(_whole()))
     half_a_cent = F.lit(0.005)
     return (
         series.if_at_least(4 * WEEK_DAYS)
@@ -100,7 +99,8 @@ def find_anomalies(series: Series, level: float = 0.95, max_flagged: float = 0.1
         .withColumn("trend", _trend_line("tamed", _whole()))
         .withColumn("expected", F.col("trend") + F.median(F.expr("revenue - trend")).over(weekday))
         .withColumn("noise", F.expr("revenue - expected"))
-        .withColumn("margin", F.greatest(interval_sigmas(level) * sigma, usual_distance, half_a_cent))
+        .withColumn("tamed", _clipped("noise", 3 * sigma))
+        .withColumn("margin", F.greatest(interval_sigmas(level) * spread, half_a_cent))
         .withColumns({"lower_bound": F.expr("expected - margin"), "upper_bound": F.expr("expected + margin")})
         .select("series", "step", "revenue", "expected", "lower_bound", "upper_bound")
         .withColumn("is_anomaly", F.expr("revenue not between lower_bound and upper_bound"))

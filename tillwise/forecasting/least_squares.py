@@ -14,6 +14,8 @@ import pandas as pd
 _MAX_ROOT = 0.99
 _MIN_VARIANCE = 1e-12
 
+USABLE = "usable"
+
 
 def _solve(design: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     coefficients = np.linalg.lstsq(design, target, rcond=None)[0]
@@ -26,13 +28,13 @@ def _lagged(values: np.ndarray, lags: int) -> np.ndarray:
     return np.lib.stride_tricks.sliding_window_view(padded, lags + 1)[:, :lags][:, ::-1]
 
 
-def _fit_arma(values: np.ndarray, p: int, q: int) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
-    """AR and MA coefficients and one-step errors, by the two regressions of Hannan and Rissanen (1982)."""
+def _fit_arma(values: np.ndarray, p: int, q: int) -> tuple[np.ndarray, np.ndarray, np.ndarray | None]:
+    """AR and MA coefficients by the two regressions of Hannan and Rissanen (1982), and one-step errors if stable."""
     _, rough_shocks = _solve(_lagged(values, min(len(values) // 4, 12)), values)
     coefficients, _ = _solve(np.hstack([_lagged(values, p), _lagged(rough_shocks, q)]), values)
     ar, ma = coefficients[:p], coefficients[p:]
     if any(abs(root) > _MAX_ROOT for tail in (-ar, ma) for root in np.roots([1, *tail])):
-        return None
+        return ar, ma, None
     shocks, weights = [0.0] * q, list(enumerate(ma.tolist(), start=1))
     for unexplained in (values - _lagged(values, p) @ ar).tolist():
         shocks.append(unexplained - sum(weight * shocks[-lag] for lag, weight in weights))
@@ -50,7 +52,9 @@ def _variance_growth(shocks: np.ndarray, season: np.ndarray, variance: float) ->
 def fit_orders(
     revenue: np.ndarray, period: int, cycles: Sequence[int], orders: Sequence[Sequence[int]]
 ) -> Iterator[dict]:
-    """Regress a series on a line and seasonal waves, then fit each usable ARIMA order to what is left.
+    """Regress a series on a line and seasonal waves, then fit each ARIMA order to what is left.
+
+    Every order is reported. One whose ``status`` is ``unstable`` or ``too_few_points`` has no measures of fit.
 
     Time counts from the last point, so ``level`` is the trend's value there. A wave has ``cycles`` per ``period``.
     """
@@ -62,25 +66,23 @@ def fit_orders(
     season = np.cos(angles) @ cosines + np.sin(angles) @ sines
     for p, d, q in orders:
         parameters = len(terms) + p + q + 1
-        if count <= parameters + 1 or not (fit := _fit_arma(np.diff(errors, d, prepend=np.zeros(d)), p, q)):
+        candidate = {"p": p, "d": d, "q": q, "observations": count}
+        candidate |= {"level": terms[0], "slope": terms[1], "cosines": cosines, "sines": sines}
+        if count <= parameters + 1:
+            yield candidate | {"status": "too_few_points"}
+            continue
+        ar, ma, shocks = _fit_arma(np.diff(errors, d, prepend=np.zeros(d)), p, q)
+        candidate |= {"ar": ar, "ma": ma}
+        if shocks is None:
+            yield candidate | {"status": "unstable"}
             continue
-        ar, ma, shocks = fit
         variance = max(np.mean(shocks**2), _MIN_VARIANCE)
         log_likelihood = -count / 2 * (np.log(2 * np.pi * variance) + 1)
-        yield {
-            "p": p,
-            "d": d,
-            "q": q,
-            "level": terms[0],
-            "slope": terms[1],
-            "cosines": cosines,
-            "sines": sines,
-            "ar": ar,
-            "ma": ma,
+        yield candidate | {
+            "status": USABLE,
             "integrated_ar": -np.convolve([1.0, *-ar], np.poly([1.0] * d))[1:],
             "recent_errors": errors[::-1][: p + d].tolist(),
             "recent_shocks": shocks[::-1][:q].tolist(),
-            "observations": count,
             "variance": variance * count / (count - parameters + 1),
             "variance_growth": _variance_growth(shocks, season, variance),
             "log_likelihood": log_likelihood,
@@ -88,12 +90,15 @@ def fit_orders(
         }
 
 
-def fit_batches(batches: Iterator[pd.DataFrame], arma_orders: Sequence[tuple[int, int]]) -> Iterator[pd.DataFrame]:
+def fit_batches(
+    batches: Iterator[pd.DataFrame], arma_orders: Sequence[tuple[int, int]], columns: Sequence[str]
+) -> Iterator[pd.DataFrame]:
     """For rows of ``revenue``, ``period``, ``cycles`` and ``d``, one row per fit; other columns are passed on."""
     for batch in batches:
         fits = []
         for row in batch.to_dict("records"):
             revenue, orders = row.pop("revenue"), [(p, row["d"], q) for p, q in arma_orders]
+            row = dict.fromkeys(columns) | row
             fits += [row | fit for fit in fit_orders(revenue, row["period"], row["cycles"], orders)]
         if fits:
             yield pd.DataFrame(fits)

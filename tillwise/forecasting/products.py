@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.measures import is_type, sum_or_zero
+from tillwise.functions.measures import is_type, sum_or_zero, sums_of
 from tillwise.functions.money import in_currency, line_cents
 from tillwise.functions.utc import SECONDS_PER_DAY, period_number
 from tillwise.schemas import CART_ADD, PURCHASE, VIEW
@@ -31,16 +31,23 @@ def _histories(events: DataFrame, first_day: int, origins: Sequence[int], days:
     weight = F.pow(F.lit(_DAILY_DECAY), age)
     return (
         events.where(is_type(VIEW, CART_ADD, PURCHASE) & F.isnotnull("product_id"))
+        .groupBy("product_id", "day")
+        .agg(
+            F.count("*").alias("touches"),
+            F.count_if(bought).alias("purchases"),
+            F.sum("sale_price").alias("prices"),
+            F.count("sale_price").alias("priced"),
+            sum_or_zero(line_cents(), bought).alias("cents"),
+        )
         .withColumn("origin", F.explode(F.lit(list(origins))))
         .where(f"day between {first_day} and origin")
         .groupBy("origin", "product_id")
         .agg(
-            F.count("*").alias("touches"),
-            F.count_if(bought).alias("purchases"),
-            F.sum(weight).alias("attention"),
-            F.avg("sale_price").alias("price"),
-            sum_or_zero(weight * line_cents(), bought).alias("weighted_cents"),
-            sum_or_zero(line_cents(), bought & (age < days)).alias("recent_cents"),
+            *sums_of("touches", "purchases"),
+            F.sum(weight * F.col("touches")).alias("attention"),
+            F.expr("try_divide(sum(prices), sum(priced)) as price"),
+            F.sum(weight * F.col("cents")).alias("weighted_cents"),
+            sum_or_zero("cents", age < days).alias("recent_cents"),
         )
     )
 

@@ -66,8 +66,13 @@ def forecast_hours(warehouse: Warehouse, horizon: int = WEEK_HOURS, level: float
     return hours.select(step_hour().alias("forecast_hour"), "horizon", *_FORECAST, *_COMPONENTS)
 
 
+def _ensure_daily_revenue(data_dir: str, warehouse: Warehouse) -> None:
+    if not daily_revenue_table(warehouse).exists():
+        daily_revenue(warehouse.spark, data_dir, warehouse.path)
+
+
 def _fresh_daily_forecast(data_dir: str, warehouse: Warehouse) -> DataFrame:
-    daily_revenue(warehouse.spark, data_dir, warehouse.path)
+    _ensure_daily_revenue(data_dir, warehouse)
     train_daily_model(warehouse)
     return forecast_days(warehouse)
 
@@ -75,7 +80,8 @@ def _fresh_daily_forecast(data_dir: str, warehouse: Warehouse) -> DataFrame:
 def daily_revenue_forecast(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The shop's revenue over the next 30 days, with 95% intervals.
 
-    Rebuilds the daily revenue table and stores the model trained on it. Less than two weeks of sales give no rows.
+    Stores a model trained on the daily revenue table, which is built only if it is missing. Less than two weeks of
+    sales give no rows.
     """
     return _fresh_daily_forecast(data_dir, Warehouse(spark, warehouse_dir)).drop(*_COMPONENTS)
 
@@ -89,10 +95,12 @@ def daily_forecast_components(spark: SparkSession, data_dir: str, warehouse_dir:
 def hourly_revenue_forecast(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The shop's revenue in each hour of the next week, with 95% intervals.
 
-    Rebuilds the hourly revenue table and stores the model trained on it. Less than two weeks of sales give no rows.
+    Stores a model trained on the hourly revenue table, which is built only if it is missing. Less than two weeks of
+    sales give no rows.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    hourly_revenue(spark, data_dir, warehouse.path)
+    if not hourly_revenue_table(warehouse).exists():
+        hourly_revenue(spark, data_dir, warehouse.path)
     train_hourly_model(warehouse)
     return forecast_hours(warehouse).drop(*_COMPONENTS)
 
@@ -119,7 +127,8 @@ def forecast_daily_retrain(
     They show how the outlook changed from day to day. ``is_current`` marks the forecast of the model now stored.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    series = daily_series(daily_revenue(spark, data_dir, warehouse.path)).if_at_least(2 * WEEK_DAYS + days - 1)
+    _ensure_daily_revenue(data_dir, warehouse)
+    series = stored_daily_series(warehouse).if_at_least(2 * WEEK_DAYS + days - 1)
     last_day = _DAY_OF_STEP_ZERO + timedelta(days=series.last)
     for days_ago in reversed(range(days)):
         retrain_daily_model(series, warehouse, last_day - timedelta(days=days_ago))
@@ -165,7 +174,8 @@ def _as_columns(array: str, prefix: str, count: int) -> list[Column]:
 def forecast_order_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """All the models tried for each category, to see why the chosen one won.
 
-    Returns one row per seasonality and ARIMA order (p, d, q), with its coefficients and its rank by AICc.
+    Returns one row per seasonality and ARIMA order (p, d, q), with its coefficients and its rank by AICc. A
+    candidate whose ``status`` is not ``usable`` has no rank.
     """
     series = category_series(read_events(spark, data_dir), read_products(spark, data_dir))
     space = replace(DAILY, seasonalities={"none": [], **DAILY.seasonalities})
@@ -186,6 +196,7 @@ def forecast_order_search(spark: SparkSession, data_dir: str) -> DataFrame:
         "variance",
         "log_likelihood",
         "aicc",
+        "status",
         "rank",
-        F.expr("rank = 1 as is_chosen"),
+        F.expr("rank <=> 1 as is_chosen"),
     )

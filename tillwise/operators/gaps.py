@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# A gap is filled in pieces of this length, so that one stray timestamp cannot ask for an array of millions.
+_PIECE_STEPS = 10_000
+
 
 def fill_gaps(sparse: DataFrame, keys: Sequence[str], step: str, first: int | None, last: int) -> DataFrame:
     """Give each series a row for every whole ``step`` up to ``last``, with 0 in the other columns of new rows.
@@ -19,7 +22,8 @@ def fill_gaps(sparse: DataFrame, keys: Sequence[str], step: str, first: int | No
     start = own_step if first is None else F.when(F.lag(step).over(series).isNull(), first).otherwise(own_step)
     end = F.coalesce(F.lead(step).over(series) - 1, F.lit(last))
     spans = sparse.withColumns({"_start": start, "_end": end})
-    dense = spans.withColumn("_step", F.explode(F.sequence("_start", "_end")))
+    pieces = spans.withColumn("_start", F.expr(f"explode(sequence(_start, _end, {_PIECE_STEPS}))"))
+    dense = pieces.withColumn("_step", F.expr(f"explode(sequence(_start, least(_start + {_PIECE_STEPS - 1}, _end)))"))
 
     is_filled = F.col("_step") != own_step
     measures = [name for name in sparse.columns if name not in (*keys, step)]

@@ -125,16 +125,13 @@ class Ordered:
         return replace(self, _sliced=rows.drop(*summaries, *carried))
 
 
-def ordered(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, size: int | None = None, thin_copies: bool = False
-) -> Ordered:
+def ordered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, size: int | None = None) -> Ordered:
     """Prepare rows for running aggregates. ``keys`` may be empty, and nulls come first in the order.
 
     The rows are read several times, so they are materialized. For rows that are cheap to read again, pass their
     approximate number as ``size`` instead.
 
-    Rows that tie in the order cannot be cut apart for folds, so ``order`` should end in a tie-breaker. If exact copies
-    remain and their number doesn't matter, ``thin_copies`` lets one of them stand for a run too long for a task.
+    Rows that tie in the order cannot be cut apart for folds, so ``order`` should end in a tie-breaker.
     """
     if size is None:
         rows, found = materialize_measured(rows)
@@ -144,6 +141,4 @@ def ordered(
     sliced = slice_large_keys(rows, keys, order, size)
     if sliced is None:
         return Ordered(rows.withColumn(SLICE, F.lit(0)), keys, order, _has_cuts=False)
-    if thin_copies:
-        sliced = sliced.where(~is_on_cut()).unionByName(sliced.where(F.col(IS_CUT) & is_on_cut()).distinct())
     return Ordered(sliced, keys, order, _has_cuts=True)

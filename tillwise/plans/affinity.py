@@ -82,8 +82,8 @@ def bought_together_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_by_browsing(events: DataFrame, iterations: int = 20) -> DataFrame:
     """PageRank of the viewed products, where each step from one view to the next in a session is a link."""
     views = events.where(is_type(VIEW)).select("session_id", "event_timestamp", "event_id", "product_id").dropna()
-    # Copies of a view follow each other and so make no step. Counting all events reads only the files' footers.
-    sessions = ordered(views, ["session_id"], ["event_timestamp", "event_id"], size=events.count(), thin_copies=True)
+    # Copies of a view would follow each other and so make no step.
+    sessions = ordered(views.distinct(), ["session_id"], ["event_timestamp", "event_id"])
     # A view that opens a session or repeats a product keeps a row without a source, so that every product is listed.
     arrivals = materialize(
         sessions.before(previous=nearest(F.col("product_id")))

@@ -83,7 +83,7 @@ def _with_substitutes(stockouts: DataFrame, adds: DataFrame, size: int) -> DataF
     )
     order = ["event_timestamp", "is_stockout", "event_id", "product_id"]
     timeline = (
-        ordered(moments, ["session_id"], order, size=size, thin_copies=True)
+        ordered(moments, ["session_id"], order, size=size)
         .after(next_added=nearest(F.expr("if(is_stockout, null, product_id)")))
         .after(next_change=nearest(F.expr("if(is_stockout, null, nullif(next_added, product_id))")))
     )
@@ -103,7 +103,7 @@ def find_substitutes(events: DataFrame) -> DataFrame:
     )
     affected_sessions = stockouts.select("session_id").distinct()
     reactions, in_reactions = materialize_measured(
-        lookup(events.where(is_type(CART_ADD, PURCHASE)), affected_sessions, ["session_id"], "left_semi")
+        lookup(events.where(is_type(CART_ADD, PURCHASE)), affected_sessions, ["session_id"], "left_semi").distinct()
     )
 
     adds, purchases = reactions.where(is_type(CART_ADD)), reactions.where(is_type(PURCHASE))

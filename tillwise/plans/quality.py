@@ -93,7 +93,7 @@ def find_outages(events: DataFrame, late_seconds: int = SECONDS_PER_HOUR, min_la
     """Per event type, the runs of hours in which most events came late, and when the last of them was received.
 
     Only an hour whose events mostly came on time ends a run; one without events doesn't. A run with fewer than
-    ``min_late_events`` is chance and no outage. The window sees one row per calendar hour.
+    ``min_late_events`` may be chance, and ``is_minor``. The window sees one row per calendar hour.
     """
     is_late = _delay() > late_seconds
     hours = events.groupBy("event_type", utc_hour().alias("hour")).agg(
@@ -112,7 +112,7 @@ def find_outages(events: DataFrame, late_seconds: int = SECONDS_PER_HOUR, min_la
             *sums_of("late_events", "late_revenue_cents"),
             F.max("last_received_at").alias("last_received_at"),
         )
-        .where(F.col("late_events") >= min_late_events)
+        .withColumn("is_minor", F.col("late_events") < min_late_events)
         .drop("run")
     )
 

@@ -54,7 +54,7 @@ with judged as (
 )
 select event_type, min(hour) as first_hour, max(hour) as last_hour, count(*) filter (is_late) as late_events,
     coalesce(sum({AMOUNT}) filter (is_late and event_type = 'purchase'), 0)::double as late_revenue,
-    max(received_at) as last_received_at
+    max(received_at) as last_received_at, late_events < 5 as is_minor
 from (select * from judged where is_held_back) asof left join punctual on event_type = kind and hour > punctual_hour
-group by event_type, punctual_hour having late_events >= 5
+group by event_type, punctual_hour
 """
