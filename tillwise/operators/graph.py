@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from itertools import cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.joins import lookup
-from tillwise.sources.scratch import materialize, materialize_measured
+from tillwise.session import shuffle_partitions
+from tillwise.sources.scratch import RollingScratch, cached, materialize, materialize_measured
 
 _TARGETS_PER_ROW = 1_000
 
@@ -58,19 +60,23 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
         nodes.join(outgoing, "node", "left").withColumn("number", F.monotonically_increasing_id())
     )
     node_count = max(found["rows"], 1)
-    links = materialize(_target_lists(numbered, edges))
+    spark = nodes.sparkSession
+    # The links are laid out for the join once. Only the ranks move from round to round.
+    links = materialize(_target_lists(numbered, edges)).repartition(shuffle_partitions(spark), "number")
 
     even_share = 1 / node_count
     ranks = numbered.select("number", F.lit(even_share).alias("rank"))
-    for _ in range(iterations):
-        flows = links.join(ranks, "number").selectExpr("rank", "inline(targets) as (number, share)")
-        inflow, found = materialize_measured(
-            flows.groupBy("number").agg(F.expr("sum(rank * share) as received")), passed=F.sum("received")
-        )
-        # What did not travel along an edge, by damping or for want of edges, is spread evenly.
-        even_share = (1 - damping * (found["passed"] or 0)) / node_count
-        ranks = inflow.select("number", (F.col("received") * damping + even_share).alias("rank"))
-    return numbered.join(ranks, "number", "left").select(*nodes.columns, "rank").fillna({"rank": even_share})
+    with cached(links.sortWithinPartitions("number")) as links, closing(RollingScratch(spark)) as rounds:
+        for _ in range(iterations):
+            flows = links.join(ranks, "number").selectExpr("rank", "inline(targets) as (number, share)")
+            inflow, found = rounds.advance(
+                flows.groupBy("number").agg(F.expr("sum(rank * share) as received")), passed=F.sum("received")
+            )
+            # What did not travel along an edge, by damping or for want of edges, is spread evenly.
+            even_share = (1 - damping * (found["passed"] or 0)) / node_count
+            ranks = inflow.select("number", (F.col("received") * damping + even_share).alias("rank"))
+        ranked = numbered.join(ranks, "number", "left").select(*nodes.columns, "rank")
+        return materialize(ranked.fillna({"rank": even_share}))
 
 
 def _target_lists(numbered: DataFrame, edges: DataFrame) -> DataFrame:

@@ -40,12 +40,17 @@ def scratch_folder(spark: SparkSession) -> TemporaryFolder:
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove whatever is materialized inside the block when it ends, so that a long-running job piles up no files."""
-    with closing(scratch_folder(spark)) as folder:
-        token = _scope.set(folder)
-        try:
-            yield
-        finally:
-            _scope.reset(token)
+    with closing(scratch_folder(spark)) as folder, _writing_to(folder):
+        yield
+
+
+@contextmanager
+def _writing_to(folder: TemporaryFolder) -> Iterator[None]:
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
 
 
 @contextmanager
@@ -73,3 +78,24 @@ def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFra
     observation = Observation()
     metrics = [aggregate.alias(name) for name, aggregate in {"rows": F.count("*"), **aggregates}.items()]
     return materialize(rows.observe(observation, *metrics)), observation.get
+
+
+class RollingScratch:
+    """The scratch tables of an iteration in which each round needs only the one before."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder: TemporaryFolder | None = None
+
+    def advance(self, rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Like :func:`materialize_measured`, and then remove the last round's table."""
+        folder = scratch_folder(self._spark)
+        with _writing_to(folder):
+            result = materialize_measured(rows, **aggregates)
+        self.close()
+        self._folder = folder
+        return result
+
+    def close(self) -> None:
+        if self._folder:
+            self._folder.close()
