@@ -25,9 +25,10 @@ from tillwise.ingest.events import (
     event_json_export,
     load_history,
 )
+from tillwise.ingest.loads import Feed
 from tillwise.schemas import PRODUCTS, WIRE_EVENT
-from tillwise.sources.catalog_csv import CSV_FILES, HEADER, decode_products
-from tillwise.sources.event_json import JSON_LINES, decode_events, encode_event
+from tillwise.sources.catalog_csv import HEADER, decode_products
+from tillwise.sources.event_json import decode_events, encode_event
 from tillwise.sources.feeds import from_kafka_records, read_csv_exports, read_history_files, to_kafka_records
 from tillwise.sources.filesystem import FileSystem
 from tillwise.sources.inputs import event_table, product_table, read_events
@@ -182,8 +183,7 @@ def test_an_export_is_plain_csv_and_replaces_the_last(spark, tmp_path, warehouse
     catalog_csv_export(spark, data, warehouse.path)
     assert_same_rows(catalog_csv_export(spark, data, warehouse.path), frame(spark, "products", products))
 
-    (folder,) = warehouse.export("catalog", CSV_FILES).folders()
-    (file,) = Path(folder).glob("*.csv")
+    (file,) = Path(warehouse.path, "exports", "catalog").rglob("*.csv")
     with file.open(newline="", encoding="utf-8") as text:
         header, *records = csv.reader(text)
     assert header == PRODUCTS.names
@@ -192,20 +192,19 @@ def test_an_export_is_plain_csv_and_replaces_the_last(spark, tmp_path, warehouse
 
 def test_exports_load_back_from_their_files(spark, shop, warehouse):
     exported = catalog_csv_export(spark, shop, warehouse.path)
-    (folder,) = warehouse.export("catalog", CSV_FILES).folders()
-    load_catalog(read_csv_exports(spark, folder), warehouse, "export")
+    load_catalog(Feed(f"{warehouse.path}/exports/catalog", read_csv_exports), warehouse)
     assert_same_rows(product_table(warehouse).read(), exported.where("product_id is not null"))
 
-    event_json_export(spark, shop, warehouse.path)
-    (folder,) = warehouse.export("events", JSON_LINES).folders()
-    load_history(read_history_files(spark, folder), warehouse, "export")
+    for _ in range(2):
+        event_json_export(spark, shop, warehouse.path)
+    load_history(Feed(f"{warehouse.path}/exports/events", read_history_files), warehouse)
     assert_same_rows(event_table(warehouse).read().drop("received_at"), read_events(spark, shop).drop("received_at"))
 
 
 def test_bad_records_of_a_csv_file_are_quarantined(spark, tmp_path, warehouse):
     records = [HEADER, 'A,"two\nlines",c,1,1,1,True', "B,b,c,1,1,1", "C,b,c,1,1,1,True,x", "D,b,c,$5,1,1,True"]
     (tmp_path / "export.csv").write_bytes("\r\n".join(records).encode())
-    load_catalog(read_csv_exports(spark, str(tmp_path / "export.csv")), warehouse, "export")
+    load_catalog(Feed(str(tmp_path / "export.csv"), read_csv_exports), warehouse)
     assert rows(product_table(warehouse).read()) == [("A", "two\nlines", "c", 1.0, 1.0, 1, True)]
     assert rows(warehouse.table("rejected_catalog_lines").read().select("line", "file_name", "reject_reason")) == [
         (records[2], "export.csv", "wrong_field_count"),
@@ -265,7 +264,7 @@ def test_setting_up_resumes_after_a_stop_without_loading_twice(spark, shop, ware
         publish(files, draft, path)
 
     monkeypatch.setattr(FileSystem, "publish", stop_once_per_source_commit)
-    for _ in ("event table", "product table", "catalogue", "history", "messages"):
+    for _ in ("event table", "product table", "catalogue's files", "catalogue", "history's files", "history", "stream"):
         with pytest.raises(Exception, match="stopped by the test"):
             raw_files_to_reports(spark, shop, warehouse.path)
     assert_same_rows(raw_files_to_reports(spark, shop, warehouse.path), run_sql(shop, sql.RAW_FILES_TO_REPORTS))

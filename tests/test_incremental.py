@@ -84,7 +84,7 @@ def test_a_recomputed_hour_loses_its_first_instant_unless_arrivals_are_followed(
         update_hourly_revenue(purchases(prices), by_event_time)
         update_touched_hours(purchases(prices), by_arrival, run)
     assert _revenues(by_event_time) == [7.0]
-    assert rows(by_arrival.read()) == [(at("2025-06-18 14:00"), 1700.0, 3, 1, 2, at("2025-06-18 14:50"))]
+    assert rows(by_arrival.read()) == [(at("2025-06-18 14:00"), 1700.0, 3, 1, 2)]
 
 
 def test_an_order_counts_once_across_runs_and_stops(spark, warehouse, stop_once_before):

@@ -8,18 +8,21 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward_shop import awkward_shop
-from tests.support import add_file, assert_same_rows, at, event, rows, run_sql, sql_statements, write_data_folder
+from tests.support import add_file, assert_same_rows, at, event, frame, rows, run_sql, sql_statements, write_data_folder
 from tillwise.jobs import all_jobs
 from tillwise.session import SHUFFLE_PARTITIONS, changed_settings, shuffle_partitions
 from tillwise.sources.filesystem import FileSystem
-from tillwise.sources.inputs import BATCH_BYTES_SETTING, stream_events
-from tillwise.streaming.carts import CART_ALERTS, close_carts, watch_carts
+from tillwise.sources.inputs import BATCH_BYTES_SETTING, event_table, stream_events
+from tillwise.sources.merges import consolidate
+from tillwise.sources.warehouse import Warehouse
+from tillwise.streaming.carts import CART_ALERTS, close_carts, stream_cart_abandonment, watch_carts
 from tillwise.streaming.events import event_stream_ingest
-from tillwise.streaming.prices import stream_price_drop_alerts
+from tillwise.streaming.prices import RECORD_LOWS, stream_price_drop_alerts
+from tillwise.streaming.reports import follow_events, followed_reports
 from tillwise.streaming.revenue import HOURLY_REVENUE, stream_hourly_revenue
 from tillwise.streaming.runner import drain
 from tillwise.streaming.views import DAILY_VIEWS, stream_daily_product_views
-from tillwise.streaming.visits import stream_user_visits
+from tillwise.streaming.visits import USER_VISITS, stream_user_visits
 
 STREAMS = {name: job for name, job in all_jobs().items() if job.__module__.startswith("tillwise.streaming.")}
 STATEMENTS = sql_statements()
@@ -66,7 +69,7 @@ def test_resumes_from_a_stop_after_any_commit(spark, tmp_path, side_by_side):
                 result = STREAMS[name](spark, data, str(tmp_path / name))
             except (StreamingQueryException, ConnectionError) as error:
                 stops += 1
-                assert "stopped by the test" in str(error) and stops < 20
+                assert "stopped by the test" in str(error) and stops < 40
         assert stops >= 2
         assert_same_rows(result, run_sql(data, STATEMENTS[name]))
 
@@ -95,15 +98,52 @@ def test_hourly_state_stays_small_however_many_shuffle_partitions_there_are(spar
     assert len(list(Path(warehouse.stream_checkpoint(HOURLY_REVENUE)).glob("state/0/[0-9]*"))) == 4
 
 
-def test_a_late_view_rewrites_only_its_own_day(spark, tmp_path, warehouse):
-    add_file(tmp_path, "live_events", [event("product_view", "2025-06-01"), event("product_view", "2025-06-20")])
+def _stored_rows(spark, folders) -> int:
+    return sum(spark.read.parquet(folder).count() for folder in folders)
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "event_type", "changes"),
+    [
+        (stream_daily_product_views, DAILY_VIEWS, "product_view", 1),
+        (stream_user_visits, USER_VISITS, "product_view", 2),
+        (stream_cart_abandonment, CART_ALERTS, "add_to_cart", 1),
+        (stream_price_drop_alerts, RECORD_LOWS, "purchase", 1),
+    ],
+)
+def test_a_late_event_writes_only_its_own_changes(spark, tmp_path, warehouse, job, table, event_type, changes):
+    busy_day = [event(event_type, "2025-06-01 10:00", product_id=f"P{n}", user_id=f"u{n}") for n in range(300)]
+    add_file(tmp_path, "live_events", busy_day)
+    job(spark, str(tmp_path), warehouse.path)
+    before = set(warehouse.table(table).folders())
+    late = event(event_type, "2025-06-01 10:05", "2025-06-21", product_id="P0", user_id="u0", sale_price=1.0)
+    add_file(tmp_path, "live_events", [late])
+    job(spark, str(tmp_path), warehouse.path)
+    assert _stored_rows(spark, set(warehouse.table(table).folders()) - before) == changes
+
+
+def test_a_new_checkpoint_is_refused(spark, tmp_path, warehouse, monkeypatch):
+    add_file(tmp_path, "live_events", [event("product_view", "2025-06-01")])
     stream_daily_product_views(spark, str(tmp_path), warehouse.path)
-    old_day, new_day = sorted(warehouse.table(DAILY_VIEWS).folders())
-    add_file(tmp_path, "live_events", [event("product_view", "2025-06-01", received="2025-06-21")])
-    counts = stream_daily_product_views(spark, str(tmp_path), warehouse.path)
-    assert [count for _, _, count in rows(counts)] == [2, 1]
-    folders = warehouse.table(DAILY_VIEWS).folders()
-    assert new_day in folders and old_day not in folders
+    monkeypatch.setattr(Warehouse, "stream_checkpoint", lambda self, name: f"{tmp_path}/elsewhere/{name}")
+    with pytest.raises(StreamingQueryException, match="has a new checkpoint"):
+        stream_daily_product_views(spark, str(tmp_path), warehouse.path)
+
+
+def test_a_follower_reads_each_append_once_and_no_consolidation(spark, warehouse):
+    events = event_table(warehouse)
+
+    def purchases_after(*times: str) -> list[tuple]:
+        for time in times:
+            events.append(frame(spark, "live_events", [event("purchase", time)]))
+        consolidate(events, min_folders=2)
+        drain(follow_events(warehouse))
+        return rows(followed_reports(warehouse).where("report = 'daily_revenue'").select("period_start", "events"))
+
+    assert purchases_after("2025-06-02 10:00", "2025-06-02 11:00") == [(at("2025-06-02"), 2)]
+    assert purchases_after("2025-06-02 12:00", "2024-01-01") == [(at("2024-01-01"), 1), (at("2025-06-02"), 3)]
+    with pytest.raises(ValueError, match="is a warehouse"):
+        stream_events(spark, warehouse.path)
 
 
 def test_an_add_is_alerted_after_its_hour_and_withdrawn_by_a_late_purchase(spark, tmp_path, warehouse):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 from urllib.parse import urlparse
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from tests.support import rows
 from tillwise.functions.measures import sums_of
 from tillwise.session import changed_settings
+from tillwise.sources.changes import STANDING_ROWS, add_amounts, change_rows, summed_rows
+from tillwise.sources.exports import export
 from tillwise.sources.filesystem import FileSystem
 from tillwise.sources.merges import accumulate, consolidate, insert_missing, upsert
 from tillwise.sources.scratch import materialize, materialize_measured, scratch_scope
@@ -145,3 +148,47 @@ def test_a_scratch_scope_removes_only_what_was_made_in_it(spark):
         files = [Path(urlparse(file).path) for file in inside.inputFiles()]
     assert files and not any(file.exists() for file in files)
     assert outside.count() == 3
+
+
+def test_writers_that_append_and_consolidate_at_once_lose_nothing(warehouse, table, counts):
+    def write(writer: int) -> None:
+        own_handle = warehouse.table("counts", partition_by=F.col("day"))
+        for batch in range(3):
+            own_handle.append(counts((MONDAY, f"writer {writer}", batch)), Step(f"writer {writer}", batch))
+            consolidate(own_handle, min_folders=4)
+
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(write, range(4)))
+    appended = [(MONDAY, f"writer {writer}", batch) for writer in range(4) for batch in range(3)]
+    assert rows(table.read()) == [(MONDAY, None, 1), (MONDAY, "a", 2), *appended, (TUESDAY, "a", 3)]
+
+
+def test_appended_rows_can_be_read_by_version_until_rows_are_replaced(table, counts):
+    table.append(counts((MONDAY, "b", 1)))
+    table.append(counts((TUESDAY, "c", 1)))
+    assert rows(table.read_appended(after=2, through=3)) == [(TUESDAY, "c", 1)]
+    upsert(table, counts((MONDAY, "a", 5)), KEYS)
+    with pytest.raises(ValueError, match="were replaced"):
+        table.read_appended(after=3, through=4)
+
+
+def test_changes_read_the_same_before_and_after_they_are_folded(warehouse, counts):
+    totals = warehouse.table("totals", F.col("day"), summed_rows(KEYS, ["n"]))
+    standing = warehouse.table("standing", F.col("day"), STANDING_ROWS)
+    for batch in range(17):
+        add_amounts(totals, counts((MONDAY, None, batch)))
+        change_rows(standing, counts((MONDAY, None, batch), (MONDAY, "kept", 0)), counts((MONDAY, None, batch - 1)))
+    assert len(totals.folders()) == len(standing.folders()) == 2
+    assert rows(warehouse.table("totals").read()) == [(MONDAY, None, sum(range(17)))]
+    assert rows(warehouse.table("standing").read()) == [(MONDAY, None, 16), (MONDAY, "kept", 0)]
+
+
+def test_an_export_survives_a_failed_successor_and_never_takes_a_foreign_folder(spark, tmp_path):
+    path = str(tmp_path / "numbers")
+    export({path: spark.range(3)})
+    with pytest.raises(Exception, match="boom"):
+        export({path: spark.range(9), str(tmp_path / "other"): spark.range(1).selectExpr("int(raise_error('boom'))")})
+    assert spark.read.parquet(path).count() == 3
+    assert export({path: spark.range(0)}) == 0 and spark.read.parquet(path).columns == ["id"]
+    with pytest.raises(FileExistsError, match="no earlier export"):
+        export({str(tmp_path): spark.range(1)})

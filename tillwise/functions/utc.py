@@ -56,6 +56,11 @@ def start_of_day(day: date) -> datetime:
     return datetime.combine(day, time.min, UTC)
 
 
+def to_micros(instant: datetime) -> int:
+    """The microseconds from the epoch to an instant."""
+    return (instant.astimezone(UTC) - _EPOCH) // timedelta(microseconds=1)
+
+
 def from_micros(micros: int) -> datetime:
     """The instant that lies the given number of microseconds after the epoch."""
     return _EPOCH + timedelta(microseconds=micros)

@@ -1,20 +1,18 @@
-"""Setting up a warehouse from nothing but raw input."""
+"""Filling a warehouse from several raw feeds."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillwise.ingest.catalog import load_catalog
-from tillwise.ingest.events import load_history
+from tillwise.functions.measures import sum_or_zero
+from tillwise.functions.money import in_currency, line_cents
+from tillwise.functions.utc import utc_date
+from tillwise.ingest.catalog import catalog_feed, load_catalog
+from tillwise.ingest.events import history_feed, load_history
 from tillwise.plans.refresh import REPORT_TOTALS, control_totals, run_models
-from tillwise.sources.inputs import (
-    create_source_tables,
-    event_table,
-    product_table,
-    read_backfill_lines,
-    read_catalog_lines,
-    stream_event_messages,
-)
+from tillwise.schemas import EVENTS
+from tillwise.sources.inputs import create_source_tables, event_table, product_table, stream_event_messages
 from tillwise.sources.warehouse import Warehouse
 from tillwise.streaming.events import ingest_messages
 from tillwise.streaming.runner import drain
@@ -25,13 +23,38 @@ _SOURCE_TOTALS = {"products": "regular_price", "live_events": "sale_price"}
 def raw_files_to_reports(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build a whole warehouse from the three raw feeds, through to the report tables.
 
-    Returns the control totals of its seven tables. Called again after a stop, it skips the loads that finished and
-    resumes the stream from its checkpoint.
+    Returns the control totals of its seven tables. Called again, after a stop or later on, it loads only the files that
+    are new and resumes the stream from its checkpoint.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     create_source_tables(warehouse)
-    load_catalog(read_catalog_lines(spark, data_dir), warehouse, load_id=data_dir)
-    load_history(read_backfill_lines(spark, data_dir), warehouse, load_id=data_dir)
+    load_catalog(catalog_feed(data_dir), warehouse)
+    load_history(history_feed(data_dir), warehouse)
     drain(ingest_messages(stream_event_messages(spark, data_dir), warehouse))
     run_models(event_table(warehouse).read(), product_table(warehouse).read(), warehouse, full_refresh=True)
     return control_totals(warehouse, {**_SOURCE_TOTALS, **REPORT_TOTALS}, "table_name")
+
+
+def backfill_during_ingest(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load history into the event table while live messages keep streaming into it.
+
+    Returns the stored rows, distinct events and value per day and event type once both writers have ended.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    event_table(warehouse).create(EVENTS)
+    ingest = ingest_messages(stream_event_messages(spark, data_dir), warehouse).start()
+    try:
+        load_history(history_feed(data_dir), warehouse)
+        ingest.processAllAvailable()
+    finally:
+        ingest.stop()
+    return in_currency(
+        event_table(warehouse)
+        .read()
+        .groupBy(utc_date().alias("event_date"), "event_type")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("event_id").alias("distinct_events"),
+            sum_or_zero(line_cents()).alias("total_value_cents"),
+        )
+    )

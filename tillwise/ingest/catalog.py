@@ -1,36 +1,50 @@
-"""Loading, refreshing and exporting the catalogue as CSV."""
+"""Loading, refreshing and exporting the catalogue as CSV, and keeping its history."""
 
 from __future__ import annotations
 
 import logging
-from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.ingest.quarantine import valid_records
-from tillwise.operators.grouping import aggregate_by
+from tillwise.ingest.loads import Feed, pending_loads, table_feed
+from tillwise.ingest.quarantine import append_rejects, valid_records
+from tillwise.operators.grouping import aggregate_by, window_by
 from tillwise.operators.joins import lookup
-from tillwise.schemas import PRODUCTS
-from tillwise.sources.catalog_csv import CSV_FILES, decode_products, from_csv_fields, to_csv_fields
-from tillwise.sources.inputs import product_table, read_catalog_lines, read_products
-from tillwise.sources.scratch import materialize
-from tillwise.sources.warehouse import Step, Warehouse
+from tillwise.schemas import CATALOG_LINES, PRODUCTS
+from tillwise.sources.catalog_csv import CSV_FILES, FIELDS_AS_TEXT, decode_products, from_csv_fields, to_csv_fields
+from tillwise.sources.exports import export
+from tillwise.sources.inputs import product_table, read_products
+from tillwise.sources.merges import accumulate, upsert
+from tillwise.sources.scratch import materialize, scratch_scope
+from tillwise.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def _valid_products(lines: DataFrame, warehouse: Warehouse, step: Step) -> AbstractContextManager[DataFrame]:
-    return valid_records(lines, "line", decode_products, warehouse.table("rejected_catalog_lines"), step)
+def catalog_feed(data_dir: str) -> Feed:
+    """The catalogue exports of a data folder."""
+    return table_feed(data_dir, "catalog_lines", CATALOG_LINES)
 
 
-def load_catalog(lines: DataFrame, warehouse: Warehouse, load_id: str) -> int:
-    """Append every valid line to the product table and return their number. A known ``load_id`` loads nothing."""
-    table, step = product_table(warehouse), Step(f"load {load_id}")
-    if table.has_taken(step):
-        return 0
-    with _valid_products(lines, warehouse, step) as valid:
-        loaded = table.append(valid.select(*PRODUCTS.names), step).rows
+def _rejects(warehouse: Warehouse) -> Table:
+    return warehouse.table("rejected_catalog_lines")
+
+
+def _order_in_day(lines: DataFrame) -> Column:
+    """Lines of one day follow their ids, and before that the order of their files if they come straight from these."""
+    file_order = F.col("_export") if "_export" in lines.columns else F.lit(None)
+    return F.struct(file_order.cast("struct<at: timestamp, name: string>").alias("file"), "line_id").alias("order")
+
+
+def load_catalog(feed: Feed, warehouse: Warehouse) -> int:
+    """Append the valid lines of the files that are new to the product table, and return their number."""
+    table, loaded = product_table(warehouse), 0
+    table.create(PRODUCTS)
+    for lines, step in pending_loads(feed, table):
+        with scratch_scope(warehouse.spark):
+            valid = valid_records(lines, "line", decode_products, _rejects(warehouse), step)
+            loaded += table.append(valid.select(*PRODUCTS.names), step).rows
     log.info("loaded %d products into %s", loaded, table.path)
     return loaded
 
@@ -42,26 +56,31 @@ def catalog_csv_load(spark: SparkSession, data_dir: str, warehouse_dir: str | No
     their supplier can mend them.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    load_catalog(read_catalog_lines(spark, data_dir), warehouse, load_id=data_dir)
+    load_catalog(catalog_feed(data_dir), warehouse)
     return product_table(warehouse).read()
 
 
-def refresh_catalog(lines: DataFrame, warehouse: Warehouse, load_id: str) -> DataFrame:
-    """Put each id's newest valid line in place of its rows in the product table. A known ``load_id`` stores nothing.
+def refresh_catalog(feed: Feed, warehouse: Warehouse) -> DataFrame:
+    """Put each id's newest valid line in place of its rows in the product table.
 
-    Returns the merged table, with ``action`` saying whether a row was ``updated``, ``inserted`` or ``kept``.
+    All of the feed's files are merged, so an old export that comes late cannot undo a newer one, but only the bad lines
+    of new files are quarantined. Returns the merged table, with ``action`` saying whether a row was ``updated``,
+    ``inserted`` or ``kept``.
     """
-    table, step = product_table(warehouse), Step(f"refresh {load_id}")
-    newest_line = F.max_by(F.struct(*PRODUCTS.names), F.struct("exported_on", "line_id")).alias("newest")
-    with _valid_products(lines, warehouse, step) as valid:
-        newest = materialize(aggregate_by(valid, ["product_id"], newest_line).select("newest.*"))
+    table, rejects = product_table(warehouse), _rejects(warehouse)
+    for lines, step in pending_loads(feed, rejects):
+        append_rejects(decode_products(lines, "line"), lines, rejects, step)
+
+    valid = decode_products(feed.lines(warehouse.spark), "line").where("reject_reason is null")
+    newest_line = F.max_by(F.struct(*PRODUCTS.names), F.struct("exported_on", _order_in_day(valid))).alias("newest")
+    newest = materialize(aggregate_by(valid, ["product_id"], newest_line).select("newest.*"))
 
     stored = table.read()
     stored_ids = stored.selectExpr("product_id", "'updated' as action").distinct()
     changed = newest.join(stored_ids, "product_id", "left").fillna({"action": "inserted"})
     kept = lookup(stored, newest.select("product_id"), ["product_id"], "left_anti").withColumn("action", F.lit("kept"))
     merged = materialize(kept.unionByName(changed))
-    table.replace(merged.drop("action"), step)
+    table.replace(merged.drop("action"))
     return merged
 
 
@@ -73,15 +92,57 @@ def catalog_upsert(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     warehouse = Warehouse(spark, warehouse_dir)
     if not product_table(warehouse).exists():
         product_table(warehouse).replace(read_products(spark, data_dir))
-    return refresh_catalog(read_catalog_lines(spark, data_dir), warehouse, load_id=data_dir)
+    return refresh_catalog(catalog_feed(data_dir), warehouse)
+
+
+def _versions(sightings: DataFrame) -> DataFrame:
+    """Number the sightings that differ from the one before. The window sees one row per product and export day."""
+    in_order = window_by("product_id").orderBy("exported_on")
+    changes = sightings.withColumn("earlier", F.lag("line.values").over(in_order)).where("not line.values <=> earlier")
+    return changes.select(
+        "product_id",
+        F.row_number().over(in_order).alias("version"),
+        "line.values.*",
+        F.col("exported_on").alias("valid_from"),
+        F.date_sub(F.lead("exported_on").over(in_order), 1).alias("valid_to"),
+    )
+
+
+def extend_history(feed: Feed, warehouse: Warehouse) -> Table:
+    """Take the new exports, older ones too, into ``product_versions``, redoing only the products that they name.
+
+    An export that changed nothing can come to open a version when an older one arrives, so every day's last line of a
+    product is kept, in ``product_sightings``.
+    """
+    versions = warehouse.table("product_versions")
+    sightings = warehouse.table("product_sightings", partition_by=F.col("exported_on"))
+    keys, last_line = ["product_id", "exported_on"], F.max("line").alias("line")
+    values = F.struct(*PRODUCTS.names[1:]).alias("values")
+    for lines, step in pending_loads(feed, versions):
+        with scratch_scope(warehouse.spark):
+            valid = valid_records(lines, "line", decode_products, _rejects(warehouse), step)
+            offered = valid.withColumn("line", F.struct(_order_in_day(valid), values))
+            accumulate(sightings, aggregate_by(offered, keys, last_line), keys, [last_line], step)
+            named = lookup(sightings.read(), valid.select("product_id").distinct(), ["product_id"], "left_semi")
+            upsert(versions, _versions(named), ["product_id"], step)
+    return versions
+
+
+def catalog_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Every version of each product that the exports have shown, with the days on which it held.
+
+    A version lasts until the day before an export differs from it, so the last one has no ``valid_to``.
+    """
+    return extend_history(catalog_feed(data_dir), Warehouse(spark, warehouse_dir)).read()
 
 
 def catalog_csv_export(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Hand the catalogue to other systems as CSV files that lose nothing.
 
-    The export takes the place of the last one. Returns the rows as read back from it, where empty text is null.
+    The export takes the place of the last one in ``exports/catalog``. Returns the rows as read back from there, where
+    empty text is null.
     """
-    export = Warehouse(spark, warehouse_dir).export("catalog", CSV_FILES)
-    written = export.replace(to_csv_fields(read_products(spark, data_dir)))
-    log.info("exported %d products to %s", written.rows, export.folders())
-    return from_csv_fields(export.read())
+    path = Warehouse(spark, warehouse_dir).export_path("catalog")
+    written = export({path: to_csv_fields(read_products(spark, data_dir))}, CSV_FILES)
+    log.info("exported %d products to %s", written, path)
+    return from_csv_fields(CSV_FILES.read(spark, path, FIELDS_AS_TEXT))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from contextlib import AbstractContextManager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,34 +12,35 @@ from pyspark.sql import functions as F
 from tillwise.functions.measures import is_type, sum_or_zero
 from tillwise.functions.money import in_currency, line_cents
 from tillwise.functions.utc import utc_date
-from tillwise.ingest.quarantine import valid_records
+from tillwise.ingest.loads import Feed, pending_loads, table_feed
+from tillwise.ingest.quarantine import append_events, valid_records
 from tillwise.operators.grouping import aggregate_by
-from tillwise.schemas import EVENTS, PURCHASE, WIRE_EVENT
+from tillwise.schemas import BACKFILL_LINES, EVENTS, PURCHASE, WIRE_EVENT
 from tillwise.sources.event_json import JSON_LINES, decode_events, encode_event
+from tillwise.sources.exports import export
 from tillwise.sources.inputs import event_table, read_backfill_lines, read_event_messages, read_events
 from tillwise.sources.merges import absent_from
-from tillwise.sources.scratch import materialize, scratch_scope
-from tillwise.sources.warehouse import Step, Table, Warehouse
+from tillwise.sources.scratch import scratch_scope
+from tillwise.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def _valid_history(lines: DataFrame, warehouse: Warehouse, step: Step) -> AbstractContextManager[DataFrame]:
-    return valid_records(lines, "line", decode_events, warehouse.table("rejected_event_lines"), step)
+def history_feed(data_dir: str) -> Feed:
+    """The history files of a data folder."""
+    return table_feed(data_dir, "backfill_lines", BACKFILL_LINES)
 
 
-def _received_now(events: DataFrame) -> DataFrame:
-    """History counts as received when it is loaded, so jobs that follow arrival time pick it up."""
-    return events.select(*WIRE_EVENT.names, F.current_timestamp().alias("received_at"))
+def _rejects(warehouse: Warehouse) -> Table:
+    return warehouse.table("rejected_event_lines")
 
 
-def load_history(lines: DataFrame, warehouse: Warehouse, load_id: str) -> int:
-    """Append every valid line to the event table and return their number. A known ``load_id`` loads nothing."""
-    table, step = event_table(warehouse), Step(f"load {load_id}")
-    if table.has_taken(step):
-        return 0
-    with _valid_history(lines, warehouse, step) as valid:
-        loaded = table.append(_received_now(valid), step).rows
+def load_history(feed: Feed, warehouse: Warehouse) -> int:
+    """Append the valid lines of the files that are new to the event table, as received now, and return their number."""
+    table, loaded = event_table(warehouse), 0
+    table.create(EVENTS)
+    for lines, step in pending_loads(feed, table):
+        loaded += append_events(lines, "line", F.current_timestamp(), table, _rejects(warehouse), step)
     log.info("loaded %d events into %s", loaded, table.path)
     return loaded
 
@@ -51,20 +51,23 @@ def event_backfill_load(spark: SparkSession, data_dir: str, warehouse_dir: str |
     Returns the table's events, repeats included. Lines that don't fit are kept in ``rejected_event_lines``.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    load_history(read_backfill_lines(spark, data_dir), warehouse, load_id=data_dir)
+    load_history(history_feed(data_dir), warehouse)
     return event_table(warehouse).read().select(*WIRE_EVENT.names)
 
 
-def merge_history(lines: DataFrame, warehouse: Warehouse, load_id: str) -> int:
-    """Insert each valid event whose id is not stored yet, from its first line, and return their number.
+def merge_history(feed: Feed, warehouse: Warehouse) -> int:
+    """Insert each valid event of the new files whose id is not stored yet, from its first line. Returns their number.
 
     A line need not agree with the stored event of its id, so ids are checked against all days.
     """
-    table, step = event_table(warehouse), Step(f"merge {load_id}")
+    table, inserted = event_table(warehouse), 0
     first_line = F.min_by(F.struct(*WIRE_EVENT.names), "line_id").alias("event")
-    with scratch_scope(warehouse.spark), _valid_history(lines, warehouse, step) as valid:
-        offered = materialize(aggregate_by(valid, ["event_id"], first_line).select("event.*"))
-        inserted = table.append(_received_now(absent_from(table.read(), offered, ["event_id"]))).rows
+    for lines, step in pending_loads(feed, table):
+        with scratch_scope(warehouse.spark):
+            valid = valid_records(lines, "line", decode_events, _rejects(warehouse), step)
+            unknown = absent_from(table.read(), valid, ["event_id"])
+            events = aggregate_by(unknown, ["event_id"], first_line).select("event.*")
+            inserted += table.append(events.withColumn("received_at", F.current_timestamp()), step).rows
     log.info("inserted %d events into %s", inserted, table.path)
     return inserted
 
@@ -80,7 +83,7 @@ def backfill_merge_new_events(spark: SparkSession, data_dir: str, warehouse_dir:
     before = table.read() if table.exists() else read_events(spark, data_dir).select(*EVENTS.names)
     if not table.exists():
         table.replace(before)
-    merge_history(read_backfill_lines(spark, data_dir), warehouse, load_id=data_dir)
+    merge_history(history_feed(data_dir), warehouse)
 
     day = utc_date().alias("event_date")
     revenue = sum_or_zero(line_cents(), is_type(PURCHASE)).alias("total_revenue_cents")
@@ -127,16 +130,17 @@ def event_dedup_compaction(spark: SparkSession, data_dir: str, warehouse_dir: st
 def event_json_export(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Dump the events as newline-delimited JSON that a loader or a topic can take in again.
 
-    Returns each row's line as ``payload``, with the number of keys in it. Null columns have no key.
+    The export takes the place of the last one in ``exports/events``. Returns its lines, read back, as ``payload``, with
+    the number of keys in each. Null columns have no key.
     """
-    known_fields = sum(F.isnotnull(name).cast("int") for name in WIRE_EVENT.names)
-    lines = read_events(spark, data_dir).select(
-        "event_id", encode_event().alias("payload"), known_fields.alias("field_count")
+    path = Warehouse(spark, warehouse_dir).export_path("events")
+    written = export({path: read_events(spark, data_dir).select(encode_event())}, JSON_LINES)
+    log.info("exported %d events to %s", written, path)
+    return JSON_LINES.read(spark, path).selectExpr(
+        "from_json(value, 'event_id string').event_id as event_id",
+        "value as payload",
+        "size(json_object_keys(value)) as field_count",
     )
-    export = Warehouse(spark, warehouse_dir).export("events", JSON_LINES)
-    written = export.replace(lines.select("payload"))
-    log.info("exported %d events to %s", written.rows, export.folders())
-    return lines
 
 
 def count_outcomes(feeds: Mapping[str, DataFrame]) -> DataFrame:

@@ -2,23 +2,49 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.sources.scratch import cached
+from tillwise.schemas import EVENTS, WIRE_EVENT
+from tillwise.sources.event_json import decode_events
+from tillwise.sources.scratch import materialize
 from tillwise.sources.warehouse import Step, Table
 
 # Takes records and the name of their text column, and adds the decoded columns and a reject_reason.
 Decoder = Callable[[DataFrame, str], DataFrame]
 
 
-@contextmanager
-def valid_records(records: DataFrame, text: str, decode: Decoder, rejects: Table, step: Step) -> Iterator[DataFrame]:
-    """Decode the column ``text`` once, append invalid records to ``rejects`` with their reason, and yield the rest."""
+def append_rejects(decoded: DataFrame, records: DataFrame, rejects: Table, step: Step) -> None:
+    """Append the invalid decoded records with their reason. Working columns, which start with _, stay out."""
+    columns = [name for name in records.columns if not name.startswith("_")]
+    rejects.append(decoded.where("reject_reason is not null").select(*columns, "reject_reason").hint("rebalance"), step)
+
+
+def valid_records(records: DataFrame, text: str, decode: Decoder, rejects: Table, step: Step) -> DataFrame:
+    """Decode the column ``text`` once, append invalid records to ``rejects`` with their reason, and return the rest."""
     is_rejected = F.isnotnull("reject_reason")
-    with cached(decode(records, text).withColumn(text, F.when(is_rejected, F.col(text)))) as decoded:
-        rejects.append(decoded.where(is_rejected).select(*records.columns, "reject_reason").hint("rebalance"), step)
-        yield decoded.where(~is_rejected).drop(text, "reject_reason")
+    decoded = materialize(decode(records, text).withColumn(text, F.when(is_rejected, F.col(text))))
+    append_rejects(decoded, records, rejects, step)
+    return decoded.where(~is_rejected).drop(text, "reject_reason")
+
+
+def append_events(records: DataFrame, text: str, received_at: Column, events: Table, rejects: Table, step: Step) -> int:
+    """Append the valid JSON records to ``events`` and the others to ``rejects``, and return the number of the former.
+
+    Everything is decoded and written once. Invalid records have no day and so get a folder of their own, which the
+    event table leaves out.
+    """
+    if events.has_taken(step):
+        return 0
+    is_valid = F.isnull("reject_reason")
+    staged = events.stage(
+        decode_events(records, text).select(
+            *[F.when(is_valid, F.col(name)).alias(name) for name in WIRE_EVENT.names],
+            received_at.alias("received_at"),
+            F.when(~is_valid, F.struct(*records.columns, "reject_reason")).alias("rejected"),
+        )
+    )
+    rejects.append(staged.unplaced.select("rejected.*"), step)
+    return events.append_staged(staged, EVENTS, step).rows

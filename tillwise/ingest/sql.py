@@ -82,6 +82,19 @@ union all
 select *, 'kept' from products anti join newest using (product_id)
 """
 
+CATALOG_HISTORY = f"""
+with sightings as (
+    select *, ({_PRODUCT_COLUMNS}) as state from {_VALID_PRODUCTS}
+    qualify line_id = max(line_id) over (partition by product_id, exported_on)
+), changes as (
+    select * from sightings
+    qualify state is distinct from lag(state) over (partition by product_id order by exported_on)
+)
+select product_id, (row_number() over later)::int as version, * exclude (product_id, line_id, exported_on, state),
+    exported_on as valid_from, lead(exported_on) over later - 1 as valid_to
+from changes window later as (partition by product_id order by exported_on)
+"""
+
 EVENT_BACKFILL_LOAD = f"select * exclude (line_id) from {_VALID_HISTORY}"
 
 BACKFILL_MERGE_NEW_EVENTS = f"""
@@ -112,9 +125,17 @@ from (
 ) group by 1, 2
 """
 
+EVENTS_OF_BOTH_FEEDS = f"({EVENT_BACKFILL_LOAD} union all select * exclude (received_at) from {VALID_MESSAGES})"
+
+BACKFILL_DURING_INGEST = f"""
+select {DAY} as event_date, event_type, count(*) as row_count, count(distinct event_id) as distinct_events,
+    coalesce(sum({AMOUNT}), 0)::double as total_value
+from {EVENTS_OF_BOTH_FEEDS} group by 1, 2
+"""
+
 RAW_FILES_TO_REPORTS = f"""
 with products as materialized ({CATALOG_CSV_LOAD}),
-live_events as materialized ({EVENT_BACKFILL_LOAD} union all select * exclude (received_at) from {VALID_MESSAGES})
+live_events as materialized {EVENTS_OF_BOTH_FEEDS}
 select 'products' as table_name, count(*) as row_count, coalesce(sum(regular_price), 0) as total from products
 union all
 select 'live_events', count(*), coalesce(sum(sale_price), 0) from live_events

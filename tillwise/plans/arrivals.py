@@ -1,55 +1,83 @@
-"""Keeping tables exact under any lateness, by following arrival time instead of event time.
+"""Keeping tables exact under any lateness, by following arrivals instead of event time.
 
-Every stored row records in ``received_through`` the latest arrival that it includes. Progress is thus committed
-together with the figures, and a stopped or repeated run counts nothing twice. This needs events to become visible in
-the order of ``received_at``: where they may not, give a run only the events received before some safe cutoff.
+How far a table has got is committed together with its figures, so a stopped or repeated run counts nothing twice. A
+stored event table is followed by its versions, and so in whatever order its rows were received. Plain Parquet files
+have no versions and are followed by ``received_at`` alone, which needs their rows to appear in that order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import json
+from datetime import datetime
+from functools import reduce
+from math import inf
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.measures import is_type, sums_of
 from tillwise.functions.money import in_currency, line_cents
-from tillwise.functions.utc import from_micros, utc_hour
+from tillwise.functions.utc import from_micros, to_micros, utc_hour
 from tillwise.plans.kpis import conversion_rate, sales_figures
-from tillwise.plans.replay import DEFAULT_CUTOFFS, Cutoffs, replay
+from tillwise.plans.replay import DEFAULT_CUTOFFS, Cutoffs, scheduled_runs
 from tillwise.plans.revenue import hourly_revenue_table
 from tillwise.schemas import PURCHASE, VIEW
-from tillwise.sources.inputs import read_events
-from tillwise.sources.merges import accumulate, insert_missing
-from tillwise.sources.warehouse import Table, Warehouse
+from tillwise.sources.inputs import event_table, read_events
+from tillwise.sources.merges import accumulate, consolidate, not_yet_stored
+from tillwise.sources.scratch import materialize, scratch_scope
+from tillwise.sources.warehouse import Step, Table, Warehouse
 
+_ORDER = ["product_id", "session_id"]
 
-def _is_new_to(table: Table) -> Column:
-    """Whether a row was received after everything that the table includes. It is pushed into the scan."""
-    processed = table.read().agg(F.unix_micros(F.max("received_through"))).first()[0] if table.exists() else None
-    return F.lit(True) if processed is None else F.col("received_at") > from_micros(processed)
 
+def _event_source(spark: SparkSession, data_dir: str) -> Table | DataFrame:
+    stored = event_table(Warehouse(spark, data_dir))
+    return stored if stored.exists() else read_events(spark, data_dir)
 
-def _progress(run: int) -> list[Column]:
-    return [F.lit(run).alias("last_run"), F.max("received_at").alias("received_through")]
 
+def _received_between(events: DataFrame, start: float, end: float) -> DataFrame:
+    """The events from one microsecond up to another. Both bounds are pushed into the scan."""
+    if start >= end:
+        return events.limit(0)
+    events = events if start == -inf else events.where(F.col("received_at") >= from_micros(start))
+    return events if end == inf else events.where(F.col("received_at") < from_micros(end))
 
-def _merged_progress() -> list[Column]:
-    return [F.max(name).alias(name) for name in ("last_run", "received_through")]
 
+def new_arrivals(source: Table | DataFrame, target: Table, cutoff: datetime | None) -> tuple[DataFrame, Step]:
+    """The events received before the cutoff that ``target`` lacks, and the step with which it must take them.
 
-def update_touched_hours(events: DataFrame, table: Table, run: int) -> None:
+    The step's note lists ranges of the source's versions, by their last, with the time up to which each is processed.
+    """
+    last = target.last_step("arrivals")
+    done, end = json.loads(last.note or "[]"), inf if cutoff is None else to_micros(cutoff)
+    if isinstance(source, Table):
+        version = source.version()
+        starts, ranges = [0, *(through for through, _ in done)], [*done, (version, -inf)]
+        pieces = [
+            _received_between(source.read_appended(after, through), processed, end)
+            for after, (through, processed) in zip(starts, ranges, strict=True)
+            if processed < end
+        ]
+        arrivals = reduce(DataFrame.union, pieces)
+        done = [*(reach for reach in done if reach[1] > end), (version, end)]
+    else:
+        arrivals = _received_between(source, done[-1][1] if done else -inf, end)
+        latest = arrivals.agg(F.unix_micros(F.max("received_at"))).first()[0]
+        done = done if latest is None else [(0, latest + 1)]
+    return arrivals, Step(last.writer, last.number + 1, json.dumps(done))
+
+
+def update_touched_hours(source: Table | DataFrame, table: Table, run: int, cutoff: datetime | None = None) -> None:
     """Add newly received purchases to their own hours, however old, without reading earlier arrivals again."""
+    arrivals, step = new_arrivals(source, table, cutoff)
     additions = (
-        events.where(is_type(PURCHASE) & _is_new_to(table))
+        arrivals.where(is_type(PURCHASE))
         .groupBy(utc_hour().alias("sale_hour"))
-        .agg(
-            F.sum(line_cents()).alias("total_revenue_cents"),
-            F.count("*").alias("purchases"),
-            F.lit(run).alias("first_run"),
-            *_progress(run),
-        )
+        .agg(F.sum(line_cents()).alias("total_revenue_cents"), F.count("*").alias("purchases"))
+        .withColumns({"first_run": F.lit(run), "last_run": F.lit(run)})
     )
-    totals = [*sums_of("total_revenue_cents", "purchases"), F.min("first_run").alias("first_run"), *_merged_progress()]
-    accumulate(table, additions, ["sale_hour"], totals)
+    runs = [F.min("first_run").alias("first_run"), F.max("last_run").alias("last_run")]
+    accumulate(table, additions, ["sale_hour"], [*sums_of("total_revenue_cents", "purchases"), *runs], step)
 
 
 def hourly_revenue_restatement(
@@ -60,48 +88,59 @@ def hourly_revenue_restatement(
     Returns the table after a run at each cutoff, with the first and the last run that changed each hour.
     """
     table = hourly_revenue_table(Warehouse(spark, warehouse_dir), "hourly_revenue_restated")
-    for run, seen in replay(read_events(spark, data_dir), cutoffs):
-        update_touched_hours(seen, table, run)
-    return in_currency(table.read().drop("received_through"))
+    for run in scheduled_runs(table, "arrivals", cutoffs):
+        update_touched_hours(_event_source(spark, data_dir), table, run.step.number, run.cutoff)
+    return in_currency(table.read())
 
 
-def update_product_figures(events: DataFrame, figures: Table, ledger: Table, run: int) -> None:
+def update_product_figures(
+    source: Table | DataFrame, figures: Table, ledger: Table, run: int, cutoff: datetime | None = None
+) -> None:
     """Merge newly received views and purchases into the stored lifetime figures per product.
 
-    A distinct count cannot be added up, so orders come from a ledger that holds each pair of product and buying session
-    once, with its first arrival. A run that stops between the ledger and the figures is completed by the next.
+    A distinct count cannot be added up, so a ledger holds each pair of product and buying session that was counted,
+    with the step that did it. What a run entered there before it was stopped is taken out again by the next.
     """
-    is_new = _is_new_to(figures)
-    arrivals = events.where(is_new & is_type(VIEW, PURCHASE) & F.isnotnull("product_id"))
-
-    order_keys = ["product_id", "session_id"]
-    purchases = arrivals.where(is_type(PURCHASE) & F.isnotnull("session_id"))
-    insert_missing(ledger, purchases.groupBy(*order_keys).agg(F.min("received_at").alias("received_at")), order_keys)
-    new_orders = ledger.read().where(is_new).groupBy("product_id").agg(F.count("*").alias("orders"))
+    arrivals, step = new_arrivals(source, figures, cutoff)
+    arrivals = arrivals.where(is_type(VIEW, PURCHASE) & F.isnotnull("product_id"))
+    entry = Step(step.writer, step.number)
+    if was_stopped := ledger.has_taken(entry):
+        ledger.replace(ledger.read().where(F.col("step") < step.number))
 
     summed = ["total_revenue_cents", "units_sold", "purchases", "views", "orders"]
-    additions = (
-        arrivals.groupBy("product_id")
-        .agg(*sales_figures(), *_progress(run))
-        .drop("orders")
-        .join(new_orders, "product_id", "left")
-        .fillna({"orders": 0})
-        .select("product_id", *summed, "last_run", "received_through")
-    )
-    accumulate(figures, additions, ["product_id"], [*sums_of(*summed), *_merged_progress()])
+    with scratch_scope(figures.spark):
+        orders = arrivals.where(is_type(PURCHASE) & F.isnotnull("session_id")).select(*_ORDER).distinct()
+        new_orders = materialize(not_yet_stored(ledger, orders, _ORDER))
+        ledger.append(new_orders.withColumn("step", F.lit(step.number)), None if was_stopped else entry)
+        additions = (
+            arrivals.groupBy("product_id")
+            .agg(*sales_figures())
+            .drop("orders")
+            .join(new_orders.groupBy("product_id").agg(F.count("*").alias("orders")), "product_id", "left")
+            .fillna({"orders": 0})
+            .select("product_id", *summed, F.lit(run).alias("last_run"))
+        )
+        accumulate(figures, additions, ["product_id"], [*sums_of(*summed), F.max("last_run").alias("last_run")], step)
+    consolidate(ledger)
 
 
 def product_kpis_merge(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoffs: Cutoffs = DEFAULT_CUTOFFS
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    cutoffs: Cutoffs = DEFAULT_CUTOFFS,
+    ledger_buckets: int = 16,
 ) -> DataFrame:
-    """Lifetime sales, orders and views per product, at the cost of the new arrivals only.
+    """Lifetime sales, orders and views per product, without reading earlier events again.
 
     Returns the figures after a run at each cutoff, for every product viewed or bought, listed in the catalogue or not.
+    A run reads only those buckets of the order ledger that its orders fall into.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     figures = warehouse.table("product_figures")
-    for run, seen in replay(read_events(spark, data_dir), cutoffs):
-        update_product_figures(seen, figures, warehouse.table("product_orders"), run)
+    ledger = warehouse.keyed_table("product_orders", _ORDER, ledger_buckets)
+    for run in scheduled_runs(figures, "arrivals", cutoffs):
+        update_product_figures(_event_source(spark, data_dir), figures, ledger, run.step.number, run.cutoff)
     return in_currency(figures.read()).select(
         "product_id",
         "total_revenue",

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.utc import from_micros, start_of_day, utc_date
-from tillwise.plans.replay import DEFAULT_CUTOFFS, Cutoffs, replay
+from tillwise.plans.replay import DEFAULT_CUTOFFS, Cutoffs, scheduled_runs
 from tillwise.plans.revenue import daily_revenue_table, hourly_revenue_table, revenue_by_day, revenue_by_hour
 from tillwise.sources.inputs import read_events, stamped_since
 from tillwise.sources.merges import upsert
@@ -55,8 +55,8 @@ def update_hourly_revenue(
 
 def _replay_daily_revenue(events: DataFrame, warehouse: Warehouse, cutoffs: Cutoffs, full_refresh: bool) -> DataFrame:
     table = daily_revenue_table(warehouse)
-    for _, seen in replay(events, cutoffs):
-        update_daily_revenue(seen, table, full_refresh)
+    for run in scheduled_runs(table, "incremental", cutoffs, full_refresh=full_refresh):
+        update_daily_revenue(run.sees(events), table, full_refresh)
     return table.read()
 
 
@@ -81,15 +81,16 @@ def hourly_revenue_incremental(
     warehouse_dir: str | None = None,
     cutoffs: Cutoffs = DEFAULT_CUTOFFS,
     full_refresh: bool = False,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Extend the stored hourly revenue by high-water mark, redoing its newest hour.
 
     Returns the table after a run at each cutoff. See :func:`update_hourly_revenue` for what this policy misses.
-    Called again, it skips the runs that have finished.
+    A retry of a finished run is skipped; :func:`tillwise.plans.replay.scheduled_runs` tells what counts as one.
     """
     table = hourly_revenue_table(Warehouse(spark, warehouse_dir))
-    for run, seen in replay(read_events(spark, data_dir), cutoffs):
-        update_hourly_revenue(seen, table, full_refresh, None if full_refresh else Step("run", run))
+    for run in scheduled_runs(table, "incremental", cutoffs, run_id, full_refresh):
+        update_hourly_revenue(run.sees(read_events(spark, data_dir)), table, full_refresh, run.step)
     return table.read().drop("purchases")
 
 
@@ -129,16 +130,18 @@ def _within_lookback(events: DataFrame, table: Table, stored_day: Column, lookba
     return events
 
 
-def update_recent_days(events: DataFrame, table: Table, lookback_days: int = 3, run: int | None = None) -> None:
+def update_recent_days(
+    events: DataFrame, table: Table, lookback_days: int = 3, run: int | None = None, step: Step | None = None
+) -> None:
     """Recompute every day from ``lookback_days`` before the latest stored one. ``run`` is stored as ``last_run``."""
     days = revenue_by_day(_within_lookback(events, table, F.col("sale_date"), lookback_days))
-    upsert(table, days if run is None else days.withColumn("last_run", F.lit(run)), ["sale_date"])
+    upsert(table, days if run is None else days.withColumn("last_run", F.lit(run)), ["sale_date"], step)
 
 
-def update_recent_hours(events: DataFrame, table: Table, lookback_days: int = 3) -> None:
+def update_recent_hours(events: DataFrame, table: Table, lookback_days: int = 3, step: Step | None = None) -> None:
     """Recompute the hours of every day from ``lookback_days`` before the latest stored one."""
     hours = revenue_by_hour(_within_lookback(events, table, utc_date("sale_hour"), lookback_days))
-    upsert(table, hours, ["sale_hour"])
+    upsert(table, hours, ["sale_hour"], step)
 
 
 def daily_revenue_lookback(
@@ -149,8 +152,8 @@ def daily_revenue_lookback(
     Returns the table after a run at each cutoff, with the number of the run that last computed each day.
     """
     table = daily_revenue_table(Warehouse(spark, warehouse_dir), "daily_revenue_lookback")
-    for run, seen in replay(read_events(spark, data_dir), cutoffs):
-        update_recent_days(seen, table, run=run)
+    for run in scheduled_runs(table, "lookback", cutoffs):
+        update_recent_days(run.sees(read_events(spark, data_dir)), table, run=run.step.number, step=run.step)
     return table.read().drop("purchases")
 
 
@@ -162,6 +165,6 @@ def hourly_revenue_lookback(
     Returns the table after a run at each cutoff.
     """
     table = hourly_revenue_table(Warehouse(spark, warehouse_dir), "hourly_revenue_lookback")
-    for _, seen in replay(read_events(spark, data_dir), cutoffs):
-        update_recent_hours(seen, table)
+    for run in scheduled_runs(table, "lookback", cutoffs):
+        update_recent_hours(run.sees(read_events(spark, data_dir)), table, step=run.step)
     return table.read().drop("purchases")

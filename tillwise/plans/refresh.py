@@ -19,11 +19,12 @@ from tillwise.plans.incremental import (
     update_recent_hours,
 )
 from tillwise.plans.kpis import compute_kpis
-from tillwise.plans.replay import DEFAULT_CUTOFFS, Cutoffs, replay
-from tillwise.plans.revenue import daily_revenue_table, hourly_revenue_table
+from tillwise.plans.replay import DEFAULT_CUTOFFS, Cutoffs, received_before, scheduled_runs
+from tillwise.plans.revenue import daily_revenue_table, days_from_hours, hourly_revenue_table
 from tillwise.plans.trending import daily_views, score_trends
+from tillwise.sources.exports import export
 from tillwise.sources.inputs import read_events, read_products
-from tillwise.sources.scratch import scratch_scope
+from tillwise.sources.scratch import materialize, scratch_scope
 from tillwise.sources.warehouse import Step, Warehouse
 
 # The report tables, each with the column whose sum serves as its control total.
@@ -35,13 +36,16 @@ REPORT_TOTALS = {
     "trending_score": "trending_score",
 }
 
+# Counts that the stored reports carry only for the jobs that build on them.
+_WORKING_COLUMNS = ("purchases", "returns")
+
 
 def run_models(
     events: DataFrame,
     products: DataFrame,
     warehouse: Warehouse,
     full_refresh: bool = False,
-    run: int | None = None,
+    step: Step | None = None,
     lookback_days: int | None = None,
 ) -> None:
     """One run: update both revenue tables and rebuild the three product tables.
@@ -50,10 +54,9 @@ def run_models(
     with ``full_refresh``.
 
     Models that don't depend on each other run side by side. One that fails keeps its earlier table and skips its
-    dependents; the others finish, and the failures are raised together. Calling again with the same ``run``, a number
-    that rises from run to run, builds only the tables that are still missing from it.
+    dependents; the others finish, and the failures are raised together. Calling again with the same ``step``, whose
+    number rises from run to run, builds only the tables that are still missing from it.
     """
-    step = None if run is None else Step("run", run)
 
     def rebuild(name: str, build: Callable[[], DataFrame]) -> None:
         table = warehouse.table(name)
@@ -65,11 +68,17 @@ def run_models(
         rebuild("product_kpis", lambda: compute_kpis(events, products))
         rebuild("product_health_score", lambda: score_health(warehouse.table("product_kpis").read()))
 
+    def hours_then_days() -> None:
+        update_hourly_revenue(events, hours, True, step)
+        days.replace(days_from_hours(hours.read()), step)
+
     chains = [kpis_then_health, lambda: rebuild("trending_score", lambda: score_trends(daily_views(events), products))]
     days, hours = daily_revenue_table(warehouse), hourly_revenue_table(warehouse)
-    if full_refresh or lookback_days is None:
-        chains.append(lambda: update_daily_revenue(events, days, full_refresh, step))
-        chains.append(lambda: update_hourly_revenue(events, hours, full_refresh, step))
+    if full_refresh:
+        chains.append(hours_then_days)
+    elif lookback_days is None:
+        chains.append(lambda: update_daily_revenue(events, days, step=step))
+        chains.append(lambda: update_hourly_revenue(events, hours, step=step))
     else:
         chains.append(lambda: update_recent_days(events, days, lookback_days))
         chains.append(lambda: update_recent_hours(events, hours, lookback_days))
@@ -81,15 +90,16 @@ def run_models(
 
 
 def control_totals(warehouse: Warehouse, totals: Mapping[str, str] = REPORT_TOTALS, label: str = "model") -> DataFrame:
-    """One row per stored table, as it stands now: its name in the column ``label``, its rows and its control total.
+    """One row per stored table, as it stands now: its name in the column ``label``, its rows and its control total."""
+    return _measured(lambda name: warehouse.table(name).read(), totals, label)
 
-    The values are added as decimals, so that tables which agree have equal totals.
-    """
+
+def _measured(read: Callable[[str], DataFrame], totals: Mapping[str, str], label: str) -> DataFrame:
+    """The values are added as decimals, so that tables which agree have equal totals."""
 
     def measured(name: str, column: str) -> DataFrame:
         total = sum_or_zero(F.col(column).cast("decimal(38, 15)")).cast("double")
-        rows = warehouse.table(name).read()
-        return rows.select(F.lit(name).alias(label), F.count("*").alias("row_count"), total.alias("total"))
+        return read(name).select(F.lit(name).alias(label), F.count("*").alias("row_count"), total.alias("total"))
 
     return reduce(DataFrame.union, [measured(name, column) for name, column in totals.items()])
 
@@ -110,16 +120,46 @@ def models_scheduled_run(
     warehouse_dir: str | None = None,
     cutoffs: Cutoffs = DEFAULT_CUTOFFS,
     full_refresh: bool = False,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Bring all five report tables up to date, as the hourly schedule does.
 
-    Returns the control totals that were logged after the run at each cutoff. Called again after a stop, it skips the
-    runs that are logged and finishes the one that was under way.
+    Returns the control totals that were logged after every run so far. A stopped run is finished, and a retry of a
+    finished one skipped; :func:`tillwise.plans.replay.scheduled_runs` tells what counts as one.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    products, log = read_products(spark, data_dir), warehouse.table("model_runs")
-    for run, seen in replay(read_events(spark, data_dir), cutoffs):
-        if not log.has_taken(step := Step("run", run)):
-            run_models(seen, products, warehouse, full_refresh, run)
-            log.append(control_totals(warehouse).select(F.lit(run).alias("run_number"), "*"), step)
+    events, products, log = read_events(spark, data_dir), read_products(spark, data_dir), warehouse.table("model_runs")
+    for run in scheduled_runs(log, "schedule", cutoffs, run_id, full_refresh):
+        if not log.has_taken(run.step):
+            run_models(run.sees(events), products, warehouse, full_refresh, run.step)
+            log.append(control_totals(warehouse).select(F.lit(run.step.number).alias("run_number"), "*"), run.step)
     return log.read()
+
+
+def publish_reports(warehouse: Warehouse, folder: str) -> None:
+    """Copy the five stored reports to plain Parquet folders ``folder/name``, in place of the last publication."""
+    reports = {name: warehouse.table(name).read().drop(*_WORKING_COLUMNS) for name in REPORT_TOTALS}
+    export({f"{folder.removesuffix('/')}/{name}": rows for name, rows in reports.items()})
+
+
+def reports_publish(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    cutoffs: Cutoffs = (DEFAULT_CUTOFFS[0], None),
+    folder: str | None = None,
+) -> DataFrame:
+    """Rebuild the five reports and put them at fixed paths, where any dashboard tool can read them.
+
+    There is a publication for each cutoff, by default under ``exports/reports``. Returns each report's row count and
+    control total as a reader of its path saw them after each.
+    """
+    warehouse, measured = Warehouse(spark, warehouse_dir), []
+    events, products = read_events(spark, data_dir), read_products(spark, data_dir)
+    folder = folder or warehouse.export_path("reports")
+    for number, cutoff in enumerate(cutoffs, start=1):
+        run_models(received_before(events, cutoff), products, warehouse, full_refresh=True)
+        publish_reports(warehouse, folder)
+        totals = _measured(lambda name: spark.read.parquet(f"{folder}/{name}"), REPORT_TOTALS, "report")
+        measured.append(materialize(totals.select(F.lit(number).alias("publication"), "*")))
+    return reduce(DataFrame.union, measured)

@@ -4,17 +4,60 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
+from hashlib import sha256
+from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.sources.filesystem import FileSystem
+from tillwise.sources.warehouse import Step, Table
+
 Cutoffs = Sequence[datetime | None]
 
 # The schedule that is replayed unless another is given: two runs an hour apart, then one that sees everything.
 DEFAULT_CUTOFFS: Cutoffs = (datetime(2025, 6, 18, 18, 30, tzinfo=UTC), datetime(2025, 6, 18, 19, 30, tzinfo=UTC), None)
 
 
-def replay(events: DataFrame, cutoffs: Cutoffs) -> Iterator[tuple[int, DataFrame]]:
-    """Each run's number, from 1, and the events received before its cutoff; a cutoff of None means all."""
-    for run, cutoff in enumerate(cutoffs, start=1):
-        yield run, events if cutoff is None else events.where(F.col("received_at") < cutoff)
+def received_before(events: DataFrame, cutoff: datetime | None) -> DataFrame:
+    """The events received before the cutoff; all if there is none."""
+    return events if cutoff is None else events.where(F.col("received_at") < cutoff)
+
+
+class Run(NamedTuple):
+    """A run of a job. The number of its ``step`` counts the job's runs from 1, across all calls."""
+
+    step: Step
+    cutoff: datetime | None
+
+    def sees(self, events: DataFrame) -> DataFrame:
+        return received_before(events, self.cutoff)
+
+
+def scheduled_runs(
+    table: Table, job: str, cutoffs: Cutoffs, run_id: str | None = None, full_refresh: bool = False
+) -> Iterator[Run]:
+    """A run for each cutoff, of a job that writes ``table`` last. A retried run has the same step as before.
+
+    A run is identified by its cutoff and the optional ``run_id``. One with neither is always new, unless it resumes
+    such a run that was stopped. A full refresh is always new too, and happens once, at the last cutoff.
+    """
+    for cutoff in cutoffs[-1:] if full_refresh else cutoffs:
+        if full_refresh:
+            identity = uuid4().hex
+        elif cutoff or run_id:
+            identity = f"{run_id} before {cutoff and cutoff.timestamp()}"
+        else:
+            identity = f"the run after {table.last_step(job).number}"
+        yield Run(Step(job, _run_number(table, job, identity)), cutoff)
+
+
+def _run_number(table: Table, job: str, identity: str) -> int:
+    """Look the run up in the job's register, which has an empty file per run, and enter it if it is new."""
+    files, folder = FileSystem(table.spark, table.path), f"{table.path}/_runs/{job}"
+    numbers = dict(name.split("-") for name in files.names(folder)) if files.exists(folder) else {}
+    if (digest := sha256(identity.encode()).hexdigest()[:24]) not in numbers:
+        numbers[digest] = len(numbers) + 1
+        files.write_text(f"{folder}/{digest}-{numbers[digest]}", "")
+    return int(numbers[digest])

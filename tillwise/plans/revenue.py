@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.measures import is_type, ratio, sum_or_zero, sums_of
-from tillwise.functions.money import in_currency, line_cents, returned_cents
+from tillwise.functions.money import in_currency, line_cents, price_cents, returned_cents
 from tillwise.functions.utc import utc_date, utc_hour, utc_month
 from tillwise.operators.ordered import ordered, total
 from tillwise.plans.categories import with_category
@@ -38,6 +38,12 @@ def revenue_by_hour(events: DataFrame) -> DataFrame:
     return _revenue_by(events, utc_hour().alias("sale_hour"))
 
 
+def days_from_hours(hours: DataFrame) -> DataFrame:
+    """The rows of :func:`revenue_by_day` from those of :func:`revenue_by_hour`, without reading the events again."""
+    revenue = F.sum(price_cents("total_revenue")).alias("total_revenue_cents")
+    return in_currency(hours.groupBy(utc_date("sale_hour").alias("sale_date")).agg(revenue, *sums_of("purchases")))
+
+
 def daily_revenue_table(warehouse: Warehouse, name: str = "daily_revenue") -> Table:
     """A stored table keyed by ``sale_date``, divided by month."""
     return warehouse.table(name, partition_by=F.trunc("sale_date", "month"))
@@ -100,13 +106,15 @@ def build_revenue_cube(events: DataFrame, products: DataFrame) -> DataFrame:
     )
     sums = sums_of("cents", "units")
     cells = filed.groupBy("is_order", "id", *CUBE_DIMENSIONS).agg(*sums)
+    # A null id, as that of all guests, is not counted, so its cells need not meet.
+    cells = cells.withColumn("spread", F.when(F.isnull("id"), F.xxhash64(*CUBE_DIMENSIONS)))
     # Giving their number keeps Spark from merging partitions that are about to grow sixteenfold.
-    cells_of_id = cells.repartition(shuffle_partitions(events.sparkSession), "is_order", "id")
+    cells_of_id = cells.repartition(shuffle_partitions(events.sparkSession), "is_order", "id", "spread")
     in_subset = {name: F.expr(f"if(rolled_up & {bit} = 0, {name}, null)") for name, bit in CUBE_DIMENSIONS.items()}
     return in_currency(
         cells_of_id.withColumn("rolled_up", F.expr(f"explode(sequence(0, {sum(CUBE_DIMENSIONS.values())}))"))
         .withColumns(in_subset)
-        .groupBy("is_order", "id", "rolled_up", *CUBE_DIMENSIONS)
+        .groupBy("is_order", "id", "spread", "rolled_up", *CUBE_DIMENSIONS)
         .agg(*sums)
         .groupBy("rolled_up", *CUBE_DIMENSIONS)
         .agg(

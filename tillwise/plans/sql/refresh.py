@@ -35,3 +35,11 @@ MODELS_SCHEDULED_RUN = f"""
 with all_events as (select * from live_events)
 {_after_run(1)} union all {_after_run(2)} union all {_after_run(3)}
 """
+
+REPORTS_PUBLISH = f"""
+with all_events as (select * from live_events)
+select 1 as publication, model as report, row_count, total
+from (with live_events as (select * from all_events where {FIRST_RUN_TO_SEE} = 1) {MODELS_FULL_REFRESH})
+union all
+select 2, * from ({MODELS_FULL_REFRESH})
+"""

@@ -68,3 +68,7 @@ DISCOUNT_PERIODS = _schema(
     start_date=DateType(),
     end_date=DateType(),
 )
+
+LIST_PRICES = _schema(
+    price_id=LongType(), product_id=StringType(), valid_from=DateType(), valid_to=DateType(), list_price=DoubleType()
+)

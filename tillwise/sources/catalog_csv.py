@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.evaluation import computed_once
 from tillwise.schemas import PRODUCTS
-from tillwise.sources.warehouse import FileFormat
+from tillwise.sources.exports import FileFormat
 
 HEADER = ",".join(PRODUCTS.names)
 FIELDS_AS_TEXT = ", ".join(f"{name} string" for name in PRODUCTS.names)

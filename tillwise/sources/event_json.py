@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.evaluation import computed_once
 from tillwise.schemas import WIRE_EVENT
-from tillwise.sources.warehouse import FileFormat
+from tillwise.sources.exports import FileFormat
 
 JSON_LINES = FileFormat("text", {})
 

@@ -17,9 +17,10 @@ from tillwise.sources.event_json import encode_event
 _MAX_TOPIC_PARTITIONS = 2**16
 
 
-def read_csv_exports(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_exports(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Catalogue CSV files with a header, as ``catalog_lines``. A file counts as exported on the day it was modified.
 
+    ``line_id`` rises only within a file, and ``_export`` orders the files of a day by modification time and name.
     Quoted fields may hold line breaks, so each file is read by one task, and a large export should come in many files.
     """
     options = {**DIALECT, "header": "true", "multiLine": "true", "columnNameOfCorruptRecord": "_malformed"}
@@ -29,10 +30,11 @@ def read_csv_exports(spark: SparkSession, path: str) -> DataFrame:
         "_metadata.file_name",
         utc_date("_metadata.file_modification_time").alias("exported_on"),
         F.coalesce("_malformed", F.to_csv(F.struct(*PRODUCTS.names), DIALECT)).alias("line"),
+        F.expr("struct(_metadata.file_modification_time as at, _metadata.file_name as name) as _export"),
     )
 
 
-def read_history_files(spark: SparkSession, path: str) -> DataFrame:
+def read_history_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Newline-delimited JSON files, plain or compressed, as ``backfill_lines``."""
     lines = spark.read.text(path)
     return lines.selectExpr("monotonically_increasing_id() as line_id", "_metadata.file_name", "value as line")

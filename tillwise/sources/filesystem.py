@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import os
+import re
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """The path in a form that Spark's readers do not take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class FileSystem:
     """The file system that holds ``root``."""
 
@@ -29,13 +36,25 @@ class FileSystem:
         with closing(self._fs.create(self._path(path), False)) as stream:
             stream.write(bytearray(text.encode()))
 
-    def publish(self, draft: str, path: str) -> None:
-        """Give a finished file its final name in one step; fails if that name is taken."""
+    def move(self, source: str, path: str) -> None:
+        """Rename a file or folder; fails if the new name is taken."""
         target = self._path(path)
         self._fs.mkdirs(target.getParent())
-        if self._fs.exists(target) or not self._fs.rename(self._path(draft), target):
+        if self._fs.exists(target) or not self._fs.rename(self._path(source), target):
             raise FileExistsError(f"{path} was published by another writer")
 
+    def publish(self, draft: str, path: str) -> None:
+        """Give a file just written its final name in one step. Of writers that race for a name, all but one fail."""
+        if self._fs.getUri().getScheme() != "file":
+            return self.move(draft, path)
+        # A local rename would replace the winner's file, but a second link to a name is refused.
+        source, target = (self._fs.pathToFile(self._path(name)).getPath() for name in (draft, path))
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        try:
+            os.link(source, target)
+        finally:
+            self._fs.delete(self._path(draft), False)
+
     def make_temporary_folder(self, parent: str, name: str) -> TemporaryFolder:
         """Create a new folder that lasts until it is closed or the application ends."""
         path = self._path(parent, name)
@@ -46,7 +65,7 @@ class FileSystem:
 
 
 class TemporaryFolder:
-    """A folder that this application created, and the only kind of path that the library ever removes."""
+    """A folder that this application created, and the only kind of folder that the library ever removes."""
 
     def __init__(self, hadoop_fs, hadoop_path):
         self._fs = hadoop_fs

@@ -6,14 +6,17 @@ A table ``name`` is the Parquet file or folder ``name.parquet``. The two source
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from collections.abc import Iterable
+from datetime import UTC, date, datetime, timedelta
+from functools import reduce
+from operator import and_, or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwise import schemas
-from tillwise.functions.utc import utc_date
+from tillwise.functions.utc import start_of_day, utc_date
 from tillwise.sources.warehouse import PARTITION_DATE, Table, Warehouse
 
 # Session setting: how much input one micro-batch takes. A batch always takes at least one file.
@@ -61,6 +64,22 @@ def stamped_since(events: DataFrame, start: datetime) -> DataFrame:
     return events.where(F.col("event_timestamp") >= start)
 
 
+def stamped_within(events: DataFrame, spans: Iterable[tuple[date | None, date | None]]) -> DataFrame:
+    """The events on any of these spans of days, both ends included or left open. The bounds reach the scan."""
+
+    def covers(first: date | None, last: date | None) -> Column:
+        by_time, by_folder = [F.lit(True)], []
+        if first is not None and first > date.min:
+            by_time.append(F.col("event_timestamp") >= start_of_day(first))
+            by_folder.append(F.col(PARTITION_DATE) >= first)
+        if last is not None and last < date.max:
+            by_time.append(F.col("event_timestamp") < start_of_day(last + timedelta(days=1)))
+            by_folder.append(F.col(PARTITION_DATE) <= last)
+        return reduce(and_, by_time + by_folder if PARTITION_DATE in events.columns else by_time)
+
+    return events.where(reduce(or_, [covers(*span) for span in spans], F.lit(False)))
+
+
 def read_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue. A product id may have several rows, which need not agree."""
     stored = product_table(Warehouse(spark, data_dir))
@@ -72,6 +91,11 @@ def read_discount_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "discount_periods", schemas.DISCOUNT_PERIODS)
 
 
+def read_list_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price list over time. Both dates are included, a null end means none, and a product's spans may overlap."""
+    return _read(spark, data_dir, "list_prices", schemas.LIST_PRICES)
+
+
 def read_event_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw messages of the live topic."""
     return _read(spark, data_dir, "event_messages", schemas.EVENT_MESSAGES)
@@ -89,6 +113,8 @@ def read_catalog_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event files as a stream, in the order in which they appear."""
+    if event_table(Warehouse(spark, data_dir)).exists():
+        raise ValueError(f"{data_dir} is a warehouse: follow its event table with tillwise.streaming.reports")
     return _stream(spark, data_dir, "live_events", schemas.EVENTS)
 
 

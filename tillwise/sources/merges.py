@@ -5,7 +5,7 @@ The keys must determine a row's partition, and null keys match each other. A mis
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,7 +55,7 @@ def with_stored(rows: DataFrame, table: Table, partitions: Iterable[str] | None
 
 
 def absent_from(stored: DataFrame, offered: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Those of the materialized rows ``offered``, one per key, whose keys do not occur in ``stored``.
+    """Those of the materialized rows ``offered`` whose keys do not occur in ``stored``.
 
     Asking first which stored keys are on offer spares the large stored side a shuffle whenever the offer is small.
     """
@@ -78,8 +78,10 @@ def insert_missing(table: Table, rows: DataFrame, keys: Sequence[str], step: Ste
             table.append(not_yet_stored(table, rows, keys), step)
 
 
-def consolidate(table: Table, min_folders: int = 16) -> list[str]:
+def consolidate(
+    table: Table, min_folders: int = 16, as_stored: Callable[[DataFrame], DataFrame] | None = None
+) -> list[str]:
     """Rewrite, unchanged, the partitions that small appends have scattered over many folders, and return them."""
     if scattered := table.partitions(min_folders):
-        table.replace_partitions(table.read(scattered))
+        table.rewrite(scattered, as_stored)
     return scattered

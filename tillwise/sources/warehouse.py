@@ -8,15 +8,17 @@ now make up the table. Until then readers see the earlier table, and nothing pub
     daily_revenue/write=00000001-3f9a.../partition_date=2025-05-01/*.parquet
     daily_revenue/write=00000002-c41b.../partition_date=2025-06-01/*.parquet
 
-A table has one writer at a time.
+Any number of writers may append or consolidate at once: one that loses the race for a number takes the next. A write
+that replaces rows fails if the table has changed meanwhile.
 """
 
 from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Iterable, Sequence
+from contextlib import suppress
+from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -29,23 +31,18 @@ from tillwise.sources.scratch import NO_SUCCESS_MARKER, scratch_folder
 
 PARTITION_DATE = "partition_date"
 _WHOLE_TABLE = "all"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Step(NamedTuple):
-    """Names a write, such as batch 7 of a stream. A table skips steps it has taken, so retries change nothing."""
+    """Names a write, such as batch 7 of a stream. A table skips steps it has taken, so retries change nothing.
+
+    The ``note`` of a writer's last step is kept with the table, for progress that must be stored together with rows.
+    """
 
     writer: str
     number: int = 0
-
-
-class FileFormat(NamedTuple):
-    """A Spark data source with its options for both reading and writing."""
-
-    name: str
-    options: Mapping[str, str]
-
-
-PARQUET = FileFormat("parquet", {})
+    note: str | None = None
 
 
 class Written(NamedTuple):
@@ -55,32 +52,60 @@ class Written(NamedTuple):
     partitions: Sequence[str] = ()
 
 
+class Staged(NamedTuple):
+    """Files that are written but not yet part of the table. ``unplaced`` holds the rows whose partition is null."""
+
+    rows: int
+    folders: dict[str, str]
+    unplaced: DataFrame
+
+
 @dataclass(frozen=True)
 class _Commit:
     number: int = 0
     schema: dict | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
     progress: dict[str, int] = field(default_factory=dict)
+    notes: dict[str, str] = field(default_factory=dict)
+    # The folders with the rows that this commit added, or None if it also took rows away.
+    appended: list[str] | None = None
+    view: str | None = None
 
     def includes(self, step: Step | None) -> bool:
         return step is not None and step.writer in self.progress and step.number <= self.progress[step.writer]
 
+    def after(self, step: Step | None) -> dict[str, dict]:
+        """The progress and the notes once the step is taken."""
+        progress = {**self.progress, step.writer: step.number} if step else self.progress
+        return {"progress": progress, "notes": self.notes | ({step.writer: step.note} if step and step.note else {})}
 
-def _write_prefix(commit_number: int) -> str:
-    return f"write={commit_number:08d}-"
+    def folders_of(self, partitions: Iterable[str] | None) -> list[str]:
+        wanted = sorted(self.folders if partitions is None else set(partitions))
+        return [folder for partition in wanted for folder in self.folders.get(partition, [])]
 
 
 class Table:
-    """A stored table. ``partition_by`` is a non-null date computed from its columns, the unit that merges rewrite."""
+    """A stored table. ``partition_by`` is a non-null value computed from its columns, the unit that merges rewrite.
+
+    A table whose files hold changes has a ``view``, a query over ``{rows}`` that combines them whenever it is read.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, partition_by: Column | None = None, file_format: FileFormat = PARQUET
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Column | None = None,
+        partition_name: str = PARTITION_DATE,
+        view: str | None = None,
     ):
         self.spark = spark
         self.path = path
+        self.commit_folder = f"{path}/_commits"
         self._partition_by = partition_by
-        self._format = file_format
+        self._partition_name = partition_name
+        self._view = view
         self._files = FileSystem(spark, path)
+        self._last_seen = _Commit()
 
     def partitions_touched(self) -> Column:
         """Aggregate: the names of the partitions that rows fall into. There is at most one per calendar day."""
@@ -91,6 +116,10 @@ class Table:
     def exists(self) -> bool:
         return self._has_commit(1)
 
+    def version(self) -> int:
+        """The number of the last commit; 0 if there is none."""
+        return self._latest().number
+
     def partitions(self, min_folders: int = 1) -> list[str]:
         """The partitions that hold rows in at least so many folders, oldest first."""
         return sorted(name for name, folders in self._latest().folders.items() if len(folders) >= min_folders)
@@ -98,17 +127,25 @@ class Table:
     def has_taken(self, step: Step | None) -> bool:
         return step is not None and self._latest().includes(step)
 
+    def last_step(self, writer: str) -> Step:
+        """The last step of a writer; one numbered 0 and without a note if it has taken none."""
+        commit = self._latest()
+        return Step(writer, commit.progress.get(writer, 0), commit.notes.get(writer))
+
     def folders(self) -> list[str]:
-        """The folders whose files make up the table, for readers other than this library."""
-        return self._paths(self._latest(), None)
+        """The folders whose files make up the table."""
+        return [f"{self.path}/{folder}" for folder in self._latest().folders_of(None)]
 
     def leftovers(self) -> list[str]:
-        """The folders of replaced and failed writes, which only readers that started earlier can still need."""
-        commit = self._latest()
-        in_use = {folder.partition("/")[0] for folders in commit.folders.values() for folder in folders}
-        writes = [name for name in self._files.names(self.path) if name.startswith("write=")]
-        finished = [name for name in writes if name < _write_prefix(commit.number + 1)]
-        return [f"{self.path}/{name}" for name in finished if name not in in_use]
+        """The folders of replaced writes, which only readers that started earlier or lag behind can still need."""
+
+        def writes(commit: _Commit) -> set[str]:
+            return {folder.partition("/")[0] for folder in commit.folders_of(None)}
+
+        latest, ever_used = self._latest(), set()
+        for number in range(1, latest.number):
+            ever_used |= writes(self._commit(number))
+        return [f"{self.path}/{name}" for name in sorted(ever_used - writes(latest))]
 
     def read(self, partitions: Iterable[str] | None = None, with_date: bool = False) -> DataFrame:
         """The current rows, optionally of some partitions only. Later writes don't affect the DataFrame.
@@ -116,90 +153,147 @@ class Table:
         ``with_date`` adds the column ``partition_date``, filters on which make Spark skip whole folders.
         """
         commit = self._latest()
-        if commit.schema is None:
-            raise FileNotFoundError(f"no table is stored at {self.path}")
-        schema, options = StructType.fromJson(commit.schema), self._format.options
-        if with_date:
-            schema, options = schema.add(PARTITION_DATE, "date"), {**options, "basePath": self.path}
-        rows = self.spark.read.load(self._paths(commit, partitions), self._format.name, schema, **options)
-        return rows.select(*schema.names)
+        return self._load(commit, commit.folders_of(partitions), with_date)
+
+    def read_appended(self, after: int, through: int) -> DataFrame:
+        """The rows that the commits after one version and up to another added. Fails if they also took rows away."""
+        if not after:
+            commit = self._commit(through)
+            return self._load(commit, commit.folders_of(None))
+        appended = [self._commit(number).appended for number in range(after + 1, through + 1)]
+        if None in appended:
+            raise ValueError(f"rows of {self.path} were replaced after version {after}; rebuild what follows it")
+        return self._load(self._latest(), [folder for folders in appended for folder in folders])
 
     def create(self, schema: StructType) -> None:
         """Create the table without rows, unless it exists."""
         if not self.exists():
-            self._publish(_Commit(1, schema.jsonValue()))
+            with suppress(FileExistsError):
+                self._publish(_Commit(1, schema.jsonValue(), appended=[]))
+
+    def note(self, step: Step) -> None:
+        """Take a step that changes no rows."""
+        base = self._latest()
+        self._publish(replace(base, number=base.number + 1, appended=[], **base.after(step)))
 
     def replace(self, rows: DataFrame, step: Step | None = None) -> Written:
         """Replace the whole table."""
-        return self._write(rows, step, keeps=lambda partition, is_written: False)
-
-    def append(self, rows: DataFrame, step: Step | None = None) -> Written:
-        """Add rows."""
-        self._check_fit(rows)
-        return self._write(rows, step, keeps=lambda partition, is_written: True)
+        return self._replace(rows, step, lambda written: None)
 
     def replace_partitions(self, rows: DataFrame, step: Step | None = None, also: Sequence[str] = ()) -> Written:
         """Replace the partitions that ``rows`` fall into, and empty the other partitions named in ``also``."""
-        self._check_fit(rows)
-        return self._write(rows, step, keeps=lambda partition, is_written: not is_written and partition not in also)
+        self._check_fit(rows.schema)
+        return self._replace(rows, step, lambda written: [*written, *also])
+
+    def append(self, rows: DataFrame, step: Step | None = None) -> Written:
+        """Add rows."""
+        self._check_fit(rows.schema)
+        return Written() if self.has_taken(step) else self.append_staged(self.stage(rows), rows.schema, step)
+
+    def stage(self, rows: DataFrame) -> Staged:
+        """Write rows to a new folder of the table without adding them to it."""
+        folder, schema, name = f"write={self.version() + 1:08d}-{uuid4().hex}", rows.schema, self._partition_name
+        columns = [] if self._partition_by is None else [name]
+        if columns:
+            # Rebalancing gives a small partition one file and spreads a huge one over many tasks.
+            rows = rows.withColumn(name, self._partition_by).hint("rebalance", name)
+        observation = Observation()
+        writer = rows.observe(observation, F.count(name if columns else "*").alias("rows")).write.partitionBy(columns)
+        writer.options(**NO_SUCCESS_MARKER).parquet(f"{self.path}/{folder}")
+        count = observation.get["rows"]
+        if columns:
+            entries = [entry for entry in self._files.names(f"{self.path}/{folder}") if entry.startswith(name)]
+            folders = {entry.removeprefix(f"{name}="): f"{folder}/{entry}" for entry in entries}
+        else:
+            folders = {_WHOLE_TABLE: folder} if count else {}
+        unplaced = [f"{self.path}/{folders.pop(_NULL_PARTITION)}"] if _NULL_PARTITION in folders else []
+        return Staged(count, folders, self.spark.read.load(unplaced, "parquet", schema))
+
+    def append_staged(self, staged: Staged, schema: StructType, step: Step | None = None) -> Written:
+        """Add staged rows, of which only the columns of ``schema`` will ever be read."""
+        while not (base := self._latest()).includes(step):
+            self._check_fit(schema)
+            with suppress(FileExistsError):
+                self._advance(base, schema, staged, [], step, appended=list(staged.folders.values()))
+                return Written(staged.rows, sorted(staged.folders))
+        return Written()
+
+    def rewrite(self, partitions: Sequence[str], as_stored: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Store the current rows of some partitions in one folder each. Appends may go on meanwhile."""
+        start = self._latest()
+        outdated = start.folders_of(partitions)
+        rows = self._load(start, outdated)
+        staged = self.stage(as_stored(rows) if as_stored else rows)
+        while set(outdated) <= set((base := self._latest()).folders_of(partitions)):
+            with suppress(FileExistsError):
+                self._advance(base, StructType.fromJson(base.schema), staged, outdated, None, appended=[])
+                return
+
+    def _load(self, commit: _Commit, folders: Sequence[str], with_date: bool = False) -> DataFrame:
+        if commit.schema is None:
+            raise FileNotFoundError(f"no table is stored at {self.path}")
+        schema, options = StructType.fromJson(commit.schema), {}
+        if with_date:
+            schema, options = schema.add(PARTITION_DATE, "date"), {"basePath": self.path}
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        rows = self.spark.read.load(paths, "parquet", schema, **options).select(*schema.names)
+        return self.spark.sql(commit.view, rows=rows) if commit.view else rows
 
-    def _check_fit(self, rows: DataFrame) -> None:
-        schema = self._latest().schema
-        if schema and StructType.fromJson(schema).simpleString() != rows.schema.simpleString():
-            raise ValueError(f"rows of type {rows.schema.simpleString()} do not fit the table at {self.path}")
+    def _check_fit(self, schema: StructType) -> None:
+        stored = self._latest().schema
+        if stored and StructType.fromJson(stored).simpleString() != schema.simpleString():
+            raise ValueError(f"rows of type {schema.simpleString()} do not fit the table at {self.path}")
 
-    def _write(self, rows: DataFrame, step: Step | None, keeps: Callable[[str, bool], bool]) -> Written:
+    def _replace(self, rows: DataFrame, step: Step | None, replaced: Callable[[list], list | None]) -> Written:
         base = self._latest()
         if base.includes(step):
             return Written()
-        folder = _write_prefix(base.number + 1) + uuid4().hex
-        count, written = self._write_files(rows, folder)
-        folders = {partition: old for partition, old in base.folders.items() if keeps(partition, partition in written)}
-        for partition, new in written.items():
+        staged = self.stage(rows)
+        outdated = base.folders_of(replaced(list(staged.folders)))
+        self._advance(base, rows.schema, staged, outdated, step, None if outdated else list(staged.folders.values()))
+        return Written(staged.rows, sorted(staged.folders))
+
+    def _advance(
+        self,
+        base: _Commit,
+        schema: StructType,
+        staged: Staged,
+        outdated: Sequence[str],
+        step: Step | None,
+        appended: list[str] | None,
+    ) -> None:
+        """Publish the commit after ``base``; fails with FileExistsError if another writer has."""
+        gone = set(outdated)
+        folders = {name: kept for name, old in base.folders.items() if (kept := [f for f in old if f not in gone])}
+        for partition, new in staged.folders.items():
             folders[partition] = [*folders.get(partition, []), new]
-        progress = {**base.progress, step.writer: step.number} if step else base.progress
-        self._publish(_Commit(base.number + 1, rows.schema.jsonValue(), folders, progress))
-        return Written(count, sorted(written))
+        commit = _Commit(base.number + 1, schema.jsonValue(), folders, appended=appended, view=self._view)
+        self._publish(replace(commit, **base.after(step)))
 
     def _publish(self, commit: _Commit) -> None:
         draft = f"{self.path}/_draft-{uuid4().hex}.json"
         self._files.write_text(draft, json.dumps(asdict(commit)))
         self._files.publish(draft, self._commit_path(commit.number))
 
-    def _write_files(self, rows: DataFrame, folder: str) -> tuple[int, dict[str, str]]:
-        """Write the rows and return their number and the folder of each partition."""
-        partition_columns = []
-        if self._partition_by is not None:
-            # Rebalancing gives a small partition one file and spreads a huge one over many tasks.
-            rows = rows.withColumn(PARTITION_DATE, self._partition_by).hint("rebalance", PARTITION_DATE)
-            partition_columns = [PARTITION_DATE]
-        observation = Observation()
-        writer = rows.observe(observation, F.count("*").alias("rows")).write.partitionBy(partition_columns)
-        writer.save(f"{self.path}/{folder}", self._format.name, **self._format.options, **NO_SUCCESS_MARKER)
-        count = observation.get["rows"]
-        if not partition_columns:
-            return count, {_WHOLE_TABLE: folder} if count else {}
-        prefix = f"{PARTITION_DATE}="
-        names = [name for name in self._files.names(f"{self.path}/{folder}") if name.startswith(prefix)]
-        return count, {name.removeprefix(prefix): f"{folder}/{name}" for name in names}
-
-    def _paths(self, commit: _Commit, partitions: Iterable[str] | None) -> list[str]:
-        wanted = sorted(commit.folders if partitions is None else set(partitions))
-        return [f"{self.path}/{folder}" for partition in wanted for folder in commit.folders.get(partition, [])]
-
     def _commit_path(self, number: int) -> str:
-        return f"{self.path}/_commits/{number:08d}.json"
+        return f"{self.commit_folder}/{number:08d}.json"
 
     def _has_commit(self, number: int) -> bool:
         return self._files.exists(self._commit_path(number))
 
+    def _commit(self, number: int) -> _Commit:
+        if number == (known := self._last_seen).number:
+            return known
+        return _Commit(**json.loads(self._files.read_text(self._commit_path(number))))
+
     def _latest(self) -> _Commit:
         """Commits are numbered without gaps, so bisection finds the last without listing a stream's many thousands."""
-        beyond = 1
-        while self._has_commit(beyond):
-            beyond *= 2
-        last = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=lambda number: not self._has_commit(number)) - 1
-        return _Commit(**json.loads(self._files.read_text(self._commit_path(last)))) if last else _Commit()
+        known, ahead = self._last_seen.number, 1
+        while self._has_commit(known + ahead):
+            ahead *= 2
+        missing = bisect_left(range(ahead), True, lo=ahead // 2 + 1, key=lambda n: not self._has_commit(known + n))
+        self._last_seen = latest = self._commit(known + missing - 1)
+        return latest
 
 
 class Warehouse:
@@ -209,12 +303,18 @@ class Warehouse:
         self.spark = spark
         self.path = path.removesuffix("/") if path else scratch_folder(spark).path
 
-    def table(self, name: str, partition_by: Column | None = None, file_format: FileFormat = PARQUET) -> Table:
-        return Table(self.spark, f"{self.path}/{name}", partition_by, file_format)
+    def table(self, name: str, partition_by: Column | None = None, view: str | None = None) -> Table:
+        """A table that is divided by a date, or not at all."""
+        return Table(self.spark, f"{self.path}/{name}", partition_by, view=view)
+
+    def keyed_table(self, name: str, keys: Sequence[str], buckets: int, view: str | None = None) -> Table:
+        """A table that is divided by a hash of its keys, for lookups by key. The number of buckets must not change."""
+        bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
+        return Table(self.spark, f"{self.path}/{name}", bucket, "partition_bucket", view)
 
-    def export(self, name: str, file_format: FileFormat) -> Table:
-        """A table of text files for other systems. Exports are kept apart from the Parquet tables."""
-        return self.table(f"exports/{name}", file_format=file_format)
+    def export_path(self, name: str) -> str:
+        """The fixed folder of an export for other systems, apart from the stored tables."""
+        return f"{self.path}/exports/{name}"
 
     def stream_checkpoint(self, name: str) -> str:
         return f"{self.path}/_streams/{name}"

@@ -1,8 +1,8 @@
 """Structured Streaming jobs that keep stored tables current.
 
 Events can arrive days late and still have to count, so no job sets a watermark. Spark's state store could then
-never drop anything, and so holds only the hourly totals. All other state lives in date-partitioned tables, of which a
-micro-batch rewrites only the partitions it changes.
+never drop anything, and so holds only the hourly totals. All other state lives in partitioned tables. Those that grow
+with the shop take each micro-batch's changes as an append, and combine them when they are read.
 
 Each job comes as a function that returns a ready ``DataStreamWriter``, to be started with any trigger, and an entry
 point of ``(spark, data_dir)`` that processes what is available and returns the table.

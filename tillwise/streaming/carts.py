@@ -17,8 +17,9 @@ from tillwise.functions.money import in_currency, line_cents
 from tillwise.functions.utc import SECONDS_PER_HOUR, period_number, plus_seconds, utc_date
 from tillwise.operators.joins import lookup
 from tillwise.schemas import CART_ADD, PURCHASE
+from tillwise.sources.changes import STANDING_ROWS, change_rows
 from tillwise.sources.inputs import stream_events
-from tillwise.sources.merges import upsert, with_stored
+from tillwise.sources.merges import consolidate, with_stored
 from tillwise.sources.scratch import cached
 from tillwise.sources.warehouse import Step, Table, Warehouse
 from tillwise.streaming.runner import drain, for_each_batch
@@ -37,7 +38,7 @@ class _State(NamedTuple):
 
 def _state(warehouse: Warehouse) -> _State:
     return _State(
-        warehouse.table(CART_ALERTS, partition_by=utc_date("carted_at")),
+        warehouse.table(CART_ALERTS, utc_date("carted_at"), STANDING_ROWS),
         warehouse.table(f"{CART_ALERTS}_waiting"),
         warehouse.table(f"{CART_ALERTS}_purchases", partition_by=utc_date("purchased_at")),
     )
@@ -95,8 +96,9 @@ def _take_in(batch: DataFrame, state: _State, step: Step) -> None:
     # The waiting adds are replaced last, because a batch that is repeated after a stop must still find them.
     state.purchases.append(purchases, step)
     raised = _unconverted(adds.where(is_due), state)
-    upsert(state.alerts, raised, ["event_id"], step, delete=_withdrawn(purchases, state))
+    change_rows(state.alerts, raised, _withdrawn(purchases, state), step)
     state.waiting_adds.replace(adds.where(~is_due).distinct(), step)
+    consolidate(state.purchases)
 
 
 def watch_carts(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -119,7 +121,7 @@ def close_carts(warehouse: Warehouse) -> None:
     """When the stream has ended, decide the adds that are still waiting. It can be resumed all the same."""
     state = _state(warehouse)
     if state.waiting_adds.partitions():
-        upsert(state.alerts, _unconverted(state.waiting_adds.read(), state), ["event_id"])
+        change_rows(state.alerts, _unconverted(state.waiting_adds.read(), state))
         state.waiting_adds.replace(state.waiting_adds.read(partitions=[]))
 
 

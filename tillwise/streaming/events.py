@@ -3,28 +3,29 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillwise.functions.utc import utc_date
 from tillwise.ingest.events import collapse_deliveries
-from tillwise.ingest.quarantine import valid_records
+from tillwise.ingest.quarantine import append_events
 from tillwise.schemas import WIRE_EVENT
 from tillwise.sources.event_json import decode_events
 from tillwise.sources.inputs import event_table, stream_event_messages, stream_events
-from tillwise.sources.merges import insert_missing
+from tillwise.sources.merges import consolidate, insert_missing
 from tillwise.sources.warehouse import Step, Warehouse
 from tillwise.streaming.runner import drain, for_each_batch
 
 CLEAN_EVENTS = "clean_events"
 
-
-def _as_events(valid_messages: DataFrame) -> DataFrame:
-    return valid_messages.selectExpr(*WIRE_EVENT.names, "publish_time as received_at")
+# A day's small appends are merged when there are so many, which bounds the folders that a commit lists.
+_MAX_FOLDERS_PER_DAY = 64
 
 
 def events_of(messages: DataFrame) -> DataFrame:
     """The events in the valid messages, with which any of the streaming jobs can run straight off a topic."""
-    return _as_events(decode_events(messages, "payload").where("reject_reason is null"))
+    valid = decode_events(messages, "payload").where("reject_reason is null")
+    return valid.selectExpr(*WIRE_EVENT.names, "publish_time as received_at")
 
 
 def ingest_messages(messages: DataFrame, warehouse: Warehouse, name: str = "message_ingest") -> DataStreamWriter:
@@ -32,10 +33,11 @@ def ingest_messages(messages: DataFrame, warehouse: Warehouse, name: str = "mess
 
     Each source that feeds a warehouse needs a ``name`` of its own, under which its progress is kept.
     """
+    events, dead_letters = event_table(warehouse), warehouse.table("dead_letters")
 
     def apply(batch: DataFrame, step: Step) -> None:
-        with valid_records(batch, "payload", decode_events, warehouse.table("dead_letters"), step) as valid:
-            event_table(warehouse).append(_as_events(valid), step)
+        append_events(batch, "payload", F.col("publish_time"), events, dead_letters, step)
+        consolidate(events, _MAX_FOLDERS_PER_DAY)
 
     return for_each_batch(messages, warehouse, name, apply)
 
@@ -60,6 +62,7 @@ def deduplicate_events(events: DataFrame, warehouse: Warehouse) -> DataStreamWri
 
     def apply(batch: DataFrame, step: Step) -> None:
         insert_missing(clean, collapse_deliveries(batch).drop("deliveries"), ["event_id"], step)
+        consolidate(clean, _MAX_FOLDERS_PER_DAY)
 
     return for_each_batch(events, warehouse, CLEAN_EVENTS, apply)
 

@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillwise.functions.measures import is_type
-from tillwise.functions.utc import utc_month
 from tillwise.operators.joins import lookup
 from tillwise.operators.ordered import lowest, ordered
 from tillwise.schemas import CART_ADD, PURCHASE
+from tillwise.sources.changes import STANDING_ROWS, change_rows
 from tillwise.sources.inputs import stream_events
-from tillwise.sources.merges import upsert
 from tillwise.sources.scratch import cached, materialize
 from tillwise.sources.warehouse import Step, Table, Warehouse
 from tillwise.streaming.runner import drain, for_each_batch
@@ -39,16 +38,21 @@ def find_record_lows(prices: DataFrame) -> DataFrame:
 
 def _revise_records(prices: DataFrame, table: Table, step: Step) -> None:
     if not table.exists():
-        table.replace(find_record_lows(prices), step)
+        change_rows(table, find_record_lows(prices), step=step)
     elif not table.has_taken(step):
-        before = materialize(lookup(table.read(), prices.select("product_id").distinct(), ["product_id"], "left_semi"))
+        products = prices.select("product_id").distinct()
+        stored = table.read(products.agg(table.partitions_touched()).first()[0])
+        before = materialize(lookup(stored, products, ["product_id"], "left_semi"))
         after = materialize(find_record_lows(before.drop("previous_low").unionByName(prices)))
-        upsert(table, after.subtract(before), ["event_id"], step, delete=before.subtract(after))
+        change_rows(table, after.subtract(before), before.subtract(after), step)
 
 
-def watch_prices(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep the table ``record_low_prices`` current. A late event may cancel or change later records."""
-    table = warehouse.table(RECORD_LOWS, partition_by=utc_month())
+def watch_prices(events: DataFrame, warehouse: Warehouse, buckets: int = 16) -> DataStreamWriter:
+    """Keep the table ``record_low_prices`` current. A late event may cancel or change later records.
+
+    The table is divided by product, and a batch reads only the buckets of its own products.
+    """
+    table = warehouse.keyed_table(RECORD_LOWS, ["product_id"], buckets, STANDING_ROWS)
 
     def apply(prices: DataFrame, step: Step) -> None:
         with cached(prices):

@@ -15,7 +15,7 @@ from tillwise.plans.revenue import daily_revenue_table, hourly_revenue_table
 from tillwise.schemas import PURCHASE
 from tillwise.sources.event_json import decode_events
 from tillwise.sources.inputs import read_products, stream_event_messages, stream_events
-from tillwise.sources.merges import accumulate, not_yet_stored
+from tillwise.sources.merges import accumulate, consolidate, not_yet_stored
 from tillwise.sources.scratch import materialize
 from tillwise.sources.warehouse import Step, Warehouse
 from tillwise.streaming.runner import drain, for_each_batch, start_with_small_state, upsert_updates, wait_for
@@ -64,12 +64,13 @@ def track_daily_revenue(messages: DataFrame, warehouse: Warehouse) -> DataStream
     dead_letters = warehouse.table(f"{DAILY_REVENUE}_dead_letters")
 
     def apply(batch: DataFrame, step: Step) -> None:
-        with valid_records(batch, "payload", _decode_purchases, dead_letters, step) as purchases:
-            fresh = materialize(not_yet_stored(counted, purchases.select(*identity).distinct(), identity))
+        purchases = valid_records(batch, "payload", _decode_purchases, dead_letters, step)
+        fresh = materialize(not_yet_stored(counted, purchases.select(*identity).distinct(), identity))
         additions = fresh.groupBy(utc_date().alias("sale_date")).agg(*_revenue_and_purchases())
         # Totals first: a batch that is repeated after a stop must still find the same purchases uncounted.
         accumulate(days, additions, ["sale_date"], sums_of("total_revenue_cents", "purchases"), step)
         counted.append(fresh, step)
+        consolidate(counted)
 
     return for_each_batch(messages, warehouse, DAILY_REVENUE, apply)
 

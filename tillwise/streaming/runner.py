@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillwise.session import SHUFFLE_PARTITIONS, changed_settings
+from tillwise.sources.filesystem import FileSystem
 from tillwise.sources.merges import upsert
 from tillwise.sources.scratch import scratch_scope
 from tillwise.sources.warehouse import Step, Table, Warehouse
@@ -23,12 +25,40 @@ def for_each_batch(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        _check_checkpoint(warehouse, name, batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"))
         with scratch_scope(warehouse.spark):
             apply(batch, Step(name, batch_id))
 
     return stream.writeStream.foreachBatch(handle).option("checkpointLocation", warehouse.stream_checkpoint(name))
 
 
+def _check_checkpoint(warehouse: Warehouse, name: str, query_id: str) -> None:
+    """A new checkpoint numbers its batches from 0 again, which the tables would skip as taken. So it is refused."""
+    files, record = FileSystem(warehouse.spark, warehouse.path), f"{warehouse.path}/_stream_ids/{name}"
+    if not files.exists(record):
+        files.write_text(f"{record}/{query_id}", "")
+    elif files.names(record) != [query_id]:
+        raise RuntimeError(f"stream {name} has a new checkpoint: restore the old one, or build its tables anew")
+
+
+def follow_table(
+    source: Table, warehouse: Warehouse, name: str, apply: Callable[[DataFrame, Step], None]
+) -> DataStreamWriter:
+    """Like :func:`for_each_batch` for the rows appended to a stored table. It streams the table's commit files."""
+
+    def with_rows(commits: DataFrame, step: Step) -> None:
+        last = position.last_step(name)
+        if not position.has_taken(step):
+            reached = int((last.note or "0").rpartition("-")[2])
+            newest = commits.agg(F.max(F.get_json_object("value", "$.number").cast("int"))).first()[0]
+            position.note(last := step._replace(note=f"{reached}-{max(reached, newest or 0)}"))
+        apply(source.read_appended(*map(int, last.note.split("-"))), step)
+
+    # Files may be listed out of order, so the versions that each batch stands for are recorded before it is applied.
+    position = Table(warehouse.spark, f"{warehouse.stream_checkpoint(name)}/position")
+    return for_each_batch(warehouse.spark.readStream.text(source.commit_folder), warehouse, name, with_rows)
+
+
 def upsert_updates(
     aggregation: DataFrame, warehouse: Warehouse, name: str, table: Table, keys: Sequence[str]
 ) -> DataStreamWriter:

@@ -1,6 +1,6 @@
 """The final tables of the streaming jobs in plain DuckDB SQL, which the tests compare with the Spark jobs."""
 
-from tillwise.ingest.sql import VALID_MESSAGES
+from tillwise.ingest.sql import EVENTS_OF_BOTH_FEEDS, VALID_MESSAGES
 from tillwise.plans.sql.common import AMOUNT, CATEGORIES, DAY, HOUR, PURCHASES
 from tillwise.plans.sql.trending import DAILY_VIEWS, TRENDING_SCORE
 
@@ -65,3 +65,15 @@ select distinct event_id, product_id, event_timestamp, sale_price,
 from live_events where event_type in ('add_to_cart', 'purchase') and product_id is not null and sale_price > 0
 qualify sale_price < previous_low
 """
+
+LIVE_REPORTS_FROM_EVENT_TABLE = f"""
+with live_events as materialized {EVENTS_OF_BOTH_FEEDS}
+select 'daily_revenue' as report, date_trunc('day', event_timestamp) as period_start, null as product_id,
+    count(*) as events, sum(amount)::double as total_revenue
+from {PURCHASES} group by 2
+union all
+select 'hourly_revenue', {HOUR}, null, count(*), sum(amount)::double from {PURCHASES} group by 2
+union all
+select 'daily_product_views', date_trunc('day', event_timestamp), product_id, count(*), null
+from live_events where event_type = 'product_view' group by 2, 3
+"""

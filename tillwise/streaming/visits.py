@@ -10,8 +10,8 @@ from tillwise.functions.measures import is_type, sum_or_zero, sums_of
 from tillwise.functions.money import in_currency, line_cents
 from tillwise.functions.utc import period_number, plus_seconds, seconds_between, utc_date
 from tillwise.schemas import PURCHASE
+from tillwise.sources.changes import STANDING_ROWS, change_rows
 from tillwise.sources.inputs import stream_events
-from tillwise.sources.merges import upsert
 from tillwise.sources.scratch import materialize
 from tillwise.sources.warehouse import Step, Table, Warehouse
 from tillwise.streaming.runner import drain, for_each_batch
@@ -70,7 +70,7 @@ def _visits_in_reach(table: Table, fragments: DataFrame, gap_seconds: int) -> Da
 
 def track_visits(events: DataFrame, warehouse: Warehouse, gap_seconds: int = 1800) -> DataStreamWriter:
     """Keep the table ``user_visits`` current. A pause of exactly the gap doesn't split; a late event may join two."""
-    table = warehouse.table(USER_VISITS, partition_by=utc_date("ended_at"))
+    table = warehouse.table(USER_VISITS, utc_date("ended_at"), STANDING_ROWS)
 
     def apply(batch: DataFrame, step: Step) -> None:
         fragments, outdated = _fragments(batch, gap_seconds), None
@@ -78,7 +78,7 @@ def track_visits(events: DataFrame, warehouse: Warehouse, gap_seconds: int = 180
             fragments = materialize(fragments)
             outdated = materialize(_visits_in_reach(table, fragments, gap_seconds))
             fragments = fragments.unionByName(outdated)
-        upsert(table, _stitch(fragments, gap_seconds), ["user_id", "ended_at"], step, delete=outdated)
+        change_rows(table, _stitch(fragments, gap_seconds), outdated, step)
 
     columns = ["user_id", "event_timestamp", "event_type", "sale_price", "quantity"]
     return for_each_batch(events.where("user_id is not null").select(*columns), warehouse, USER_VISITS, apply)
