@@ -53,6 +53,12 @@ def test_from_raw_files_to_a_forecast(spark, tmp_path, warehouse, tillwise):
     assert "Bright lamp" in tillwise("sql", warehouse.path, "select * from product_kpis where units_sold = 40")
     assert "history.json.gz" in tillwise("sql", warehouse.path, "select file_name from rejected_event_lines")
 
+    tillwise("publish", warehouse.path, tmp_path / "dashboard")
+    assert spark.read.parquet(str(tmp_path / "dashboard" / "daily_revenue")).count() == 20
+    assert "153.0" in tillwise("products", warehouse.path, "--first-day", "2025-06-18", "--category", "Toys")
+    tillwise("follow", warehouse.path)
+    assert warehouse.table("followed_daily_revenue").read().count() == 20
+
     tillwise("train", warehouse.path)
     tillwise("forecast", warehouse.path, "--horizon", 2, "--output", tmp_path / "forecast")
     forecast = spark.read.parquet(str(tmp_path / "forecast")).select("forecast_date", "forecast_value")

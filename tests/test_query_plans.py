@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import re
+from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import at, event, frame
+from tests.support import at, event, frame, product
 from tillwise.plans.carts import find_abandoned_sessions
-from tillwise.plans.funnels import count_funnel_steps
+from tillwise.plans.funnels import count_funnel_steps, count_ordered_funnel
 from tillwise.plans.health import pick_extremes, score_health
 from tillwise.plans.kpis import compute_kpis
-from tillwise.plans.promotions import slice_kpis_by_period
+from tillwise.plans.promotions import measure_uplift, slice_kpis_by_period
 from tillwise.plans.revenue import build_revenue_cube, revenue_by_day
 from tillwise.plans.traffic import summarize_sessions
-from tillwise.plans.trending import daily_views, score_trends
+from tillwise.plans.trending import daily_views, score_calendar_trends, score_trends
 from tillwise.sources.event_json import decode_events
 from tillwise.sources.inputs import (
     event_table,
@@ -23,6 +25,7 @@ from tillwise.sources.inputs import (
     read_events,
     read_products,
     stamped_since,
+    stamped_within,
 )
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
@@ -87,3 +90,40 @@ def test_a_filter_does_not_repeat_the_parsing_of_json(spark, data, plan_of):
     decoded = decode_events(read_backfill_lines(spark, data), "line")
     filtered = decoded.where("reject_reason is null and event_type = 'purchase' and quantity > 1")
     assert plan_of(filtered).count("from_json") == plan_of(decoded).count("from_json") == 2
+
+
+def test_the_days_of_the_promotions_reach_the_scan(spark, data, plan_of):
+    period = {"period_id": 1, "start_date": date(2025, 5, 15), "end_date": date(2025, 5, 20)}
+    inputs = read_events(spark, data), read_products(spark, data), frame(spark, "discount_periods", [period])
+    for report, first_day in ((slice_kpis_by_period, "2025-05-15"), (measure_uplift, "2025-05-01")):
+        pushed = re.search(r"PushedFilters: .*event_timestamp.*", plan_of(report(*inputs)))[0]
+        assert f"GreaterThanOrEqual(event_timestamp,{first_day}" in pushed
+        assert "LessThan(event_timestamp,2025-05-21" in pushed
+
+
+def test_a_range_of_days_opens_only_their_folders(spark, warehouse, plan_of):
+    event_table(warehouse).append(frame(spark, "live_events", [event("purchase", f"2025-06-0{n}") for n in (1, 2, 3)]))
+    selected = stamped_within(read_events(spark, warehouse.path), [(date(2025, 6, 2), date(2025, 6, 2))])
+    assert re.search(r"PartitionFilters: .*>= 2025-06-02.*<= 2025-06-02", plan_of(selected))
+    assert selected.count() == 1
+
+
+def _counting_scans(spark, events):
+    """The events with an accumulator of how many of their rows have been read."""
+    rows_read = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda event_type: rows_read.add(1) or event_type)
+    return events.withColumn("event_type", F.explode(F.array(counted("event_type")))), rows_read
+
+
+def test_the_ordered_funnel_reads_the_events_once(spark, data):
+    events, rows_read = _counting_scans(spark, read_events(spark, data))
+    assert count_ordered_funnel(events).collect()
+    assert 0 < rows_read.value <= read_events(spark, data).count()
+
+
+def test_calendar_trends_read_only_recent_days_of_a_stored_table(spark, data, warehouse):
+    days = [date(2025, 1, 1) + timedelta(days=number) for number in range(120)]
+    event_table(warehouse).append(frame(spark, "live_events", [event("product_view", str(day)) for day in days]))
+    events, rows_read = _counting_scans(spark, read_events(spark, warehouse.path))
+    trend = score_calendar_trends(events, frame(spark, "products", [product("A")])).first()
+    assert (trend.as_of_date, trend.trending_score) == (days[-1], 1.0) and rows_read.value == 8 + 28

@@ -20,16 +20,19 @@ from tillwise.forecasting.revenue import (
 )
 from tillwise.ingest.catalog import load_catalog, refresh_catalog
 from tillwise.ingest.events import load_history, merge_history
+from tillwise.ingest.loads import Feed
 from tillwise.jobs import all_jobs, purpose
-from tillwise.plans.refresh import control_totals, run_models
+from tillwise.plans.dashboard import Selection, select_products
+from tillwise.plans.refresh import control_totals, publish_reports, run_models
 from tillwise.session import build_session
 from tillwise.sources.feeds import read_csv_exports, read_history_files, stream_kafka_topic, stream_message_files
 from tillwise.sources.inputs import create_source_tables, event_table, read_events, read_products
 from tillwise.sources.merges import consolidate
-from tillwise.sources.warehouse import Warehouse
+from tillwise.sources.warehouse import Step, Warehouse
 from tillwise.streaming.carts import CART_ALERTS, watch_carts
 from tillwise.streaming.events import CLEAN_EVENTS, deduplicate_events, events_of, ingest_messages
 from tillwise.streaming.prices import RECORD_LOWS, watch_prices
+from tillwise.streaming.reports import follow_events
 from tillwise.streaming.revenue import HOURLY_REVENUE, track_hourly_revenue
 from tillwise.streaming.runner import start_with_small_state, wait_for
 from tillwise.streaming.views import DAILY_VIEWS, track_daily_views
@@ -68,19 +71,18 @@ def _deliver(result: DataFrame, arguments: Namespace) -> None:
 def _load_catalog(arguments: Namespace) -> None:
     """Load catalogue CSV files into the product table."""
     warehouse = _warehouse_to_fill(arguments)
-    lines, load_id = read_csv_exports(warehouse.spark, arguments.path), arguments.load_id or arguments.path
+    feed = Feed(arguments.path, read_csv_exports)
     if arguments.merge:
-        refresh_catalog(lines, warehouse, load_id).groupBy("action").count().show()
+        refresh_catalog(feed, warehouse).groupBy("action").count().show()
     else:
-        print(f"loaded {load_catalog(lines, warehouse, load_id)} products")
+        print(f"loaded {load_catalog(feed, warehouse)} products")
 
 
 def _load_history(arguments: Namespace) -> None:
     """Load newline-delimited JSON files into the event table."""
     warehouse = _warehouse_to_fill(arguments)
-    lines, load_id = read_history_files(warehouse.spark, arguments.path), arguments.load_id or arguments.path
     load = merge_history if arguments.merge else load_history
-    print(f"loaded {load(lines, warehouse, load_id)} events")
+    print(f"loaded {load(Feed(arguments.path, read_history_files), warehouse)} events")
 
 
 def _messages(spark: SparkSession, arguments: Namespace) -> DataFrame:
@@ -108,8 +110,13 @@ def _watch(arguments: Namespace) -> None:
     wait_for(start_with_small_state(writer, warehouse.spark) if arguments.table == HOURLY_REVENUE else writer.start())
 
 
+def _follow(arguments: Namespace) -> None:
+    """Keep live revenue and view tables current from whatever is appended to the event table."""
+    wait_for(_triggered(follow_events(_warehouse_to_fill(arguments)), arguments).start())
+
+
 def _consolidate(arguments: Namespace) -> None:
-    """Merge the small files that streaming leaves in the event table. Ingest must be paused meanwhile."""
+    """Merge the small files that streaming leaves in the event table. Ingest may go on meanwhile."""
     print(f"rewrote {len(consolidate(event_table(_warehouse(arguments))))} days")
 
 
@@ -125,10 +132,24 @@ def _refresh(arguments: Namespace) -> None:
     """Update the five report tables from the product and event tables."""
     warehouse = _warehouse(arguments)
     events, products = read_events(warehouse.spark, warehouse.path), read_products(warehouse.spark, warehouse.path)
-    run_models(events, products, warehouse, arguments.full_refresh, arguments.run, arguments.lookback_days)
+    step = None if arguments.run is None or arguments.full_refresh else Step("run", arguments.run)
+    run_models(events, products, warehouse, arguments.full_refresh, step, arguments.lookback_days)
     control_totals(warehouse).show()
 
 
+def _publish(arguments: Namespace) -> None:
+    """Copy the five report tables to plain Parquet folders whose paths never change."""
+    publish_reports(_warehouse(arguments), arguments.folder)
+
+
+def _products(arguments: Namespace) -> None:
+    """Report product KPIs and health scores for a date range, a category and a sale flag."""
+    spark, on_sale = build_session(arguments.master), arguments.on_sale and arguments.on_sale == "true"
+    selection = Selection(arguments.first_day, arguments.last_day, arguments.category, on_sale)
+    events, products = read_events(spark, arguments.data), read_products(spark, arguments.data)
+    _deliver(select_products(events, products, selection), arguments)
+
+
 def _train(arguments: Namespace) -> None:
     """Replace the daily and the hourly model by ones trained on the stored revenue tables."""
     warehouse = _warehouse(arguments)
@@ -176,9 +197,8 @@ def _shared_arguments() -> tuple[ArgumentParser, ...]:
     stored, loading, streaming, reporting = (ArgumentParser(add_help=False) for _ in range(4))
     stored.add_argument("warehouse", help="the folder of stored tables")
 
-    loading.add_argument("path", help="a file, a folder or a pattern")
+    loading.add_argument("path", help="a file, a folder or a pattern; files loaded before are skipped")
     loading.add_argument("--merge", action="store_true", help="merge by id instead of appending")
-    loading.add_argument("--load-id", help="a load is made once per id; by default the path")
 
     streaming.add_argument("source", help="a folder, or with --kafka a topic")
     streaming.add_argument("--kafka", metavar="SERVERS", help="the Kafka bootstrap servers")
@@ -207,6 +227,9 @@ def _parser() -> ArgumentParser:
     ingest.add_argument("--name", default="message_ingest", help="under which progress is kept; one per source")
     command("watch", _watch, stored, streaming).add_argument("table", choices=_LIVE_TABLES)
 
+    follow = command("follow", _follow, stored)
+    follow.add_argument("--every", metavar="INTERVAL", help="keep running, such as every '5 minutes'")
+
     command("consolidate", _consolidate, stored)
     command("leftovers", _leftovers, stored)
 
@@ -215,6 +238,15 @@ def _parser() -> ArgumentParser:
     refresh.add_argument("--lookback-days", type=int, help="also recompute so many days before the latest stored one")
     refresh.add_argument("--run", type=int, help="a rising run number; repeating it builds only what is missing")
 
+    command("publish", _publish, stored).add_argument("folder", help="where each report gets a folder of its name")
+
+    products = command("products", _products, reporting)
+    products.add_argument("data", help="a folder of input tables, or a warehouse")
+    products.add_argument("--first-day", type=date.fromisoformat, help="count only events from this day on")
+    products.add_argument("--last-day", type=date.fromisoformat, help="count only events through this day")
+    products.add_argument("--category", help="report and rank only the products of this category")
+    products.add_argument("--on-sale", choices=["true", "false"], help="count only events with this flag")
+
     train = command("train", _train, stored)
     train.add_argument("--through", type=date.fromisoformat, help="the daily model's last day; by default yesterday")
     train.set_defaults(through=datetime.now(UTC).date() - timedelta(days=1))

@@ -1,28 +1,81 @@
-"""The wide product table behind the dashboard."""
+"""The product tables behind the dashboard: one wide lifetime table, and answers to its filters."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from datetime import date
+from functools import reduce
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwise.operators.joins import lookup
 from tillwise.plans.health import score_health
 from tillwise.plans.kpis import compute_kpis
 from tillwise.plans.trending import daily_views, latest_momentum
-from tillwise.sources.inputs import read_events, read_products
+from tillwise.sources.inputs import read_events, read_products, stamped_within
 from tillwise.sources.scratch import materialize
 from tillwise.sources.warehouse import Warehouse, rebuilt
 
 _FUNNEL_COUNTS = ["views", "cart_adds", "purchases"]
 
 
+class Selection(NamedTuple):
+    """The dashboard's optional filters. Days, both included, and the flag keep events; a category keeps products."""
+
+    first_day: date | None = None
+    last_day: date | None = None
+    category: str | None = None
+    on_sale: bool | None = None
+
+
+DEFAULT_SELECTIONS = {
+    "all": Selection(),
+    "june": Selection(date(2025, 6, 1), date(2025, 6, 30)),
+    "discounted": Selection(on_sale=True),
+    "spring_earbuds": Selection(date(2025, 4, 1), date(2025, 5, 31), "Earbuds", on_sale=False),
+}
+
+
+def _with_health(kpis: DataFrame) -> DataFrame:
+    """Add ``return_rate`` and ``health_score`` to materialized KPI rows; both are null for those without units sold."""
+    # Catalogue rows that agree in id and rating have the same score, so these two identify a row's own score.
+    score_keys = ["product_id", "average_customer_rating"]
+    scores = score_health(kpis).select(*score_keys, "return_rate", "health_score").distinct()
+    return lookup(kpis, scores, score_keys, "left")
+
+
+def select_products(events: DataFrame, products: DataFrame, selection: Selection) -> DataFrame:
+    """The KPIs of the selected products from the selected events, with health scores ranked among just these."""
+    events = stamped_within(events, [(selection.first_day, selection.last_day)])
+    if selection.on_sale is not None:
+        events = events.where(F.col("on_sale") == selection.on_sale)
+    if selection.category is not None:
+        products = products.where(F.col("category") == selection.category)
+    return _with_health(materialize(compute_kpis(events, products))).drop("returns")
+
+
+def dashboard_filtered_products(
+    spark: SparkSession, data_dir: str, selections: Mapping[str, Selection] = DEFAULT_SELECTIONS
+) -> DataFrame:
+    """Product KPIs and health scores for chosen date ranges, categories and sale flags.
+
+    Returns a row for each named selection and each catalogue row that it keeps. No stored table is changed.
+    """
+    events, products = read_events(spark, data_dir), read_products(spark, data_dir)
+    answers = [
+        select_products(events, products, selection).select(F.lit(name).alias("selection"), "*")
+        for name, selection in selections.items()
+    ]
+    return reduce(DataFrame.union, answers)
+
+
 def build_product_extract(events: DataFrame, products: DataFrame) -> DataFrame:
     """Exactly one row per catalogue row, with its KPIs, health score, momentum and funnel counts."""
     kpis = materialize(compute_kpis(events, products, [*_FUNNEL_COUNTS, "returns"]))
-    # Catalogue rows that agree in id and rating have the same score, so these two identify a row's own score.
-    score_keys = ["product_id", "average_customer_rating"]
-    scores = score_health(kpis).select(*score_keys, "health_score").distinct()
     trends = latest_momentum(daily_views(events))
-    return lookup(lookup(kpis, scores, score_keys, "left"), trends, ["product_id"], "left").select(
+    return lookup(_with_health(kpis), trends, ["product_id"], "left").select(
         "product_id",
         "product_name",
         "category",

@@ -44,49 +44,40 @@ def funnel_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_funnel_steps(read_events(spark, data_dir), read_products(spark, data_dir))
 
 
-def _carted_in_order(events: DataFrame) -> DataFrame:
-    """The sessions that carted a product after viewing it, and whether they then ``purchased`` such a product.
-
-    No session is sorted: a product was carted in order if its last add is not before its first view, and bought in
-    order if any add lies between its first view and its last purchase.
-    """
-    steps = events.where(is_type(*_STEPS.values())).dropna(subset=_PAIR)
+def _step_times(events: DataFrame) -> DataFrame:
+    """From one scan, per session and product: the times that decide the funnel, and a row per instant of an add."""
 
     def time_of(event_type: str) -> Column:
-        return F.when(is_type(event_type), F.col("event_timestamp"))
-
-    carted = materialize(
-        steps.groupBy(*_PAIR)
-        .agg(
-            F.min(time_of(VIEW)).alias("first_view"),
-            F.max(time_of(CART_ADD)).alias("last_add"),
-            F.max(time_of(PURCHASE)).alias("last_purchase"),
-        )
-        .where("first_view <= last_add")
+        return F.when(is_type(event_type) & F.isnotnull("product_id"), F.col("event_timestamp"))
+
+    return aggregate_by(
+        events.where("session_id is not null").withColumn("added_at", time_of(CART_ADD)),
+        [*_PAIR, "added_at"],
+        first_event("source").alias("first"),
+        F.min(time_of(VIEW)).alias("first_view"),
+        F.max(time_of(PURCHASE)).alias("last_purchase"),
     )
-    # The last add settles nearly every pair. Only where it came after the last purchase do the others matter.
-    added_again = carted.where("first_view <= last_purchase and last_purchase < last_add")
-    by_last_add = carted.selectExpr("session_id", "last_add <= last_purchase as in_order")
-    by_other_add = lookup(steps.where(is_type(CART_ADD)), added_again, _PAIR).selectExpr(
-        "session_id", "event_timestamp between first_view and last_purchase as in_order"
-    )
-    sessions = by_last_add.union(by_other_add).groupBy("session_id").agg(F.bool_or("in_order").alias("purchased"))
-    return sessions.withColumn("carted", F.lit(True))
 
 
 def count_ordered_funnel(events: DataFrame) -> DataFrame:
     """Sessions that viewed, then carted, then bought one same product, by the source of the session's first event.
 
-    Equal timestamps count as in order.
+    No session is sorted: an add is in order if it is not before the product's first view, and leads to a purchase if it
+    is not after the last one either. Equal timestamps count as in order.
     """
+    times = materialize(_step_times(events))
+    spans = times.where("added_at is null and first_view is not null").select(*_PAIR, "first_view", "last_purchase")
+    adds = lookup(times.where("added_at is not null").select(*_PAIR, "added_at"), spans, _PAIR).selectExpr(
+        "session_id", "added_at >= first_view as carted", "added_at between first_view and last_purchase as purchased"
+    )
+    openings = times.selectExpr("session_id", "first", "first_view is not null as viewed")
     sessions = aggregate_by(
-        events.where("session_id is not null"),
+        openings.unionByName(adds, allowMissingColumns=True),
         ["session_id"],
-        first_event("source")["source"].alias("source"),
-        F.bool_or(is_type(VIEW) & F.isnotnull("product_id")).alias("viewed"),
+        F.min("first")["source"].alias("source"),
+        *[F.bool_or(step).alias(step) for step in _STEPS],
     )
-    funnel = lookup(sessions.where("viewed"), _carted_in_order(events), ["session_id"], "left")
-    return funnel.groupBy("source").agg(*_step_counts()).withColumns(_step_rates())
+    return sessions.where("viewed").groupBy("source").agg(*_step_counts()).withColumns(_step_rates())
 
 
 def ordered_funnel_by_source(spark: SparkSession, data_dir: str) -> DataFrame:

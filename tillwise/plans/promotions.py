@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,23 +13,46 @@ from tillwise.functions.utc import utc_date
 from tillwise.plans.categories import with_category
 from tillwise.plans.kpis import conversion_rate, discounted_share, sales_figures
 from tillwise.schemas import PURCHASE, VIEW
-from tillwise.sources.inputs import read_discount_periods, read_events, read_products
+from tillwise.sources.inputs import read_discount_periods, read_events, read_products, stamped_within
 
 _IS_REAL_PERIOD = "start_date <= end_date"
 
+# Beyond so many spans the last is stretched over the rest, which reads more days but keeps the filter small.
+_MAX_SPANS = 64
+
+
+def _during_periods(events: DataFrame, periods: DataFrame, lead_days: int = 0) -> DataFrame:
+    """Keep the scan to the periods' days and so many before. At most one span per calendar month is fetched."""
+    epoch_day = date(1970, 1, 1).toordinal()
+    starting = periods.where(_IS_REAL_PERIOD).groupBy(F.trunc("start_date", "month"))
+    bounds = starting.agg(F.unix_date(F.min("start_date")) - lead_days, F.unix_date(F.max("end_date")))
+    spans: list[list[int]] = []
+    for first, last in sorted(row[1:] for row in bounds.collect()):
+        if spans and (first <= spans[-1][1] + 1 or len(spans) == _MAX_SPANS):
+            spans[-1][1] = max(spans[-1][1], last)
+        else:
+            spans.append([first, last])
+
+    def as_date(day: int) -> date:
+        return date.fromordinal(min(max(day + epoch_day, 1), date.max.toordinal()))
+
+    return stamped_within(events, [(as_date(first), as_date(last)) for first, last in spans])
+
 
 def _assign_to_periods(daily: DataFrame, periods: DataFrame, lead_days: int = 0) -> DataFrame:
     """Repeat each row for every period that covers its ``category`` and its ``day``, or begins within ``lead_days``.
 
-    Periods are listed under each month they touch, which turns the range condition into an equi-join.
+    Periods are listed under each month they touch, which turns the range condition into an equi-join, and under each
+    day number, so that a month's rows need not meet in one task.
     """
     by_month = (
         periods.where(_IS_REAL_PERIOD)
         .withColumnRenamed("category", "scope")
         .withColumn("first_day", F.date_sub("start_date", lead_days))
         .withColumn("month", F.expr("explode(sequence(trunc(first_day, 'month'), end_date, interval 1 month))"))
+        .withColumn("day_number", F.expr("explode(sequence(1, 31))"))
     )
-    covers_day = F.expr("trunc(day, 'month') = month and day between first_day and end_date")
+    covers_day = F.expr("trunc(day, 'month') = month and day(day) = day_number and day between first_day and end_date")
     return daily.join(by_month, covers_day & F.expr("scope is null or scope = category"))
 
 
@@ -35,7 +60,7 @@ def slice_kpis_by_period(events: DataFrame, products: DataFrame, periods: DataFr
     """The KPIs of each catalogue product during each promotion that covers it."""
     # Views collapse to one row per product and day; only purchases keep their session, for the distinct count.
     order = F.when(is_type(PURCHASE), F.col("session_id")).alias("order_id")
-    relevant = events.where(is_type(VIEW, PURCHASE))
+    relevant = _during_periods(events, periods).where(is_type(VIEW, PURCHASE))
     daily = relevant.groupBy("product_id", utc_date().alias("day"), order).agg(*sales_figures())
     return in_currency(
         _assign_to_periods(with_category(daily, products, keep_unknown=False), periods)
@@ -65,7 +90,8 @@ def kpis_by_discount_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measure_uplift(events: DataFrame, products: DataFrame, periods: DataFrame, baseline_days: int = 14) -> DataFrame:
     """Daily units and revenue in each promotion against the days before it. Periods that end too early are skipped."""
-    daily = events.where(is_type(PURCHASE)).groupBy("product_id", utc_date().alias("day")).agg(*sales_figures())
+    purchases = _during_periods(events, periods, baseline_days).where(is_type(PURCHASE))
+    daily = purchases.groupBy("product_id", utc_date().alias("day")).agg(*sales_figures())
     category_days = with_category(daily, products).groupBy("category", "day")
     during = F.expr("day >= start_date")
     sums = (

@@ -1,5 +1,6 @@
 """SQL for :mod:`tillwise.plans.dashboard`."""
 
+from tillwise.plans.sql.common import DAY
 from tillwise.plans.sql.health import PRODUCT_HEALTH_SCORE
 from tillwise.plans.sql.kpis import PRODUCT_KPIS
 from tillwise.plans.sql.trending import TRENDING_SCORE
@@ -22,3 +23,25 @@ left join (select product_id, trending_score from ({TRENDING_SCORE})) using (pro
 left join funnel using (product_id)
 left join scores on scored_id = product_id and rating is not distinct from average_customer_rating
 """
+
+
+def _selected(name: str, events: str = "true", products: str = "true") -> str:
+    return f"""select '{name}' as selection, * exclude (scored_id, rating) from (
+        with live_events as (select * from all_events where {events}),
+            products as (select * from all_products where {products})
+        select * from ({PRODUCT_KPIS}) left join (
+            select distinct product_id as scored_id, average_customer_rating as rating, return_rate, health_score
+            from ({PRODUCT_HEALTH_SCORE})
+        ) on scored_id = product_id and rating is not distinct from average_customer_rating
+    )"""
+
+
+_SPRING_AT_FULL_PRICE = f"{DAY} between '2025-04-01' and '2025-05-31' and not on_sale"
+
+DASHBOARD_FILTERED_PRODUCTS = f"""
+with all_events as (select * from live_events), all_products as (select * from products)
+{_selected("all")}
+union all {_selected("june", f"{DAY} between '2025-06-01' and '2025-06-30'")}
+union all {_selected("discounted", "on_sale")}
+union all {_selected("spring_earbuds", _SPRING_AT_FULL_PRICE, "category = 'Earbuds'")}
+"""

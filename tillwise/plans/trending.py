@@ -7,7 +7,8 @@ their usual lengths, 7 and 28 days, whatever lengths are asked for.
 
 from __future__ import annotations
 
-from datetime import timedelta
+import re
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +18,13 @@ from tillwise.functions.utc import start_of_day, utc_date
 from tillwise.operators.grouping import aggregate_by, window_by
 from tillwise.schemas import VIEW
 from tillwise.sources.inputs import read_events, read_products, stamped_since
-from tillwise.sources.warehouse import Warehouse, rebuilt
+from tillwise.sources.warehouse import PARTITION_DATE, Warehouse, rebuilt
 
 RECENT_DAYS = 7
 BASELINE_DAYS = 28
 
+_DAY_IN_PATH = re.compile(rf"/{PARTITION_DATE}=([\d-]+)/")
+
 _RECENT_MEAN = "seven_day_avg_views"
 _BASELINE_MEAN = "twenty_eight_day_avg_views"
 _MOMENTUM = f"{_RECENT_MEAN} / {_BASELINE_MEAN} as trending_score"
@@ -89,11 +92,24 @@ def trending_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return trace_trends(daily_views(read_events(spark, data_dir)), read_products(spark, data_dir))
 
 
+def _last_view_day(events: DataFrame) -> date | None:
+    """Where events are stored by day, the newest days are tried first, and twice as many while they have no view."""
+    views, starts = events.where(is_type(VIEW)), []
+    if PARTITION_DATE in events.columns:
+        days = sorted({found[1] for file in events.inputFiles() if (found := _DAY_IN_PATH.search(file))}, reverse=True)
+        starts = [days[2**power - 1] for power in range(3, len(days).bit_length())]
+    for start in [*starts, None]:
+        recent = views if start is None else views.where(F.col(PARTITION_DATE) >= start)
+        if day := recent.agg(utc_date(F.max("event_timestamp"))).first()[0]:
+            return day
+    return None
+
+
 def score_calendar_trends(
     events: DataFrame, products: DataFrame, recent_days: int = RECENT_DAYS, baseline_days: int = BASELINE_DAYS
 ) -> DataFrame:
     """Momentum over true calendar windows that end on the shop's latest day with a view; empty days count as 0."""
-    as_of = events.where(is_type(VIEW)).agg(utc_date(F.max("event_timestamp"))).first()[0]
+    as_of = _last_view_day(events)
     if as_of is not None:
         events = stamped_since(events, start_of_day(as_of - timedelta(days=baseline_days - 1)))
     is_recent = f"datediff(as_of_date, view_date) < {recent_days}"
