@@ -94,6 +94,17 @@ def _products(rng: random.Random, count: int) -> list[dict]:
     return [*products, products[0], products[1] | {"product_id": "SKU-00"}, products[2] | {"product_id": "SKU-IDLE"}]
 
 
+def _list_price(rng: random.Random, number: int) -> dict:
+    start, end = (date(2025, 6, 18) + timedelta(days=rng.choice([-90, -14, -1, 0, 0, 1, 30])) for _ in range(2))
+    return {
+        "price_id": number,
+        "product_id": _hot_or(rng, "SKU-00", _PRODUCT_IDS),
+        "valid_from": start,
+        "valid_to": rng.choice([end, end, None]),
+        "list_price": rng.choice([*_PRICES, 50.0, 99.9, 100.0]),
+    }
+
+
 def _json_line(rng: random.Random, event: dict) -> str:
     if rng.random() < 0.05:
         return rng.choice(_BROKEN_JSON)
@@ -111,7 +122,7 @@ def _csv_line(product: dict) -> str:
 
 
 def awkward_shop(seed: int) -> dict[str, list[dict]]:
-    """The rows of all six input tables."""
+    """The rows of all seven input tables."""
     rng = random.Random(seed)
     events = _events(rng, sessions=220)
     history = [*_events(rng, sessions=30), *events[:20]]
@@ -144,4 +155,5 @@ def awkward_shop(seed: int) -> dict[str, list[dict]]:
             {"period_id": number, "period_name": "Sale", "category": category, "start_date": start, "end_date": end}
             for number, (category, start, end) in enumerate(periods)
         ],
+        "list_prices": [_list_price(rng, number) for number in range(120)],
     }

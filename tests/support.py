@@ -24,6 +24,7 @@ TABLE_SCHEMAS = {
     "backfill_lines": schemas.BACKFILL_LINES,
     "catalog_lines": schemas.CATALOG_LINES,
     "discount_periods": schemas.DISCOUNT_PERIODS,
+    "list_prices": schemas.LIST_PRICES,
 }
 
 _event_numbers = itertools.count()

@@ -14,7 +14,8 @@ from tillwise.plans.categories import with_category
 from tillwise.plans.funnels import product_visits
 from tillwise.plans.kpis import discounted_share
 from tillwise.schemas import PURCHASE
-from tillwise.sources.inputs import read_events, read_products
+from tillwise.sources.inputs import read_events, read_list_prices, read_products
+from tillwise.sources.scratch import materialize
 
 
 def find_price_drops(events: DataFrame) -> DataFrame:
@@ -106,24 +107,31 @@ def discount_conversion_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_offers(read_events(spark, data_dir), read_products(spark, data_dir))
 
 
-def band_by_discount(events: DataFrame, products: DataFrame, band_percent: int = 10) -> DataFrame:
-    """Priced purchases per category and depth of discount, with the ``markdown`` given away against the list price.
+def _list_prices_on(days: DataFrame, list_prices: DataFrame) -> DataFrame:
+    """The positive price ``listed`` for each product and day. Of the spans that hold the day, the newest counts."""
+    covering = days.join(list_prices, "product_id").where("day between valid_from and coalesce(valid_to, day)")
+    newest = F.max_by(price_cents("list_price"), F.struct("valid_from", "price_id")).alias("listed")
+    return aggregate_by(covering, ["product_id", "day"], newest).where("listed > 0")
+
+
+def band_by_discount(
+    events: DataFrame, products: DataFrame, list_prices: DataFrame, band_percent: int = 10
+) -> DataFrame:
+    """Priced purchases per category and depth of discount, with the ``markdown`` against their day's list price.
 
     ``percent_off`` is the lower end of a band, and 0 also holds prices at or above the list price. It is null where
-    that price is unknown: for products that the catalogue lacks, lists at several prices or lists at no positive price.
+    the product had no positive list price on that day.
     """
-    sales = (
+    sales = materialize(
         events.where(is_type(PURCHASE))
         .dropna(subset=["sale_price", "quantity"])
-        .groupBy("product_id", price_cents().alias("paid"))
+        .groupBy("product_id", utc_date().alias("day"), price_cents().alias("paid"))
         .agg(F.count("*").alias("purchases"), F.sum("quantity").alias("units_sold"))
     )
-    cheapest, dearest = (extreme(price_cents("regular_price")) for extreme in (F.min, F.max))
-    list_price = F.when((cheapest == dearest) & (cheapest > 0), cheapest).alias("listed")
-    listings = aggregate_by(products, ["product_id"], F.min("category").alias("category"), list_price)
+    listings = _list_prices_on(sales.select("product_id", "day").distinct(), list_prices)
     band = f"floor(100 * (listed - least(paid, listed)) / ({band_percent} * listed))"
     return in_currency(
-        lookup(sales, listings, ["product_id"], "left")
+        with_category(lookup(sales, listings, ["product_id", "day"], "left"), products)
         .groupBy("category", F.expr(f"{band_percent} * {band} as percent_off"))
         .agg(
             *sums_of("purchases", "units_sold"),
@@ -135,4 +143,5 @@ def band_by_discount(events: DataFrame, products: DataFrame, band_percent: int =
 
 def discount_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far below the list price each category sells, and what that costs."""
-    return band_by_discount(read_events(spark, data_dir), read_products(spark, data_dir))
+    list_prices = read_list_prices(spark, data_dir)
+    return band_by_discount(read_events(spark, data_dir), read_products(spark, data_dir), list_prices)

@@ -43,12 +43,16 @@ from offers left join {CATEGORIES} using (product_id) group by 1
 """
 
 DISCOUNT_DEPTH = f"""
-with list_prices as (
-    select product_id, any_value(regular_price)::decimal(19, 2) as listed from products where regular_price is not null
-    group by 1 having count(distinct regular_price) = 1 and listed > 0
+with priced as (
+    select *, (
+        select if(list_price > 0, list_price::decimal(19, 2), null) from list_prices
+        where product_id = bought.product_id and valid_from <= {DAY} and (valid_to is null or valid_to >= {DAY})
+        order by valid_from desc, price_id desc limit 1
+    ) as listed
+    from {PURCHASES} bought
 ), sales as (
     select *, listed - sale_price::decimal(19, 2) as reduction
-    from {PURCHASES} left join list_prices using (product_id) left join {CATEGORIES} using (product_id)
+    from priced left join {CATEGORIES} using (product_id)
     where amount is not null
 )
 select category, if(reduction < 0, 0, (1000 * reduction)::bigint // (100 * listed)::bigint * 10) as percent_off,
