@@ -77,7 +77,7 @@ def convert_arc_to_warc(
     files = FileSystem(archives.sparkSession, output)
     for name in files.names(output):
         if name.endswith(".txt"):
-            files.publish(f"{output}/{name}", f"{output}/{name.removesuffix('.txt')}.warc.gz")
+            files.move(f"{output}/{name}", f"{output}/{name.removesuffix('.txt')}.warc.gz")
 
 
 def read_warc_records(archives: DataFrame) -> DataFrame:
