@@ -17,7 +17,7 @@ from tillwise.llm.near_duplicates import drop_near_duplicates
 from tillwise.llm.sharding import assign_shards
 from tillwise.llm.tables import read_table
 from tillwise.llm.toxicity import drop_toxic
-from tillwise.sources.scratch import materialize
+from tillwise.sources.scratch import scratch_folder, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,7 +56,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written as Parquet to the shared folder and reread."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    docs, results = read_table(spark, sf_dir, "documents"), scratch_folder(spark).path
+    for name, stage in STAGES:
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(f"{results}/{name}")
+        docs = spark.read.parquet(f"{results}/{name}")
     return docs
