@@ -47,19 +47,19 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     similarity exactly on the threshold is a link. Repeated rows get equal results, rows that share only their id are
     unrelated, and a null id is a group's smallest only if it has no other. No rows give none.
     """
-    verdict = free_name(docs, "_verdict")
+    digest, verdict = free_name(docs, "_digest"), free_name(docs, "_verdict")
     texts, grouped = _group_texts(docs, similarity)
     verdicts = texts.join(grouped.select("digest", "keeper"), "digest", "left").select(
-        F.struct("digest", "n_shingles", F.col("keeper.doc_id")).alias(verdict)
+        F.col("digest").alias(digest), F.struct("n_shingles", F.col("keeper.doc_id")).alias(verdict)
     )
-    matched = docs.join(verdicts, text_digest("text") == F.col(verdict).digest)
+    matched = docs.withColumn(digest, text_digest("text")).join(verdicts, digest)
     component_id = F.coalesce(F.col(verdict).doc_id, "doc_id")
     results = {
         "n_shingles": F.col(verdict).n_shingles,
         "component_id": component_id,
         "kept": component_id.eqNullSafe(F.col("doc_id")),
     }
-    return matched.withColumns(results).drop(verdict)
+    return matched.withColumns(results).drop(digest, verdict)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
