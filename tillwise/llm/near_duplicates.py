@@ -12,6 +12,7 @@ several groups, exact bounds on the overlap leave only those pairs between them
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import lru_cache, partial
 from itertools import accumulate
 from math import comb
 from typing import NamedTuple
@@ -30,6 +31,9 @@ from tillwise.sources.scratch import materialize, materialize_measured
 # The estimate lets a pair pass unless a link right on the threshold would look so unlike with this probability.
 _MISS_PROBABILITY = 1e-9
 
+# Pairs arrive sorted by one side, so a task keeps the shingle sets of its last few texts.
+_CACHED_SETS = 64
+
 
 class Similarity(NamedTuple):
     """Texts are linked from this Jaccard similarity of their shingles on. The sketch size only affects the cost."""
@@ -48,8 +52,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     unrelated, and a null id is a group's smallest only if it has no other. No rows give none.
     """
     digest, verdict = free_name(docs, "_digest"), free_name(docs, "_verdict")
-    texts, grouped = _group_texts(docs, similarity)
-    verdicts = texts.join(grouped.select("digest", "keeper"), "digest", "left").select(
+    verdicts = _group_texts(docs, similarity).select(
         F.col("digest").alias(digest), F.struct("n_shingles", F.col("keeper.doc_id")).alias(verdict)
     )
     matched = docs.withColumn(digest, text_digest("text")).join(verdicts, digest)
@@ -64,40 +67,44 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One unchanged row of each group of :func:`find_near_duplicates`: the kept one, only once if it is repeated."""
-    _, grouped = _group_texts(docs, similarity)
-    keepers = broadcast_if_small(grouped.select("digest", "keeper"), grouped.count(), row_bytes=96)
+    grouped, found = materialize_measured(_group_texts(docs, similarity).where("keeper is not null"))
+    keepers = broadcast_if_small(grouped.select("digest", "keeper"), found["rows"], row_bytes=96)
     rows = docs.select("doc_id", text_digest("text").alias("digest"), F.struct("*").alias("row"))
     rows = rows.join(keepers, "digest", "left")
     survivors = rows.where("digest = keeper.digest and doc_id <=> keeper.doc_id").dropDuplicates(["digest"])
     return rows.where("keeper is null").unionByName(survivors).select("row.*")
 
 
-def _group_texts(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """All distinct texts, and those in a group of several documents with the id and digest of its ``keeper``."""
+def _group_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """All distinct texts. Those in a group of several documents have the id and digest of the group's ``keeper``."""
     texts = materialize(_sketched_texts(docs, similarity))
-    postings = materialize(_inverted_lists(texts, similarity))
-    listed, found = materialize_measured(texts.select("node", "digest").join(postings, "node", "left_semi"))
-    contents = materialize(
-        docs.select(text_digest("text").alias("digest"), "text")
-        .join(broadcast_if_small(listed, found["rows"], row_bytes=48), "digest")
-        .groupBy("node")
-        .agg(F.first("text").alias("text"))
+    postings, found = materialize_measured(_inverted_lists(texts, similarity), nodes=F.count_if("is_first"))
+    listed = postings.where("is_first").select("node").join(texts, "node")
+    contents = materialize(_with_text(listed, found["nodes"], docs))
+
+    spokes = postings.where("node != pivot.node").selectExpr("node as src", "pivot.node as dst", "pivot").distinct()
+    links = materialize(_links_among(spokes, contents, similarity))
+    unsettled = _unsettled(postings, _first_groups(links)).join(contents, "node")
+    more_links = _links_among(_pairs_between_groups(unsettled, similarity), contents, similarity)
+    groups = connected_components(materialize(links.drop("pivot").unionByName(more_links)))
+
+    members = texts.join(groups, "node", "left").withColumns(
+        {
+            "is_grouped": F.expr("component is not null or (copies > 1 and n_shingles > 0)"),
+            "component": F.coalesce("component", "node"),
+            "itself": F.expr("struct(isnull(doc_id) as has_no_id, doc_id, digest)"),
+        }
     )
+    keepers = members.where("is_grouped").groupBy("component").agg(F.min("itself").alias("keeper"))
+    return lookup(members, keepers, ["component"], "left").select("digest", "n_shingles", "keeper")
 
-    spokes = postings.where("node != pivot").selectExpr("node as src", "pivot as dst")
-    links = materialize(_verified(_plausible(spokes, texts, similarity), contents, similarity))
-    groups = connected_components(links)
-
-    remaining = _pairs_between_groups(_unsettled(postings, groups).join(contents, "node"), similarity)
-    more_links, found = materialize_measured(_verified(_plausible(remaining, texts, similarity), contents, similarity))
-    if found["rows"]:
-        so_far = groups.where("node != component").toDF("src", "dst")
-        groups = connected_components(so_far.unionByName(more_links))
 
-    members = texts.join(groups, "node", "left").where("component is not null or (copies > 1 and n_shingles > 0)")
-    members = members.selectExpr("digest", "doc_id", "coalesce(component, node) as component")
-    keepers = members.groupBy("component").agg(F.expr("min(struct(isnull(doc_id) as no_id, doc_id, digest)) keeper"))
-    return texts, materialize(lookup(members, keepers, ["component"]))
+def _with_text(texts: DataFrame, count: int, docs: DataFrame) -> DataFrame:
+    """Fetch one copy of each of so many texts from the documents."""
+    wanted = broadcast_if_small(texts.select("node", "digest"), count, row_bytes=48)
+    copies = docs.select(text_digest("text").alias("digest"), "text").join(wanted, "digest").drop("digest")
+    parts = copies.unionByName(texts.select("node", "sketch"), allowMissingColumns=True)
+    return parts.groupBy("node").agg(*[F.first(name, ignorenulls=True).alias(name) for name in ("text", "sketch")])
 
 
 def _shingles(text: bytes, shingle_words: int) -> np.ndarray:
@@ -158,55 +165,49 @@ def _inverted_lists(texts: DataFrame, similarity: Similarity) -> DataFrame:
     spare = F.size("shared") - _matches_needed(F.col("size"), similarity)
     listed = by_text.where(spare >= 0).select(
         "node",
-        (F.col("weight") / F.col("size")).alias("typicality"),
-        F.explode(F.slice("shared.value", 1, spare + 1)).alias("value"),
+        F.expr("round(weight / size, 6) as typicality"),
+        F.posexplode(F.slice("shared.value", 1, spare + 1)).alias("position", "value"),
     )
-    listed = materialize(listed)
-    pivots = listed.groupBy("value").agg(F.expr("max_by(node, typicality) as pivot"), F.count("*").alias("members"))
-    return lookup(listed, pivots.where("members > 1"), ["value"]).select("value", "node", "pivot")
+    pivots = listed.groupBy("value").agg(F.expr("max(struct(typicality, node)) as pivot"))
+    return lookup(listed, pivots, ["value"]).selectExpr("value", "node", "pivot", "position = 0 as is_first")
 
 
 def _shared_values(holdings: DataFrame) -> DataFrame:
     return holdings.groupBy("value").agg(F.count("*").alias("holders")).where("holders > 1")
 
 
-def _with_both(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
-    """The pairs with a column of both their nodes, as ``left`` and ``right``."""
-    with_left = lookup(pairs, nodes.selectExpr("node as src", f"{column} as left"), ["src"])
-    return lookup(with_left, nodes.selectExpr("node as dst", f"{column} as right"), ["dst"])
-
-
-def _plausible(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The distinct pairs whose union's sketch, which is made from their own two, has enough values of both."""
-    pairs = pairs.selectExpr("least(src, dst) as src", "greatest(src, dst) as dst").distinct()
-    union_sketch = F.slice(F.sort_array(F.array_union("left", "right")), 1, similarity.sketch_size)
-    matches = F.size(F.array_intersect(union_sketch, F.array_intersect("left", "right")))
-    is_plausible = matches >= _matches_needed(F.size(union_sketch), similarity)
-    return _with_both(pairs, texts, "sketch").where(is_plausible).select("src", "dst")
-
-
-def _verified(pairs: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs whose full shingle sets reach the threshold."""
+def _links_among(pairs: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs that pass the estimate from their union's sketch, and whose full sets then reach the threshold."""
     shingle_words, threshold = similarity.shingle_words, similarity.threshold
 
-    def is_link(left: bytes, right: bytes) -> bool:
-        first, second = _shingles(left, shingle_words), _shingles(right, shingle_words)
-        common = len(np.intersect1d(first, second, assume_unique=True))
-        return common >= threshold * (len(first) + len(second) - common)
-
     def are_links(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        return pa.array(map(is_link, utf8_texts(lefts), utf8_texts(rights)), pa.bool_())
+        shingles_of, verdicts = lru_cache(_CACHED_SETS)(partial(_shingles, shingle_words=shingle_words)), []
+        for left, right in zip(map(shingles_of, utf8_texts(lefts)), map(shingles_of, utf8_texts(rights)), strict=True):
+            common = len(np.intersect1d(left, right, assume_unique=True))
+            verdicts.append(common >= threshold * (len(left) + len(right) - common))
+        return pa.array(verdicts, pa.bool_())
+
+    both = lookup(pairs, contents.selectExpr("node as src", "struct(text, sketch) as left"), ["src"])
+    both = lookup(both, contents.selectExpr("node as dst", "struct(text, sketch) as right"), ["dst"])
+    union_sketch = F.slice(F.sort_array(F.array_union("left.sketch", "right.sketch")), 1, similarity.sketch_size)
+    matches = F.size(F.array_intersect(union_sketch, F.array_intersect("left.sketch", "right.sketch")))
+    plausible = both.where(matches >= _matches_needed(F.size(union_sketch), similarity))
+    return plausible.where(F.arrow_udf(are_links, "boolean")("left.text", "right.text")).select(pairs.columns)
+
 
-    with_texts = _with_both(pairs, contents, "text")
-    return with_texts.where(F.arrow_udf(are_links, "boolean")("left", "right")).select("src", "dst")
+def _first_groups(links: DataFrame) -> DataFrame:
+    """Label each linked text by its most typical pivot, or by that one's. Equal labels prove a common group."""
+    parents = links.groupBy(F.expr("src as node")).agg(F.max("pivot")["node"].alias("parent"))
+    with_next = lookup(parents, parents.toDF("parent", "grandparent"), ["parent"], "left")
+    return with_next.selectExpr("node", "coalesce(grandparent, parent) as component")
 
 
 def _unsettled(postings: DataFrame, groups: DataFrame) -> DataFrame:
     """The ``(node, component)`` of the members of lists that span several groups, pivots aside, which met them all."""
-    members = postings.where("node != pivot").join(groups, "node", "left")
-    members = materialize(members.selectExpr("value", "node", "coalesce(component, node) as component"))
+    members = postings.where("node != pivot.node").join(groups, "node", "left")
+    members = members.selectExpr("value", "node", "coalesce(component, node) as component")
     spans = members.groupBy("value").agg(F.expr("min(component) < max(component) as is_open"))
-    return lookup(members, spans.where("is_open"), ["value"], "left_semi").select("node", "component").distinct()
+    return lookup(members, spans.where("is_open"), ["value"], "left_semi").dropDuplicates(["node"]).drop("value")
 
 
 def _pairs_between_groups(unsettled: DataFrame, similarity: Similarity) -> DataFrame:
@@ -218,13 +219,12 @@ def _pairs_between_groups(unsettled: DataFrame, similarity: Similarity) -> DataF
     threshold = similarity.threshold
     sets = unsettled.select("node", "component", _smallest_shingles(similarity.shingle_words, None).alias("set"))
     sets = materialize(sets.selectExpr("node", "component", "set.n_shingles as size", "set.values"))
-    holdings = sets.select("node", F.explode("values").alias("value"))
-    shared = lookup(holdings, _shared_values(holdings), ["value"]).groupBy("node")
+    holdings = sets.select("node", "component", "size", F.explode("values").alias("value"))
+    shared = lookup(holdings, _shared_values(holdings), ["value"]).groupBy("node", "component", "size")
     by_text = shared.agg(F.expr("sort_array(collect_list(struct(holders, value))).value as shared"))
     spare = F.size("shared") - _rounded_up(F.col("size"), threshold)
     prefixes = materialize(
-        by_text.join(sets.select("node", "component", "size"), "node")
-        .where(spare >= 0)
+        by_text.where(spare >= 0)
         .withColumn("all", F.size("shared"))
         .select("node", "component", "size", "all", F.posexplode(F.slice("shared", 1, spare + 1)))
         .selectExpr("col as value", "node", "component", "size", "all - pos as rest")
@@ -236,12 +236,13 @@ def _pairs_between_groups(unsettled: DataFrame, similarity: Similarity) -> DataF
     def overlap_needed(other_size: str) -> Column:
         return _rounded_up(F.col("size") + F.col(other_size), threshold / (1 + threshold))
 
-    outsiders = lookup(prefixes, materialize(lists), ["value"]).where("component != largest")
-    hopeful = outsiders.where(F.col("rest") >= overlap_needed("least_size"))
+    outsiders = lookup(prefixes, lists, ["value"]).where("component != largest")
+    hopeful = materialize(outsiders.where(F.col("rest") >= overlap_needed("least_size")))
     others = prefixes.toDF("value", "other", "other_component", "other_size", "other_rest")
     return (
         lookup(others, hopeful, ["value"])
         .where("other_component = largest or other_component < component")
         .where(F.least("rest", "other_rest") >= overlap_needed("other_size"))
         .selectExpr("node as src", "other as dst")
+        .distinct()
     )
