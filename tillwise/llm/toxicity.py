@@ -7,9 +7,8 @@ much more than "nobody here is an idiot", "you are not an idiot" or "he called y
 from __future__ import annotations
 
 import heapq
-import math
 import re
-from collections import Counter, deque
+from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
 
 import ahocorasick
@@ -17,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.evaluation import computed_once
 from tillwise.llm.abuse_grammar import HARM, INSULT, QUOTE, WORD, WORD_CLASSES, Weights, abuse_grammar
 from tillwise.llm.transducers import total_weight
 from tillwise.sources.scratch import materialize, materialize_measured
@@ -34,9 +34,9 @@ _TOKEN = re.compile(rf"{_WORD}|[.!?;\n,\"“”„«»]")
 _MIN_PRECISION = 0.7
 _MIN_SURPRISE = 6.0
 
-# Each chosen term halves what an example can add to the next, and a term needs the worth of so many fresh examples.
-_DISCOUNT = 0.5
-_MIN_GAIN = 1.5
+# An example that chosen terms explain already is worth less to the next, which needs the worth of so many fresh ones.
+_EXPLAINED_WORTH = 0.5
+_MIN_GAIN = 1.75
 
 
 def learn_insults(
@@ -56,21 +56,21 @@ def learn_insults(
     )
     words = F.regexp_extract_all(F.replace(F.lower("text"), F.lit("’"), F.lit("'")), F.lit(_WORD_IN_SPARK), 0)
     examples = docs.select("doc_id", "text").join(F.broadcast(clean.unionByName(toxic)), "doc_id")
+    examples = examples.select("toxic", "text").distinct().withColumn("words", computed_once(F.array_distinct(words)))
+    # Near copies mostly agree in the smallest hash of their word pairs, and then are one example when terms are chosen.
+    example = F.expr("array_min(transform(words, (word, i) -> xxhash64(word, get(words, i + 1)))) as example")
     examples, found = materialize_measured(
-        examples.select("toxic", "text", "doc_id")
-        .groupBy("toxic", "text")
-        .agg(F.min("doc_id").alias("doc_id"))
-        .select("doc_id", "toxic", F.array_distinct(words).alias("words")),
+        examples.select(example, "toxic", "words"),
         toxic_share=F.expr("try_divide(sum(size(words) * toxic), sum(size(words)))"),
     )
     if not 0 < (found["toxic_share"] or 0) < 1:
         return []
 
-    uses = examples.select("doc_id", "toxic", F.explode("words").alias("word"))
+    uses = examples.select("example", "toxic", F.explode("words").alias("word"))
     candidates = materialize(_candidates(uses, found["toxic_share"], max_candidates))
-    toxic_uses = uses.where("toxic = 1").select("doc_id", "word", F.explode(_terms_of("word")).alias("term"))
+    toxic_uses = uses.where("toxic = 1").select("example", "word", F.explode(_terms_of("word")).alias("term"))
     explained = toxic_uses.join(F.broadcast(candidates), "term").groupBy("term", "clean_uses")
-    return _choose_terms(explained.agg(F.collect_set(F.struct("doc_id", "word"))).collect())
+    return _choose_terms(explained.agg(F.collect_set(F.struct("example", "word"))).collect())
 
 
 def score_toxicity(
@@ -144,12 +144,12 @@ def _choose_terms(candidates: Sequence[tuple[str, int, list[tuple[int, str]]]])
     candidates the most specific is chosen, so a stem only wins if it stands for several words.
     """
     covered: set[tuple[int, str]] = set()
-    matches: Counter[int] = Counter()
+    explained: set[int] = set()
 
     def entry(term: str, clean_uses: int, uses: list[tuple[int, str]]) -> tuple:
-        examples = [doc_id for doc_id, word in uses if (doc_id, word) not in covered]
+        examples = [example for example, word in uses if (example, word) not in covered]
         precision = len(examples) / (len(examples) + clean_uses + 1)
-        worth = math.fsum(_DISCOUNT ** matches[doc_id] for doc_id in set(examples))
+        worth = sum(_EXPLAINED_WORTH if example in explained else 1 for example in set(examples))
         gain = precision * worth if precision >= _MIN_PRECISION else 0.0
         return -gain, term.endswith(ANY_ENDING), -len(term), (term, clean_uses, uses)
 
@@ -161,8 +161,8 @@ def _choose_terms(candidates: Sequence[tuple[str, int, list[tuple[int, str]]]])
             heapq.heappush(queue, current)
         else:
             chosen.append(term)
-            matches.update(doc_id for doc_id, word in uses if (doc_id, word) not in covered)
             covered.update(uses)
+            explained.update(example for example, _ in uses)
     return sorted(chosen)
 
 
