@@ -27,7 +27,7 @@ from tillwise.sources.scratch import materialize
 # The tags, and the words in classes, ids and roles, by which pages mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_NAME = re.compile(
-    r"(?!(?:has|with|no|tag|category)-)(?:.*-)?"
+    r"(?!(?:has|with|no|tag|category)-|(?:article|entry|post|story)-header)(?:.*-)?"
     r"(?:ads?|advert\w*|alert|banner|breadcrumbs?|comments?|complementary|consent"
     r"|contentinfo|cookies?|dialog|footer|header|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination"
     r"|popup|promo|related|replies|reply|share|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:-|$)"
@@ -35,7 +35,7 @@ _FURNITURE_NAME = re.compile(
 
 _MAX_LINK_SHARE = 0.6
 
-# A box that is not the whole site's furniture only because of a name: it holds the title and this share of the text.
+# Whatever its name, a box with the title and more than this share of the page's text is a wrapper, not furniture.
 _WRAPPER_SHARE = 0.5
 
 _NODE = pa.struct({"node": pa.int64(), "style": pa.int64(), "texts": pa.list_(pa.int64())})

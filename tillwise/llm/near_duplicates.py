@@ -231,7 +231,8 @@ def _pairs_between_groups(unsettled: DataFrame, similarity: Similarity) -> DataF
     )
 
     shares = prefixes.groupBy("value", "component").agg(F.count("*").alias("members"), F.min("size").alias("size"))
-    lists = shares.groupBy("value").agg(F.expr("max_by(component, members) largest"), F.expr("min(size) least_size"))
+    largest = F.expr("max(struct(members, component)).component as largest")
+    lists = shares.groupBy("value").agg(largest, F.min("size").alias("least_size"))
 
     def overlap_needed(other_size: str) -> Column:
         return _rounded_up(F.col("size") + F.col(other_size), threshold / (1 + threshold))
