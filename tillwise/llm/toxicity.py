@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import heapq
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterable, Iterator, Sequence
 
 import ahocorasick
@@ -147,9 +147,10 @@ def _choose_terms(candidates: Sequence[tuple[str, int, list[tuple[int, str]]]])
     explained: set[int] = set()
 
     def entry(term: str, clean_uses: int, uses: list[tuple[int, str]]) -> tuple:
-        examples = [example for example, word in uses if (example, word) not in covered]
-        precision = len(examples) / (len(examples) + clean_uses + 1)
-        worth = sum(_EXPLAINED_WORTH if example in explained else 1 for example in set(examples))
+        new = Counter(example for example, word in uses if (example, word) not in covered)
+        precision = new.total() / (new.total() + clean_uses + 1)
+        # It takes two bare insults to flag a text, so a second word in an example still counts.
+        worth = sum(min(words, 2) * (_EXPLAINED_WORTH if example in explained else 1) for example, words in new.items())
         gain = precision * worth if precision >= _MIN_PRECISION else 0.0
         return -gain, term.endswith(ANY_ENDING), -len(term), (term, clean_uses, uses)
 
