@@ -6,18 +6,17 @@ load are entered in a ledger first, and count as loaded once the target table ha
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Callable, Iterator
 from hashlib import sha256
 from typing import NamedTuple
 from urllib.parse import unquote
+from uuid import uuid4
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwise.sources.filesystem import literal_path
+from tillwise.sources.filesystem import FileSystem, literal_path
 from tillwise.sources.warehouse import Step, Table
 
 
@@ -42,31 +41,24 @@ def pending_loads(feed: Feed, target: Table) -> Iterator[tuple[DataFrame, Step]]
     A load that was stopped comes first and under its old step, so that what it did store is not stored again. Only the
     listing of the files, which Spark keeps on the driver anyway, is collected.
     """
-    spark, ledger = target.spark, Table(target.spark, f"{target.path}/_files")
-    identity = F.expr("concat_ws(' ', _metadata.file_path, length, unix_millis(modificationTime)) as file")
-    offered = spark.read.format("binaryFile").load(feed.path).select(identity)
-    new_files = {row.file for row in offered.collect()}
-
-    earlier: dict[Step, set[str]] = defaultdict(set)
-    if ledger.exists():
-        for file, load in ledger.read().join(offered, "file").collect():
-            earlier[Step(load)].add(file)
-    for step in [step for step in earlier if target.has_taken(step)]:
-        new_files -= earlier.pop(step)
+    spark, store, ledger = target.spark, FileSystem(target.spark, target.path), f"{target.path}/_loads"
+    identity = F.expr("concat_ws(' ', _metadata.file_path, length, unix_millis(modificationTime))")
+    new_files = {file for (file,) in spark.read.format("binaryFile").load(feed.path).select(identity).collect()}
 
     def lines_of(files: set[str]) -> DataFrame:
         return feed.read(spark, [literal_path(unquote(file.rsplit(" ", 2)[0])) for file in sorted(files)])
 
-    for step, files in earlier.items():
-        if files <= new_files and step == _step_of(files):
+    steps = [Step(name) for name in store.names(ledger)] if store.exists(ledger) else []
+    for step in sorted(steps, key=target.has_taken, reverse=True):
+        files = set(store.read_text(f"{ledger}/{step.writer}").splitlines())
+        if target.has_taken(step):
+            new_files -= files
+        elif files <= new_files:
             new_files -= files
             yield lines_of(files), step
     if new_files:
-        step = _step_of(new_files)
-        entries = spark.createDataFrame(pa.table({"file": sorted(new_files)})).withColumn("load", F.lit(step.writer))
-        ledger.append(entries.coalesce(1), step)
+        listing = "\n".join(sorted(new_files))
+        step = Step(f"load-{sha256(listing.encode()).hexdigest()[:24]}")
+        store.write_text(draft := f"{target.path}/_draft-{uuid4().hex}", listing)
+        store.publish(draft, f"{ledger}/{step.writer}")
         yield lines_of(new_files), step
-
-
-def _step_of(files: set[str]) -> Step:
-    return Step(f"load {sha256(repr(sorted(files)).encode()).hexdigest()[:24]}")
