@@ -12,7 +12,7 @@ from tests.support import add_file, assert_same_rows, at, event, frame, rows, ru
 from tillwise.jobs import all_jobs
 from tillwise.session import SHUFFLE_PARTITIONS, changed_settings, shuffle_partitions
 from tillwise.sources.filesystem import FileSystem
-from tillwise.sources.inputs import BATCH_BYTES_SETTING, event_table, stream_events
+from tillwise.sources.inputs import BATCH_BYTES_SETTING, event_table, product_table, stream_events
 from tillwise.sources.merges import consolidate
 from tillwise.sources.warehouse import Warehouse
 from tillwise.streaming.carts import CART_ALERTS, close_carts, stream_cart_abandonment, watch_carts
@@ -27,6 +27,7 @@ from tillwise.streaming.visits import USER_VISITS, stream_user_visits
 STREAMS = {name: job for name, job in all_jobs().items() if job.__module__.startswith("tillwise.streaming.")}
 STATEMENTS = sql_statements()
 FEEDS = ("live_events", "event_messages")
+READERS_OF_RAW_FEEDS = {"event_stream_ingest", "stream_daily_revenue", "live_reports_from_event_table"}
 
 
 @pytest.fixture
@@ -142,8 +143,22 @@ def test_a_follower_reads_each_append_once_and_no_consolidation(spark, warehouse
 
     assert purchases_after("2025-06-02 10:00", "2025-06-02 11:00") == [(at("2025-06-02"), 2)]
     assert purchases_after("2025-06-02 12:00", "2024-01-01") == [(at("2024-01-01"), 1), (at("2025-06-02"), 3)]
-    with pytest.raises(ValueError, match="is a warehouse"):
-        stream_events(spark, warehouse.path)
+
+
+@pytest.mark.parametrize("name", sorted(STREAMS.keys() - READERS_OF_RAW_FEEDS))
+def test_a_stored_event_table_serves_as_the_stream(spark, tmp_path, side_by_side):
+    shop = awkward_shop(seed=6)
+    data = write_data_folder(tmp_path / "data", **shop)
+
+    def check(name: str) -> None:
+        warehouse = Warehouse(spark, str(tmp_path / name))
+        product_table(warehouse).replace(frame(spark, "products", shop["products"]))
+        for half in (0, 1):
+            warehouse.table("live_events").append(frame(spark, "live_events", shop["live_events"][half::2]))
+            result = STREAMS[name](spark, warehouse.path, warehouse.path)
+        assert_same_rows(result, run_sql(data, STATEMENTS[name]))
+
+    side_by_side(check)
 
 
 def test_an_add_is_alerted_after_its_hour_and_withdrawn_by_a_late_purchase(spark, tmp_path, warehouse):

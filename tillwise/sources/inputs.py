@@ -23,6 +23,9 @@ from tillwise.sources.warehouse import PARTITION_DATE, Table, Warehouse
 BATCH_BYTES_SETTING = "spark.tillwise.stream.maxBytesPerBatch"
 _DEFAULT_BATCH_BYTES = str(256 * 2**30)
 
+# What a streaming job reads: a streaming DataFrame, or a stored table whose appended rows it follows.
+Stream = DataFrame | Table
+
 
 def event_table(warehouse: Warehouse) -> Table:
     """The warehouse's raw event table, divided by event day."""
@@ -111,11 +114,10 @@ def read_catalog_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "catalog_lines", schemas.CATALOG_LINES)
 
 
-def stream_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The event files as a stream, in the order in which they appear."""
-    if event_table(Warehouse(spark, data_dir)).exists():
-        raise ValueError(f"{data_dir} is a warehouse: follow its event table with tillwise.streaming.reports")
-    return _stream(spark, data_dir, "live_events", schemas.EVENTS)
+def stream_events(spark: SparkSession, data_dir: str) -> Stream:
+    """The event files as a stream, in the order in which they appear, or a warehouse's event table to follow."""
+    stored = event_table(Warehouse(spark, data_dir))
+    return stored if stored.exists() else _stream(spark, data_dir, "live_events", schemas.EVENTS)
 
 
 def stream_event_messages(spark: SparkSession, data_dir: str) -> DataFrame:

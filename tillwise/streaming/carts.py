@@ -18,7 +18,7 @@ from tillwise.functions.utc import SECONDS_PER_HOUR, period_number, plus_seconds
 from tillwise.operators.joins import lookup
 from tillwise.schemas import CART_ADD, PURCHASE
 from tillwise.sources.changes import STANDING_ROWS, change_rows
-from tillwise.sources.inputs import stream_events
+from tillwise.sources.inputs import Stream, stream_events
 from tillwise.sources.merges import consolidate, with_stored
 from tillwise.sources.scratch import cached
 from tillwise.sources.warehouse import Step, Table, Warehouse
@@ -101,20 +101,23 @@ def _take_in(batch: DataFrame, state: _State, step: Step) -> None:
     consolidate(state.purchases)
 
 
-def watch_carts(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep the table ``cart_alerts`` current, with one row per add that is decided and not converted."""
-    relevant = (
+def _adds_and_purchases(events: DataFrame) -> DataFrame:
+    return in_currency(
         events.where(is_type(CART_ADD, PURCHASE))
         .dropna(subset=_PAIR)
         .withColumns({"is_purchase": is_type(PURCHASE), "cart_value_cents": line_cents()})
         .select("event_id", "event_timestamp", "received_at", "user_id", *_PAIR, "is_purchase", "cart_value_cents")
     )
 
+
+def watch_carts(events: Stream, warehouse: Warehouse) -> DataStreamWriter:
+    """Keep the table ``cart_alerts`` current, with one row per add that is decided and not converted."""
+
     def apply(batch: DataFrame, step: Step) -> None:
         with cached(batch):
             _take_in(batch, _state(warehouse), step)
 
-    return for_each_batch(in_currency(relevant), warehouse, CART_ALERTS, apply)
+    return for_each_batch(events, warehouse, CART_ALERTS, apply, _adds_and_purchases)
 
 
 def close_carts(warehouse: Warehouse) -> None:

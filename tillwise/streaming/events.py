@@ -11,7 +11,7 @@ from tillwise.ingest.events import collapse_deliveries
 from tillwise.ingest.quarantine import append_events
 from tillwise.schemas import WIRE_EVENT
 from tillwise.sources.event_json import decode_events
-from tillwise.sources.inputs import event_table, stream_event_messages, stream_events
+from tillwise.sources.inputs import Stream, event_table, stream_event_messages, stream_events
 from tillwise.sources.merges import consolidate, insert_missing
 from tillwise.sources.warehouse import Step, Warehouse
 from tillwise.streaming.runner import drain, for_each_batch
@@ -52,7 +52,7 @@ def event_stream_ingest(spark: SparkSession, data_dir: str, warehouse_dir: str |
     return event_table(warehouse).read()
 
 
-def deduplicate_events(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def deduplicate_events(events: Stream, warehouse: Warehouse) -> DataStreamWriter:
     """Append each event to the clean table the first time it is seen, however long before its next copy.
 
     The table itself is the record of what was seen. Copies share their timestamp, so a batch is checked only against

@@ -15,7 +15,7 @@ from tillwise.operators.joins import lookup
 from tillwise.operators.ordered import lowest, ordered
 from tillwise.schemas import CART_ADD, PURCHASE
 from tillwise.sources.changes import STANDING_ROWS, change_rows
-from tillwise.sources.inputs import stream_events
+from tillwise.sources.inputs import Stream, stream_events
 from tillwise.sources.scratch import cached, materialize
 from tillwise.sources.warehouse import Step, Table, Warehouse
 from tillwise.streaming.runner import drain, for_each_batch
@@ -25,6 +25,11 @@ RECORD_LOWS = "record_low_prices"
 _INSTANT = ["product_id", "event_timestamp"]
 
 
+def _prices(events: DataFrame) -> DataFrame:
+    priced = events.where(is_type(CART_ADD, PURCHASE)).where("product_id is not null and sale_price > 0")
+    return priced.select("event_id", *_INSTANT, "sale_price")
+
+
 def find_record_lows(prices: DataFrame) -> DataFrame:
     """The distinct events priced below everything strictly earlier for their product, with that ``previous_low``.
 
@@ -47,7 +52,7 @@ def _revise_records(prices: DataFrame, table: Table, step: Step) -> None:
         change_rows(table, after.subtract(before), before.subtract(after), step)
 
 
-def watch_prices(events: DataFrame, warehouse: Warehouse, buckets: int = 16) -> DataStreamWriter:
+def watch_prices(events: Stream, warehouse: Warehouse, buckets: int = 16) -> DataStreamWriter:
     """Keep the table ``record_low_prices`` current. A late event may cancel or change later records.
 
     The table is divided by product, and a batch reads only the buckets of its own products.
@@ -58,8 +63,7 @@ def watch_prices(events: DataFrame, warehouse: Warehouse, buckets: int = 16) ->
         with cached(prices):
             _revise_records(prices, table, step)
 
-    priced = events.where(is_type(CART_ADD, PURCHASE)).where("product_id is not null and sale_price > 0")
-    return for_each_batch(priced.select("event_id", *_INSTANT, "sale_price"), warehouse, RECORD_LOWS, apply)
+    return for_each_batch(events, warehouse, RECORD_LOWS, apply, _prices)
 
 
 def price_alerts(warehouse: Warehouse) -> DataFrame:

@@ -20,7 +20,7 @@ from tillwise.sources.changes import add_amounts, summed_rows
 from tillwise.sources.inputs import event_table, stream_event_messages
 from tillwise.sources.warehouse import Step, Table, Warehouse
 from tillwise.streaming.events import ingest_messages
-from tillwise.streaming.runner import drain, follow_table
+from tillwise.streaming.runner import drain, for_each_batch
 
 DEFAULT_BACKFILL_TIME = datetime(2025, 6, 18, 18, 30, tzinfo=UTC)
 
@@ -61,7 +61,7 @@ def follow_events(warehouse: Warehouse) -> DataStreamWriter:
         for name, report in _REPORTS.items():
             add_amounts(_table(warehouse, name), _additions(events, report), step)
 
-    return follow_table(event_table(warehouse), warehouse, "followed_reports", apply)
+    return for_each_batch(event_table(warehouse), warehouse, "followed_reports", apply)
 
 
 def followed_reports(warehouse: Warehouse) -> DataFrame:

@@ -14,7 +14,7 @@ from tillwise.plans.categories import with_category
 from tillwise.plans.revenue import daily_revenue_table, hourly_revenue_table
 from tillwise.schemas import PURCHASE
 from tillwise.sources.event_json import decode_events
-from tillwise.sources.inputs import read_products, stream_event_messages, stream_events
+from tillwise.sources.inputs import Stream, read_products, stream_event_messages, stream_events
 from tillwise.sources.merges import accumulate, consolidate, not_yet_stored
 from tillwise.sources.scratch import materialize
 from tillwise.sources.warehouse import Step, Warehouse
@@ -29,19 +29,30 @@ def _revenue_and_purchases() -> list[Column]:
     return [F.sum(line_cents()).alias("total_revenue_cents"), F.count("*").alias("purchases")]
 
 
-def track_hourly_revenue(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Upsert the hours that each batch changes.
-
-    The state store holds one row per hour, so start it with :func:`tillwise.streaming.runner.start_with_small_state`.
-    """
-    hours = (
+def _hours(events: DataFrame) -> DataFrame:
+    return in_currency(
         events.where(is_type(PURCHASE))
         .groupBy(F.window("event_timestamp", "1 hour"))
         .agg(*_revenue_and_purchases())
         .selectExpr("window.start as sale_hour", "total_revenue_cents", "purchases")
     )
+
+
+def track_hourly_revenue(events: Stream, warehouse: Warehouse) -> DataStreamWriter:
+    """Upsert the hours that each batch changes.
+
+    The state store holds one row per hour, so start it with :func:`tillwise.streaming.runner.start_with_small_state`.
+    When a stored table is followed, the stored hours are the only state.
+    """
     table = hourly_revenue_table(warehouse, HOURLY_REVENUE)
-    return upsert_updates(in_currency(hours), warehouse, HOURLY_REVENUE, table, ["sale_hour"])
+    if isinstance(events, DataFrame):
+        return upsert_updates(_hours(events), warehouse, HOURLY_REVENUE, table, ["sale_hour"])
+
+    def apply(hours: DataFrame, step: Step) -> None:
+        revenue = F.expr("round(sum(total_revenue), 2) as total_revenue")
+        accumulate(table, hours, ["sale_hour"], [revenue, *sums_of("purchases")], step)
+
+    return for_each_batch(events, warehouse, HOURLY_REVENUE, apply, _hours)
 
 
 def stream_hourly_revenue(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -83,7 +94,7 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str, warehouse_dir: str
 
 
 def track_category_revenue(
-    events: DataFrame, products: DataFrame, warehouse: Warehouse, length: str = "60 minutes", slide: str = "15 minutes"
+    events: Stream, products: DataFrame, warehouse: Warehouse, length: str = "60 minutes", slide: str = "15 minutes"
 ) -> DataStreamWriter:
     """Add each batch's purchases to their sliding windows per category. ``length`` is a multiple of ``slide``.
 
@@ -110,8 +121,10 @@ def track_category_revenue(
         )
         accumulate(windows, additions, keys, totals, step)
 
-    purchases = events.where(is_type(PURCHASE)).select("event_timestamp", "product_id", "sale_price", "quantity")
-    return for_each_batch(purchases, warehouse, SLIDING_REVENUE, apply)
+    def purchases(rows: DataFrame) -> DataFrame:
+        return rows.where(is_type(PURCHASE)).select("event_timestamp", "product_id", "sale_price", "quantity")
+
+    return for_each_batch(events, warehouse, SLIDING_REVENUE, apply, purchases)
 
 
 def stream_category_sliding_revenue(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -10,26 +10,34 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillwise.session import SHUFFLE_PARTITIONS, changed_settings
 from tillwise.sources.filesystem import FileSystem
+from tillwise.sources.inputs import Stream
 from tillwise.sources.merges import upsert
 from tillwise.sources.scratch import scratch_scope
 from tillwise.sources.warehouse import Step, Table, Warehouse
 
 
 def for_each_batch(
-    stream: DataFrame, warehouse: Warehouse, name: str, apply: Callable[[DataFrame, Step], None]
+    source: Stream,
+    warehouse: Warehouse,
+    name: str,
+    apply: Callable[[DataFrame, Step], None],
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataStreamWriter:
     """A checkpointed writer that hands each micro-batch to ``apply``.
 
     After a stop Spark repeats the unfinished batch under the same step, and tables that have taken it skip it.
-    Filter and project the stream before passing it: what ``apply`` does is not pushed into the scan.
+    Filter and project in ``prepare``: what ``apply`` does is not pushed into a stream's scan.
     """
+    if isinstance(source, Table):
+        return _follow_table(source, warehouse, name, lambda rows, step: apply(prepare(rows), step))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _check_checkpoint(warehouse, name, batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"))
         with scratch_scope(warehouse.spark):
             apply(batch, Step(name, batch_id))
 
-    return stream.writeStream.foreachBatch(handle).option("checkpointLocation", warehouse.stream_checkpoint(name))
+    writer = prepare(source).writeStream.foreachBatch(handle)
+    return writer.option("checkpointLocation", warehouse.stream_checkpoint(name))
 
 
 def _check_checkpoint(warehouse: Warehouse, name: str, query_id: str) -> None:
@@ -38,13 +46,13 @@ def _check_checkpoint(warehouse: Warehouse, name: str, query_id: str) -> None:
     if not files.exists(record):
         files.write_text(f"{record}/{query_id}", "")
     elif files.names(record) != [query_id]:
-        raise RuntimeError(f"stream {name} has a new checkpoint: restore the old one, or build its tables anew")
+        raise RuntimeError(f"stream {name} has a new checkpoint: restore the old one, or start a new warehouse")
 
 
-def follow_table(
+def _follow_table(
     source: Table, warehouse: Warehouse, name: str, apply: Callable[[DataFrame, Step], None]
 ) -> DataStreamWriter:
-    """Like :func:`for_each_batch` for the rows appended to a stored table. It streams the table's commit files."""
+    """Stream a stored table's commit files, and hand on the rows that they append."""
 
     def with_rows(commits: DataFrame, step: Step) -> None:
         last = position.last_step(name)

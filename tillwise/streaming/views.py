@@ -10,22 +10,24 @@ from tillwise.functions.measures import is_type
 from tillwise.plans.trending import daily_views, score_trends
 from tillwise.schemas import VIEW
 from tillwise.sources.changes import add_amounts, summed_rows
-from tillwise.sources.inputs import read_products, stream_events
+from tillwise.sources.inputs import Stream, read_products, stream_events
 from tillwise.sources.warehouse import Step, Warehouse
 from tillwise.streaming.runner import drain, for_each_batch
 
 DAILY_VIEWS = "live_daily_views"
 
 
-def track_daily_views(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def track_daily_views(events: Stream, warehouse: Warehouse) -> DataStreamWriter:
     """Add each batch's views to the stored counts. A late view updates its own day, however late it is."""
     counts = warehouse.table(DAILY_VIEWS, F.col("view_date"), summed_rows(["view_date", "product_id"], ["view_count"]))
 
     def apply(batch: DataFrame, step: Step) -> None:
         add_amounts(counts, daily_views(batch), step)
 
-    views = events.where(is_type(VIEW)).select("event_timestamp", "event_type", "product_id")
-    return for_each_batch(views, warehouse, DAILY_VIEWS, apply)
+    def views(rows: DataFrame) -> DataFrame:
+        return rows.where(is_type(VIEW)).select("event_timestamp", "event_type", "product_id")
+
+    return for_each_batch(events, warehouse, DAILY_VIEWS, apply, views)
 
 
 def stream_daily_product_views(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from tillwise.functions.money import in_currency, line_cents
 from tillwise.functions.utc import period_number, plus_seconds, seconds_between, utc_date
 from tillwise.schemas import PURCHASE
 from tillwise.sources.changes import STANDING_ROWS, change_rows
-from tillwise.sources.inputs import stream_events
+from tillwise.sources.inputs import Stream, stream_events
 from tillwise.sources.scratch import materialize
 from tillwise.sources.warehouse import Step, Table, Warehouse
 from tillwise.streaming.runner import drain, for_each_batch
@@ -68,7 +68,7 @@ def _visits_in_reach(table: Table, fragments: DataFrame, gap_seconds: int) -> Da
     return stored.join(spans, in_reach, "left_semi")
 
 
-def track_visits(events: DataFrame, warehouse: Warehouse, gap_seconds: int = 1800) -> DataStreamWriter:
+def track_visits(events: Stream, warehouse: Warehouse, gap_seconds: int = 1800) -> DataStreamWriter:
     """Keep the table ``user_visits`` current. A pause of exactly the gap doesn't split; a late event may join two."""
     table = warehouse.table(USER_VISITS, utc_date("ended_at"), STANDING_ROWS)
 
@@ -80,8 +80,11 @@ def track_visits(events: DataFrame, warehouse: Warehouse, gap_seconds: int = 180
             fragments = fragments.unionByName(outdated)
         change_rows(table, _stitch(fragments, gap_seconds), outdated, step)
 
-    columns = ["user_id", "event_timestamp", "event_type", "sale_price", "quantity"]
-    return for_each_batch(events.where("user_id is not null").select(*columns), warehouse, USER_VISITS, apply)
+    def signed_in(rows: DataFrame) -> DataFrame:
+        columns = ["user_id", "event_timestamp", "event_type", "sale_price", "quantity"]
+        return rows.where("user_id is not null").select(*columns)
+
+    return for_each_batch(events, warehouse, USER_VISITS, apply, signed_in)
 
 
 def stream_user_visits(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
