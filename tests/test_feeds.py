@@ -257,11 +257,11 @@ def test_a_second_compaction_replaces_its_days(spark, shop, warehouse):
 def test_setting_up_resumes_after_a_stop_without_loading_twice(spark, shop, warehouse, monkeypatch):
     publish, stopped_at = FileSystem.publish, set()
 
-    def stop_once_per_source_commit(files, draft, path):
+    def stop_once_per_source_commit(files, text, path):
         if path not in stopped_at and ("/products/" in path or "/live_events/" in path):
             stopped_at.add(path)
             raise ConnectionError("stopped by the test")
-        publish(files, draft, path)
+        publish(files, text, path)
 
     monkeypatch.setattr(FileSystem, "publish", stop_once_per_source_commit)
     for _ in ("event table", "product table", "catalogue's files", "catalogue", "history's files", "history", "stream"):

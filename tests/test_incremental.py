@@ -33,10 +33,10 @@ def stop_once_before(monkeypatch):
     """Makes a table's commit with the given number fail, once."""
     publish, pending = FileSystem.publish, []
 
-    def publish_or_stop(files, draft, path):
+    def publish_or_stop(files, text, path):
         if pending and path.endswith(pending[0]):
             raise ConnectionError(f"stopped by the test before {pending.pop(0)}")
-        publish(files, draft, path)
+        publish(files, text, path)
 
     monkeypatch.setattr(FileSystem, "publish", publish_or_stop)
     return lambda table, commit: pending.append(f"/{table}/_commits/{commit:08d}.json")

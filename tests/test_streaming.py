@@ -34,8 +34,8 @@ READERS_OF_RAW_FEEDS = {"event_stream_ingest", "stream_daily_revenue", "live_rep
 def stop_after_every_commit(monkeypatch):
     publish = FileSystem.publish
 
-    def publish_then_stop(files, draft, path):
-        publish(files, draft, path)
+    def publish_then_stop(files, text, path):
+        publish(files, text, path)
         raise ConnectionError("stopped by the test")
 
     monkeypatch.setattr(FileSystem, "publish", publish_then_stop)

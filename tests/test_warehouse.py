@@ -84,11 +84,9 @@ def test_a_created_table_is_empty_and_typed_and_never_replaces_one(warehouse, ta
 
 def test_a_commit_is_not_published_twice(spark, tmp_path):
     files = FileSystem(spark, str(tmp_path))
-    for writer in "ab":
-        files.write_text(f"{tmp_path}/{writer}", writer)
-    files.publish(f"{tmp_path}/a", f"{tmp_path}/commits/1")
+    files.publish("a", f"{tmp_path}/commits/1")
     with pytest.raises(FileExistsError):
-        files.publish(f"{tmp_path}/b", f"{tmp_path}/commits/1")
+        files.publish("b", f"{tmp_path}/commits/1")
     assert files.read_text(f"{tmp_path}/commits/1") == "a"
 
 

@@ -10,7 +10,6 @@ from collections.abc import Callable, Iterator
 from hashlib import sha256
 from typing import NamedTuple
 from urllib.parse import unquote
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,7 +47,7 @@ def pending_loads(feed: Feed, target: Table) -> Iterator[tuple[DataFrame, Step]]
     def lines_of(files: set[str]) -> DataFrame:
         return feed.read(spark, [literal_path(unquote(file.rsplit(" ", 2)[0])) for file in sorted(files)])
 
-    steps = [Step(name) for name in store.names(ledger)] if store.exists(ledger) else []
+    steps = [Step(name) for name in store.names(ledger) if name.startswith("load-")] if store.exists(ledger) else []
     for step in sorted(steps, key=target.has_taken, reverse=True):
         files = set(store.read_text(f"{ledger}/{step.writer}").splitlines())
         if target.has_taken(step):
@@ -59,6 +58,5 @@ def pending_loads(feed: Feed, target: Table) -> Iterator[tuple[DataFrame, Step]]
     if new_files:
         listing = "\n".join(sorted(new_files))
         step = Step(f"load-{sha256(listing.encode()).hexdigest()[:24]}")
-        store.write_text(draft := f"{target.path}/_draft-{uuid4().hex}", listing)
-        store.publish(draft, f"{ledger}/{step.writer}")
+        store.publish(listing, f"{ledger}/{step.writer}")
         yield lines_of(new_files), step

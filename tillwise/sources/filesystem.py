@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from contextlib import closing
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -43,8 +44,10 @@ class FileSystem:
         if self._fs.exists(target) or not self._fs.rename(self._path(source), target):
             raise FileExistsError(f"{path} was published by another writer")
 
-    def publish(self, draft: str, path: str) -> None:
-        """Give a file just written its final name in one step. Of writers that race for a name, all but one fail."""
+    def publish(self, text: str, path: str) -> None:
+        """Make a file appear with its whole text at once. Of writers that race for a name, all but one fail."""
+        draft = f"{path.rpartition('/')[0]}/_draft-{uuid4().hex}"
+        self.write_text(draft, text)
         if self._fs.getUri().getScheme() != "file":
             return self.move(draft, path)
         # A local rename would replace the winner's file, but a second link to a name is refused.

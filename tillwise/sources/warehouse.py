@@ -271,9 +271,7 @@ class Table:
         self._publish(replace(commit, **base.after(step)))
 
     def _publish(self, commit: _Commit) -> None:
-        draft = f"{self.path}/_draft-{uuid4().hex}.json"
-        self._files.write_text(draft, json.dumps(asdict(commit)))
-        self._files.publish(draft, self._commit_path(commit.number))
+        self._files.publish(json.dumps(asdict(commit)), self._commit_path(commit.number))
 
     def _commit_path(self, number: int) -> str:
         return f"{self.commit_folder}/{number:08d}.json"
