@@ -37,6 +37,7 @@ SINGLE_PAGES = {
         "one\n\ntwo\n\na\n\nb\n\nc\n\nend"
     ),
     '<nav>menu</nav><div class="ad">buy</div><article></article>': "",
+    f"&#{'9' * 5000};": "\ufffd",
     "<div>" * 5000 + "deep": "deep",
 }
 

@@ -86,7 +86,7 @@ def warc_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
             while field := stream.readline().rstrip():
                 name, _, value = field.decode(errors="replace").partition(":")
                 fields[name.lower()] = value.strip()
-            yield fields, stream.read(int(fields["content-length"]))
+            yield fields, stream.read(int(fields.get("content-length", 0)))
 
 
 def warc_record(fields: Mapping[str, str | None], block: bytes) -> bytes:

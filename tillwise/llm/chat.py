@@ -63,10 +63,10 @@ def reconstruct_messages(events: DataFrame, turns_per_part: int = 256) -> DataFr
 
     event = F.struct("seq", (F.col("kind") == DELTA).alias("is_delta"), "kind", "text", "role")
     newest_first = Window.partitionBy(*_MESSAGE).orderBy(F.desc("event"))
-    later, whole = newest_first.rowsBetween(Window.unboundedPreceding, -1), newest_first.rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing
-    )
-    marked = events.select(*_MESSAGE, event.alias("event")).repartition(*_PART).withColumns(
+    later = newest_first.rowsBetween(Window.unboundedPreceding, -1)
+    whole = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    by_part = events.select(*_MESSAGE, event.alias("event")).repartition(*_PART)
+    marked = by_part.withColumns(
         {
             "is_superseded": F.count_if(~F.col("event.is_delta")).over(later) > 0,
             "is_redelivery": F.lag("event").over(newest_first).eqNullSafe(F.col("event")),

@@ -62,7 +62,7 @@ def find_contamination(
 
     Null and empty texts have no words on either side, and whole texts of any length are searched. An item with a null
     id is found but not named. Repeated items count once, repeated documents get equal results, an empty benchmark hits
-    nothing, and no documents give no rows.
+    nothing, and no documents give no rows. Other columns pass through unless a result has their name.
     """
     found = free_name(docs, "_found")
     docs = docs.withColumn(found, F.lit(None).cast(_FINDINGS_SQL))

@@ -14,11 +14,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.frames import with_fields
-from tillwise.llm.texts import MULTIPLIER, utf8_texts
+from tillwise.llm.texts import MULTIPLIER, or_empty, utf8_texts, valid_text
 from tillwise.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -54,7 +54,7 @@ def fit_languages(examples: DataFrame, max_languages: int = 256) -> LanguageMode
     The model takes half a megabyte per language whatever the corpus, and more than ``max_languages`` is an error.
     Repeated rows count each time, and no usable rows give a model without languages.
     """
-    usable = examples.select("lang", "text").where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
+    usable = examples.where(F.isnotnull("lang") & _has_letters()).select("lang", valid_text("text").alias("text"))
     per_task = usable.mapInArrow(_count_ngrams, "lang string, bucket int, ngrams bigint")
     counts = materialize(per_task.groupBy("lang", "bucket").agg(F.sum("ngrams").alias("ngrams")))
     languages = sorted(row.lang for row in counts.select("lang").distinct().limit(max_languages + 1).collect())
@@ -78,7 +78,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, max_mixed: int = 3
 
     Whole texts of any length are read, and nothing else. A null text, one without a letter, and any text under a model
     without languages is ``und`` with score 0 and no languages. Ties go to the language first in the alphabet. Repeated
-    rows get equal results, and no rows give none.
+    rows get equal results, and no rows give none. Other columns pass through unless a result has their name.
     """
     names, shared = model.languages, docs.sparkSession.sparkContext.broadcast(model.log_probabilities)
 
@@ -93,8 +93,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel, max_mixed: int = 3
                 results[next(rows)] = (names[ranked[0]], min(scores[ranked[0]], 1.0), mixture)
         return pa.array(results, _RESULT)
 
-    has_letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    return with_fields(docs, F.arrow_udf(identify, _RESULT_SQL)("text", has_letters))
+    return with_fields(docs, F.arrow_udf(identify, _RESULT_SQL)(valid_text("text"), _has_letters()))
+
+
+def _has_letters() -> Column:
+    return or_empty("text").rlike(r"\p{L}")
 
 
 def _portions(texts: pa.Array) -> Iterator[list[bytes]]:

@@ -21,6 +21,7 @@ from xxhash import xxh3_64_intdigest
 
 from tillwise.llm.frames import free_name
 from tillwise.llm.markup import Box, Page
+from tillwise.llm.texts import valid_text
 from tillwise.operators.joins import lookup
 from tillwise.sources.scratch import materialize
 
@@ -52,20 +53,19 @@ def build_style_trees(pages: DataFrame, min_pages: int = 3, min_share: float = 0
     """
 
     def outline(htmls: pa.Array) -> pa.Array:
-        return pa.array([_outline(Page(html.as_py() or "")) for html in htmls], pa.list_(_NODE))
+        return pa.array([_outline(Page(html.as_py())) for html in htmls], pa.list_(_NODE))
 
     hosted = pages.select(_host().alias("host"), "html").where("host != ''")
-    nodes = hosted.select("host", F.inline(F.arrow_udf(outline, _OUTLINE_SQL)("html")))
+    nodes = hosted.select("host", F.inline(F.arrow_udf(outline, _OUTLINE_SQL)(valid_text("html"))))
     features = nodes.select("host", "node", F.posexplode(F.array_prepend("texts", F.col("style"))))
     counts = features.groupBy("host", "node", F.expr("pos = 0 as is_style"), "col").agg(F.count("*").alias("n"))
-    merged = materialize(
-        counts.groupBy("host", "node").agg(
-            F.expr("sum(n) filter (where is_style) as pages"),
-            F.expr("count_if(is_style) as styles"),
-            F.expr("sum(n * ln(n)) filter (where is_style) / sum(n) filter (where is_style) as style_sameness"),
-            F.expr("sum(n * ln(n)) filter (where not is_style) / sum(n) filter (where not is_style) as text_sameness"),
-        ).where(F.col("pages") >= max(min_pages, 2))
+    merged = counts.groupBy("host", "node").agg(
+        F.expr("sum(n) filter (where is_style) as pages"),
+        F.expr("count_if(is_style) as styles"),
+        F.expr("sum(n * ln(n)) filter (where is_style) / sum(n) filter (where is_style) as style_sameness"),
+        F.expr("sum(n * ln(n)) filter (where not is_style) / sum(n) filter (where not is_style) as text_sameness"),
     )
+    merged = materialize(merged.where(F.col("pages") >= max(min_pages, 2)))
     hosts = merged.where(F.col("node") == _ROOT).selectExpr("host", "pages as host_pages")
     importances = """struct(
         node,
@@ -85,7 +85,8 @@ def extract_main_text(pages: DataFrame, trees: DataFrame | None = None, threshol
 
     Null and empty markup, and a page that is all furniture, give an empty text. A page with a null or hostless ``url``
     is judged by its markup alone. Pages of any length and depth are read whole, and of equally weighty boxes the first
-    is the main content. Repeated rows count as pages and get equal texts, and no rows give none.
+    is the main content. Repeated rows count as pages and get equal texts, and no rows give none. Other columns pass
+    through unless a result has their name.
     """
     site = free_name(pages, "_site")
     # Once stored, the trees have a known size, and Spark broadcasts them only if that is small.
@@ -97,11 +98,11 @@ def extract_main_text(pages: DataFrame, trees: DataFrame | None = None, threshol
         for html, host, tree in zip(htmls, hosts.to_pylist(), nodes, strict=True):
             if host not in known:
                 known[host] = {node["node"]: node for node in tree.as_py() or ()}
-            texts.append(_main_text(Page(html.as_py() or ""), known[host], threshold))
+            texts.append(_main_text(Page(html.as_py()), known[host], threshold))
         return pa.array(texts, pa.string())
 
     joined = pages.join(trees.select(F.struct("host", "nodes").alias(site)), _host() == F.col(site).host, "left")
-    text = F.arrow_udf(extract, "string")("html", F.col(site).host, F.col(site).nodes)
+    text = F.arrow_udf(extract, "string")(valid_text("html"), F.col(site).host, F.col(site).nodes)
     return joined.withColumn("text", text).drop(site)
 
 

@@ -40,6 +40,7 @@ _TOKEN = re.compile(
     | (<)""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+_ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _WORD_OF_NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -88,7 +89,7 @@ class Page:
         self._depths: dict[str, list[int]] = {}
         self._pieces: list[str] = []
         self._link_chars = 0
-        for text, _, slash, tag, attributes, lone_bracket in _TOKEN.findall(html):
+        for text, _, slash, tag, attributes, lone_bracket in _TOKEN.findall(_ENDLESS_REFERENCE.sub("\ufffd", html)):
             if slash:
                 self._end(tag.lower())
             elif tag:

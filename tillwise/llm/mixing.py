@@ -46,7 +46,7 @@ def plan_curriculum(
     A null source is a source like any other. One without a schedule is not taken, nor is a null or wordless text. Null
     and negative weights count as 0, and of several schedules for a source the greatest holds. Repeated rows are
     separate documents. The order is a hash of ``seed``, ``doc_id`` (which may be null) and ``text``, so reruns agree on
-    any cluster. No rows give none.
+    any cluster. No rows give none. Other columns pass through unless a result has their name.
     """
     size, order, stretch, plan = (free_name(docs, name) for name in ("_size", "_order", "_stretch", "_plan"))
     stretch_bits = (shuffle_partitions(docs.sparkSession) * _STRETCHES_PER_TASK).bit_length()

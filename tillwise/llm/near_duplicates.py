@@ -49,7 +49,8 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Words are runs of anything but ASCII white space, with A to Z lower-cased, from the whole ``text``. A text shorter
     than a shingle is one shingle. A null or wordless text has none and is linked with nothing, not even its copies. A
     similarity exactly on the threshold is a link. Repeated rows get equal results, rows that share only their id are
-    unrelated, and a null id is a group's smallest only if it has no other. No rows give none.
+    unrelated, and a null id is a group's smallest only if it has no other. No rows give none. Other columns pass
+    through unless a result has their name.
     """
     digest, verdict = free_name(docs, "_digest"), free_name(docs, "_verdict")
     verdicts = _group_texts(docs, similarity).select(

@@ -70,7 +70,7 @@ def apply_rules(
 
     Each row is judged alone and on its whole text, so repeated rows get equal verdicts and no rows give none. A null
     text is an empty one, whose measures are all 0. A value exactly on a threshold passes, and so does a ratio of 0 to
-    0.
+    0. Other columns pass through unless a result has their name.
     """
 
     def verdict(measures: Column) -> Column:

@@ -56,7 +56,8 @@ def assign_shards(
     is spread instead. A single text is never cut, however long.
 
     Ties go to the lowest shard, and the result depends on the rows alone, not on their order or the cluster. Repeated
-    rows and rows with a null ``doc_id`` get slots of their own. No rows give none; few rows leave shards empty.
+    rows and rows with a null ``doc_id`` get slots of their own. No rows give none; few rows leave shards empty. Other
+    columns pass through unless a result has their name.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

@@ -22,6 +22,11 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def valid_text(text: Column | str) -> Column:
+    """The text as Python can take it: null is empty, and broken UTF-8 becomes replacement characters."""
+    return F.make_valid_utf8(or_empty(text))
+
+
 def word_count(text: Column | str) -> Column:
     """The number of words; 0 for null."""
     return F.regexp_count(or_empty(text), F.lit(WORD)).cast("bigint")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.evaluation import computed_once
 from tillwise.llm.abuse_grammar import HARM, INSULT, QUOTE, WORD, WORD_CLASSES, Weights, abuse_grammar
+from tillwise.llm.texts import valid_text
 from tillwise.llm.transducers import total_weight
 from tillwise.sources.scratch import materialize, materialize_measured
 
@@ -87,7 +88,8 @@ def score_toxicity(
     ``threshold``: one aimed insult or threat is enough, and so are two bare insults. ``insults`` are terms to add to
     the grammar's own, such as those of :func:`learn_insults`.
 
-    Only ``text`` is read. Null and empty texts score 0, repeated rows score alike, and no rows give none.
+    Only ``text`` is read. Null and empty texts score 0, repeated rows score alike, and no rows give none. Other columns
+    pass through unless a result has their name.
     """
     classes = dict.fromkeys(insults, INSULT)
     classes |= {word: word_class for word_class, words in WORD_CLASSES.items() for word in words.split()}
@@ -95,11 +97,11 @@ def score_toxicity(
     def weigh(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         reader = _ClauseReader(classes, weights)
         for texts in batches:
-            clauses = (reader.matched_clauses(text.as_py() or "") for text in texts)
+            clauses = (reader.matched_clauses(text.as_py()) for text in texts)
             yield pa.array([_heaviest_passage(matched, passage_words) for matched in clauses], pa.float64())
 
     return (
-        docs.withColumn("evidence", F.arrow_udf(weigh, "double")("text"))
+        docs.withColumn("evidence", F.arrow_udf(weigh, "double")(valid_text("text")))
         .withColumn("score", 1 - F.pow(0.5, F.col("evidence") / threshold))
         .withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
     )
