@@ -100,6 +100,11 @@ def test_a_backtest_is_surprised_only_by_what_follows_its_origins(spark):
     ]
 
 
+def test_a_series_that_one_stray_timestamp_stretches_over_millennia_is_refused(spark):
+    with pytest.raises(ValueError, match="stray timestamp"):
+        train(Series(_series(spark, shop=[1.0] * 30).points, -17_000_000, 29), DAILY)
+
+
 def test_all_of_many_glaring_days_are_flagged(spark):
     rng = np.random.default_rng(3)
     values, glaring = 1000 + rng.normal(0, 20, 100), np.arange(18) * 5 + 2

@@ -25,6 +25,9 @@ cloudpickle.register_pickle_by_value(least_squares)
 
 _HISTORY = ["series", "trained_through"]
 
+# A series is fitted in one task. This allows over a century of hours.
+_MAX_STEPS = 1_000_000
+
 _MODEL_SCHEMA = """
     series string, trained_through bigint, seasonality string, period int, cycles array<int>, floor double,
     p int, d int, q int, level double, slope double, cosines array<double>, sines array<double>,
@@ -86,6 +89,8 @@ def fit_candidates(series: Series, space: SearchSpace, origins: Sequence[int] |
 
     A series is fitted through each of the steps ``origins``, by default its last, and never sees what follows.
     """
+    if series.last - series.first >= _MAX_STEPS:
+        raise ValueError(f"the series span {series.last - series.first + 1} steps: look for a stray timestamp")
     seasonalities = [
         F.struct(F.lit(name).alias("seasonality"), F.lit(list(cycles)).cast("array<int>").alias("cycles"))
         for name, cycles in space.seasonalities.items()

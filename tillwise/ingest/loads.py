@@ -38,7 +38,7 @@ def pending_loads(feed: Feed, target: Table) -> Iterator[tuple[DataFrame, Step]]
     """The lines of the files that ``target`` has not taken in, each portion with the step that it must take last.
 
     A load that was stopped comes first and under its old step, so that what it did store is not stored again. Only the
-    listing of the files, which Spark keeps on the driver anyway, is collected.
+    listing of the files, which any scan of them needs too, is collected.
     """
     spark, store, ledger = target.spark, FileSystem(target.spark, target.path), f"{target.path}/_loads"
     identity = F.expr("concat_ws(' ', _metadata.file_path, length, unix_millis(modificationTime))")

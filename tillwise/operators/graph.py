@@ -61,15 +61,15 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
     )
     node_count = max(found["rows"], 1)
     spark = nodes.sparkSession
-    # The links are laid out for the join once. Only the ranks move from round to round.
+    # The links are laid out for the join once. Only the ranks move in each iteration.
     links = materialize(_target_lists(numbered, edges)).repartition(shuffle_partitions(spark), "number")
 
     even_share = 1 / node_count
     ranks = numbered.select("number", F.lit(even_share).alias("rank"))
-    with cached(links.sortWithinPartitions("number")) as links, closing(RollingScratch(spark)) as rounds:
+    with cached(links.sortWithinPartitions("number")) as links, closing(RollingScratch(spark)) as inflows:
         for _ in range(iterations):
             flows = links.join(ranks, "number").selectExpr("rank", "inline(targets) as (number, share)")
-            inflow, found = rounds.advance(
+            inflow, found = inflows.advance(
                 flows.groupBy("number").agg(F.expr("sum(rank * share) as received")), passed=F.sum("received")
             )
             # What did not travel along an edge, by damping or for want of edges, is spread evenly.

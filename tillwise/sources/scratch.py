@@ -81,14 +81,14 @@ def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFra
 
 
 class RollingScratch:
-    """The scratch tables of an iteration in which each round needs only the one before."""
+    """The scratch tables of a loop in which each iteration needs only the one before."""
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._folder: TemporaryFolder | None = None
 
     def advance(self, rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-        """Like :func:`materialize_measured`, and then remove the last round's table."""
+        """Like :func:`materialize_measured`, and then remove the last iteration's table."""
         folder = scratch_folder(self._spark)
         with _writing_to(folder):
             result = materialize_measured(rows, **aggregates)

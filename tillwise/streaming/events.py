@@ -37,7 +37,8 @@ def ingest_messages(messages: DataFrame, warehouse: Warehouse, name: str = "mess
 
     def apply(batch: DataFrame, step: Step) -> None:
         append_events(batch, "payload", F.col("publish_time"), events, dead_letters, step)
-        consolidate(events, _MAX_FOLDERS_PER_DAY)
+        for table in (events, dead_letters):
+            consolidate(table, _MAX_FOLDERS_PER_DAY)
 
     return for_each_batch(messages, warehouse, name, apply)
 
