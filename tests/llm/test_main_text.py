@@ -36,6 +36,13 @@ SINGLE_PAGES = {
     "<article><ul><li>one<li>two</ul><table><tr><td>a<td>b<tr><td>c</table>end</article>": (
         "one\n\ntwo\n\na\n\nb\n\nc\n\nend"
     ),
+    f"<div>Hello</div><div><h1>Title</h1><p>A short story.</div><div><div>{STORY}</div></div>": (
+        "Title\n\nA short story."
+    ),
+    f"<div><article>Teaser</article></div><div><h1>Title</h1><div>{STORY}</div><div>End</div></div>": (
+        f"Title\n\n{STORY}\n\nEnd"
+    ),
+    f"<table><tr><td>Hello<td><p>{STORY}<p>End<td>Bye</table>": f"{STORY}\n\nEnd",
     '<nav>menu</nav><div class="ad">buy</div><article></article>': "",
     f"&#{'9' * 5000};": "\ufffd",
     "<div>" * 5000 + "deep": "deep",

@@ -39,6 +39,10 @@ _MAX_LINK_SHARE = 0.6
 # Whatever its name, a box with the title and more than this share of the page's text is a wrapper, not furniture.
 _WRAPPER_SHARE = 0.5
 
+# How much more a box's text weighs for each cue that it is the article, and its share of a page without any cue.
+_CUE_FACTOR = 8
+_ARTICLE_SHARE = 0.8
+
 _NODE = pa.struct({"node": pa.int64(), "style": pa.int64(), "texts": pa.list_(pa.int64())})
 _OUTLINE_SQL = "array<struct<node: bigint, style: bigint, texts: array<bigint>>>"
 _ROOT = 0
@@ -144,12 +148,8 @@ def _main_text(page: Page, tree: dict[int, dict], threshold: float) -> str:
     all_chars, all_link_chars = _subtree_sums(boxes, chars), _subtree_sums(boxes, link_chars)
 
     is_furniture = _inherited(boxes, _declared_furniture(boxes, all_chars, _subtree_sums(boxes, titles)))
-    in_landmark = _inherited(boxes, [_is_landmark(box) for box in boxes])
-    weights = [
-        (own > 0 and not is_furniture[box], in_landmark[box], (own - link_chars[box]) * (0.1 + content[box]))
-        for box, own in enumerate(chars)
-    ]
-    core = weights.index(max(weights))
+    prose = [(chars[box] - link_chars[box] + 1) * (0.1 + content[box]) for box in range(len(boxes))]
+    core = _core(boxes, [box for box, own in enumerate(chars) if own and not is_furniture[box]], prose, titles)
     spine = _path_to_root(boxes, core)
 
     importance = _composite_importance(boxes, nodes, content, chars, all_chars)
@@ -161,11 +161,25 @@ def _main_text(page: Page, tree: dict[int, dict], threshold: float) -> str:
         is_noise[box] = False
     is_noise = _inherited(boxes, [noise or furniture for noise, furniture in zip(is_noise, is_furniture, strict=True)])
 
-    kept_titles = _subtree_sums(boxes, [count * (not noise) for count, noise in zip(titles, is_noise, strict=True)])
-    in_article = _article_around(boxes, spine, kept_titles)
+    kept_titles, kept_chars = (
+        _subtree_sums(boxes, [0 if noise else count for count, noise in zip(counts, is_noise, strict=True)])
+        for counts in (titles, chars)
+    )
+    in_article = _article_around(boxes, spine, kept_titles, kept_chars)
     return "\n\n".join(block.text for block in page.blocks if in_article[block.box] and not is_noise[block.box])
 
 
+def _core(boxes: list[Box], candidates: list[int], prose: list[float], titles: list[int]) -> int:
+    """The box with the main content: the most prose of its own, preferably in a landmark and right under the title."""
+    in_landmark = _inherited(boxes, [_is_landmark(box) for box in boxes])
+
+    def weight(box: int) -> float:
+        is_titled = any(titles[near] for near in (box, boxes[box].parent) if near > 0)
+        return prose[box] * _CUE_FACTOR ** (in_landmark[box] + is_titled)
+
+    return max(candidates, key=weight, default=0)
+
+
 def _composite_importance(
     boxes: list[Box], nodes: list[dict | None], content: list[float], chars: list[int], all_chars: list[int]
 ) -> list[float]:
@@ -198,15 +212,22 @@ def _is_landmark(box: Box) -> bool:
     return box.tag in ("article", "main") or "main" in box.names
 
 
-def _article_around(boxes: list[Box], spine: list[int], titles: list[int]) -> list[bool]:
-    """Which boxes lie in the article or a like sibling of it.
+def _article_around(boxes: list[Box], spine: list[int], titles: list[int], chars: list[int]) -> list[bool]:
+    """Which boxes lie in the article or, unless that is a nameless ``div`` or cell, in a like sibling of it.
 
     The article is the nearest landmark around the main content, else the nearest box that has a title too, else the
-    body.
+    nearest that has most of the text.
     """
-    candidates = [box for box in spine if _is_landmark(boxes[box])] or [box for box in spine if titles[box]] or [0]
+    candidates = [
+        *(box for box in spine if _is_landmark(boxes[box])),
+        *(box for box in spine if titles[box]),
+        *(box for box in spine if chars[box] >= _ARTICLE_SHARE * chars[0]),
+    ]
     article = boxes[candidates[0]]
-    return _inherited(boxes, [(box.parent, box.label) == (article.parent, article.label) for box in boxes])
+    is_named = article.label not in ("div", "td")
+    is_like = [is_named and (box.parent, box.label) == (article.parent, article.label) for box in boxes]
+    is_like[candidates[0]] = True
+    return _inherited(boxes, is_like)
 
 
 def _subtree_sums(boxes: list[Box], values: list[int]) -> list[int]:
