@@ -14,6 +14,7 @@ from tillwise.plans.health import Weights, product_health_score, score_health
 from tillwise.plans.kpis import compute_kpis
 from tillwise.plans.pricing import band_by_discount
 from tillwise.plans.trending import daily_views, latest_momentum, score_calendar_trends, score_trends
+from tillwise.schemas import LIST_PRICES
 
 DAY = "2025-06-01"
 
@@ -106,11 +107,18 @@ def test_momentum_counts_days_with_views_unless_the_calendar_is_asked_for(tables
     assert rows(score_calendar_trends(events, products)) == [("A", last_day, 1.0, 9 / 28, 1 / (9 / 28))]
 
 
-def test_discounts_fall_into_bands_of_the_list_price(tables):
+def test_discounts_fall_into_bands_of_the_list_price_of_their_day(spark, tables):
     events = [event("purchase", DAY, sale_price=price) for price in (110.0, 90.01, 90.0, 80.01)]
     events.append(event("purchase", DAY, product_id="B", quantity=2))
-    products = [product("A", regular_price=100.0), product("B", regular_price=10.0), product("B", regular_price=20.0)]
-    assert rows(band_by_discount(*tables(events, products))) == [
+    spans = [
+        (1, "A", date(2025, 1, 1), None, 150.0),
+        (2, "A", date(2025, 6, 1), None, 1000.0),
+        (3, "A", date(2025, 6, 1), date(2025, 6, 1), 100.0),
+        (4, "A", date(2025, 6, 2), None, 70.0),
+        (5, "B", date(2025, 1, 1), date(2025, 5, 31), 20.0),
+    ]
+    prices = frame(spark, "list_prices", [dict(zip(LIST_PRICES.names, span, strict=True)) for span in spans])
+    assert rows(band_by_discount(*tables(events, [product("A"), product("B")]), prices)) == [
         ("Toys", None, 1, 2, 20.0, None),
         ("Toys", 0, 2, 2, 200.01, -0.01),
         ("Toys", 10, 2, 2, 170.01, 29.99),
