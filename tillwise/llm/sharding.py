@@ -94,19 +94,18 @@ def _summed_loads() -> list[Column]:
     return [F.sum(load).alias(load) for load in LOADS]
 
 
-def _largest_share(loads: Sequence[Column], capacity: np.ndarray) -> Column:
-    return F.greatest(*[load / float(room) for load, room in zip(loads, capacity, strict=True)])
+def _largest_share(capacity: np.ndarray) -> Column:
+    return F.greatest(*[F.col(load) / float(room) for load, room in zip(LOADS, capacity, strict=True)])
 
 
 def _cut_oversized_groups(cells: DataFrame, capacity: np.ndarray, shards: int) -> DataFrame:
     """Add the ``part`` of its group that a cell is placed with, and the ``rows_before`` it in that part."""
-    group = Window.partitionBy("digest")
-    group_loads = [F.sum(load).over(group) for load in LOADS]
-    is_cut = (_largest_share(group_loads, capacity) > 1) & (F.sum("rows").over(group) > shards)
-    earlier_rows = F.sum("rows").over(group.orderBy("salt")) - F.col("rows")
-    return cells.withColumns(
-        {"part": F.when(is_cut, F.col("salt")).otherwise(0), "rows_before": F.when(is_cut, 0).otherwise(earlier_rows)}
-    )
+    groups = cells.groupBy("digest").agg(*_summed_loads())
+    oversized = groups.where((_largest_share(capacity) > 1) & (F.col("rows") > shards))
+    # Fewer groups than there are shards can exceed a shard in each load, which bounds the broadcast.
+    marked = cells.join(F.broadcast(oversized.selectExpr("digest", "true as is_cut")), "digest", "left")
+    earlier_rows = F.sum("rows").over(Window.partitionBy("digest", "part").orderBy("salt")) - F.col("rows")
+    return marked.withColumn("part", F.expr("if(is_cut, salt, 0)")).withColumn("rows_before", earlier_rows)
 
 
 def _pack(groups: DataFrame, capacity: np.ndarray, shards: int, priorities: np.ndarray, lanes: int) -> DataFrame:
@@ -123,7 +122,7 @@ def _pack(groups: DataFrame, capacity: np.ndarray, shards: int, priorities: np.n
 
         return chosen.withColumn("lane", lane.cast("int")).groupBy("lane").applyInPandas(pack_lane, schema)
 
-    is_heavy = _largest_share([F.col(load) for load in LOADS], capacity) > _HEAVY_PART
+    is_heavy = _largest_share(capacity) > _HEAVY_PART
     heavy = materialize(packed(groups.where(is_heavy), F.lit(_HEAVY_LANE), None))
     left = np.ones((shards, len(LOADS)))
     for shard, *taken in heavy.groupBy("shard").agg(*_summed_loads()).collect():
