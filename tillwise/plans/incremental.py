@@ -1,7 +1,7 @@
 """Keeping the revenue tables up to date by event time, from the newest stored period on.
 
 A high-water mark reads only what lies after that period, and misses late events. A lookback also recomputes the days
-just before it, and misses only events that are later than that. :mod:`tillwise.plans.arrivals` misses nothing.
+just before it, and misses only events that are later than that. :mod:`tillwise.plans.arrivals` takes any lateness.
 
 An ``update_*`` function is one run over the events that are visible to it. The entry points replay a schedule of runs.
 """
