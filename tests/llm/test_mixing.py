@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -53,6 +54,12 @@ def test_the_order_follows_the_schedules_on_any_partitioning(spark):
     assert [row.doc_id for row in mix_sources(docs.repartition(5), schedules).collect()] == [r.doc_id for r in order]
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_planning_shuffles_the_documents_once(spark, capsys):
+    plan_curriculum(_docs(spark, [("a", 1)]), _schedules(spark, [("a", [1.0])])).explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*text#", capsys.readouterr().out)) == 1
+
+
 def test_sources_without_weight_are_not_taken_and_caps_may_leave_the_budget_unmet(spark):
     docs = _docs(spark, [("a", 1), ("b", 10), ("c", 10), ("d", 10), ("e", 10)])
     useless = [("a", [0.0]), ("b", [-1.0, None]), ("c", None), ("d", []), ("z", [9.0])]

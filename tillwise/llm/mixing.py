@@ -48,31 +48,30 @@ def plan_curriculum(
     separate documents. The order is a hash of ``seed``, ``doc_id`` (which may be null) and ``text``, so reruns agree on
     any cluster. No rows give none. Other columns pass through unless a result has their name.
     """
-    size, order, stretch, plan = (free_name(docs, name) for name in ("_size", "_order", "_stretch", "_plan"))
+    working = [free_name(docs, name) for name in ("_size", "_order", "_stretch", "_plan", "_middle")]
+    size, order, stretch, plan, middle = working
     stretch_bits = (shuffle_partitions(docs.sparkSession) * _STRETCHES_PER_TASK).bit_length()
     keyed = docs.withColumns({size: word_count("text"), order: F.xxhash64(F.lit(seed), "doc_id", "text")})
-    keyed = keyed.withColumn(stretch, F.struct(F.shiftright(order, 64 - stretch_bits).alias("number"), "source"))
+    number = F.shiftright(order, 64 - stretch_bits).alias("number")
 
-    stretches = materialize(
-        keyed.select(f"{stretch}.*", size).groupBy("source", "number").agg(F.sum(size).alias("size"))
-    )
+    stretches = materialize(keyed.groupBy("source", number).agg(F.sum(size).alias("size")))
     sources = _share_out(_integrated(stretches, schedules), budget, max_epochs)
     words_before = F.sum("size").over(Window.partitionBy("source").orderBy("number")) - F.col("size")
     plans = lookup(stretches.withColumn("offset", words_before), sources, ["source"]).select(
-        F.struct("number", "source").alias(stretch),
+        F.concat_ws(" ", "number", "source").alias(stretch),
         F.struct("offset", "source_size", "target", "weights", "areas").alias(plan),
     )
 
     up_to_here = Window.partitionBy(stretch).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    middle = F.col(plan).offset + F.sum(size).over(up_to_here) - F.col(size) / 2
-    placed = keyed.join(plans, stretch).withColumn(order, middle)
+    placed = keyed.withColumn(stretch, F.concat_ws(" ", number, "source")).join(plans, stretch)
+    placed = placed.withColumn(middle, F.col(plan).offset + F.sum(size).over(up_to_here) - F.col(size) / 2)
     results = {
         "size": F.col(size),
         "source_size": F.col(plan).source_size,
         "target": F.col(plan).target,
-        "positions": _positions(F.col(order), F.col(size), F.col(plan), max_epochs),
+        "positions": _positions(F.col(middle), F.col(size), F.col(plan), max_epochs),
     }
-    return placed.withColumns(results).drop(size, order, stretch, plan)
+    return placed.withColumns(results).drop(*working)
 
 
 def in_training_order(planned: DataFrame) -> DataFrame:
