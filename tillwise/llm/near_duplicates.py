@@ -26,6 +26,7 @@ from tillwise.llm.frames import broadcast_if_small, free_name
 from tillwise.llm.texts import text_digest, utf8_texts, window_hashes
 from tillwise.operators.graph import connected_components
 from tillwise.operators.joins import lookup
+from tillwise.session import changed_settings
 from tillwise.sources.scratch import materialize, materialize_measured
 
 # The estimate lets a pair pass unless a link right on the threshold would look so unlike with this probability.
@@ -34,6 +35,9 @@ _MISS_PROBABILITY = 1e-9
 # Pairs arrive sorted by one side, so a task keeps the shingle sets of its last few texts.
 _CACHED_SETS = 64
 
+# A pair carries two texts to Python, and a batch is held several times over outside the executor's heap.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 
 class Similarity(NamedTuple):
     """Texts are linked from this Jaccard similarity of their shingles on. The sketch size only affects the cost."""
@@ -78,16 +82,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _group_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """All distinct texts. Those in a group of several documents have the id and digest of the group's ``keeper``."""
-    texts = materialize(_sketched_texts(docs, similarity))
-    postings, found = materialize_measured(_inverted_lists(texts, similarity), nodes=F.count_if("is_first"))
-    listed = postings.where("is_first").select("node").join(texts, "node")
-    contents = materialize(_with_text(listed, found["nodes"], docs))
-
-    spokes = postings.where("node != pivot.node").selectExpr("node as src", "pivot.node as dst", "pivot").distinct()
-    links = materialize(_links_among(spokes, contents, similarity))
-    unsettled = _unsettled(postings, _first_groups(links)).join(contents, "node")
-    more_links = _links_among(_pairs_between_groups(unsettled, similarity), contents, similarity)
-    groups = connected_components(materialize(links.drop("pivot").unionByName(more_links)))
+    with changed_settings(docs.sparkSession, _SMALL_BATCHES):
+        texts = materialize(_sketched_texts(docs, similarity))
+        groups = connected_components(materialize(_links(docs, texts, similarity)))
 
     members = texts.join(groups, "node", "left").withColumns(
         {
@@ -100,6 +97,19 @@ def _group_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return lookup(members, keepers, ["component"], "left").select("digest", "n_shingles", "keeper")
 
 
+def _links(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Enough verified ``(src, dst)`` links to connect every group: those to pivots, and those between their groups."""
+    postings, found = materialize_measured(_inverted_lists(texts, similarity), nodes=F.count_if("is_first"))
+    listed = postings.where("is_first").select("node").join(texts, "node")
+    contents = materialize(_with_text(listed, found["nodes"], docs))
+
+    spokes = postings.where("node != pivot.node").selectExpr("node as src", "pivot.node as dst", "pivot").distinct()
+    links = materialize(_links_among(spokes, contents, similarity))
+    unsettled = _unsettled(postings, _first_groups(links)).join(contents, "node")
+    more_links = _links_among(_pairs_between_groups(unsettled, similarity), contents, similarity)
+    return links.drop("pivot").unionByName(more_links)
+
+
 def _with_text(texts: DataFrame, count: int, docs: DataFrame) -> DataFrame:
     """Fetch one copy of each of so many texts from the documents."""
     wanted = broadcast_if_small(texts.select("node", "digest"), count, row_bytes=48)
