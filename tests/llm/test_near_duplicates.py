@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.llm import brute_force
 from tests.llm.support import assert_passed_through, awkward_documents, by_id, documents, prose, run_sql
 from tests.support import assert_same_rows
+from tillwise.llm import near_duplicates
 from tillwise.llm.frames import BROADCAST_BYTES_SETTING
 from tillwise.llm.jobs import near_duplicate_groups
 from tillwise.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
@@ -55,6 +56,22 @@ def test_exactly_one_document_of_each_group_stays(spark):
     assert sorted(kept) == sorted(set(brute_force.components(dict(enumerate(texts))).values()))
 
 
+def test_the_fringe_of_a_large_group_is_not_verified_against_all_its_members(spark, monkeypatch):
+    # The original is absent, so many copies miss the pivot and are linked only with copies edited in the same places.
+    rng = random.Random(1)
+    texts = [_edited(prose(120, 6), rng.randint(1, 4), rng) for _ in range(900)]
+    verified, links_among = [], near_duplicates._links_among
+
+    def counted(pairs, *arguments):
+        verified.append(pairs.count())
+        return links_among(pairs, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_links_among", counted)
+    found = by_id(find_near_duplicates(documents(spark, texts)))
+    assert {doc_id: row.component_id for doc_id, row in found.items()} == brute_force.components(dict(enumerate(texts)))
+    assert len(verified) > 2 and sum(verified) < 10 * len(texts)
+
+
 def test_awkward_tables(spark):
     docs = awkward_documents(spark).withColumn("Kept", F.lit("mine"))
     without_id = docs.where("doc_id is null and text is not null")

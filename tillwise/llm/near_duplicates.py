@@ -6,13 +6,15 @@ passes is verified on the full shingle sets. Documents connected by verified lin
 
 No list is expanded into all its pairs. Exact copies are one text. Each member of a list is first compared with the
 list's most typical member only, which settles ordinary groups of any size in linear work. Where a list still spans
-several groups, exact bounds on the overlap leave only those pairs between them that can still be links.
+several groups, exact bounds on the overlap leave only those pairs between them that can still be links. If these are
+many, they are tried in growing portions, and groups that one portion joins are not compared again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from fractions import Fraction
-from functools import lru_cache, partial
+from functools import lru_cache, partial, reduce
 from itertools import accumulate
 from math import comb
 from typing import NamedTuple
@@ -38,6 +40,12 @@ _CACHED_SETS = 64
 # A pair carries two texts to Python, and a batch is held several times over outside the executor's heap.
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
+# A text's shared shingles each flip one bit of so many 64-bit words. Texts differ in at least as many shingles as bits.
+_BITMAP_WORDS = 4
+
+# Each pass between groups may make so many times the comparisons of the one before, until one can make them all.
+_BUDGET_GROWTH = 4
+
 
 class Similarity(NamedTuple):
     """Texts are linked from this Jaccard similarity of their shingles on. The sketch size only affects the cost."""
@@ -106,8 +114,7 @@ def _links(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFra
     spokes = postings.where("node != pivot.node").selectExpr("node as src", "pivot.node as dst", "pivot").distinct()
     links = materialize(_links_among(spokes, contents, similarity))
     unsettled = _unsettled(postings, _first_groups(links)).join(contents, "node")
-    more_links = _links_among(_pairs_between_groups(unsettled, similarity), contents, similarity)
-    return links.drop("pivot").unionByName(more_links)
+    return reduce(DataFrame.unionByName, _links_between_groups(unsettled, contents, similarity), links.drop("pivot"))
 
 
 def _with_text(texts: DataFrame, count: int, docs: DataFrame) -> DataFrame:
@@ -221,40 +228,88 @@ def _unsettled(postings: DataFrame, groups: DataFrame) -> DataFrame:
     return lookup(members, spans.where("is_open"), ["value"], "left_semi").dropDuplicates(["node"]).drop("value")
 
 
-def _pairs_between_groups(unsettled: DataFrame, similarity: Similarity) -> DataFrame:
-    """All pairs from different groups that the prefix and position filters of Xiao et al. (2008) cannot rule out.
+def _links_between_groups(unsettled: DataFrame, contents: DataFrame, similarity: Similarity) -> Iterator[DataFrame]:
+    """Tables of ``(src, dst)`` labels that together connect all groups with a verified link between them.
 
-    With shingles ordered from rare to frequent, two texts share at most the ``rest`` that each has from their first
-    common shingle on. Members of a list's largest group are not paired with each other, nor even compared.
+    One link is enough to join two groups, and a text on the fringe of a large group usually has many. So while the
+    comparisons would far outnumber the listed shingles, a pass makes only some of them, and the groups that it joins
+    need no more. The last pass makes all that are left, so the passes change the cost but never the result.
+    """
+    prefixes, found = materialize_measured(_prefixes(unsettled, similarity))
+    budget = found["rows"]
+
+    def joined_groups(outsiders: DataFrame, partners: DataFrame) -> DataFrame:
+        links = _links_among(_possible_pairs(outsiders, partners, similarity), contents, similarity)
+        return links.selectExpr("component as src", "other_component as dst")
+
+    while True:
+        outsiders, found = materialize_measured(_outsiders(prefixes, similarity), comparisons=F.sum("members"))
+        comparisons = found["comparisons"] or 0
+        if comparisons <= budget * _BUDGET_GROWTH:
+            yield joined_groups(outsiders, prefixes)
+            return
+        is_tried = F.pmod(F.xxhash64("node", F.lit(budget)), F.lit(comparisons)) < budget
+        links = materialize(joined_groups(outsiders, prefixes.where(is_tried)))
+        yield links
+        merged = lookup(prefixes, connected_components(links).toDF("component", "merged"), ["component"], "left")
+        prefixes = materialize(merged.withColumn("component", F.coalesce("merged", "component")).drop("merged"))
+        budget *= _BUDGET_GROWTH
+
+
+def _prefixes(unsettled: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each text's rarest shared shingles, enough for linked texts to have one in common (Xiao et al., 2008).
+
+    A row has the text's number of shingles that others have too, their ``bitmap``, and the ``rest`` of them from this
+    one on, in the order from rare to frequent.
     """
-    threshold = similarity.threshold
     sets = unsettled.select("node", "component", _smallest_shingles(similarity.shingle_words, None).alias("set"))
     sets = materialize(sets.selectExpr("node", "component", "set.n_shingles as size", "set.values"))
     holdings = sets.select("node", "component", "size", F.explode("values").alias("value"))
-    shared = lookup(holdings, _shared_values(holdings), ["value"]).groupBy("node", "component", "size")
-    by_text = shared.agg(F.expr("sort_array(collect_list(struct(holders, value))).value as shared"))
-    spare = F.size("shared") - _rounded_up(F.col("size"), threshold)
-    prefixes = materialize(
-        by_text.where(spare >= 0)
-        .withColumn("all", F.size("shared"))
-        .select("node", "component", "size", "all", F.posexplode(F.slice("shared", 1, spare + 1)))
-        .selectExpr("col as value", "node", "component", "size", "all - pos as rest")
+    bitmap = [
+        F.expr(f"bit_xor(if(pmod(value >> 6, {_BITMAP_WORDS}) = {word}, 1L << int(value & 63), 0))")
+        for word in range(_BITMAP_WORDS)
+    ]
+    by_text = (
+        lookup(holdings, _shared_values(holdings), ["value"])
+        .groupBy("node", "component", "size")
+        .agg(F.expr("sort_array(collect_list(struct(holders, value))).value shared"), F.array(*bitmap).alias("bitmap"))
+        .withColumn("n_shared", F.size("shared"))
     )
+    spare = F.col("n_shared") - _rounded_up(F.col("size"), similarity.threshold)
+    of_text = ["node", "component", "size", "n_shared", "bitmap"]
+    listed = by_text.where(spare >= 0).select(*of_text, F.posexplode(F.slice("shared", 1, spare + 1)))
+    return listed.selectExpr("col as value", *of_text, "n_shared - pos as rest")
 
-    shares = prefixes.groupBy("value", "component").agg(F.count("*").alias("members"), F.min("size").alias("size"))
-    largest = F.expr("max(struct(members, component)).component as largest")
-    lists = shares.groupBy("value").agg(largest, F.min("size").alias("least_size"))
 
-    def overlap_needed(other_size: str) -> Column:
-        return _rounded_up(F.col("size") + F.col(other_size), threshold / (1 + threshold))
+def _overlap_needed(other_size: str, similarity: Similarity) -> Column:
+    return _rounded_up(F.col("size") + F.col(other_size), similarity.threshold / (1 + similarity.threshold))
+
 
+def _outsiders(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The rows outside their list's largest group that could share enough with one of the list's ``members``."""
+    shares = prefixes.groupBy("value", "component").agg(F.count("*").alias("members"), F.min("size").alias("size"))
+    lists = shares.groupBy("value").agg(
+        F.expr("max(struct(members, component)).component as largest"),
+        F.min("size").alias("least_size"),
+        F.sum("members").alias("members"),
+    )
     outsiders = lookup(prefixes, lists, ["value"]).where("component != largest")
-    hopeful = materialize(outsiders.where(F.col("rest") >= overlap_needed("least_size")))
-    others = prefixes.toDF("value", "other", "other_component", "other_size", "other_rest")
+    return outsiders.where(F.col("rest") >= _overlap_needed("least_size", similarity))
+
+
+def _possible_pairs(outsiders: DataFrame, partners: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs from different groups that two exact bounds on the overlap, applied inside the join, cannot rule out.
+
+    Two texts share at most the ``rest`` that each has from their first common shingle on, and each bit in which their
+    bitmaps differ proves a shingle that only one has (Sandes, Teodoro and Melo, 2017).
+    """
+    others = partners.withColumnsRenamed({name: f"other_{name}" for name in partners.columns if name != "value"})
+    differing = sum(F.expr(f"bit_count(bitmap[{word}] ^ other_bitmap[{word}])") for word in range(_BITMAP_WORDS))
+    most_overlap = F.least("rest", "other_rest", (F.col("n_shared") + F.col("other_n_shared") - differing) / 2)
     return (
-        lookup(others, hopeful, ["value"])
+        lookup(others, outsiders, ["value"])
         .where("other_component = largest or other_component < component")
-        .where(F.least("rest", "other_rest") >= overlap_needed("other_size"))
-        .selectExpr("node as src", "other as dst")
+        .where(most_overlap >= _overlap_needed("other_size", similarity))
+        .selectExpr("node as src", "other_node as dst", "component", "other_component")
         .distinct()
     )
