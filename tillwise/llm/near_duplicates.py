@@ -111,7 +111,7 @@ def _links(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFra
     listed = postings.where("is_first").select("node").join(texts, "node")
     contents = materialize(_with_text(listed, found["nodes"], docs))
 
-    spokes = postings.where("node != pivot.node").selectExpr("node as src", "pivot.node as dst", "pivot").distinct()
+    spokes = postings.where("not is_pivot").selectExpr("node as src", "pivot.node as dst", "pivot").distinct()
     links = materialize(_links_among(spokes, contents, similarity))
     unsettled = _unsettled(postings, _first_groups(links)).join(contents, "node")
     return reduce(DataFrame.unionByName, _links_between_groups(unsettled, contents, similarity), links.drop("pivot"))
@@ -187,7 +187,9 @@ def _inverted_lists(texts: DataFrame, similarity: Similarity) -> DataFrame:
         F.posexplode(F.slice("shared.value", 1, spare + 1)).alias("position", "value"),
     )
     pivots = listed.groupBy("value").agg(F.expr("max(struct(typicality, node)) as pivot"))
-    return lookup(listed, pivots, ["value"]).selectExpr("value", "node", "pivot", "position = 0 as is_first")
+    # With the typicality needed on both sides of the join, Spark aggregates the texts' values only once.
+    flags = ["struct(typicality, node) = pivot as is_pivot", "position = 0 as is_first"]
+    return lookup(listed, pivots, ["value"]).selectExpr("value", "node", "pivot", *flags)
 
 
 def _shared_values(holdings: DataFrame) -> DataFrame:
@@ -222,7 +224,7 @@ def _first_groups(links: DataFrame) -> DataFrame:
 
 def _unsettled(postings: DataFrame, groups: DataFrame) -> DataFrame:
     """The ``(node, component)`` of the members of lists that span several groups, pivots aside, which met them all."""
-    members = postings.where("node != pivot.node").join(groups, "node", "left")
+    members = postings.where("not is_pivot").join(groups, "node", "left")
     members = members.selectExpr("value", "node", "coalesce(component, node) as component")
     spans = members.groupBy("value").agg(F.expr("min(component) < max(component) as is_open"))
     return lookup(members, spans.where("is_open"), ["value"], "left_semi").dropDuplicates(["node"]).drop("value")
