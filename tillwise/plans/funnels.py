ordered_funnel_by_source: store sessions instead of every cart add

Symptom: The ordered funnel read over three rows for each event and shuffled five times the size of its input.
Evidence: It stored 1,561,614 rows, one per session, product and add time, and scanned them three times to join every add with its product's views. On 2,048,910 events it read 6,733,752 rows and shuffled 431 MB.
Fix: Decide the order from a product's first and last add, and store about one row per session. The adds are read again and joined only if a product was added both before its first view and after its last purchase.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 475 -> 306 s, shuffle 4.42 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 3.81 -> 0.90 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 1796 -> 1126 s, shuffle 28.04 -> 17.01 GB, spill 0.00 -> 0.00 GB, read 22.92 -> 5.39 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 451 -> 336 s, shuffle 3.88 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 1.26 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.measures import first_event, is_type, ratio, sums_of
+from tillwise.functions.utc import utc_hour
 from tillwise.operators.grouping import aggregate_by
 from tillwise.operators.joins import lookup
 from tillwise.plans.categories import with_category
 from tillwise.schemas import CART_ADD, PURCHASE, VIEW
 from tillwise.sources.inputs import read_events, read_products
-from tillwise.sources.scratch import materialize
+from tillwise.sources.scratch import materialize_measured
 
 _STEPS = {"viewed": VIEW, "carted": CART_ADD, "purchased": PURCHASE}
 _PAIR = ["session_id", "product_id"]
@@ -45,39 +46,67 @@ def funnel_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _step_times(events: DataFrame) -> DataFrame:
-    """From one scan, per session and product: the times that decide the funnel, and a row per instant of an add."""
+    """From one scan, per session and product: the earliest event, and the first or last times of the steps."""
 
     def time_of(event_type: str) -> Column:
         return F.when(is_type(event_type) & F.isnotnull("product_id"), F.col("event_timestamp"))
 
     return aggregate_by(
-        events.where("session_id is not null").withColumn("added_at", time_of(CART_ADD)),
-        [*_PAIR, "added_at"],
+        events.where("session_id is not null"),
+        _PAIR,
         first_event("source").alias("first"),
         F.min(time_of(VIEW)).alias("first_view"),
+        F.min(time_of(CART_ADD)).alias("first_add"),
+        F.max(time_of(CART_ADD)).alias("last_add"),
         F.max(time_of(PURCHASE)).alias("last_purchase"),
     )
 
 
+def _steps_in_order(times: DataFrame) -> DataFrame:
+    """The steps that the times prove, and as ``undecided`` the span in which an add between them would prove more."""
+    adds_surround_span = "first_add < first_view and first_view <= last_purchase and last_purchase < last_add"
+    return times.selectExpr(
+        "session_id",
+        "first",
+        "first_view is not null as viewed",
+        "last_add >= first_view as carted",
+        "first_add between first_view and last_purchase or last_add between first_view and last_purchase as purchased",
+        f"if({adds_surround_span}, struct(product_id, first_view, last_purchase), null) as undecided",
+    )
+
+
+def _merge_steps(steps: DataFrame, *keys: str) -> DataFrame:
+    return aggregate_by(steps, keys, F.min("first").alias("first"), *[F.bool_or(step).alias(step) for step in _STEPS])
+
+
+def _adds_between(events: DataFrame, start: int | None, end: int | None) -> DataFrame:
+    """The cart adds between two instants, given in microseconds. Without them there are none, and nothing is read."""
+    in_span = F.col("event_timestamp").between(F.timestamp_micros(F.lit(start)), F.timestamp_micros(F.lit(end)))
+    return events.where(is_type(CART_ADD) & in_span).selectExpr(*_PAIR, "event_timestamp as added_at").dropna()
+
+
 def count_ordered_funnel(events: DataFrame) -> DataFrame:
     """Sessions that viewed, then carted, then bought one same product, by the source of the session's first event.
 
     No session is sorted: an add is in order if it is not before the product's first view, and leads to a purchase if it
-    is not after the last one either. Equal timestamps count as in order.
+    is not after the last one either. Equal timestamps count as in order. A product's first and last add settle this,
+    unless one precedes all its views and the other follows all its purchases. Only then are the adds read again.
     """
-    times = materialize(_step_times(events))
-    spans = times.where("added_at is null and first_view is not null").select(*_PAIR, "first_view", "last_purchase")
-    adds = lookup(times.where("added_at is not null").select(*_PAIR, "added_at"), spans, _PAIR).selectExpr(
-        "session_id", "added_at >= first_view as carted", "added_at between first_view and last_purchase as purchased"
+    steps = _steps_in_order(_step_times(events)).withColumn("hour", utc_hour("first.event_timestamp"))
+    # A session's products lie in different tasks, so merging them before the shuffle would sort them to no effect.
+    # The hour spreads an endless session over many tasks.
+    gathered = steps.repartition("session_id", "hour")
+    proven, found = materialize_measured(
+        _merge_steps(gathered, "session_id", "hour", "undecided").drop("hour"),
+        start=F.min(F.unix_micros("undecided.first_view")),
+        end=F.max(F.unix_micros("undecided.last_purchase")),
     )
-    openings = times.selectExpr("session_id", "first", "first_view is not null as viewed")
-    sessions = aggregate_by(
-        openings.unionByName(adds, allowMissingColumns=True),
-        ["session_id"],
-        F.min("first")["source"].alias("source"),
-        *[F.bool_or(step).alias(step) for step in _STEPS],
+    spans = proven.where("undecided is not null").select("session_id", "undecided.*")
+    adds = lookup(_adds_between(events, found["start"], found["end"]), spans, _PAIR).selectExpr(
+        "session_id", "added_at between first_view and last_purchase as purchased"
     )
-    return sessions.where("viewed").groupBy("source").agg(*_step_counts()).withColumns(_step_rates())
+    sessions = _merge_steps(proven.unionByName(adds, allowMissingColumns=True), "session_id")
+    return sessions.where("viewed").groupBy("first.source").agg(*_step_counts()).withColumns(_step_rates())
 
 
 def ordered_funnel_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
