event_dedup_compaction: shuffle the events once instead of twice

Symptom: Compacting the event table shuffled about six times the size of its input.
Evidence: Whole rows were shuffled twice, 246 MB to bring copies together and 248 MB to lay them out by day, on 2,048,910 events.
Fix: Count each day's events, give the day as many tasks as it fills, and merge copies in the tasks that write it. Only a row per day is broadcast. A day on which one instant would overfill a task keeps both shuffles, so that a flood of copies still merges first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 484 -> 398 s, shuffle 5.36 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.18 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 570 -> 352 MB; at 6 GB of input CPU 1838 -> 1658 s, shuffle 32.04 -> 12.76 GB, spill 0.00 -> 0.00 GB, read 6.40 -> 7.07 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 772 -> 705 MB; with hot keys, at 1 GB of input CPU 507 -> 437 s, shuffle 5.11 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.17 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 570 -> 352 MB.

@@ -15,16 +15,23 @@ from tillwise.functions.utc import utc_date
 from tillwise.ingest.loads import Feed, pending_loads, table_feed
 from tillwise.ingest.quarantine import append_events, valid_records
 from tillwise.operators.grouping import aggregate_by
+from tillwise.operators.joins import lookup
 from tillwise.schemas import BACKFILL_LINES, EVENTS, PURCHASE, WIRE_EVENT
+from tillwise.session import advisory_task_bytes
 from tillwise.sources.event_json import JSON_LINES, decode_events, encode_event
 from tillwise.sources.exports import export
 from tillwise.sources.inputs import event_table, read_backfill_lines, read_event_messages, read_events
 from tillwise.sources.merges import absent_from
-from tillwise.sources.scratch import scratch_scope
+from tillwise.sources.scratch import materialize_measured, scratch_scope
 from tillwise.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
+# Roughly what an event takes in a task's memory: 8 bytes a column, and Spark's own guess of 20 more for each text.
+_EVENT_BYTES = 200
+# A sketch of this size finds an instant that has more than about a third of a percent of a day's rows.
+_TRACKED_INSTANTS = 1000
+
 
 def history_feed(data_dir: str) -> Feed:
     """The history files of a data folder."""
@@ -97,15 +104,53 @@ def backfill_merge_new_events(spark: SparkSession, data_dir: str, warehouse_dir:
     )
 
 
-def collapse_deliveries(events: DataFrame) -> DataFrame:
-    """One row per event as first received, with its number of ``deliveries``. Copies merge before the shuffle."""
+def collapse_deliveries(events: DataFrame, *shared: str) -> DataFrame:
+    """One row per event as first received, with its number of ``deliveries``. Copies merge before the shuffle.
+
+    ``shared`` names further columns to keep, in which copies agree. Events partitioned by them need no shuffle.
+    """
     first_received = F.min("received_at").alias("received_at")
-    return events.groupBy(*WIRE_EVENT.names).agg(first_received, F.count("*").alias("deliveries"))
+    return events.groupBy(*WIRE_EVENT.names, *shared).agg(first_received, F.count("*").alias("deliveries"))
+
+
+def _plan_days(events: DataFrame) -> DataFrame:
+    """Per ``day``, the ``tasks`` that its events fill, numbered on from ``first_task``.
+
+    A day is crowded, and is given no tasks, if a single instant of it has more rows than a task should take.
+    """
+    task_rows = max(advisory_task_bytes(events.sparkSession) // _EVENT_BYTES, 1)
+    busiest_instant = F.expr(f"get(approx_top_k(unix_micros(event_timestamp), 1, {_TRACKED_INSTANTS}), 0).count")
+    return (
+        events.groupBy(utc_date().alias("day"))
+        .agg(F.count("*").alias("rows"), (F.zeroifnull(busiest_instant) > task_rows).alias("is_crowded"))
+        .selectExpr("day", "is_crowded", f"if(is_crowded, 0, ceil(rows / {task_rows})) as tasks")
+        .withColumn("first_task", F.expr("sum(tasks) over (order by day) - tasks"))
+    )
+
+
+def _collapse_by_day(events: DataFrame) -> DataFrame:
+    """The collapsed events, divided among tasks by day so that they can be written as they lie.
+
+    Copies share their day and id, so one shuffle both gathers them and lays out the days. A crowded day may hold too
+    many copies of one event for a task, so its copies are merged first and a second shuffle lays it out.
+    """
+    days, found = materialize_measured(
+        _plan_days(events), all_tasks=F.sum("tasks"), crowded_days=F.count_if("is_crowded")
+    )
+    # There is one row per day, so the calendar bounds this broadcast.
+    planned = lookup(events.select(*EVENTS.names, utc_date().alias("day")), F.broadcast(days), ["day"])
+    task = F.expr("int(first_task + pmod(xxhash64(event_id, event_timestamp), tasks))")
+    dealt = planned.where("not is_crowded").withColumn("task", task).repartitionById(found["all_tasks"] or 1, "task")
+    collapsed = collapse_deliveries(dealt, "task").drop("task")
+    if not found["crowded_days"]:
+        return collapsed
+    crowded = collapse_deliveries(planned.where("is_crowded"), "day")
+    return collapsed.unionByName(crowded.hint("rebalance", "day").drop("day"))
 
 
 def compact_events(events: DataFrame, clean: Table) -> DataFrame:
     """Replace the days that the events cover in a table divided by day, and report on these days as they are stored."""
-    written = clean.replace_partitions(collapse_deliveries(events))
+    written = clean.replace_partitions(_collapse_by_day(events), rebalance=False)
     return in_currency(
         clean.read(written.partitions)
         .groupBy(utc_date().alias("event_date"))

@@ -180,23 +180,32 @@ class Table:
         """Replace the whole table."""
         return self._replace(rows, step, lambda written: None)
 
-    def replace_partitions(self, rows: DataFrame, step: Step | None = None, also: Sequence[str] = ()) -> Written:
-        """Replace the partitions that ``rows`` fall into, and empty the other partitions named in ``also``."""
+    def replace_partitions(
+        self, rows: DataFrame, step: Step | None = None, also: Sequence[str] = (), rebalance: bool = True
+    ) -> Written:
+        """Replace the partitions that ``rows`` fall into, and empty the other partitions named in ``also``.
+
+        ``rebalance`` is as in :meth:`stage`.
+        """
         self._check_fit(rows.schema)
-        return self._replace(rows, step, lambda written: [*written, *also])
+        return self._replace(rows, step, lambda written: [*written, *also], rebalance)
 
     def append(self, rows: DataFrame, step: Step | None = None) -> Written:
         """Add rows."""
         self._check_fit(rows.schema)
         return Written() if self.has_taken(step) else self.append_staged(self.stage(rows), rows.schema, step)
 
-    def stage(self, rows: DataFrame) -> Staged:
-        """Write rows to a new folder of the table without adding them to it."""
+    def stage(self, rows: DataFrame, rebalance: bool = True) -> Staged:
+        """Write rows to a new folder of the table without adding them to it.
+
+        Turning ``rebalance`` off saves a shuffle of rows that are already divided among tasks by partition.
+        """
         folder, schema, name = f"write={self.version() + 1:08d}-{uuid4().hex}", rows.schema, self._partition_name
         columns = [] if self._partition_by is None else [name]
         if columns:
+            rows = rows.withColumn(name, self._partition_by)
             # Rebalancing gives a small partition one file and spreads a huge one over many tasks.
-            rows = rows.withColumn(name, self._partition_by).hint("rebalance", name)
+            rows = rows.hint("rebalance", name) if rebalance else rows
         observation = Observation()
         writer = rows.observe(observation, F.count(name if columns else "*").alias("rows")).write.partitionBy(columns)
         writer.options(**NO_SUCCESS_MARKER).parquet(f"{self.path}/{folder}")
@@ -244,11 +253,13 @@ class Table:
         if stored and StructType.fromJson(stored).simpleString() != schema.simpleString():
             raise ValueError(f"rows of type {schema.simpleString()} do not fit the table at {self.path}")
 
-    def _replace(self, rows: DataFrame, step: Step | None, replaced: Callable[[list], list | None]) -> Written:
+    def _replace(
+        self, rows: DataFrame, step: Step | None, replaced: Callable[[list], list | None], rebalance: bool = True
+    ) -> Written:
         base = self._latest()
         if base.includes(step):
             return Written()
-        staged = self.stage(rows)
+        staged = self.stage(rows, rebalance)
         outdated = base.folders_of(replaced(list(staged.folders)))
         self._advance(base, rows.schema, staged, outdated, step, None if outdated else list(staged.folders.values()))
         return Written(staged.rows, sorted(staged.folders))
