@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import json
+import re
 from datetime import datetime
 from pathlib import Path
 
@@ -171,6 +172,22 @@ def test_exported_json_holds_exactly_the_known_values(spark, shop, warehouse):
         assert (event_id, field_count) == (body["event_id"], len(body))
 
 
+def test_exported_lines_are_read_back_and_parsed_once(spark, shop, warehouse, capsys):
+    event_json_export(spark, shop, warehouse.path).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1
+    assert len(re.findall(r"json\w*\(", plan)) == 1
+
+
+def test_exported_keys_are_counted_whatever_the_values(spark, tmp_path, warehouse):
+    like_json = '","rating":1}\\\n\U0001f600'
+    falsy = {"event_id": "", "on_sale": False, "quantity": 0, "sale_price": float("nan"), "source": "null"}
+    huge = {"event_id": like_json, "sale_price": float("-inf"), "source": "x" * 21_000_000}
+    events = [{}, {"source": like_json}, falsy, falsy, huge]
+    exported = event_json_export(spark, write_data_folder(tmp_path / "data", live_events=events), warehouse.path)
+    assert rows(exported.drop("payload")) == [(None, 0), (None, 1), ("", 5), ("", 5), (like_json, 3)]
+
+
 def test_csv_lines_are_typed_or_rejected_with_a_reason(spark):
     decoded = rows(decode_products(_lines(spark, [HEADER, *CSV_OUTCOMES]), "line"))
     assert {line: reason or tuple(values) for line, *values, reason in decoded} == CSV_OUTCOMES

@@ -181,11 +181,10 @@ def event_json_export(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     path = Warehouse(spark, warehouse_dir).export_path("events")
     written = export({path: read_events(spark, data_dir).select(encode_event())}, JSON_LINES)
     log.info("exported %d events to %s", written, path)
-    return JSON_LINES.read(spark, path).selectExpr(
-        "from_json(value, 'event_id string').event_id as event_id",
-        "value as payload",
-        "size(json_object_keys(value)) as field_count",
-    )
+    # By default the parser gives up on a line with a text of over 20 million characters.
+    fields = F.from_json("value", "map<string, string>", {"maxStringLen": str(2**31 - 1)})
+    lines = JSON_LINES.read(spark, path).withColumn("fields", fields)
+    return lines.selectExpr("fields['event_id'] as event_id", "value as payload", "size(fields) as field_count")
 
 
 def count_outcomes(feeds: Mapping[str, DataFrame]) -> DataFrame:
